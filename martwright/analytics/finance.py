@@ -1,10 +1,11 @@
-"""What is left of gross sales after campaign discounts and costs."""
+"""Which currencies gross sales come in, and what is left of them after discounts and costs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.analytics.ledger import Ledger, sum_sales
-from martwright.functions.text import UNKNOWN
+from martwright.analytics.ledger import Ledger, line_gross
+from martwright.functions.numbers import currency_of
+from martwright.functions.text import UNKNOWN, or_unknown
 from martwright.operators.joins import lookup
 from martwright.star.dimensions import NO_CAMPAIGN_ID, NO_PRODUCT_ID
 
@@ -40,6 +41,22 @@ def campaign_financials(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def sales_by_currency(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly orders, lines and gross in each currency, by the first symbol in a line's price.
+
+    Cleaning drops the symbols, so every other figure adds up unlike currencies. This shows the mix,
+    and is the table to apply exchange rates to. Prices without a symbol are ``UNKNOWN``.
+    """
+    ledger = Ledger(spark, source)
+    return (
+        ledger.price_rows(ledger.dated_orders().select("order_id", "order_month"))
+        .groupBy("order_month", or_unknown(currency_of("price")).alias("currency"), "order_id")
+        .agg(F.expr("count(*) as lines"), F.sum(line_gross()).alias("gross"))
+        .groupBy("order_month", "currency")
+        .agg(F.expr("count(*) as orders"), F.expr("sum(lines) as lines"), F.expr("double(sum(gross)) as gross"))
+    )
+
+
 def product_profitability(spark: SparkSession, source: str, *, unit_costs: DataFrame | None = None) -> DataFrame:
     """Profit and margin for each product and merchant.
 
@@ -51,13 +68,12 @@ def product_profitability(spark: SparkSession, source: str, *, unit_costs: DataF
     offers, lines = ledger.staged("transactional_campaign_data"), ledger.staged("line_item_data_products")
     taken = lookup(ledger.chosen_offers().where("availed"), ledger.campaigns(), ["campaign_id"], keys_like=offers)
     orders = ledger.orders().join(ledger.sellers(), "order_id", "left").join(taken, "order_id", "left")
-    sold = sum_sales(ledger.product_lines(), "order_id", "product_id")
     sales = (
-        lookup(sold, orders.select("order_id", "merchant_id", "discount"), ["order_id"], "inner", keys_like=lines)
+        ledger.lines(orders.select("order_id", "merchant_id", "discount"))
         .fillna({"product_id": NO_PRODUCT_ID, "merchant_id": UNKNOWN, "discount": 0})
         .groupBy("product_id", "merchant_id")
         .agg(
-            F.expr("count(*) as orders"),
+            F.expr("count(distinct order_id) as orders"),
             F.expr("double(sum(units)) as units"),
             F.expr("double(sum(gross)) as gross"),
             F.expr("sum(double(gross) * discount) as discount_given"),

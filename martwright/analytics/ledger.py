@@ -2,15 +2,17 @@
 
 The star keeps repeated rows and so multiplies them. Analyses need each order and each line exactly
 once, and settle conflicting deliveries by fixed rules: the earliest date, the least id, the greatest
-delay. Every frame here is an aggregate with one row per key, so hot keys are gone before any join.
+delay. Each table is reduced to one row per key first, so repeats are gone before any join.
 
 Money is summed in exact decimals, which makes totals and ties independent of partitioning.
 Currencies are not converted.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.cleaning.steps import correct_product_types
@@ -18,19 +20,19 @@ from martwright.cleaning.tables import CAMPAIGNS
 from martwright.functions.dates import month_of, parse_time
 from martwright.functions.numbers import EXACT_PRICE, EXACT_QUANTITY, parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import or_unknown
-from martwright.operators.joins import lookup
+from martwright.operators.joins import crowded_keys, lookup
 from martwright.sources.staged import read_staged
 from martwright.star.dimensions import NO_PRODUCT
 
 
 def line_units() -> Column:
     """A raw price row's exact quantity, 0 if it is unreadable."""
-    return F.coalesce(parse_quantity("quantity", EXACT_QUANTITY), F.expr("0BD"))
+    return F.zeroifnull(parse_quantity("quantity", EXACT_QUANTITY))
 
 
 def line_gross() -> Column:
     """A raw price row's exact price times quantity, 0 if either is unreadable."""
-    return F.coalesce(parse_price("price", EXACT_PRICE), F.expr("0BD")) * line_units()
+    return F.zeroifnull(parse_price("price", EXACT_PRICE)) * line_units()
 
 
 @dataclass(frozen=True)
@@ -60,22 +62,26 @@ class Ledger:
         """The dated orders that have a buyer."""
         return self.dated_orders().where("user_id is not null")
 
-    def lines(self) -> DataFrame:
-        """Each distinct price row of an order once, with its ``units`` and ``gross``."""
-        prices = self.staged("line_item_data_prices").where("order_id is not null")
-        distinct = prices.select("order_id", "line_no", "price", "quantity").distinct()
-        return distinct.select("order_id", "line_no", line_units().alias("units"), line_gross().alias("gross"))
-
     def with_gross(self, orders: DataFrame) -> DataFrame:
         """Orders with the ``gross`` of their lines, 0 if they have none."""
-        totals = self.lines().groupBy("order_id").agg(F.expr("sum(gross) as gross"))
+        totals = self._distinct_prices("order_id").groupBy("order_id").agg(F.sum(line_gross()).alias("gross"))
         return orders.join(totals, "order_id", "left").withColumn("gross", F.zeroifnull("gross"))
 
-    def product_lines(self) -> DataFrame:
-        """Per order and line number: ``units``, ``gross`` and the least ``product_id``, null if there is none."""
+    def price_rows(self, orders: DataFrame) -> DataFrame:
+        """The distinct raw price rows of some orders, each with the columns of its order."""
+        return self._join_lines(self._distinct_prices("order_id"), orders, ["order_id"], "inner")
+
+    def lines(self, orders: DataFrame | None = None) -> DataFrame:
+        """Each distinct price row once, with its ``units``, ``gross`` and the least ``product_id`` of its line.
+
+        Given one row per order, only the lines of those orders are kept, and get their columns.
+        """
         line = ["order_id", "line_no"]
         products = self.staged("line_item_data_products").groupBy(line).agg(F.expr("min(product_id) as product_id"))
-        return sum_sales(self.lines(), *line).join(products, line, "left")
+        lines = self._join_lines(self._distinct_prices(*line), products, line, "left")
+        if orders is not None:
+            lines = self._join_lines(lines, orders, ["order_id"], "inner")
+        return lines.withColumns({"units": line_units(), "gross": line_gross()}).drop("price", "quantity")
 
     def products(self) -> DataFrame:
         """Per listed product: its least ``product_name`` and least corrected ``listed_type``."""
@@ -90,10 +96,6 @@ class Ledger:
         typed = lookup(rows, types, ["product_id"], keys_like=self.staged("line_item_data_products"))
         return typed.fillna(NO_PRODUCT, ["product_type"])
 
-    def sales_by_order_and_type(self) -> DataFrame:
-        """``units`` and ``gross`` per order and product type."""
-        return sum_sales(self.with_product_type(self.product_lines()), "order_id", "product_type")
-
     def sellers(self) -> DataFrame:
         """Per order: the least ``merchant_id`` and the least ``staff_id`` linked to it."""
         return self._per_order("order_with_merchant_data").agg(
@@ -129,9 +131,27 @@ class Ledger:
             .agg(F.expr("min(user_type) as user_type"), F.expr("min(country) as country"))
         )
 
-    def _per_order(self, table: str):
+    def _per_order(self, table: str) -> GroupedData:
         return self.staged(table).where("order_id is not null").groupBy("order_id")
 
+    @cached_property
+    def _prices(self) -> DataFrame:
+        prices = self.staged("line_item_data_prices").where("order_id is not null")
+        return prices.select("order_id", "line_no", "price", "quantity")
+
+    @cached_property
+    def _has_hot_order(self) -> bool:
+        return bool(crowded_keys(self._prices, ["order_id"]))
+
+    def _distinct_prices(self, *next_keys: str) -> DataFrame:
+        """The distinct price rows. Unless an order is hot, their shuffle also serves the step that follows."""
+        return (self._prices if self._has_hot_order else self._prices.repartition(*next_keys)).distinct()
+
+    def _join_lines(self, lines: DataFrame, table: DataFrame, keys: list[str], how: Literal["inner", "left"]) -> DataFrame:
+        if self._has_hot_order:
+            return lookup(lines, table, keys, how, keys_like=self._prices)
+        return lines.join(table, keys, how)
+
 
 def sum_sales(lines: DataFrame, *keys: str) -> DataFrame:
     """``units`` and ``gross`` summed by the keys."""

@@ -21,10 +21,9 @@ def sales_performance(spark: SparkSession, source: str) -> DataFrame:
     """Orders, units, gross, share of all gross and rank for each product type."""
     ledger = Ledger(spark, source)
     types = checkpointed(
-        ledger.sales_by_order_and_type()
-        .join(ledger.orders(), "order_id")
+        ledger.with_product_type(ledger.lines(ledger.orders().select("order_id")))
         .groupBy("product_type")
-        .agg(F.expr("count(*) as orders"), F.expr("sum(units) as units"), F.expr("sum(gross) as gross"))
+        .agg(F.expr("count(distinct order_id) as orders"), F.expr("sum(units) as units"), F.expr("sum(gross) as gross"))
     )
     ranked = rank_descending(types, "gross", "gross_rank").withColumn("total", types.agg(F.sum("gross")).scalar())
     return ranked.selectExpr(
@@ -163,7 +162,7 @@ def sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _product_sales(ledger: Ledger) -> DataFrame:
-    return sum_sales(ledger.product_lines().where("product_id is not null"), "product_id")
+    return sum_sales(ledger.lines().where("product_id is not null"), "product_id")
 
 
 def _merchant_orders(ledger: Ledger) -> DataFrame:

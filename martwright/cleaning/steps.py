@@ -58,9 +58,9 @@ def drop_repeats(table: DataFrame) -> DataFrame:
     return table.distinct()
 
 
-def fill_unknown(table: DataFrame, as_text: Iterable[str] = ()) -> DataFrame:
-    """Put ``UNKNOWN`` in place of null text. Other types keep their nulls, unless named in ``as_text``."""
-    return _parse(table, as_text, lambda text: text).fillna(UNKNOWN)
+def fill_unknown(table: DataFrame, also: Iterable[str] = ()) -> DataFrame:
+    """Put ``UNKNOWN`` in place of null text. Other types keep their nulls, unless named in ``also``."""
+    return _parse(table, also, lambda text: text).fillna(UNKNOWN)
 
 
 def parse_timestamps(table: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def parse_arrivals(table: DataFrame) -> DataFrame:
     """Replace the promised arrival by ``estimated_arrival_days``, which is 0 where it cannot be read."""
     for name in ("estimated arrival", "estimated_arrival"):
         if name in table.columns:
-            days = F.zeroifnull(parse_arrival_days(_as_text(table, name)))
+            days = F.zeroifnull(parse_arrival_days(as_text(table, name)))
             return table.withColumn("estimated_arrival_days", days).drop(name)
     return table
 
@@ -128,28 +128,29 @@ def standardise_banks(table: DataFrame) -> DataFrame:
 
 def split_campaign_records(table: DataFrame) -> DataFrame:
     """Split the first column into a campaign's four fields, which replace all columns."""
-    return table.select(campaign_fields(_as_text(table, table.columns[0])))
+    return table.select(campaign_fields(as_text(table, table.columns[0])))
 
 
-def _named_like(table: DataFrame, word: str) -> list[str]:
-    return [name for name in table.columns if word in name.lower()]
-
-
-def _as_text(table: DataFrame, name: str) -> Column:
+def as_text(table: DataFrame, name: str) -> Column:
+    """A column of any type as text, with whole floats written without a fraction."""
     value, data_type = F.col(quoted(name)), dict(table.dtypes)[name]
     if data_type in ("double", "float"):
         return shortest_text(value)
     return value if data_type == "string" else value.cast("string")
 
 
+def _named_like(table: DataFrame, word: str) -> list[str]:
+    return [name for name in table.columns if word in name.lower()]
+
+
 def _as_time(table: DataFrame, name: str) -> Column:
     if dict(table.dtypes)[name] in _TIME_TYPES:
         return F.col(quoted(name)).cast("timestamp_ntz")
-    return parse_time(_as_text(table, name))
+    return parse_time(as_text(table, name))
 
 
 def _parse(table: DataFrame, names: Iterable[str], parse: Callable[[Column], Column]) -> DataFrame:
-    parsed = {name: parse(_as_text(table, name)) for name in names if name in table.columns}
+    parsed = {name: parse(as_text(table, name)) for name in names if name in table.columns}
     return table.withColumns(parsed) if parsed else table
 
 

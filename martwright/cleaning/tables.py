@@ -32,11 +32,15 @@ class CleanedTable:
     def raw_schema(self) -> str:
         return self.department + RAW_SUFFIX
 
+    @property
+    def schema(self) -> str:
+        return self.raw_schema + CLEANED_SUFFIX
+
     @property
     def name(self) -> str:
         """``schema.table`` in the warehouse."""
         suffix = MERGED_SUFFIX if self.merged else CLEANED_SUFFIX
-        return f"{self.raw_schema}{CLEANED_SUFFIX}.{self.raw_name}{suffix}"
+        return f"{self.schema}.{self.raw_name}{suffix}"
 
     @property
     def arrives_as_files(self) -> bool:

@@ -23,6 +23,12 @@ def definition(name: str) -> str:
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
+def expand_expressions(sql: str) -> str:
+    """The SQL with calls such as ``as_time(birthdate)`` written out."""
+    call = rf"\b({'|'.join(_expressions())})\((\w+)\)"
+    return re.sub(call, lambda found: f"({_expressions()[found[1]].replace('$1', found[2])})", sql)
+
+
 def _needed_for(name: str) -> list[str]:
     mentioned = re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name])
     needed = [part for other in mentioned if other in _statements() for part in _needed_for(other)]
@@ -30,12 +36,11 @@ def _needed_for(name: str) -> list[str]:
 
 
 @cache
-def _statements() -> dict[str, str]:
-    texts = {path: path.read_text(encoding="utf-8") for path in _PACKAGE.glob("*/sql/*.sql")}
-    expressions = {path.stem: texts.pop(path) for path in _PACKAGE.glob("functions/sql/*.sql")}
-    call = re.compile(rf"\b({'|'.join(expressions)})\((\w+)\)")
+def _expressions() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE.glob("functions/sql/*.sql")}
 
-    def expand(found: re.Match) -> str:
-        return f"({expressions[found[1]].replace('$1', found[2])})"
 
-    return {path.stem: call.sub(expand, text) for path, text in texts.items()}
+@cache
+def _statements() -> dict[str, str]:
+    paths = (path for path in _PACKAGE.glob("*/sql/*.sql") if path.stem not in _expressions())
+    return {path.stem: expand_expressions(path.read_text(encoding="utf-8")) for path in paths}

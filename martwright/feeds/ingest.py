@@ -51,8 +51,7 @@ class Delivery:
 
     def feeds(self, tables: DataFrame) -> Feeds:
         """Some of ``latest_tables`` together with their rows."""
-        names = tables.select("file_path", *TABLE_KEY, SOURCE_FILE)
-        return Feeds(tables, lookup(self.rows, names, ["file_path"], "inner"))
+        return Feeds(tables, self.rows.join(tables, "file_path", "left_semi").withColumns(file_names()))
 
     def fates(self, loaded: DataFrame) -> DataFrame:
         """What became of each file, given the tables that were loaded."""

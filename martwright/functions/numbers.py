@@ -6,6 +6,8 @@ Every reader gives null for what it cannot read, a number too large for its type
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.text import first_match
+
 # The symbols that mark a value as money, in code point order.
 CURRENCY_SYMBOLS = "$£¥€₱"
 
@@ -31,6 +33,11 @@ def has_currency(text: Column | str) -> Column:
     return F.rlike(text, F.lit(f"[{CURRENCY_SYMBOLS}]"))
 
 
+def currency_of(text: Column | str) -> Column:
+    """The first currency symbol in the text, null if there is none."""
+    return first_match(text, f"[{CURRENCY_SYMBOLS}]")
+
+
 def parse_price(text: Column | str, data_type: str = "double") -> Column:
     """The number that the text's digits and dots spell: ``$1,234.50`` is 1234.5.
 

@@ -37,7 +37,7 @@ def bank_name(text: Column | str) -> Column:
     return F.upper(F.regexp_replace(text, _GLUED_BANK, "$1 $2"))
 
 
-def signature(names: Sequence[str]) -> Column:
+def signature_sql(names: Sequence[str]) -> str:
     """One text for a row's columns that is equal exactly when they all are, nulls included.
 
     Each value is prefixed with its length, so that no two different rows can collide. This lets
@@ -45,4 +45,4 @@ def signature(names: Sequence[str]) -> Column:
     """
     texts = (f"cast({quoted(name)} as string)" for name in names)
     parts = (f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
-    return F.expr(f"concat({', '.join(parts)})")
+    return f"concat({', '.join(parts)})"

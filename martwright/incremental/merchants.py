@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.cleaning.tables import MERCHANTS
 from martwright.functions.text import UNKNOWN
@@ -15,10 +14,11 @@ from martwright.storage.warehouse import Warehouse
 CURRENT_MERCHANTS = "current.dim_merchant"
 
 _KEY, _ID = MERCHANT.key, MERCHANT.natural_id
-_ATTRIBUTES = {"NAME": "string", "COUNTRY": "string", "CONTACT_NUMBER": "bigint", "CREATION_DATE": "timestamp_ntz"}
-_COLUMNS = ", ".join(
-    [f"{_KEY} bigint", f"{_ID} string", *(f"MERCHANT_{name} {kind}" for name, kind in _ATTRIBUTES.items()), "last_action string"]
-)
+_ATTRIBUTES = ["NAME", "COUNTRY", "CONTACT_NUMBER", "CREATION_DATE"]
+_COLUMNS = f"""
+    {_KEY} bigint, {_ID} string, MERCHANT_NAME string, MERCHANT_COUNTRY string,
+    MERCHANT_CONTACT_NUMBER bigint, MERCHANT_CREATION_DATE timestamp_ntz, last_action string
+"""
 
 
 def upsert_merchants(load: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -27,7 +27,7 @@ def upsert_merchants(load: DataFrame, warehouse: Warehouse) -> DataFrame:
     Known merchants get the attributes of their latest row in the load and keep their keys, so old
     facts stay valid. New ones are numbered on from the greatest key.
     """
-    warehouse.declare(CURRENT_MERCHANTS, StructType.fromDDL(_COLUMNS))
+    warehouse.declare(CURRENT_MERCHANTS, _COLUMNS)
     stored = warehouse.read(CURRENT_MERCHANTS)
     latest = checkpointed(
         load.where(F.col(_ID) != UNKNOWN)

@@ -1,18 +1,26 @@
 """A table of current orders that new deliveries are merged into, without a full reload."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
-from martwright.session import concurrently, union_all
+from martwright.session import concurrently, literal_rows, union_all
 from martwright.sources.staged import read_staged
-from martwright.storage.scratch import checkpointed
 from martwright.storage.warehouse import Warehouse
 
 CURRENT_ORDERS = "current.orders"
 APPLIED_PIECES = "current.applied_order_pieces"
 
 _VALUES = ["user_id", "estimated_arrival", "transaction_date"]
+_ORDER_COLUMNS = """
+    order_id string, user_id string, estimated_arrival string, transaction_date string,
+    first_piece string, last_piece string, pieces bigint
+"""
+_PIECE_COLUMNS = "piece string, files array<string>"
+_STEP_GROWTH = 4
+_LARGEST_STEP = 4096
 
 
 def merge_order_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -20,53 +28,49 @@ def merge_order_deliveries(spark: SparkSession, source: str, output: str | None
 
     The row from the greatest piece wins. Orders and the list of applied pieces are published
     together, so after a stop the job goes on with the first piece that is not in the table.
-
-    Each commit rewrites the table, so a backlog is taken in steps of one piece, then two, then
-    four. The result is that of applying them singly, and the rewriting stays linear in the backlog.
     """
-    warehouse = Warehouse(spark, output)
-    rows = read_staged(spark, source, "order_data").withColumn("piece", table_name_of(SOURCE_FILE))
-    pieces = rows.select(SOURCE_FILE).distinct().select(table_name_of(SOURCE_FILE).alias("piece"))
-    warehouse.declare(APPLIED_PIECES, pieces.schema)
-    warehouse.declare(CURRENT_ORDERS, _fold(_deliveries(rows)).schema)
-
-    pending = checkpointed(pieces.subtract(warehouse.read(APPLIED_PIECES)))
-    step = 1
-    while (last := pending.orderBy("piece").limit(step).agg(F.max("piece")).first()[0]) is not None:
-        due = F.col("piece") <= last
-        _apply(rows, pending.where(due), warehouse)
-        pending, step = pending.where(~due), 2 * step
+    warehouse, rows = Warehouse(spark, output), read_staged(spark, source, "order_data")
+    warehouse.declare(CURRENT_ORDERS, _ORDER_COLUMNS)
+    warehouse.declare(APPLIED_PIECES, _PIECE_COLUMNS)
+    for pieces in _steps(rows, warehouse):
+        _apply(rows, pieces, warehouse)
     return warehouse.read(CURRENT_ORDERS)
 
 
-def _apply(rows: DataFrame, pieces: DataFrame, warehouse: Warehouse) -> None:
-    merged = _fold(union_all([warehouse.read(CURRENT_ORDERS), _deliveries(rows.join(pieces, "piece", "left_semi"))]))
-    orders, applied = concurrently(
-        warehouse.spark, lambda: warehouse.write(CURRENT_ORDERS, merged), lambda: warehouse.write(APPLIED_PIECES, pieces)
-    )
-    warehouse.publish(orders, applied.after(warehouse.find(APPLIED_PIECES)))
-
+def _steps(rows: DataFrame, warehouse: Warehouse) -> Iterator[Sequence[Row]]:
+    """The unapplied pieces in ascending order: first one, then four, then sixteen and so on.
 
-def _deliveries(rows: DataFrame) -> DataFrame:
-    """Each piece's winning row for each order, in the shape of the stored table."""
-    return (
-        rows.where("order_id is not null")
-        .groupBy("order_id", "piece")
-        .agg(F.max(F.struct(INDEX_COLUMN, *_VALUES)).alias("winner"))
-        .selectExpr("order_id", "winner.*", "piece as first_piece", "piece as last_piece", "1L as pieces")
-        .drop(INDEX_COLUMN)
-    )
+    Each step rewrites the table, so taking a backlog singly would cost its square. Growing steps
+    give the same table for a cost in proportion to the backlog.
+    """
+    files = rows.select(SOURCE_FILE).distinct()
+    pieces = files.groupBy(table_name_of(SOURCE_FILE).alias("piece")).agg(F.collect_list(SOURCE_FILE).alias("files"))
+    size, more = 1, True
+    while more:
+        due = pieces.join(warehouse.read(APPLIED_PIECES), "piece", "left_anti").orderBy("piece").take(_LARGEST_STEP)
+        more = len(due) == _LARGEST_STEP
+        while due:
+            yield due[:size]
+            due, size = due[size:], size * _STEP_GROWTH
 
 
-def _fold(states: DataFrame) -> DataFrame:
-    """One row per order, out of rows that each stand for different pieces."""
-    return (
-        states.groupBy("order_id")
+def _apply(rows: DataFrame, pieces: Sequence[Row], warehouse: Warehouse) -> None:
+    delivered = rows.where(F.col(SOURCE_FILE).isin([file for piece in pieces for file in piece.files]))
+    arrivals = delivered.where("order_id is not null").withColumn("piece", table_name_of(SOURCE_FILE))
+    precedence = F.struct(F.coalesce("piece", "last_piece").alias("last_piece"), INDEX_COLUMN, *_VALUES)
+    merged = (
+        union_all([warehouse.read(CURRENT_ORDERS), arrivals])
+        .groupBy("order_id")
         .agg(
-            F.max_by(F.struct(*_VALUES), "last_piece").alias("winner"),
-            F.expr("min(first_piece) as first_piece"),
-            F.expr("max(last_piece) as last_piece"),
-            F.expr("sum(pieces) as pieces"),
+            F.max(precedence).alias("winner"),
+            F.expr("min(coalesce(piece, first_piece)) as first_piece"),
+            F.expr("coalesce(sum(pieces), 0) + size(collect_set(piece)) as pieces"),
         )
-        .select("order_id", "winner.*", "first_piece", "last_piece", "pieces")
+        .select("order_id", *(f"winner.{name}" for name in _VALUES), "first_piece", "winner.last_piece", "pieces")
     )
+    orders, applied = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(CURRENT_ORDERS, merged),
+        lambda: warehouse.write(APPLIED_PIECES, literal_rows(warehouse.spark, pieces, _PIECE_COLUMNS)),
+    )
+    warehouse.publish(orders, applied.after(warehouse.find(APPLIED_PIECES)))

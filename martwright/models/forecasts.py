@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
 from martwright.models import DEFAULT_CUTOFF
-from martwright.operators.joins import lookup
+from martwright.session import union_all
 from martwright.storage.scratch import checkpointed
 
 _YEAR = 12
@@ -94,10 +94,10 @@ def product_demand_smoothing(spark: SparkSession, source: str, *, smoothing: flo
     """
     ledger = Ledger(spark, source)
     orders = ledger.dated_orders().select("order_id", "order_date")
-    sold = ledger.product_lines().where("product_id is not null").select("order_id", "product_id", "units")
     in_time = "(partition by product_id order by order_date)"
     days = (
-        lookup(sold, orders, ["order_id"], "inner", keys_like=ledger.staged("line_item_data_prices"))
+        ledger.lines(orders)
+        .where("product_id is not null")
         .groupBy("product_id", "order_date")
         .agg(F.expr("double(sum(units)) as units"))
         .where("units > 0")
@@ -121,10 +121,10 @@ def product_demand_smoothing(spark: SparkSession, source: str, *, smoothing: flo
 
 
 def _monthly_gross(ledger: Ledger) -> DataFrame:
-    """Gross by ``month_no``, counted from year 0, and product type, which is null for orders without lines."""
+    """Gross by ``month_no``, counted from year 0, and product type, with a null type for every month with orders."""
+    orders = ledger.dated_orders().select("order_id", "order_date")
     return checkpointed(
-        ledger.dated_orders()
-        .join(ledger.sales_by_order_and_type(), "order_id", "left")
+        union_all([ledger.with_product_type(ledger.lines(orders)), orders])
         .groupBy("product_type", F.expr(f"year(order_date) * {_YEAR} + month(order_date) - 1 as month_no"))
         .agg(F.expr("coalesce(double(sum(gross)), 0) as gross"))
     )

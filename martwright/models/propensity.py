@@ -14,8 +14,8 @@ from martwright.storage.warehouse import Warehouse
 DELAY_RISK = OutcomeModel("delay_risk", "delayed", ["promised_days", "size"], ["merchant_id", "staff_id", "calendar_month"])
 PROMO_UPTAKE = OutcomeModel("promo_uptake", "availed", ["discount"], ["campaign_id", "user_type"])
 
-# Longer promises count as this long, so that one absurd value cannot flatten the feature's scale.
-_LONGEST_PROMISE_DAYS = 60
+# Longer promises count as unknown, so that one absurd value cannot flatten the feature's scale.
+_LONGEST_PROMISE = 90
 
 
 def delay_risk_model(
@@ -32,6 +32,7 @@ def delay_risk_model(
         .join(ledger.sellers(), "order_id", "left")
         .join(sizes, "order_id", "left")
         .withColumns({"delayed": F.expr("delay > 0"), "calendar_month": F.month("order_date")})
+        .withColumn("promised_days", F.expr(f"if(promised_days between 0 and {_LONGEST_PROMISE}, promised_days, null)"))
         .select("order_id", "order_date", DELAY_RISK.label, *DELAY_RISK.numbers, *DELAY_RISK.ids)
     )
     scored = _fit_then_score(DELAY_RISK, orders, "order_date", cutoff, Warehouse(spark, output), "risk")

@@ -6,11 +6,12 @@ with the most rows is dealt over several salts and the other sides are copied to
 result is always that of the plain join.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import quoted
@@ -21,6 +22,11 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 JoinType = Literal["inner", "left", "full"]
 
+# Keys are shared out over 64 sketches, so that no single task has to merge those of all the others.
+_SKETCH_BITS = 6
+_COUNTERS_PER_SKETCH = 192
+_LEADERS_PER_SKETCH = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -35,10 +41,15 @@ def lookup(
     ``keys_like`` is a cheaper frame, such as the table the rows come from, whose keys are about as
     frequent as theirs. It is counted in their place.
     """
-    counted = rows if keys_like is None else keys_like
-    if is_small(table) or is_small(counted):
+    crowded = {} if is_small(table) else crowded_keys(rows if keys_like is None else keys_like, keys)
+    if not crowded:
         return rows.join(table, list(keys), how)
-    return salted_join([rows, table], keys, hot_keys(join_sizes([counted], keys), keys), how)
+    spark = rows.sparkSession
+    limit, tasks = hot_key_rows(spark), shuffle_partitions(spark)
+    plan = ((hashed, 0, min(math.ceil(count / limit), tasks)) for hashed, count in crowded.items())
+    hot = F.broadcast(literal_rows(spark, plan, "_hash bigint, _dealt bigint, _salts bigint"))
+    sides = [side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table)]
+    return salted_join(sides, [*keys, "_hash"], hot, how).drop("_hash")
 
 
 def spread_join(sides: Sequence[DataFrame], keys: Sequence[str], how: JoinType = "left") -> DataFrame:
@@ -48,6 +59,28 @@ def spread_join(sides: Sequence[DataFrame], keys: Sequence[str], how: JoinType =
     return salted_join(sides, keys, hot, how)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which one key is too much for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the hot keys, each with about its number of rows.
+
+    This is one pass over the key columns that shuffles only sketches. It finds every hot key with
+    more than 0.03% of the rows, and at most 4,096. A frame small enough to broadcast is not read.
+    """
+    if is_small(rows):
+        return {}
+    leaders = (
+        rows.select(F.xxhash64(*keys).alias("hash"))
+        .groupBy(F.shiftrightunsigned("hash", 64 - _SKETCH_BITS))
+        .agg(F.expr(f"approx_top_k(hash, {_LEADERS_PER_SKETCH}, {_COUNTERS_PER_SKETCH}) as leaders"))
+        .selectExpr("inline(leaders)")
+    )
+    return dict(leaders.where(F.col("count") > hot_key_rows(rows.sparkSession)).collect())
+
+
 def count_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key, with ``side_rows``: how many rows each side has for it."""
     tagged = union_all(side.select(*keys, F.expr(f"{index} as _side")) for index, side in enumerate(sides))
@@ -73,8 +106,7 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     further key holds less than an average partition does.
     """
     spark = sizes.sparkSession
-    tasks = shuffle_partitions(spark)
-    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit, tasks = hot_key_rows(spark), shuffle_partitions(spark)
     load = F.expr("greatest(joined_rows, array_max(side_rows))")
     plan = (
         sizes.where(load > limit)
@@ -114,7 +146,7 @@ def _salted(side: DataFrame, index: int, keys: Sequence[str], hot: DataFrame) ->
              else sequence(0L, _salts - 1) end"""
     return (
         side.withColumn("_task", F.spark_partition_id())
-        .join(hot, list(keys), "left")
+        .join(hot, [key for key in keys if key in hot.columns], "left")
         .selectExpr(
             *map(quoted, side.columns),
             f"explode({salts}) as _salt",

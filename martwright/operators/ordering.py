@@ -69,8 +69,10 @@ def in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
     """Put a dense row number before the columns, counting in the order of all of them."""
     ranged = in_ranges(rows, ascending(rows.columns))
-    earlier, _ = _earlier_ranges(ranged, {name: F.lit(1)})
-    number = earlier[name] + F.col("_place").bitwiseAND(_PLACE_IN_PARTITION) + first
+    number = F.col("_place").bitwiseAND(_PLACE_IN_PARTITION) + first
+    if ranged.rdd.getNumPartitions() > 1:
+        earlier, _ = _earlier_ranges(ranged, {name: F.lit(1)})
+        number += earlier[name]
     return ranged.select(number.alias(name), "*").drop(RANGE, "_place")
 
 

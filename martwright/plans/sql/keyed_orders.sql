@@ -8,7 +8,8 @@ SELECT
     estimated_arrival AS ORDER_ESTIMATED_ARRIVAL,
     clean_order_data.transaction_date AS ORDER_TRANSACTION_DATE,
     coalesce(delay_in_days, 0) AS DELAY_IN_DAYS,
-    CASE AVAILED WHEN 1 THEN 'Availed' WHEN 0 THEN 'Not Availed' ELSE 'Not Applicable' END AS ORDER_W_PROMO
+    CASE AVAILED WHEN 1 THEN 'Availed' WHEN 0 THEN 'Not Availed' ELSE 'Not Applicable' END AS ORDER_W_PROMO,
+    clean_order_data.source_file AS order_file
 FROM clean_order_data
 LEFT JOIN clean_order_delays USING (order_id)
 LEFT JOIN clean_campaign_transactions USING (order_id)

@@ -8,7 +8,7 @@ from martwright.functions.campaigns import campaign_id_of
 from martwright.functions.dates import parse_day
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
 from martwright.functions.numbers import parse_arrival_days
-from martwright.functions.text import signature
+from martwright.functions.text import signature_sql
 from martwright.operators.joins import count_keys
 from martwright.session import literal_rows, union_all
 from martwright.sources.staged import read_staged
@@ -33,6 +33,16 @@ _PARENTS = {
 }
 _DELIVERED_IN_PIECES = ("order_data", "line_item_data_prices", "line_item_data_products", "order_with_merchant_data")
 
+# What a row describes, in the tables that should have one row for each.
+_ROW_KEYS = {
+    "order_data": ["order_id"],
+    "line_item_data_prices": ["order_id", "line_no"],
+    "line_item_data_products": ["order_id", "line_no"],
+    "order_delays": ["order_id"],
+    "order_with_merchant_data": ["order_id"],
+    "transactional_campaign_data": ["order_id"],
+}
+
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """Count the ids that point at nothing, whose rows drop out of the fact or lose their keys.
@@ -78,8 +88,8 @@ def lineage_row_balance(spark: SparkSession, source: str) -> DataFrame:
 
     def contents(name: str) -> DataFrame:
         table = read_staged(spark, source, name)
-        content = signature([column for column in table.columns if column not in (INDEX_COLUMN, SOURCE_FILE)])
-        return table.select(F.lit(name).alias("table_name"), content.alias("content"), SOURCE_FILE, INDEX_COLUMN)
+        content = signature_sql([column for column in table.columns if column not in (INDEX_COLUMN, SOURCE_FILE)])
+        return table.selectExpr(f"'{name}' as table_name", f"{content} as content", SOURCE_FILE, INDEX_COLUMN)
 
     # One row per content and file, so that a window over one content has at most a row per file.
     sightings = (
@@ -100,6 +110,26 @@ def lineage_row_balance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def conflicting_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Count, per column, the orders and lines that were delivered again with another value.
+
+    Plain repeats are harmless to the analyses. These are the keys where they had to choose between
+    values, and where the fact holds both. A null conflicts with nothing.
+    """
+
+    def conflicts(name: str, key: list[str]) -> DataFrame:
+        table = read_staged(spark, source, name).drop(INDEX_COLUMN, SOURCE_FILE).dropna(subset=key)
+        columns = [column for column in table.columns if column not in key]
+        verdicts = table.groupBy(key).agg(*(F.expr(f"min({column}) < max({column}) as {column}") for column in columns))
+        return verdicts.unpivot([], columns, "column_name", "conflicts").withColumn("table_name", F.lit(name))
+
+    return (
+        union_all(conflicts(name, key) for name, key in _ROW_KEYS.items())
+        .groupBy("table_name", "column_name")
+        .agg(F.expr("count(*) as key_count"), F.expr("count_if(conflicts) as conflicting_keys"))
+    )
+
+
 def fact_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find the orders whose revenue ``fact_order`` overstates by joining prices and products on order id alone.
 

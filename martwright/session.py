@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 R = TypeVar("R")
 
+_MOST_THREADS = 16
+
 
 def build_session(name: str, cores: int | None = None, **settings: str) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or a local one if cores are given."""
@@ -74,12 +76,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit the Spark jobs of a few independent items together, so that none idles the cluster.
+    """Submit the Spark jobs of independent items together, so that none idles the cluster.
 
     All items run to their end. If any failed, the first failure is raised afterwards.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 

@@ -22,13 +22,16 @@ Table = tuple[list[str], list]
 # The words that stand for a missing value in formats without types.
 NULL_WORDS = frozenset(["", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"])
 
+# The column in which pandas stores an unnamed row index.
+STORED_INDEX = "__index_level_0__"
+
 # What a pickled data frame is made of. A pickle that asks for anything else is not loaded.
 _FRAME_PARTS = re.compile(
     r"pandas\.core\.(frame\.DataFrame|(internals|indexes|arrays|dtypes)\..*)"
     r"|pandas\._libs\.(arrays|internals|interval|missing|tslibs)\..*"
     r"|numpy\.(dtype|ndarray|_?core\.(multiarray\.(_reconstruct|scalar)|numeric\._frombuffer))"
     r"|pyarrow\.lib\.(_restore_array|chunked_array|py_buffer|type_for_alias)"
-    r"|builtins\.(bytearray|complex|frozenset|range|set|slice)"
+    r"|(builtins|__builtin__)\.(bytearray|bytes|complex|frozenset|range|set|slice)|_codecs\.encode"
     r"|datetime\.(date|datetime|time|timedelta|timezone)|decimal\.Decimal|pytz\._(UTC|p)"
 )
 _NUMERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -92,7 +95,7 @@ def decode_html(content: bytes) -> Table:
 def decode_parquet(content: bytes) -> Table:
     """A Parquet file without the row index that pandas may have stored in it."""
     table = pq.ParquetFile(io.BytesIO(content)).read(use_threads=False)
-    table = table.select([at for at, name in enumerate(table.column_names) if name != "__index_level_0__"])
+    table = table.select([at for at, name in enumerate(table.column_names) if name != STORED_INDEX])
     return table.column_names, list(zip(*(column.to_pylist() for column in table.columns)))
 
 

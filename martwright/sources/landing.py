@@ -5,7 +5,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import literal_rows
+from martwright.session import literal_rows, union_all
 from martwright.sources.staged import table_path
 from martwright.storage.files import Location
 
@@ -17,7 +17,7 @@ def landing_files(spark: SparkSession, source: str) -> DataFrame:
     """The files of a source: its ``landing_files`` table if it has one, else those in its folders."""
     if Location(spark, table_path(source, LANDING_TABLE)).exists():
         return landing_table(spark, source)
-    return files_in_folder(spark, source)
+    return files_in_folder(spark, source).drop("length")
 
 
 def landing_table(spark: SparkSession, source: str) -> DataFrame:
@@ -26,15 +26,20 @@ def landing_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a real folder, with paths relative to it and times in UTC."""
+    """The files under a real folder, with paths relative to it, times in UTC and their ``length``.
+
+    As everywhere in Spark, names that start with a dot or an underscore are not seen.
+    """
     root = Location(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
     found = files.selectExpr(
         f"substring(path, {len(root.qualified()) + 2}) as file_path",
         "timestampadd(microsecond, unix_micros(modificationTime), timestamp_ntz '1970-01-01') as modified_at",
         "content",
+        "length",
     )
     # Spark lists files without bytes but reads no row for them, and they must still be reported.
-    paths = ([unquote(urlsplit(uri).path)[len(root.bare()) + 1 :]] for uri in files.inputFiles())
+    prefix = f"{root.bare()}/"
+    paths = ([unquote(urlsplit(uri).path).removeprefix(prefix)] for uri in files.inputFiles())
     empty = literal_rows(spark, paths, "file_path string").join(found, "file_path", "left_anti")
-    return found.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return union_all([found, empty.withColumns({"content": F.lit(b""), "length": F.lit(0)})])

@@ -41,8 +41,9 @@ def key_findings(dimension: Dimension, members: DataFrame) -> DataFrame:
 
 def enforce_keys(dimension: Dimension, members: DataFrame) -> None:
     """Raise if the dimension breaks a rule that counts as an error."""
-    errors = key_findings(dimension, members).where("status = 'error'").collect()
-    if errors:
+    keys = members.groupBy(dimension.key).agg(F.expr("count(*) as copies"), F.expr(f"count({dimension.natural_id}) as ids"))
+    if not keys.where(f"{dimension.key} is null or copies > 1 or ids < copies").isEmpty():
+        errors = key_findings(dimension, members).where("status = 'error'").collect()
         broken = ", ".join(f"{error.rule} ({error.bad_rows} rows)" for error in errors)
         raise KeyConstraintError(f"{dimension.name} breaks {broken}")
 

@@ -15,6 +15,7 @@ from martwright.cleaning import tables
 from martwright.cleaning.tables import CleanedTable
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.joins import spread_join
+from martwright.session import is_small, map_concurrently
 from martwright.star.dimensions import (
     CAMPAIGN,
     DIMENSIONS,
@@ -57,15 +58,20 @@ class FactInput:
     values: Sequence[str]
     dimensions: Sequence[Dimension] = ()
 
-    def keyed(self, cleaned: DataFrame, members: Sequence[DataFrame]) -> DataFrame:
-        """The rows with surrogate keys for ids, stored, because the fact reads them more than once."""
+    def keyed(self, cleaned: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+        """Stored cleaned rows with surrogate keys in place of ids.
+
+        The fact reads the result more than once, so it is saved if making it takes a shuffle.
+        """
         if self.table is not tables.ORDERS:
             cleaned = cleaned.where("order_id is not null")
         rows = cleaned.selectExpr(_ORDER_VALUE, *self.values, *(each.natural_id for each in self.dimensions))
-        for dimension, listed in zip(self.dimensions, members, strict=True):
-            keys = listed.select(dimension.natural_id, dimension.key)
-            rows = spread_join([rows, keys], [dimension.natural_id]).drop(dimension.natural_id)
-        return spilled(rows)
+        for each in self.dimensions:
+            keys = members[each].select(each.natural_id, each.key)
+            rows = spread_join([rows, keys], [each.natural_id]).drop(each.natural_id)
+            if not is_small(keys):
+                rows = spilled(rows)
+        return rows
 
 
 ORDERS = FactInput(tables.ORDERS, ["order_id", "estimated_arrival", "transaction_date"], [USER])
@@ -83,8 +89,12 @@ def promo_label(availed: Column) -> Column:
     return F.when(availed == 1, AVAILED).when(availed == 0, NOT_AVAILED).otherwise(NOT_APPLICABLE)
 
 
-def build_fact(keyed: Mapping[FactInput, DataFrame], grain: Grain = Grain.ORDER) -> DataFrame:
-    """The fact from its keyed inputs. Every order row survives, and repeated rows multiply."""
+def build_fact(
+    inputs: Mapping[FactInput, DataFrame], members: Mapping[Dimension, DataFrame], grain: Grain = Grain.ORDER
+) -> DataFrame:
+    """The fact from stored cleaned rows and dimensions. Every order row survives, and repeated rows multiply."""
+    spark = inputs[ORDERS].sparkSession
+    keyed = dict(zip(inputs, map_concurrently(spark, lambda each: each.keyed(inputs[each], members), inputs)))
     halves = [keyed[PRICES], keyed[PRODUCTS]]
     if grain is Grain.LINE:
         lines = [spilled(spread_join(halves, [_ORDER, "line_no"], "full").drop("line_no"))]

@@ -2,18 +2,10 @@
 
 import json
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How much lies at or under a path."""
-
-    files: int
-    bytes: int
-
-
 class Location:
     """A path, reached through Hadoop's file system API with the session's own credentials."""
 
@@ -35,9 +27,8 @@ class Location:
     def modified_millis(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def usage(self) -> Usage:
-        summary = self._system.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
 
     def qualified(self) -> str:
         """The path as Spark reports it: absolute and with its scheme."""
@@ -70,3 +61,7 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.path} was written by another job")
+
+    def remove(self) -> None:
+        """Remove a folder that the caller itself has made."""
+        self._system.delete(self._path, True)

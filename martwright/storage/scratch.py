@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import runs_in_one_process
+from martwright.storage.files import Location
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_spilled_folders: list[str] = []
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,4 +49,11 @@ def spilled(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    _spilled_folders.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def remove_spilled(spark: SparkSession) -> None:
+    """Remove the folders that ``spilled`` has written in this process. Results that read them become unusable."""
+    while _spilled_folders:
+        Location(spark, _spilled_folders.pop()).remove()

@@ -84,9 +84,10 @@ class Warehouse:
         existing = self.find(name)
         return self.read(existing) if existing else self.replace(name, rows)
 
-    def declare(self, name: str, columns: StructType) -> None:
+    def declare(self, name: str, columns: StructType | str) -> None:
         """Make sure that a table exists, as an empty one if nothing has been written to it."""
         if self.find(name) is None:
+            columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
             self.publish(StoredTable(name, columns.toNullable().json()))
 
     def read(self, table: StoredTable | str, *, with_version: bool = False) -> DataFrame:
@@ -116,6 +117,18 @@ class Warehouse:
         """The current tables of a schema."""
         return list(self._latest_release(schema)[1].values())
 
+    def register_views(self, schema: str) -> None:
+        """Make a schema's current tables known to Spark SQL under their own names, such as ``dw.fact_order``.
+
+        The views show the present release; call this again after the next one.
+        """
+        self.spark.sql(f"create schema if not exists {quoted(schema)}")
+        for table in self.tables(schema):
+            columns = ", ".join(map(quoted, self.read(table).columns))
+            folders = (quoted(Location(self.spark, self._version_folder(table.name, v)).qualified()) for v in table.versions)
+            if parts := " union all ".join(f"select {columns} from parquet.{folder}" for folder in folders):
+                self.spark.sql(f"create or replace view {quoted(schema)}.{quoted(table.table_name)} as {parts}")
+
     def unused_folders(self) -> list[str]:
         """Folders that no current table uses: replaced rows, and rows not published so far.
 

@@ -31,6 +31,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _starting = threading.Lock()
 
@@ -86,7 +87,7 @@ class StreamJob:
 
     def _replay(self, file: Location, table: str) -> Location:
         """Cut a table that is one file into several, because a stream takes files whole."""
-        inbox, size = Location(self.spark, f"{self._folder}/{table}"), file.usage().bytes
+        inbox, size = Location(self.spark, f"{self._folder}/{table}"), file.size()
         receipt = inbox / f"_{size}-{file.modified_millis()}.json"
         if not receipt.exists():
             rows = self.spark.read.schema(_SCHEMAS[table]).parquet(file.path)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -9,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import jobs
 from martwright.definitions import definition
 from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE
 from martwright.sources.staged import STAGED_SCHEMAS
@@ -56,6 +59,21 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def run_jobs(spark: SparkSession, names: Iterable[str], source: str) -> dict[str, Future]:
+    """Run many jobs side by side, since on a few rows each mostly waits. Their results are Arrow tables."""
+
+    def run(name: str) -> pa.Table:
+        return getattr(jobs, name)(spark, source).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of the tests in this run that use the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that depends on their values alone."""
     if isinstance(result, DataFrame):
