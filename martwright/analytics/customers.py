@@ -33,7 +33,11 @@ def customer_value_scores(spark: SparkSession, source: str) -> DataFrame:
     Equal values get equal scores: a buyer rises by one for each fifth that is strictly worse.
     """
     buyers = buyer_summaries(Ledger(spark, source))
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders"), "monetary_score": F.col("gross")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "monetary_score": F.col("gross"),
+    }
 
     def score(name: str) -> Column:
         beaten = ((merits[name] > cut).cast("int") for cut in quantile_cuts(buyers, merits[name], _SCORES))
@@ -86,5 +90,6 @@ def duplicate_account_clusters(spark: SparkSession, source: str) -> DataFrame:
         users.select("user_id")
         .distinct()
         .join(members, "user_id", "left")
-        .selectExpr("user_id", "coalesce(cluster_id, user_id) as cluster_id", "coalesce(cluster_size, 1) as cluster_size")
+        .selectExpr("user_id", "coalesce(cluster_id, user_id) as cluster_id", "cluster_size")
+        .fillna(1, ["cluster_size"])
     )

@@ -55,7 +55,8 @@ def buyers_by_period(summaries: DataFrame) -> DataFrame:
     return (
         summaries.selectExpr(f"stack(4, {periods}) as (grain, period)", "row_count", "buyers")
         .groupBy("grain", "period")
-        .agg(F.expr("sum(row_count) as row_count"), F.expr("hll_sketch_estimate(hll_union_agg(buyers)) as approx_buyers"))
+        .agg(F.expr("sum(row_count) as row_count"), F.expr("hll_union_agg(buyers) as buyers"))
+        .selectExpr("grain", "period", "row_count", "hll_sketch_estimate(buyers) as approx_buyers")
     )
 
 

@@ -10,7 +10,6 @@ Currencies are not converted.
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from martwright.cleaning.tables import CAMPAIGNS
 from martwright.functions.dates import month_of, parse_time
 from martwright.functions.numbers import EXACT_PRICE, EXACT_QUANTITY, parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import or_unknown
-from martwright.operators.joins import crowded_keys, lookup
+from martwright.operators.joins import LookupType, crowded_keys, lookup
 from martwright.sources.staged import read_staged
 from martwright.star.dimensions import NO_PRODUCT
 
@@ -147,7 +146,7 @@ class Ledger:
         """The distinct price rows. Unless an order is hot, their shuffle also serves the step that follows."""
         return (self._prices if self._has_hot_order else self._prices.repartition(*next_keys)).distinct()
 
-    def _join_lines(self, lines: DataFrame, table: DataFrame, keys: list[str], how: Literal["inner", "left"]) -> DataFrame:
+    def _join_lines(self, lines: DataFrame, table: DataFrame, keys: list[str], how: LookupType) -> DataFrame:
         if self._has_hot_order:
             return lookup(lines, table, keys, how, keys_like=self._prices)
         return lines.join(table, keys, how)

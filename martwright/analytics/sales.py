@@ -90,18 +90,11 @@ def merchant_rolling_sales(spark: SparkSession, source: str) -> DataFrame:
     daily = _merchant_orders(Ledger(spark, source)).groupBy("merchant_id", "order_date")
     trailing = "(partition by merchant_id order by order_date range between 27 preceding and current row)"
     this_year = "(partition by merchant_id, year(order_date) order by order_date)"
-    return (
-        daily.agg(*map(F.expr, _ORDERS_AND_GROSS))
-        .selectExpr("*", f"sum(orders) over {trailing} as orders_28d", f"sum(double(gross)) over {trailing} as gross_28d")
-        .selectExpr(
-            "merchant_id",
-            "order_date",
-            "orders",
-            "double(gross) as gross",
-            "orders_28d",
-            "gross_28d",
-            f"double(sum(gross) over {this_year}) as gross_ytd",
-        )
+    return daily.agg(F.expr("count(*) as orders"), F.expr("double(sum(gross)) as gross")).selectExpr(
+        "*",
+        f"sum(orders) over {trailing} as orders_28d",
+        f"sum(gross) over {trailing} as gross_28d",
+        f"sum(gross) over {this_year} as gross_ytd",
     )
 
 
@@ -124,12 +117,12 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     return (
         profiled.groupingSets(subtotals, *subtotals[0])
         .agg(
-            F.expr("int(grouping_id()) as level"),
+            F.expr("int(grouping_id()) + if(order_year is null, 4, 0) as grouping_level"),
             F.expr("sum(orders) as orders"),
             F.expr("count(*) as buyers"),
             F.expr("double(sum(gross)) as gross"),
         )
-        .selectExpr("level + if(order_year is null, 4, 0) as grouping_level", *subtotals[0], "orders", "buyers", "gross")
+        .select("grouping_level", *subtotals[0], "orders", "buyers", "gross")
     )
 
 
@@ -139,9 +132,11 @@ def sales_trend(spark: SparkSession, source: str) -> DataFrame:
     Months without orders, between the first and the last, count as 0.
     """
     ledger = Ledger(spark, source)
-    monthly = checkpointed(ledger.with_gross(ledger.dated_orders()).groupBy("order_month").agg(*map(F.expr, _ORDERS_AND_GROSS)))
+    orders = ledger.with_gross(ledger.dated_orders())
+    monthly = checkpointed(orders.groupBy("order_month").agg(*map(F.expr, _ORDERS_AND_GROSS)))
     span = monthly.selectExpr("min(order_month) as first", "max(order_month) as last")
-    series = span.select(each_month("first", "last").alias("order_month")).join(monthly, "order_month", "left").fillna(0)
+    months = span.select(each_month("first", "last").alias("order_month"))
+    series = months.join(monthly, "order_month", "left").fillna(0)
 
     def gross(lags: str) -> str:
         return f"if(lag in ({lags}), gross, null)"

@@ -76,7 +76,9 @@ def file_names() -> dict[str, Column]:
     return {"schema_name": raw_schema_of("file_path"), "table_name": table_name_of(name), SOURCE_FILE: name}
 
 
-def ingest_tolerantly(files: DataFrame, warehouse: Warehouse, *, allow_pickle: bool = False, keep_others: bool = True) -> DataFrame:
+def ingest_tolerantly(
+    files: DataFrame, warehouse: Warehouse, *, allow_pickle: bool = False, keep_others: bool = True
+) -> DataFrame:
     """Load every readable file into the raw layer, and return the stored log of all files.
 
     Tables of the same name are replaced. Earlier tables that no file names stay if ``keep_others``.

@@ -1,7 +1,7 @@
 """Forecasts of sales and demand.
 
-Each model is a weighted sum of past values, so it is fitted to any number of series by one
-aggregation, and no series is ever gathered or walked through.
+What a model learns about a product or a type is a weighted sum of its past values, so any number
+of them are fitted by one aggregation, and none of their series is gathered or walked through.
 """
 
 from datetime import date
@@ -18,8 +18,8 @@ from martwright.storage.scratch import checkpointed
 _YEAR = 12
 _SEASON_FITTING_PASSES = 10
 
-# How much of a type's forecast follows its own trend rather than that of all types together.
-_OWN_TREND_WEIGHT = 0.3
+# A falling trend levels off at this share of the mean, rather than turning negative.
+_LEAST_TREND = 0.01
 
 
 def sales_forecast_linear(spark: SparkSession, source: str, *, months: int = 6) -> DataFrame:
@@ -50,9 +50,9 @@ def sales_forecast_linear(spark: SparkSession, source: str, *, months: int = 6)
 def seasonal_sales_forecast(spark: SparkSession, source: str, *, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast each product type's gross for the twelve months from the cutoff's, beside what happened.
 
-    Gross is modelled as a straight trend times a factor for the calendar month, learned from
-    earlier months only. The factors come from all types together, because one type's months are
-    too noisy, and each type's trend is drawn towards the common one for the same reason.
+    A few very large lines make any one type's months noisy, while the number of orders is steady.
+    So trend and season are learned from the orders of the earlier months, and each type is expected
+    to go on earning its average gross per order.
     """
     day = date.fromisoformat(cutoff)
     start = day.year * _YEAR + day.month - 1
@@ -60,28 +60,21 @@ def seasonal_sales_forecast(spark: SparkSession, source: str, *, cutoff: str = D
     history = monthly.where(F.col("month_no") < start)
 
     # One row per calendar month, however many orders there are.
-    totals = dict(history.groupBy("month_no").agg(F.sum("gross")).collect())
-    past, coming = np.arange(min(totals, default=start - 1), start), np.arange(start, start + _YEAR)
-    observed = np.array([totals.get(month, 0.0) for month in past])
-    season = _seasonal_factors(past, observed)
-    level, slope = _trend_weights(past - start, season[past % _YEAR])
-    common = np.array([level @ observed, slope @ observed]) / (observed.sum() or 1)
-
-    def fitted(own: np.ndarray, shared: float) -> Column:
-        weights = F.lit(_OWN_TREND_WEIGHT * own + (1 - _OWN_TREND_WEIGHT) * shared)
-        return F.sum(F.col("gross") * weights[F.col("month_no") - int(past[0])])
-
-    trends = history.where("product_type is not null").groupBy("product_type")
+    placed = dict(history.where("product_type is null").select("month_no", "row_count").collect())
+    orders = np.array([placed.get(month, 0) for month in range(min(placed, default=start - 1), start)], float)
+    volume = _next_year(orders) / (orders.sum() or 1)
     return (
-        trends.agg(fitted(level, common[0]).alias("level"), fitted(slope, common[1]).alias("slope"))
-        .select("*", F.posexplode(F.lit(season[coming % _YEAR])).alias("ahead", "factor"))
+        history.where("product_type is not null")
+        .groupBy("product_type")
+        .agg(F.expr("sum(gross) as past_gross"))
+        .select("*", F.posexplode(F.lit(volume)).alias("ahead", "volume"))
         .withColumn("month_no", F.col("ahead") + start)
         .join(monthly, ["product_type", "month_no"], "left")
         .select(
             "product_type",
             _first_day("month_no").alias("forecast_month"),
             F.expr("coalesce(gross, 0) as actual"),
-            F.expr("greatest((level + slope * ahead) * factor, 0) as forecast"),
+            F.expr("past_gross * volume as forecast"),
         )
     )
 
@@ -121,12 +114,15 @@ def product_demand_smoothing(spark: SparkSession, source: str, *, smoothing: flo
 
 
 def _monthly_gross(ledger: Ledger) -> DataFrame:
-    """Gross by ``month_no``, counted from year 0, and product type, with a null type for every month with orders."""
+    """Gross by product type and ``month_no``, counted from year 0.
+
+    Each month with orders also has a row without a type, whose ``row_count`` is the number of orders.
+    """
     orders = ledger.dated_orders().select("order_id", "order_date")
     return checkpointed(
         union_all([ledger.with_product_type(ledger.lines(orders)), orders])
         .groupBy("product_type", F.expr(f"year(order_date) * {_YEAR} + month(order_date) - 1 as month_no"))
-        .agg(F.expr("coalesce(double(sum(gross)), 0) as gross"))
+        .agg(F.expr("coalesce(double(sum(gross)), 0) as gross"), F.expr("count(*) as row_count"))
     )
 
 
@@ -134,23 +130,19 @@ def _first_day(month_no: str) -> Column:
     return F.expr(f"make_date({month_no} div {_YEAR}, {month_no} % {_YEAR} + 1, 1)")
 
 
-def _trend_weights(months: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that turn a series into the value at month 0 and the slope of its deseasonalised line."""
-    centre = np.average(months, weights=factors)
-    slope = (months - centre) / (factors @ (months - centre) ** 2 or np.inf)
-    return 1 / factors.sum() - centre * slope, slope
-
-
-def _seasonal_factors(months: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """A factor for each calendar month, found by fitting trend and season in turn.
+def _next_year(series: np.ndarray) -> np.ndarray:
+    """Twelve more values of a monthly series, as a straight trend times a factor for each calendar month.
 
-    A season cannot be told from a trend with less than two years of sales; the factors then stay 1.
+    Trend and factors are fitted in turn. With less than two years to go by, a season cannot be
+    told from a trend, and the factors stay 1.
     """
-    season, calendar_month = np.ones(_YEAR), months % _YEAR
-    if np.count_nonzero(totals) < 2 * _YEAR:
-        return season
+    months, season = np.arange(len(series) + _YEAR), np.ones(_YEAR)
+    past = months[:-_YEAR]
     for _ in range(_SEASON_FITTING_PASSES):
-        level, slope = _trend_weights(months, season[calendar_month])
-        trend = np.maximum(level @ totals + slope @ totals * months, totals.mean() / 100)
-        season = np.bincount(calendar_month, totals) / np.bincount(calendar_month, trend)
-    return season
+        factors = season[past % _YEAR]
+        offsets = months - np.average(past, weights=factors)
+        slope = series @ offsets[past] / (factors @ offsets[past] ** 2 or 1)
+        trend = np.maximum(series.sum() / factors.sum() + slope * offsets, _LEAST_TREND * series.mean())
+        if np.count_nonzero(series) >= 2 * _YEAR:
+            season = np.bincount(past % _YEAR, series) / np.bincount(past % _YEAR, trend[past])
+    return (trend * season[months % _YEAR])[-_YEAR:]

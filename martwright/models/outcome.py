@@ -5,24 +5,33 @@ tables, so there may be any number of ids, and the regression itself has one wei
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models import MODEL_SCHEMA
 from martwright.operators.joins import lookup
-from martwright.session import literal_rows, map_concurrently
+from martwright.session import concurrently, literal_rows
 from martwright.storage.warehouse import StoredTable, Warehouse
 
-MODEL_SCHEMA = "models"
-
 # An id's own outcomes weigh as much as the overall rate once it has this many.
 _PRIOR_EXAMPLES = 20
 _PENALTY = 1e-4
 _INTERCEPT = "(intercept)"
+_WEIGHT_COLUMNS = "feature string, mean double, scale double, weight double"
+
+
+class Scaling(NamedTuple):
+    """A number's mean and standard deviation in training. For an id, the mean is the overall rate."""
+
+    mean: float = 0.0
+    scale: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -38,36 +47,28 @@ class OutcomeModel:
         """Learn from stored examples, and publish the weights and the tallies together."""
         spark = examples.sparkSession
         examples = examples.withColumn("label", F.col(self.label).cast("double"))
+        counting = (partial(self._write_tally, name, examples, warehouse) for name in self.ids)
+        scalings, *tallies = concurrently(spark, partial(self._scalings, examples), *counting)
+        featured = self._with_features(examples, scalings, map(warehouse.read, tallies), leave_own_out=True)
 
-        def tally(name: str) -> StoredTable:
-            counts = examples.groupBy(name).agg(F.expr("count(*) as seen"), F.expr("sum(label) as hits"))
-            return warehouse.write(self._tally_table(name), counts)
-
-        tallies = map_concurrently(spark, tally, self.ids)
-        moments = (f"array(coalesce(avg({name}), 0), coalesce(nullif(stddev_pop({name}), 0), 1))" for name in self.numbers)
-        rate, *scales = examples.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)", *moments).first()
-        scaling = dict(zip(self.numbers, scales)) | {name: (rate, 1.0) for name in self.ids}
-
-        rows = self._with_features(examples, scaling, map(warehouse.read, tallies), leave_own_out=True)
         # One neutral example of each outcome lets a history that is empty or one-sided be fitted too.
-        neutral = literal_rows(spark, [([0.0] * len(scaling), label) for label in (0.0, 1.0)], "features array<double>, label double")
-        training = rows.select("features", "label").union(neutral).withColumn("features", array_to_vector("features"))
+        zeros = [0.0] * len(scalings)
+        neutral = literal_rows(spark, [(zeros, 0.0), (zeros, 1.0)], "features array<double>, label double")
+        training = featured.select(neutral.columns).union(neutral).withColumn("features", array_to_vector("features"))
         fitted = LogisticRegression(regParam=_PENALTY, standardization=False, tol=1e-4).fit(training)
 
-        weights = [(name, *scaling[name], float(weight)) for name, weight in zip(scaling, fitted.coefficients.toArray())]
-        table = literal_rows(
-            spark, [*weights, (_INTERCEPT, 0.0, 1.0, fitted.intercept)], "feature string, mean double, scale double, weight double"
-        )
-        warehouse.publish(warehouse.write(self._weights_table, table.coalesce(1)), *tallies)
+        weights = [(name, *scalings[name], weight) for name, weight in zip(scalings, fitted.coefficients.toArray())]
+        weights.append((_INTERCEPT, *Scaling(), fitted.intercept))
+        warehouse.publish(warehouse.write(self._weights_table, literal_rows(spark, weights, _WEIGHT_COLUMNS)), *tallies)
 
     def score(self, rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
         """Add the probability of the outcome, by the model that is stored in the warehouse."""
         stored = {row.feature: row for row in warehouse.read(self._weights_table).collect()}
-        scaling = {feature: (row.mean, row.scale) for feature, row in stored.items()}
+        scalings = {feature: Scaling(row.mean, row.scale) for feature, row in stored.items()}
         tallies = (warehouse.read(self._tally_table(each)) for each in self.ids)
         terms = (F.col("features")[at] * stored[each].weight for at, each in enumerate([*self.numbers, *self.ids]))
         log_odds = sum(terms, F.lit(stored[_INTERCEPT].weight))
-        featured = self._with_features(rows, scaling, tallies, leave_own_out=False)
+        featured = self._with_features(rows, scalings, tallies, leave_own_out=False)
         return featured.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
     @property
@@ -77,11 +78,20 @@ class OutcomeModel:
     def _tally_table(self, name: str) -> str:
         return f"{MODEL_SCHEMA}.{self.name}_by_{name}"
 
+    def _write_tally(self, name: str, examples: DataFrame, warehouse: Warehouse) -> StoredTable:
+        counts = examples.groupBy(name).agg(F.expr("count(*) as seen"), F.expr("sum(label) as hits"))
+        return warehouse.write(self._tally_table(name), counts)
+
+    def _scalings(self, examples: DataFrame) -> dict[str, Scaling]:
+        moments = (f"array(coalesce(avg({n}), 0), coalesce(nullif(stddev_pop({n}), 0), 1))" for n in self.numbers)
+        rate, *numbers = examples.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)", *moments).first()
+        return dict(zip(self.numbers, map(Scaling._make, numbers))) | dict.fromkeys(self.ids, Scaling(rate))
+
     def _with_features(
-        self, rows: DataFrame, scaling: Mapping[str, Sequence[float]], tallies, *, leave_own_out: bool
+        self, rows: DataFrame, scalings: Mapping[str, Scaling], tallies: Iterable[DataFrame], *, leave_own_out: bool
     ) -> DataFrame:
         """Add ``features``. In training, a row's own outcome is taken out of its ids' tallies."""
-        features = [F.zeroifnull((F.col(name) - scaling[name][0]) / scaling[name][1]) for name in self.numbers]
+        features = [F.zeroifnull((F.col(name) - scalings[name].mean) / scalings[name].scale) for name in self.numbers]
         featured = rows
         for name, tally in zip(self.ids, tallies, strict=True):
             counts = tally.selectExpr(name, f"struct(seen, hits) as {name}_tally")
@@ -89,7 +99,7 @@ class OutcomeModel:
             seen, hits = F.col(f"{name}_tally.seen"), F.col(f"{name}_tally.hits")
             if leave_own_out:
                 seen, hits = seen - 1, hits - F.col("label")
-            features.append(_log_odds_ratio(seen, hits, scaling[name][0]))
+            features.append(_log_odds_ratio(seen, hits, scalings[name].mean))
         return featured.withColumn("features", F.array(features))
 
 

@@ -11,8 +11,10 @@ from martwright.operators.joins import lookup
 from martwright.storage.scratch import spilled
 from martwright.storage.warehouse import Warehouse
 
-DELAY_RISK = OutcomeModel("delay_risk", "delayed", ["promised_days", "size"], ["merchant_id", "staff_id", "calendar_month"])
-PROMO_UPTAKE = OutcomeModel("promo_uptake", "availed", ["discount"], ["campaign_id", "user_type"])
+DELAY_RISK = OutcomeModel(
+    "delay_risk", "delayed", numbers=["promised_days", "size"], ids=["merchant_id", "staff_id", "calendar_month"]
+)
+PROMO_UPTAKE = OutcomeModel("promo_uptake", "availed", numbers=["discount"], ids=["user_type", "user_id"])
 
 # Longer promises count as unknown, so that one absurd value cannot flatten the feature's scale.
 _LONGEST_PROMISE = 90
@@ -44,7 +46,8 @@ def promo_uptake_model(
 ) -> DataFrame:
     """Learn from offers before the cutoff which ones are taken, store the model, and score the later offers.
 
-    It sees the campaign, its discount and the buyer's account type.
+    It sees the discount, the buyer's account type and the buyer's past uptake. Campaigns come and
+    go, so their ids would teach nothing that lasts.
     """
     ledger = Ledger(spark, source)
     rows = ledger.staged("transactional_campaign_data")
@@ -57,12 +60,14 @@ def promo_uptake_model(
     discounts = ledger.campaigns().selectExpr("campaign_id", "if(discount > 1, 1, discount) as discount")
     offers = lookup(offers, ledger.orders().select("order_id", "user_id"), ["order_id"], keys_like=rows)
     offers = lookup(offers, ledger.user_profiles(), ["user_id"], keys_like=ledger.staged("order_data"))
-    offers = spilled(lookup(offers, discounts, ["campaign_id"], keys_like=rows).drop("user_id", "country"))
+    offers = spilled(lookup(offers, discounts, ["campaign_id"], keys_like=rows).drop("country"))
     scored = _fit_then_score(PROMO_UPTAKE, offers, "offer_date", cutoff, Warehouse(spark, output), "probability")
     return scored.select("order_id", "campaign_id", "availed", "probability")
 
 
-def _fit_then_score(model: OutcomeModel, rows: DataFrame, day: str, cutoff: str, warehouse: Warehouse, name: str) -> DataFrame:
+def _fit_then_score(
+    model: OutcomeModel, rows: DataFrame, day: str, cutoff: str, warehouse: Warehouse, name: str
+) -> DataFrame:
     is_past = F.col(day) < F.lit(cutoff).cast("date")
     model.fit(rows.where(is_past), warehouse)
     return model.score(rows.where(~is_past), warehouse, name)

@@ -1,8 +1,8 @@
 """Product suggestions from what buyers of like taste have bought.
 
 Buyers are grouped by their signature product: the best-known one they bought that is not a staple
-of nearly everybody. A product's score for a buyer is the share of that group who bought it, drawn
-towards its share among all buyers where the group is small.
+of nearly everybody. A product's score for a buyer is the smoothed share of that group who bought
+it, or its share among all buyers if that is greater.
 
 No buyer is compared with every product, and no purchases are paired. Each group ranks its products
 once, as do all buyers together. Someone who has bought b products finds their k best new ones among
@@ -24,8 +24,8 @@ _EVERYONE = "'everyone'"
 # A product that more than this share of buyers have bought says nothing about taste.
 _STAPLE_SHARE = 0.15
 
-# A group's own purchases weigh as much as the overall shares once it has this many buyers.
-_PRIOR_BUYERS = 25
+# Every group is padded with this many average buyers, so that a small one proves little.
+_PRIOR_BUYERS = 8
 
 _PLACES_PER_ROW = 1000
 
@@ -35,57 +35,56 @@ def product_recommendations(
 ) -> DataFrame:
     """Suggest to every buyer products that others bought before the cutoff and they did not."""
     ledger = Ledger(spark, source)
-    orders = ledger.buyer_orders().where(F.col("order_date") < F.lit(cutoff).cast("date")).select("order_id", "user_id")
+    orders = ledger.buyer_orders().where(F.col("order_date") < F.lit(cutoff).cast("date"))
     lines = ledger.staged("line_item_data_products").select("order_id", "product_id").dropna()
-    purchases = lookup(lines, orders, ["order_id"], "inner").select("user_id", "product_id").distinct()
-    return recommend(spilled(purchases), suggestions)
+    purchases = lookup(lines, orders.select("order_id", "user_id"), ["order_id"], "inner")
+    return recommend(spilled(purchases.select("user_id", "product_id").distinct()), suggestions)
 
 
 def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
     """Each buyer's best new products, from stored and distinct ``(user_id, product_id)`` purchases."""
     all_buyers = purchases.selectExpr("count(distinct user_id)").scalar()
-    shares = spilled(purchases.groupBy("product_id").count().select("product_id", (F.col("count") / all_buyers).alias("share")))
+    products = purchases.groupBy("product_id").count()
+    shares = spilled(products.select("product_id", (F.col("count") / all_buyers).alias("share")))
     telling = f"struct(if(share <= {_STAPLE_SHARE}, share, -share), product_id)"
     buyers = spilled(
         lookup(purchases, shares, ["product_id"], "inner")
         .groupBy("user_id")
         .agg(F.expr(f"concat('buyers of ', max_by(product_id, {telling})) as taste"), F.expr("count(*) as bought"))
     )
-    candidates = lookup(_places_wanted(buyers, suggestions), _rankings(purchases, buyers, shares), ["taste", "place"], "inner")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("weight"), "product_id")
-    best = (
-        union_all([candidates.select("user_id", "product_id", "weight"), purchases])
+    rankings = _rankings(purchases, buyers, shares)
+    candidates = lookup(_places_wanted(buyers, suggestions), rankings, ["taste", "place"], "inner")
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return (
+        union_all([candidates.select("user_id", "product_id", "score"), purchases])
         .groupBy("user_id", "product_id")
-        .agg(F.expr("max(weight) as weight"), F.expr("count(weight) = count(*) as is_new"))
+        .agg(F.expr("max(score) as score"), F.expr("bool_and(score is not null) as is_new"))
         .where("is_new")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= suggestions)
-    )
-    peers = lookup(buyers, buyers.groupBy("taste").agg(F.expr("count(*) as peers")), ["taste"], "inner")
-    return best.join(peers, "user_id").selectExpr(
-        "user_id", "position", "product_id", f"weight / (peers + {_PRIOR_BUYERS}) as score"
+        .select("user_id", "position", "product_id", "score")
     )
 
 
 def _rankings(purchases: DataFrame, buyers: DataFrame, shares: DataFrame) -> DataFrame:
-    """Every group's products, and everyone's, with their ``weight`` and ``place``."""
-    in_groups = lookup(purchases, buyers, ["user_id"], "inner").groupBy("taste", "product_id").count()
-    counted = union_all(
-        [
-            lookup(in_groups, shares, ["product_id"], "inner", keys_like=purchases),
-            shares.selectExpr(f"{_EVERYONE} as taste", "product_id", "0L as count", "share"),
-        ]
+    """Every group's products, and everyone's, with their ``score`` and ``place``."""
+    sizes = buyers.groupBy("taste").agg(F.expr("count(*) as members"))
+    counts = lookup(purchases, buyers, ["user_id"], "inner").groupBy("taste", "product_id").count()
+    counts = lookup(counts, sizes, ["taste"], "inner")
+    in_groups = lookup(counts, shares, ["product_id"], "inner", keys_like=purchases).selectExpr(
+        "taste", "product_id", f"(count + {_PRIOR_BUYERS} * share) / (members + {_PRIOR_BUYERS}) as score"
     )
-    weighted = counted.selectExpr("taste", "product_id", f"count + {_PRIOR_BUYERS} * share as weight")
-    return number_in_groups(weighted, ["taste"], [F.desc("weight"), "product_id"], "place")
+    overall = shares.selectExpr(f"{_EVERYONE} as taste", "product_id", "share as score")
+    return number_in_groups(in_groups.union(overall), ["taste"], [F.desc("score"), "product_id"], "place")
 
 
 def _places_wanted(buyers: DataFrame, suggestions: int) -> DataFrame:
     """One row per buyer, ranking and place to look at. A very large buyer's places are listed by several tasks."""
     depth = f"bought + {suggestions:d}"
+    places = f"sequence(start, least(start + {_PLACES_PER_ROW - 1}, {depth}))"
     return (
         buyers.selectExpr("*", f"explode(sequence(1L, {depth}, {_PLACES_PER_ROW})) as start")
         .repartition(shuffle_partitions(buyers.sparkSession), "user_id", "start")
-        .selectExpr("user_id", "taste", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, {depth}))) as place")
+        .selectExpr("user_id", "taste", f"explode({places}) as place")
         .selectExpr("user_id", f"explode(array(taste, {_EVERYONE})) as taste", "place")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.customers import buyer_summaries
 from martwright.analytics.ledger import Ledger
-from martwright.models.outcome import MODEL_SCHEMA
+from martwright.models import MODEL_SCHEMA
 from martwright.storage.warehouse import Warehouse
 
 SEGMENTS = f"{MODEL_SCHEMA}.customer_segments"
@@ -24,14 +24,15 @@ def customer_segments(
     a few very large buyers decide the distances. The scaling is stored in the table's notes.
     """
     buyers = buyer_summaries(Ledger(spark, source))
-    logs = {name: f"log1p({name})" for name in _MEASURES}
-    moments = (f"array(coalesce(avg({log}), 0), if(min({log}) < max({log}), 1 / stddev_pop({log}), 0))" for log in logs.values())
-    scaling = dict(zip(_MEASURES, buyers.selectExpr(*moments).first()))
+    logs = buyers.withColumns({name: F.log1p(name) for name in _MEASURES})
+    moments = (f"array(coalesce(avg({n}), 0), if(min({n}) < max({n}), 1 / stddev_pop({n}), 0))" for n in _MEASURES)
+    scaling = dict(zip(_MEASURES, logs.selectExpr(*moments).first()))
     point = F.array([(F.log1p(name) - mean) * factor for name, (mean, factor) in scaling.items()])
     points = buyers.withColumn("point", point).withColumn("features", array_to_vector("point"))
 
     if any(factor for _, factor in scaling.values()):
-        assigned = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment").fit(points).transform(points)
+        k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
+        assigned = k_means.fit(points).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))
     centres = (F.expr(f"avg(point[{at}]) as {name}") for at, name in enumerate(_MEASURES))

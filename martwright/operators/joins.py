@@ -21,6 +21,7 @@ HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 JoinType = Literal["inner", "left", "full"]
+LookupType = Literal["inner", "left"]
 
 # Keys are shared out over 64 sketches, so that no single task has to merge those of all the others.
 _SKETCH_BITS = 6
@@ -32,7 +33,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left"] = "left",
+    how: LookupType = "left",
     *,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:

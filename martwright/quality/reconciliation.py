@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.analytics.ledger import line_gross
 from martwright.functions.campaigns import campaign_id_of
 from martwright.functions.dates import parse_day
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
-from martwright.functions.numbers import parse_arrival_days
+from martwright.functions.numbers import parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import signature_sql
 from martwright.operators.joins import count_keys
 from martwright.session import literal_rows, union_all
@@ -91,7 +90,8 @@ def lineage_row_balance(spark: SparkSession, source: str) -> DataFrame:
         content = signature_sql([column for column in table.columns if column not in (INDEX_COLUMN, SOURCE_FILE)])
         return table.selectExpr(f"'{name}' as table_name", f"{content} as content", SOURCE_FILE, INDEX_COLUMN)
 
-    # One row per content and file, so that a window over one content has at most a row per file.
+    # By the time of this window, a content has one row per file at most. The hash speeds up its sort.
+    same_content = Window.partitionBy(F.xxhash64("content"), "content", "table_name")
     sightings = (
         union_all(map(contents, _DELIVERED_IN_PIECES))
         .groupBy("table_name", "content", SOURCE_FILE, INDEX_COLUMN)
@@ -99,7 +99,7 @@ def lineage_row_balance(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("table_name", "content", SOURCE_FILE)
         .agg(F.expr("sum(copies) as copies"), F.expr("count(*) as indexes"))
         .withColumn("piece_name", table_name_of(SOURCE_FILE))
-        .withColumn("first_piece", F.min("piece_name").over(Window.partitionBy(F.xxhash64("content"), "content", "table_name")))
+        .withColumn("first_piece", F.min("piece_name").over(same_content))
     )
     return sightings.groupBy("table_name", SOURCE_FILE, "piece_name").agg(
         F.expr("sum(copies) as raw_rows"),
@@ -137,19 +137,24 @@ def fact_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     prices = read_staged(spark, source, "line_item_data_prices").distinct()
     products = read_staged(spark, source, "line_item_data_products").distinct()
+    gross = F.zeroifnull(parse_price("price") * parse_quantity("quantity"))
     halves = [
-        prices.select("order_id", "line_no", F.expr("true as priced"), line_gross().alias("gross")),
+        prices.select("order_id", "line_no", F.expr("true as priced"), gross.alias("gross")),
         products.selectExpr("order_id", "line_no", "false as priced"),
     ]
     orders = (
         union_all(halves)
         .groupBy("order_id", "line_no")
-        .agg(F.expr("count_if(priced) as prices"), F.expr("count_if(not priced) as products"), F.expr("sum(gross) as gross"))
+        .agg(
+            F.expr("count_if(priced) as prices"),
+            F.expr("count_if(not priced) as products"),
+            F.expr("sum(gross) as gross"),
+        )
         .groupBy("order_id")
         .agg(
             F.expr("sum(prices) as price_rows"),
             F.expr("sum(products) as product_rows"),
-            F.expr("double(sum(gross)) as line_gross"),
+            F.expr("sum(gross) as line_gross"),
             F.expr("count_if(line_no is not null and least(prices, products) = 0) as unpaired_lines"),
         )
         .where("price_rows >= 1 and product_rows >= 2")

@@ -41,8 +41,9 @@ def key_findings(dimension: Dimension, members: DataFrame) -> DataFrame:
 
 def enforce_keys(dimension: Dimension, members: DataFrame) -> None:
     """Raise if the dimension breaks a rule that counts as an error."""
-    keys = members.groupBy(dimension.key).agg(F.expr("count(*) as copies"), F.expr(f"count({dimension.natural_id}) as ids"))
-    if not keys.where(f"{dimension.key} is null or copies > 1 or ids < copies").isEmpty():
+    key, natural_id = dimension.key, dimension.natural_id
+    keys = members.groupBy(key).agg(F.expr("count(*) as copies"), F.expr(f"count({natural_id}) as ids"))
+    if not keys.where(f"{key} is null or copies > 1 or ids < copies").isEmpty():
         errors = key_findings(dimension, members).where("status = 'error'").collect()
         broken = ", ".join(f"{error.rule} ({error.bad_rows} rows)" for error in errors)
         raise KeyConstraintError(f"{dimension.name} breaks {broken}")
@@ -51,7 +52,8 @@ def enforce_keys(dimension: Dimension, members: DataFrame) -> None:
 def repeated_ids(dimension: Dimension, members: DataFrame) -> DataFrame:
     """The natural ids that have several rows, each of which multiplies the fact rows of that id."""
     return (
-        members.groupBy(F.lit(dimension.table_name).alias("table_name"), F.col(dimension.natural_id).alias("natural_id"))
+        members.selectExpr(f"'{dimension.table_name}' as table_name", f"{dimension.natural_id} as natural_id")
+        .groupBy("table_name", "natural_id")
         .agg(F.expr("count(*) as row_count"))
         .where("row_count > 1 and natural_id is not null")
     )

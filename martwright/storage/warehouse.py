@@ -99,7 +99,7 @@ class Warehouse:
         columns = StructType.fromJson(json.loads(table.columns)).add(VERSION, "string")
         if table.versions:
             reader = self.spark.read.schema(columns).option("basePath", self._folder(table.name))
-            rows = reader.parquet(*(self._version_folder(table.name, v) for v in table.versions))
+            rows = reader.parquet(*self._folders_of(table))
         else:
             rows = literal_rows(self.spark, [], columns)
         if rows.columns != columns.names:
@@ -125,7 +125,7 @@ class Warehouse:
         self.spark.sql(f"create schema if not exists {quoted(schema)}")
         for table in self.tables(schema):
             columns = ", ".join(map(quoted, self.read(table).columns))
-            folders = (quoted(Location(self.spark, self._version_folder(table.name, v)).qualified()) for v in table.versions)
+            folders = (quoted(Location(self.spark, folder).qualified()) for folder in self._folders_of(table))
             if parts := " union all ".join(f"select {columns} from parquet.{folder}" for folder in folders):
                 self.spark.sql(f"create or replace view {quoted(schema)}.{quoted(table.table_name)} as {parts}")
 
@@ -136,7 +136,7 @@ class Warehouse:
         """
         unused = []
         for schema in self.schemas():
-            used = {self._version_folder(t.name, v) for t in self.tables(schema) for v in t.versions}
+            used = {folder for table in self.tables(schema) for folder in self._folders_of(table)}
             for table in Location(self.spark, f"{self.root}/{schema}").names():
                 folder = self._folder(f"{schema}.{table}")
                 entries = Location(self.spark, folder).names()
@@ -149,6 +149,9 @@ class Warehouse:
     def _version_folder(self, name: str, version: str) -> str:
         return f"{self._folder(name)}/{VERSION}={version}"
 
+    def _folders_of(self, table: StoredTable) -> list[str]:
+        return [self._version_folder(table.name, version) for version in table.versions]
+
     def _releases(self, schema: str) -> Location:
         return Location(self.spark, f"{self.root}/{schema}/_releases")
 

@@ -46,4 +46,5 @@ def stream_landing_ingest(spark: SparkSession, source: str, output: str | None =
 
 def _newer_than(tables: DataFrame, stored: DataFrame) -> DataFrame:
     holders = stored.selectExpr(*TABLE_KEY, "struct(modified_at, file_path) as holder")
-    return tables.join(holders, TABLE_KEY, "left").where("holder is null or struct(modified_at, file_path) > holder").drop("holder")
+    contested = tables.join(holders, TABLE_KEY, "left")
+    return contested.where("holder is null or struct(modified_at, file_path) > holder").drop("holder")

@@ -70,7 +70,11 @@ def stream_campaign_uptake(spark: SparkSession, source: str, output: str | None
     The campaign list is joined to the counts, not to the offers, so a hot campaign is one row by then.
     """
     job = StreamJob(spark, source, output, "campaign_uptake")
-    outcomes = {"availed": "availed = 1", "not_availed": "availed = 0", "not_applicable": "coalesce(availed, -1) not in (0, 1)"}
+    outcomes = {
+        "availed": "availed = 1",
+        "not_availed": "availed = 0",
+        "not_applicable": "availed is null or availed not in (0, 1)",
+    }
     counts = (
         job.follow("transactional_campaign_data")
         .where("order_id is not null")

@@ -8,9 +8,11 @@ import random
 from tests.files import encode
 from tests.support import landed
 
-_BAD_DATES = [None, "", "pending", "2023-02-30", "31/12/2022", "0000-00-00", "2023-05-05 ", "2023-5-5", "2023-01-01 25:00:00"]
+_BAD_DATES = [None, "", "pending", "2023-02-30", "31/12/2022", "0000-00-00"]
+_BAD_DATES += ["2023-05-05 ", "2023-5-5", "2023-01-01 25:00:00"]
 _ARRIVALS = ["3days", "7 days", "2.9days", "12", "-4days", "9999days", "1day", "4Days", "", None]
-_PRICES = ["$0.10", "$0.20", "$0.30", "₱12", "€1.234,50", "-£5", "¥ 7.5", "$1,234.50", "3.5", "free", "$4.9.9", "", None]
+_PRICES = ["$0.10", "$0.20", "$0.30", "₱12", "€1.234,50", "-£5", "¥ 7.5", "$1,234.50", "3.5"]
+_PRICES += ["free", "$4.9.9", "", None]
 _QUANTITIES = ["1pc", "3pcs", "x2.5kg", "1,200", "-3", "0", "none", "", None]
 _PHONES = ["(555) 010-2030", "007.12", "555-0102 x9", "9223372036854775807", "9223372036854775808", "none", None]
 _COUNTRIES = ["Volmark", "volmark", "Viet Nam", "CuraÃ§ao", "", None]
@@ -82,11 +84,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
 
 
 def _user_files() -> list[tuple]:
+    jobs = ',user_id,job_title,job_level\n0,U1,"a, b",NA\n1,U1,"a, b",\n2,,x,y'
     cards = ["user_id", "credit_card_number", "issuing_bank"]
     return [
-        landed("customer_management/user_job_1.csv", ',user_id,job_title,job_level\n0,U1,"a, b",NA\n1,U1,"a, b",\n2,,x,y'),
+        landed("customer_management/user_job_1.csv", jobs),
         landed("customer_management/user_job_2.csv", "job_title,user_id\nstale,U2\n", day=1),
-        landed("customer_management/user_job_2.v2.csv", "﻿job_title,user_id\r\nfresh,U2\r\nnone,U99\r\n", day=2),
+        landed("customer_management/user_job_2.v2.csv", "\ufeffjob_title,user_id\r\nfresh,U2\r\nnone,U99\r\n", day=2),
         landed("customer_management/user_job_2.v3.csv", 'job_title,user_id\n"cut off', day=3),
         landed("customer_management/user_credit_card_1.json", '[{"user_id": "U1", "issuing_bank": "Embankment"}]'),
         landed("customer_management/user_credit_card_2.json", encode("json", cards, [["U3", "0000-1", "ébank"]] * 2)),
@@ -96,7 +99,7 @@ def _user_files() -> list[tuple]:
 
 def _side_feeds() -> list[tuple]:
     prices = [[0, "O1", "$5", "2pcs"], [0, "O1", "€5.0", "2pcs"], [1, "O1", "$5", "2pcs"], [2, None, "free", None]]
-    moves = [["S1", "3/12/2023 02:30:00", "kim", 1], ["S1", "3/12/2023 02:30:00", "kim", 1], [None, "2023-02-30", None, None]]
+    moves = [["S1", "3/12/2023 02:30:00", "kim", 1]] * 2 + [[None, "2023-02-30", None, None]]
     files = []
     for number, suffix in enumerate(["csv", "json", "xlsx", "html", "parquet", "pickle", "pkl"]):
         header = ["Unnamed: 0", "order_id", " price " if number % 2 else "price", "quantity"]

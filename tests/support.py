@@ -95,7 +95,7 @@ def assert_as_defined(found: DataFrame | pa.Table, name: str, source: str) -> No
     """A result has the column names, types and rows of the SQL definition of that name."""
     found = found.toArrow() if isinstance(found, DataFrame) else found
     expected = run_sql(source, definition(name))
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(found, expected)
 
 

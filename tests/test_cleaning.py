@@ -32,8 +32,8 @@ def test_steps_leave_a_table_without_their_columns_alone(spark):
 def test_steps_accept_columns_that_are_typed_already(spark):
     schema = "contact_number double, transaction_date timestamp_ntz, `estimated arrival` double"
     table = literal_rows(spark, [(5550102030.0, datetime(2023, 3, 12, 2, 30), 4.0)], schema)
-    cleaned = recipes.apply_recipe(table, [steps.parse_phone_numbers, steps.parse_transaction_dates, steps.parse_arrivals])
-    assert rows_of(cleaned) == [(5550102030, date(2023, 3, 12), 4)]
+    recipe = steps.parse_phone_numbers, steps.parse_transaction_dates, steps.parse_arrivals
+    assert rows_of(recipes.apply_recipe(table, recipe)) == [(5550102030, date(2023, 3, 12), 4)]
 
 
 def test_date_columns_can_be_named(spark):
@@ -48,7 +48,8 @@ def test_other_types_are_filled_only_when_named(spark):
 
 def test_only_whole_countries_are_corrected(spark):
     # The garbled spellings are made up for the test.
-    table = literal_rows(spark, [["Ã\x85land Islands"], ["Viet Nam"], ["viet nam"], ["RÃ©union "]], "`home.Country` string")
+    countries = [["Ã\x85land Islands"], ["Viet Nam"], ["viet nam"], ["RÃ©union "]]
+    table = literal_rows(spark, countries, "`home.Country` string")
     assert rows_of(steps.correct_countries(table)) == [("RÃ©union ",), ("Vietnam",), ("viet nam",), ("Åland Islands",)]
 
 

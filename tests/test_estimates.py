@@ -40,12 +40,14 @@ def test_active_buyers(spark, source):
 
 
 def test_order_value_quantiles(spark, source):
-    by_month = f"SELECT order_month, list(amount::DOUBLE ORDER BY amount) FROM ({definition('ledger_orders')}) GROUP BY 1"
+    orders = definition("ledger_orders")
+    by_month = f"SELECT order_month, list(amount::DOUBLE ORDER BY amount) FROM ({orders}) GROUP BY 1"
     months = {month: values for month, values in rows_of(run_sql(source, by_month)) if month}
     found = rows_of(jobs.approx_order_value_quantiles(spark, source))
     assert [row[:3] for row in found] == [(month, p, len(months[month])) for month in months for p in (50, 90, 99)]
     for month, percentile, count, value in found:
-        near = (v for place, v in enumerate(months[month], 1) if abs(place - count * percentile / 100) <= 0.002 * count + 1)
+        target, slack = count * percentile / 100, 0.002 * count + 1
+        near = (exact for place, exact in enumerate(months[month], 1) if abs(place - target) <= slack)
         assert any(abs(value - candidate) <= 0.005 for candidate in near)
 
 

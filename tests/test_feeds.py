@@ -62,12 +62,14 @@ def test_strict_ingest_judges_each_folder(spark, source):
         bad = min((file.path for file in files if file.status == "unreadable"), default=None)
         sizes = [len(file.frame) for file in files if file.status == "loaded"]
         totals = (None, None) if bad else (len(sizes), sum(sizes))
-        expected.append((schema, "failed" if bad else "loaded", bad, sum(f.status == "skipped" for f in files), *totals))
+        skipped = sum(file.status == "skipped" for file in files)
+        expected.append((schema, "failed" if bad else "loaded", bad, skipped, *totals))
     assert_rows(jobs.ingest_folders_strict(spark, source), expected)
 
 
 def test_streamed_ingest_loads_the_same_tables(spark, source, files):
-    expected = [(*file.table, file.name, file.modified_at, len(file.frame)) for file in files if file.status == "loaded"]
+    loaded = (file for file in files if file.status == "loaded")
+    expected = [(*file.table, file.name, file.modified_at, len(file.frame)) for file in loaded]
     assert_rows(jobs.stream_landing_ingest(spark, source), expected)
 
 

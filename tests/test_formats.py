@@ -22,7 +22,7 @@ def table(decoder, content) -> list[list]:
 
 
 def test_csv_quoting_and_null_words():
-    content = '﻿\n,a,b\r\n0,"x, ""y""\r\nz",NA\r\n\r\n1, na\r\n2,"",-1.5e3'
+    content = '\ufeff\n,a,b\r\n0,"x, ""y""\r\nz",NA\r\n\r\n1, na\r\n2,"",-1.5e3'
     expected = [["Unnamed: 0", "a", "b"], [0, 'x, "y"\r\nz', None], [1, " na", None], [2, None, -1500.0]]
     assert table(formats.decode_csv, content) == expected
 

@@ -7,6 +7,7 @@ import pytest
 
 from martwright import jobs
 from martwright.cleaning.tables import MERCHANTS
+from martwright.definitions import defined_names
 from martwright.feeds.layer import RAW_LAYER, FeedLayer
 from martwright.incremental.merchants import upsert_merchants
 from martwright.incremental.orders import APPLIED_PIECES
@@ -38,10 +39,7 @@ def stop_after_first_publish(monkeypatch, job, *arguments) -> None:
         job(*arguments)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stream_clean_lines", "stream_daily_orders", "stream_delayed_orders", "stream_campaign_uptake", "stream_user_upsert"],
-)
+@pytest.mark.parametrize("name", [name for name in defined_names() if name.startswith("stream_")])
 def test_stream_resumes_and_takes_in_new_files(spark, tmp_path, output, monkeypatch, name):
     job, tables = getattr(jobs, name), awkward_tables()
     source = deliver(tmp_path / "source", 1, **{table: rows[::2] for table, rows in tables.items()})
@@ -52,7 +50,8 @@ def test_stream_resumes_and_takes_in_new_files(spark, tmp_path, output, monkeypa
 
 def test_landing_stream_resumes_and_keeps_the_newest_readable_file(spark, tmp_path, warehouse, monkeypatch):
     first = [landed("x/a.csv", "n\n1\n", day=5), landed("x/b.csv", "n\n2\n"), landed("x/c.csv", "")]
-    later = [landed("x/a.old.csv", "n\n3\n", day=4), landed("x/a.bad.json", "[", day=9), landed("x/b.v2.csv", "n\n4\n5\n")]
+    later = [landed("x/a.old.csv", "n\n3\n", day=4), landed("x/a.bad.json", "[", day=9)]
+    later.append(landed("x/b.v2.csv", "n\n4\n5\n"))
     source = deliver(tmp_path / "source", 1, landing_files=first)
     stop_after_first_publish(monkeypatch, jobs.stream_landing_ingest, spark, source, warehouse.root)
     listed = jobs.stream_landing_ingest(spark, deliver(tmp_path / "source", 2, landing_files=later), warehouse.root)
@@ -73,7 +72,8 @@ def test_order_merge_goes_on_with_the_first_unapplied_piece(spark, awkward, ware
     stop_after_first_publish(monkeypatch, jobs.merge_order_deliveries, spark, awkward, warehouse.root)
     assert rows_of(warehouse.read(APPLIED_PIECES).select("piece")) == [("orders1",)]
     for _ in range(2):
-        assert_as_defined(jobs.merge_order_deliveries(spark, awkward, warehouse.root), "merge_order_deliveries", awkward)
+        merged = jobs.merge_order_deliveries(spark, awkward, warehouse.root)
+        assert_as_defined(merged, "merge_order_deliveries", awkward)
     assert warehouse.read(APPLIED_PIECES).count() == 3
 
 

@@ -53,7 +53,8 @@ def test_delay_risk_beats_the_past_rate(spark, sample):
     orders = run_sql(sample, definition("ledger_orders")).to_pandas().dropna(subset="order_date")
     past, coming = orders[orders.order_date < _CUTOFF], orders[orders.order_date >= _CUTOFF]
     found = frame_of(jobs.delay_risk_model(spark, sample))
-    assert_rows(zip(found.order_id, found.order_date, found.delayed), zip(coming.order_id, coming.order_date, coming.delay > 0))
+    expected = zip(coming.order_id, coming.order_date, coming.delay > 0)
+    assert_rows(zip(found.order_id, found.order_date, found.delayed), expected)
     assert error_ratio(found.risk, found.delayed, (past.delay > 0).mean()) <= 0.94
 
 
@@ -63,7 +64,8 @@ def test_delay_risk_ignores_later_delays_and_can_be_used_again(spark, tmp_path,
     risks = []
     for last in (30, 40):
         delays = [(f"O{n}", 2) for n in range(0, last, 3)]
-        source = write_source(tmp_path / str(last), order_data=orders, order_with_merchant_data=links, order_delays=delays)
+        tables = {"order_data": orders, "order_with_merchant_data": links, "order_delays": delays}
+        source = write_source(tmp_path / str(last), **tables)
         risks.append(jobs.delay_risk_model(spark, source, output).select("order_id", "risk"))
     assert_rows(*risks)
 
@@ -94,7 +96,8 @@ def test_seasonal_forecast_beats_straight_lines(spark, sample):
     baseline_error, actuals = 0, []
     for _, months in run_sql(sample, definition("monthly_type_gross")).to_pandas().groupby("product_type"):
         past, coming = months[months.order_month < _CUTOFF], months[months.order_month >= _CUTOFF]
-        baseline_error += (np.polyval(np.polyfit(past.month_no, past.gross, 1), coming.month_no) - coming.gross).abs().sum()
+        line = np.polyfit(past.month_no, past.gross, 1)
+        baseline_error += (np.polyval(line, coming.month_no) - coming.gross).abs().sum()
         actuals += zip(coming.product_type, coming.order_month, coming.gross)
     assert_rows(zip(found.product_type, found.forecast_month, found.actual), actuals)
     assert (found.forecast - found.actual).abs().sum() <= 0.9 * baseline_error
@@ -102,12 +105,13 @@ def test_seasonal_forecast_beats_straight_lines(spark, sample):
 
 @pytest.mark.parametrize("first_year", [2020, 2023])
 def test_seasonal_forecast_continues_a_clean_pattern(spark, tmp_path, first_year):
-    def gross(year, month):
-        return (100 + 12 * (year - 2020) + month) * (3 if month == 12 and first_year == 2020 else 1)
+    def volume(year, month):
+        return (10 + 12 * (year - 2020) + month) * (3 if month == 12 and first_year == 2020 else 1)
 
     months = [(year, month) for year in range(first_year, 2025) for month in range(1, 13)]
-    orders = [(f"{year}-{month}", None, None, f"{month}/1/{year}") for year, month in months]
-    prices = [(f"{year}-{month}", 1, str(gross(year, month)), "1") for year, month in months]
+    days = [f"{month}/1/{year}" for year, month in months for _ in range(volume(year, month))]
+    orders = [(f"O{n}", None, None, day) for n, day in enumerate(days)]
+    prices = [(order[0], 1, "$2.50", "2pcs") for order in orders]
     source = write_source(tmp_path, order_data=orders, line_item_data_prices=prices)
     found = frame_of(jobs.seasonal_sales_forecast(spark, source))
     assert len(found) == 12 and np.allclose(found.forecast, found.actual, rtol=1e-6)
@@ -127,21 +131,25 @@ def test_segments_are_tight_and_stored(spark, sample, warehouse):
 
 def test_fewer_distinct_buyers_than_segments(spark, tmp_path):
     orders = [("O1", "U1", None, "2023-01-01"), ("O2", "U2", None, "2023-01-01"), ("O3", "U3", None, "2023-05-01")]
-    segment = dict(jobs.customer_segments(spark, write_source(tmp_path, order_data=orders)).select("user_id", "segment").collect())
+    found = jobs.customer_segments(spark, write_source(tmp_path, order_data=orders))
+    segment = dict(found.select("user_id", "segment").collect())
     assert segment["U1"] == segment["U2"] != segment["U3"]
 
 
-def test_recommendations_match_best_sellers_in_hits_and_cover_more(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_match_best_sellers_in_hits_and_cover_more(spark, data_dir, scale):
+    sample = str(data_dir / scale)
     before, after = purchases(sample)
     buyers = Counter(product for own in before.values() for product in own)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = {user: [p for p in popular[: len(own) + 10] if p not in own][:10] for user, own in before.items()}
 
-    def hits_and_cover(suggestions):
-        return sum(not after[user].isdisjoint(own) for user, own in suggestions.items()), len(set().union(*suggestions.values()))
+    def hits(suggestions):
+        return sum(not after[user].isdisjoint(own) for user, own in suggestions.items())
 
-    (hits, cover), (baseline_hits, baseline_cover) = map(hits_and_cover, (checked_suggestions(spark, sample, before), baseline))
-    assert hits >= 0.85 * baseline_hits and cover >= 1.25 * baseline_cover
+    found = checked_suggestions(spark, sample, before)
+    assert hits(found) >= 0.85 * hits(baseline)
+    assert len(set().union(*found.values())) >= 1.25 * len(set().union(*baseline.values()))
 
 
 def test_recommendations_when_few_products_are_left(spark, awkward, as_if_huge):
@@ -154,6 +162,7 @@ def test_product_types_are_mostly_right(spark, sample):
 
 
 def test_product_types_ignore_case_and_held_out_types(spark, tmp_path):
-    products = [("P1", "red saw", "toolss"), ("P2", "red ball", "toys"), ("P10", "BLUE SAW", "secret"), ("P3", "Ball"), ("P4",)]
+    products = [("P1", "red saw", "toolss"), ("P2", "red ball", "toys"), ("P10", "BLUE SAW", "secret")]
+    products += [("P3", "Ball"), ("P4",)]
     found = jobs.infer_product_types(spark, write_source(tmp_path, product_list=products))
     assert rows_of(found) == [("P10", "held_out", "secret", "tools"), ("P3", "untyped", None, "toys")]

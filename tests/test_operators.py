@@ -112,8 +112,9 @@ def test_as_of_join_against_brute_force(spark):
         usable = [v[1:] for v in versions if None not in (key, time, v[1]) and v[0] == key and v[1] <= time]
         return max(usable, default=(None, None))
 
-    frames = literal_rows(spark, rows, "id int, key string, at int"), literal_rows(spark, versions, "key string, since int, v string")
-    assert_rows(as_of_join(*frames, "key", "at", "since"), [(*row, *latest(*row[1:])) for row in rows])
+    history = literal_rows(spark, versions, "key string, since int, value string")
+    found = as_of_join(literal_rows(spark, rows, "id int, key string, at int"), history, "key", "at", "since")
+    assert_rows(found, [(*row, *latest(*row[1:])) for row in rows])
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):

@@ -32,7 +32,7 @@ def test_rerun_replaces_the_fact(spark, tmp_path, warehouse):
     assert len(warehouse.tables("quality")) == 5
 
 
-def test_failed_table_stops_only_the_star_and_the_restart_does_the_rest(spark, awkward, warehouse, monkeypatch, tmp_path):
+def test_failed_table_stops_only_the_star_until_the_restart(spark, awkward, warehouse, monkeypatch, tmp_path):
     write, broken = Warehouse.write, "operation_staging_cleaned.order_delays_cleaned"
 
     def stop_halfway(self, name, rows, *arguments, **notes):
@@ -96,9 +96,11 @@ def test_one_month_of_the_extract_can_be_read_alone(spark, tmp_path, output):
 
 def test_quarantine_keeps_whole_rows(spark, tmp_path, warehouse):
     prices = [("O1", None, "free", "2", 4, "a.csv"), ("O2", 1, None, "1", 5, "a.csv")]
-    jobs.quarantine_unreadable_values(spark, write_source(tmp_path / "source", line_item_data_prices=prices), warehouse.root)
+    source = write_source(tmp_path / "source", line_item_data_prices=prices)
+    jobs.quarantine_unreadable_values(spark, source, warehouse.root)
     row = '{"order_id":"O1","line_no":null,"price":"free","quantity":"2","unnamed_0":4,"source_file":"a.csv"}'
-    assert rows_of(warehouse.read(QUARANTINE)) == [("line_item_data_prices", "price", "free", "bad_price", "a.csv", row)]
+    expected = "line_item_data_prices", "price", "free", "bad_price", "a.csv", row
+    assert rows_of(warehouse.read(QUARANTINE)) == [expected]
 
 
 def test_transfer_keeps_odd_values_and_can_be_repeated(spark, tmp_path):

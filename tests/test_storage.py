@@ -22,8 +22,9 @@ def test_rows_are_unseen_until_published(spark, warehouse):
 
 def test_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("s.t", spark.range(2))
+    failing = spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('halfway')) as id")
     with pytest.raises(Exception, match="halfway"):
-        warehouse.replace("s.t", spark.range(9, numPartitions=3).selectExpr("if(id < 8, id, raise_error('halfway')) id"))
+        warehouse.replace("s.t", failing)
     assert rows_of(warehouse.read("s.t")) == [(0,), (1,)]
 
 

@@ -40,9 +40,9 @@ CASES = {
         **{"northbank": "NORTH BANK", "River Bank": "RIVER BANK", "bankside": "BANKSIDE"},
         **{"Embankment": "EM BANKMENT", "caféBANK": "CAFÉ BANK", "abankbank": "A BANKBANK"},
     },
-    text.strip: {"\t a  b\n ": "a  b", "  ": ""},
+    text.strip: {"\t a  b\n\xa0": "a  b", "  ": ""},
     naming.table_name_of: {"Order Data-2021.v2.csv": "order_data_2021", ".hidden": ""},
-    naming.merged_name_of: {"order_data_2020_2021_cleaned": "order_data_concat", "b2b_sales1_cleaned": "bb_sales_concat"},
+    naming.merged_name_of: {"orders_2020_2021_cleaned": "orders_concat", "b2b_sales1_cleaned": "bb_sales_concat"},
 }
 
 
