@@ -28,6 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, metavar="FOLDER", required=True, help="where the job keeps its tables")
             elif default is False:
                 command.add_argument(flag, action="store_true")
+            elif isinstance(default, tuple):
+                command.add_argument(flag, nargs="+", default=default)
             elif isinstance(default, (int, float, str)):
                 command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.feeds.layer import RAW_LAYER, TABLE_KEY, FeedLayer, Feeds
 from martwright.functions.naming import SOURCE_FILE, file_name_of, raw_schema_of, table_name_of
 from martwright.operators.joins import lookup
-from martwright.session import concurrently
+from martwright.session import concurrently, is_small
 from martwright.sources.decoding import ALL_SUFFIXES, DATA_ROW, FILE_RECORD, PICKLE_SUFFIXES, decode_files
 from martwright.sources.landing import landing_files
 from martwright.storage.scratch import spilled
@@ -51,7 +51,11 @@ class Delivery:
 
     def feeds(self, tables: DataFrame) -> Feeds:
         """Some of ``latest_tables`` together with their rows."""
-        return Feeds(tables, self.rows.join(tables, "file_path", "left_semi").withColumns(file_names()))
+        left_out = self.files.where("row_count > 0").select("file_path").join(tables, "file_path", "left_anti")
+        if not is_small(left_out):
+            # Usually few files are left out. Their true size lets Spark broadcast them, and not shuffle all rows.
+            left_out = spilled(left_out)
+        return Feeds(tables, self.rows.join(left_out, "file_path", "left_anti").withColumns(file_names()))
 
     def fates(self, loaded: DataFrame) -> DataFrame:
         """What became of each file, given the tables that were loaded."""

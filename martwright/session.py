@@ -16,17 +16,24 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 _MOST_THREADS = 16
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh compiles several hundred classes, and the default cache forgets all but a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression would double the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# On one machine, tasks are short, and clearing large memory pages is a good part of their time.
+_LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 
 
 def build_session(name: str, cores: int | None = None, **settings: str) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or a local one if cores are given."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=settings).getOrCreate()
 
 

@@ -14,7 +14,7 @@ at a time may publish to a schema. Nothing is ever deleted here: see ``unused_fo
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ class StoredTable:
 
     @property
     def schema_name(self) -> str:
-        return self.name.partition(".")[0]
+        return _schema_of(self.name)
 
     @property
     def table_name(self) -> str:
@@ -64,14 +64,14 @@ class Warehouse:
         rows.write.parquet(self._version_folder(name, version), partitionBy=list(partition_by) or None)
         return StoredTable(name, rows.schema.toNullable().json(), [version], notes)
 
-    def publish(self, *tables: StoredTable) -> None:
-        """Make stored tables the current ones, creating their schemas if need be."""
+    def publish(self, *tables: StoredTable, withdraw: Collection[str] = ()) -> None:
+        """Make stored tables the current ones, creating their schemas if need be, and take others off the list."""
         with self._publishing:
-            for schema in dict.fromkeys(table.schema_name for table in tables):
+            for schema in dict.fromkeys(map(_schema_of, [*(table.name for table in tables), *withdraw])):
                 number, current = self._latest_release(schema)
                 current |= {table.name: table for table in tables if table.schema_name == schema}
                 release = self._releases(schema) / f"{number + 1:09}.json"
-                release.create_json([asdict(table) for table in current.values()])
+                release.create_json([asdict(table) for name, table in current.items() if name not in withdraw])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Store and publish a table in place of any earlier one, and return what was stored."""
@@ -108,7 +108,7 @@ class Warehouse:
 
     def find(self, name: str) -> StoredTable | None:
         """The current table of that name, if there is one."""
-        return self._latest_release(name.partition(".")[0])[1].get(name)
+        return self._latest_release(_schema_of(name))[1].get(name)
 
     def schemas(self) -> list[str]:
         return Location(self.spark, self.root).names()
@@ -162,3 +162,7 @@ class Warehouse:
             return 0, {}
         tables = (StoredTable(**entry) for entry in (releases / names[-1]).read_json())
         return int(names[-1].removesuffix(".json")), {table.name: table for table in tables}
+
+
+def _schema_of(name: str) -> str:
+    return name.partition(".")[0]

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from martwright.session import literal_rows, shuffle_partitions
 from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE
 from martwright.sources.staged import STAGED_SCHEMAS, table_path
 from martwright.storage.files import Location
@@ -24,6 +25,11 @@ LIVE_SCHEMA = "live"
 _SCHEMAS = {**STAGED_SCHEMAS, LANDING_TABLE: LANDING_SCHEMA}
 _REPLAY_FILE_BYTES = 32 << 20
 
+# A backlog is taken in at least this many batches, and in more if they would outgrow the cluster.
+# That bounds what a stop can cost, and how many copies of one row can reach a task at once.
+_BATCHES = 3
+_MOST_FILES_PER_TASK = 8
+
 # Used for a stream unless the session has its own choice.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,24 +43,23 @@ _starting = threading.Lock()
 
 
 class StreamJob:
-    """One named stream over a source, with its output warehouse. A backlog is taken in ``batches`` parts."""
+    """One named stream over a source, with its output warehouse."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None, name: str, batches: int = 3):
+    def __init__(self, spark: SparkSession, source: str, output: str | None, name: str):
         self.spark = spark
         self.source = source
         self.warehouse = Warehouse(spark, output)
         self.table = f"{LIVE_SCHEMA}.{name}"
         self._folder = f"{self.warehouse.root}/_streams/{name}"
-        self._batches = batches
 
     def follow(self, table: str) -> DataFrame:
         """A source table as a stream of its files, under its declared schema."""
         inbox = Location(self.spark, table_path(self.source, table))
         if not inbox.is_folder():
             inbox = self._replay(inbox, table)
-        reader = self.spark.readStream.schema(_SCHEMAS[table])
-        files = len(self.spark.read.schema(_SCHEMAS[table]).parquet(inbox.path).inputFiles())
-        return reader.option("maxFilesPerTrigger", max(math.ceil(files / self._batches), 1)).parquet(inbox.path)
+        share = math.ceil(len(self.spark.read.schema(_SCHEMAS[table]).parquet(inbox.path).inputFiles()) / _BATCHES)
+        files = min(max(share, 1), _MOST_FILES_PER_TASK * shuffle_partitions(self.spark))
+        return self.spark.readStream.schema(_SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(inbox.path)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand over every batch that is available now. After a stop, the last one may be handed over again."""
@@ -77,7 +82,7 @@ class StreamJob:
         """Replace the job's table with a running aggregate after every batch, and return the table."""
         self.for_each_batch(totals, lambda batch, _: self.warehouse.replace(self.table, finish(batch)), "complete")
         if self.warehouse.find(self.table) is None:
-            self.warehouse.declare(self.table, finish(self.spark.createDataFrame([], totals.schema)).schema)
+            self.warehouse.declare(self.table, finish(literal_rows(self.spark, [], totals.schema)).schema)
         return self.warehouse.read(self.table)
 
     def has_stored(self, table: str, batch: int) -> bool:
@@ -91,8 +96,8 @@ class StreamJob:
         receipt = inbox / f"_{size}-{file.modified_millis()}.json"
         if not receipt.exists():
             rows = self.spark.read.schema(_SCHEMAS[table]).parquet(file.path)
-            parts = self._batches * math.ceil(size / self._batches / _REPLAY_FILE_BYTES)
-            rows.repartition(parts).write.mode("append").parquet(inbox.path)
+            parts = _BATCHES * math.ceil(size / _BATCHES / _REPLAY_FILE_BYTES)
+            rows.repartition(parts, *rows.columns).write.mode("append").parquet(inbox.path)
             receipt.create_json({"copied": file.path})
         return inbox
 

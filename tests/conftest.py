@@ -15,9 +15,7 @@ _TEST_SETTINGS = {
     # A zone with daylight saving shows up any result that depends on the session's zone.
     "spark.sql.session.timeZone": "America/New_York",
     # On a few rows, compiling costs far more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.showConsoleProgress": "false",
 }
 

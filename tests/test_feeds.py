@@ -13,46 +13,62 @@ from martwright.sources.landing import landing_files
 from martwright.sources.readers import read_cells
 from tests import feed_model as model
 from tests.files import encode
-from tests.support import assert_rows, landed, rows_of, write_source
-
-
-@pytest.fixture(params=["sample", "awkward"])
+from tests.support import AS_IF_HUGE, assert_rows, landed, rows_of, run_jobs, settings, write_source
+
+
+READERS = {
+    "read_csv_files": ".csv",
+    "read_json_files": ".json",
+    "read_excel_files": ".xlsx",
+    "read_html_tables": ".html",
+    "read_parquet_files": ".parquet",
+    "read_pickle_files": (".pickle", ".pkl"),
+}
+FILE_JOBS = [
+    "side_feed_job",
+    "stream_landing_ingest",
+    "consolidate_fragments",
+    "ingest_folders_tolerant",
+    "ingest_folders_strict",
+    "clean_operations_feeds",
+    "clean_default_feeds",
+    "feed_schema_drift",
+    *READERS,
+]
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def source(request) -> str:
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def files(source) -> list[model.File]:
     return model.load(source)
 
 
-@pytest.mark.parametrize(
-    ("job", "suffixes"),
-    [
-        (jobs.read_csv_files, ".csv"),
-        (jobs.read_json_files, ".json"),
-        (jobs.read_excel_files, ".xlsx"),
-        (jobs.read_html_tables, ".html"),
-        (jobs.read_parquet_files, ".parquet"),
-        (jobs.read_pickle_files, (".pickle", ".pkl")),
-    ],
-)
-def test_readers_give_every_cell(spark, source, files, job, suffixes):
-    readable = [file for file in files if file.frame is not None and file.path.endswith(suffixes)]
+@pytest.fixture(scope="module")
+def result_of(spark, source, awkward):
+    with settings(spark, AS_IF_HUGE if source == awkward else {}):
+        results = run_jobs(spark, FILE_JOBS, source)
+    return lambda name: results[name].result()
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_readers_give_every_cell(result_of, files, name):
+    readable = [file for file in files if file.frame is not None and file.path.endswith(READERS[name])]
     assert readable
-    assert_rows(job(spark, source), [cell for file in readable for cell in model.cells(file.path, file.frame)])
+    assert_rows(result_of(name), [cell for file in readable for cell in model.cells(file.path, file.frame)])
 
 
-def test_tolerant_ingest_reports_each_fate(spark, source, files):
+def test_tolerant_ingest_reports_each_fate(result_of, files):
     def size(file):
         return (len(file.frame), file.frame.shape[1] + 1) if file.status == "loaded" else (None, None)
 
-    assert_rows(jobs.ingest_folders_tolerant(spark, source), [(f.path, *f.table, f.status, *size(f)) for f in files])
+    assert_rows(result_of("ingest_folders_tolerant"), [(f.path, *f.table, f.status, *size(f)) for f in files])
 
 
-def test_strict_ingest_judges_each_folder(spark, source):
+def test_strict_ingest_judges_each_folder(result_of, source):
     folders = defaultdict(list)
     for file in model.load(source, ("csv", "json", "xlsx", "html", "parquet", "pickle")):
         if "/" in file.path:
@@ -64,35 +80,35 @@ def test_strict_ingest_judges_each_folder(spark, source):
         totals = (None, None) if bad else (len(sizes), sum(sizes))
         skipped = sum(file.status == "skipped" for file in files)
         expected.append((schema, "failed" if bad else "loaded", bad, skipped, *totals))
-    assert_rows(jobs.ingest_folders_strict(spark, source), expected)
+    assert_rows(result_of("ingest_folders_strict"), expected)
 
 
-def test_streamed_ingest_loads_the_same_tables(spark, source, files):
+def test_streamed_ingest_loads_the_same_tables(result_of, files):
     loaded = (file for file in files if file.status == "loaded")
     expected = [(*file.table, file.name, file.modified_at, len(file.frame)) for file in loaded]
-    assert_rows(jobs.stream_landing_ingest(spark, source), expected)
+    assert_rows(result_of("stream_landing_ingest"), expected)
 
 
-def test_operations_recipe(spark, source, files):
+def test_operations_recipe(result_of, files):
     pieces = [(file.path, frame) for file, frame in model.cleaned(files) if file.folder == "operation"]
-    assert_rows(jobs.clean_operations_feeds(spark, source), [cell for piece in pieces for cell in model.cells(*piece)])
+    assert_rows(result_of("clean_operations_feeds"), [cell for piece in pieces for cell in model.cells(*piece)])
 
 
-def test_default_recipe(spark, source, files):
+def test_default_recipe(result_of, files):
     pieces = [(file.path, frame) for file, frame in model.cleaned(files) if file.folder != "operation"]
     expected = [cell for piece in pieces for cell in model.cells(*piece, (str, float, datetime))]
-    assert_rows(jobs.clean_default_feeds(spark, source), expected)
+    assert_rows(result_of("clean_default_feeds"), expected)
 
 
-def test_consolidation_reports_each_piece(spark, source, files):
-    assert_rows(jobs.consolidate_fragments(spark, source), model.consolidated(files)[0])
+def test_consolidation_reports_each_piece(result_of, files):
+    assert_rows(result_of("consolidate_fragments"), model.consolidated(files)[0])
 
 
-def test_side_feed_report(spark, source, files):
-    assert_rows(jobs.side_feed_job(spark, source), model.report(files))
+def test_side_feed_report(result_of, files):
+    assert_rows(result_of("side_feed_job"), model.report(files))
 
 
-def test_schema_drift(spark, source, files):
+def test_schema_drift(result_of, files):
     feeds = defaultdict(list)
     for file in files:
         if file.status == "loaded":
@@ -104,7 +120,7 @@ def test_schema_drift(spark, source, files):
             numbers, texts = (sum(kind in held for held in kinds) for kind in (float, str))
             drifted = len(kinds) < len(frames) or bool(numbers and texts)
             expected.append((*feed, name, len(frames), len(kinds), numbers, texts, drifted))
-    assert_rows(jobs.feed_schema_drift(spark, source), expected)
+    assert_rows(result_of("feed_schema_drift"), expected)
 
 
 def test_merged_tables_replace_their_pieces(spark, awkward, warehouse):

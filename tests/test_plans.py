@@ -81,10 +81,18 @@ def test_bad_keys_are_errors_and_repeated_ids_are_warnings(spark, rule, row):
         enforce_keys(dimensions.STAFF, members)
 
 
-def test_repeated_ids_are_stored(spark, tmp_path, warehouse):
+def test_fact_is_withdrawn_only_when_its_keys_move(spark, tmp_path, warehouse):
+    jobs.fact_order(spark, write_source(tmp_path / "source", product_list=[("P2",)]), warehouse.root)
+    for added, survives in [("P3", True), ("P1", False)]:
+        jobs.dim_product(spark, write_source(tmp_path / added, product_list=[("P2",), (added,)]), warehouse.root)
+        assert (warehouse.find("dw.fact_order") is not None) == survives
+
+
+def test_repeated_ids_are_stored_and_block_nothing(spark, tmp_path, warehouse):
     source = write_source(tmp_path / "source", product_list=[("P1", "a"), ("P1", "b"), ("P2", "c")])
     jobs.check_key_constraints(spark, source, warehouse.root)
     assert rows_of(warehouse.read("quality.repeated_ids")) == [("dim_product", "P1", 2)]
+    assert len(warehouse.tables("dw")) == 5
 
 
 def test_one_month_of_the_extract_can_be_read_alone(spark, tmp_path, output):
