@@ -24,8 +24,12 @@ _SETTINGS = {
     # Noting the Python line behind every column expression would double the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# On one machine, tasks are short, and clearing large memory pages is a good part of their time.
-_LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # On one machine, tasks are short, and clearing large memory pages is a good part of their time.
+    "spark.buffer.pageSize": "2m",
+}
 
 
 def build_session(name: str, cores: int | None = None, **settings: str) -> SparkSession:

@@ -90,11 +90,9 @@ def _cell(name: str, value) -> tuple:
         return name, None, None
     if isinstance(value, (str, bool)) or not isinstance(value, (Real, Decimal)):
         return name, _encodable(str(value)), None
-    number = float(value) if abs(value) <= sys.float_info.max else math.nan
-    if math.isnan(number):
-        return name, None, None
-    inexact = isinstance(value, Integral) and abs(value) > _EXACT_IN_DOUBLE
-    return name, str(value) if inexact else None, number
+    if isinstance(value, Integral) and abs(value) > _EXACT_IN_DOUBLE:
+        return name, str(value), float(value) if abs(value) <= sys.float_info.max else None
+    return name, None, None if math.isnan(value) else float(value)
 
 
 def _kind(cells: Iterator[tuple]) -> str:

@@ -6,6 +6,7 @@ Each decoder runs inside a task, returns plain values, and raises if the file is
 import csv
 import io
 import json
+import math
 import pickle
 import posixpath
 import re
@@ -140,7 +141,9 @@ def _infer_types(names: list[str], rows: list[list]) -> Table:
 
 
 def _number(numeral: str) -> int | float:
-    return int(numeral) if _WHOLE_NUMBER.fullmatch(numeral) else float(numeral)
+    """A numeral's value; not a number, and so null, if it is too large for a double."""
+    number = int(numeral) if _WHOLE_NUMBER.fullmatch(numeral) else float(numeral)
+    return number if math.isfinite(number) else math.nan
 
 
 def _json_value(value):

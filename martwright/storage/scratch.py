@@ -41,14 +41,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spilled(rows: DataFrame) -> DataFrame:
+def spilled(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """The rows computed once and saved as Parquet.
 
     Unlike a checkpoint, the result can be read column by column and has a true size, which
     decides how it is joined.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     _spilled_folders.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

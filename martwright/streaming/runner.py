@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.session import literal_rows, shuffle_partitions
+from martwright.session import literal_rows, runs_in_one_process, shuffle_partitions
 from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE
 from martwright.sources.staged import STAGED_SCHEMAS, table_path
 from martwright.storage.files import Location
@@ -103,12 +103,16 @@ class StreamJob:
 
     def _catch_up(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self._folder}/progress").trigger(availableNow=True)
+        defaults = dict(_STATE_DEFAULTS)
+        if runs_in_one_process(self.spark):
+            # Every partition has its own state stores, and one machine has no use for Spark's default 200.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # A stream copies the session's settings as it starts, so the defaults can be taken back at once.
         with _starting:
-            unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
+            unset = [key for key in defaults if self.spark.conf.get(key, None) is None]
             try:
                 for key in unset:
-                    self.spark.conf.set(key, _STATE_DEFAULTS[key])
+                    self.spark.conf.set(key, defaults[key])
                 query = writer.start()
             finally:
                 for key in unset:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright import jobs
 from martwright.cli import main
@@ -126,11 +127,11 @@ def test_transfer_keeps_odd_values_and_can_be_repeated(spark, tmp_path):
 
 
 def test_database_enforces_the_key_and_keeps_the_old_table(spark):
-    database, schema = Database.in_process(spark, "keys"), "K bigint, T timestamp_ntz"
+    database, schema = Database.in_process(spark, "keys"), StructType.fromDDL("K bigint, T timestamp_ntz")
     database.replace("t", literal_rows(spark, [(1, datetime(2020, 1, 2))], schema), primary_key="K")
     with pytest.raises(Exception, match="duplicate key"):
         database.replace("t", literal_rows(spark, [(2, None), (2, None)], schema), primary_key="K")
-    assert rows_of(database.read(spark, "t", "K")) == [(1, datetime(2020, 1, 2))]
+    assert rows_of(database.read(spark, "t", schema, "K")) == [(1, datetime(2020, 1, 2))]
 
 
 def test_command_line_runs_a_job_with_its_options(spark, small_sample, tmp_path):
