@@ -11,7 +11,7 @@ Currencies are not converted.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.cleaning.steps import correct_product_types
@@ -19,10 +19,13 @@ from martwright.cleaning.tables import CAMPAIGNS
 from martwright.functions.dates import month_of, parse_time
 from martwright.functions.numbers import EXACT_PRICE, EXACT_QUANTITY, parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import or_unknown
-from martwright.operators.joins import LookupType, crowded_keys, lookup
+from martwright.operators.joins import crowded_keys, gathered, lookup
+from martwright.session import union_all
 from martwright.sources.staged import read_staged
 from martwright.star.dimensions import NO_PRODUCT
 
+_LINE = ["order_id", "line_no"]
+
 
 def line_units() -> Column:
     """A raw price row's exact quantity, 0 if it is unreadable."""
@@ -63,23 +66,22 @@ class Ledger:
 
     def with_gross(self, orders: DataFrame) -> DataFrame:
         """Orders with the ``gross`` of their lines, 0 if they have none."""
-        totals = self._distinct_prices("order_id").groupBy("order_id").agg(F.sum(line_gross()).alias("gross"))
+        totals = self._distinct_prices().groupBy("order_id").agg(F.sum(line_gross()).alias("gross"))
         return orders.join(totals, "order_id", "left").withColumn("gross", F.zeroifnull("gross"))
 
     def price_rows(self, orders: DataFrame) -> DataFrame:
         """The distinct raw price rows of some orders, each with the columns of its order."""
-        return self._join_lines(self._distinct_prices("order_id"), orders, ["order_id"], "inner")
+        return lookup(self._distinct_prices(), orders, ["order_id"], "inner", keys_like=self._prices)
 
     def lines(self, orders: DataFrame | None = None) -> DataFrame:
         """Each distinct price row once, with its ``units``, ``gross`` and the least ``product_id`` of its line.
 
         Given one row per order, only the lines of those orders are kept, and get their columns.
         """
-        line = ["order_id", "line_no"]
-        products = self.staged("line_item_data_products").groupBy(line).agg(F.expr("min(product_id) as product_id"))
-        lines = self._join_lines(self._distinct_prices(*line), products, line, "left")
+        pair = _pair_by_join if self._has_hot_order else _pair_by_sorting
+        lines = pair(self._prices, self._line_products)
         if orders is not None:
-            lines = self._join_lines(lines, orders, ["order_id"], "inner")
+            lines = self._with_orders(lines, orders)
         return lines.withColumns({"units": line_units(), "gross": line_gross()}).drop("price", "quantity")
 
     def products(self) -> DataFrame:
@@ -136,22 +138,44 @@ class Ledger:
     @cached_property
     def _prices(self) -> DataFrame:
         prices = self.staged("line_item_data_prices").where("order_id is not null")
-        return prices.select("order_id", "line_no", "price", "quantity")
+        return prices.select(*_LINE, "price", "quantity")
+
+    @cached_property
+    def _line_products(self) -> DataFrame:
+        return self.staged("line_item_data_products").select(*_LINE, "product_id").dropna()
 
     @cached_property
     def _has_hot_order(self) -> bool:
-        return bool(crowded_keys(self._prices, ["order_id"]))
+        return bool(crowded_keys(union_all([self._prices, self._line_products]), ["order_id"]))
 
-    def _distinct_prices(self, *next_keys: str) -> DataFrame:
-        """The distinct price rows. Unless an order is hot, their shuffle also serves the step that follows."""
-        return (self._prices if self._has_hot_order else self._prices.repartition(*next_keys)).distinct()
+    def _distinct_prices(self) -> DataFrame:
+        return gathered(self._prices, ["order_id"]).distinct()
 
-    def _join_lines(self, lines: DataFrame, table: DataFrame, keys: list[str], how: LookupType) -> DataFrame:
+    def _with_orders(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         if self._has_hot_order:
-            return lookup(lines, table, keys, how, keys_like=self._prices)
-        return lines.join(table, keys, how)
+            return lookup(lines, orders, ["order_id"], "inner", keys_like=self._prices)
+        return lines.join(orders, "order_id")
 
 
 def sum_sales(lines: DataFrame, *keys: str) -> DataFrame:
     """``units`` and ``gross`` summed by the keys."""
     return lines.groupBy(*keys).agg(F.expr("sum(units) as units"), F.expr("sum(gross) as gross"))
+
+
+def _pair_by_join(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct price rows with their line's least product, in steps that each withstand a hot order."""
+    least = products.groupBy(_LINE).agg(F.expr("min(product_id) as product_id"))
+    return lookup(prices.distinct(), least, _LINE, keys_like=prices)
+
+
+def _pair_by_sorting(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """The same as ``_pair_by_join`` from one shuffle, which later steps by order id can use as well.
+
+    Within a line, the products sort first, the least at the front, and equal price rows tie.
+    """
+    halves = union_all([prices.withColumn("priced", F.lit(True)), products]).repartition("order_id")
+    line = Window.partitionBy(_LINE).orderBy("priced", "product_id", "price", "quantity")
+    least_product = F.first("product_id").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_first = F.row_number().over(line) == F.rank().over(line)
+    paired = halves.withColumns({"product_id": least_product, "is_first": is_first})
+    return paired.where("priced and is_first").drop("priced", "is_first")

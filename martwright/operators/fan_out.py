@@ -26,7 +26,7 @@ def numbered_left_join(
     """
     spark = sides[0].sparkSession
     sizes, totals = running_totals(join_sizes(sides, [key]), [key], _start=F.col("joined_rows"))
-    hot = hot_keys(sizes, [key])
+    hot = hot_keys(sizes, [key], totals["_start"])
     sides = [*sides, sizes.select(key, "_start")]
     order = ascending(list(columns))
 
@@ -36,9 +36,9 @@ def numbered_left_join(
     def numbered(placed: DataFrame) -> DataFrame:
         return placed.select((F.col("_start") + F.col("_place_in_key")).alias(name), *columns)
 
-    first, *others = sides if hot is None else (side.join(hot, key, "left_anti") for side in sides)
+    first, *others, starts = sides if hot is None else (side.join(hot, key, "left_anti") for side in sides)
     tasks = max(shuffle_partitions(spark), totals["_start"] // _ROWS_PER_TASK)
-    ordinary = shaped(salted_join([first.repartition(tasks, key), *others], [key], None))
+    ordinary = shaped(salted_join([first.repartition(tasks, key), starts, *others], [key], None))
     # The start adds nothing to the key, but a number in front makes the sort much cheaper.
     place = F.row_number().over(Window.partitionBy("_start", key).orderBy(*order))
     result = numbered(ordinary.withColumn("_place_in_key", place))

@@ -18,7 +18,11 @@ from martwright.functions.text import quoted
 from martwright.session import is_small, literal_rows, shuffle_partitions, union_all
 
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+
+_NEVER_HOT_ROWS = 10_000
+
+# Salts land on tasks by chance, so each is kept well below what a task could take.
+_SALTS_PER_LIMIT = 4
 
 JoinType = Literal["inner", "left", "full"]
 LookupType = Literal["inner", "left"]
@@ -45,10 +49,8 @@ def lookup(
     crowded = {} if is_small(table) else crowded_keys(rows if keys_like is None else keys_like, keys)
     if not crowded:
         return rows.join(table, list(keys), how)
-    spark = rows.sparkSession
-    limit, tasks = hot_key_rows(spark), shuffle_partitions(spark)
-    plan = ((hashed, 0, min(math.ceil(count / limit), tasks)) for hashed, count in crowded.items())
-    hot = F.broadcast(literal_rows(spark, plan, "_hash bigint, _dealt bigint, _salts bigint"))
+    plan = ((hashed, 0, salts) for hashed, salts in crowded.items())
+    hot = F.broadcast(literal_rows(rows.sparkSession, plan, "_hash bigint, _dealt bigint, _salts bigint"))
     sides = [side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table)]
     return salted_join(sides, [*keys, "_hash"], hot, how).drop("_hash")
 
@@ -60,26 +62,39 @@ def spread_join(sides: Sequence[DataFrame], keys: Sequence[str], how: JoinType =
     return salted_join(sides, keys, hot, how)
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key is too much for one task."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows partitioned by the keys, so that all later grouping within a key shares this one shuffle.
+
+    If a key is hot, the rows stay as they are, and each later step pre-aggregates and shuffles for itself.
+    """
+    return rows if crowded_keys(rows, keys) else rows.repartition(*keys)
+
+
+def hot_key_rows(spark: SparkSession, all_rows: int = 0) -> int:
+    """The number of rows above which a key is hot: as set, or else half of what an average task gets."""
+    chosen = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    return int(chosen) if chosen else max(all_rows // shuffle_partitions(spark) // 2, _NEVER_HOT_ROWS)
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hot keys, each with about its number of rows.
+    """The hashes of the hot keys, each with the number of salts that it needs.
 
     This is one pass over the key columns that shuffles only sketches. It finds every hot key with
     more than 0.03% of the rows, and at most 4,096. A frame small enough to broadcast is not read.
     """
     if is_small(rows):
         return {}
-    leaders = (
+    leaders = F.expr(f"approx_top_k(hash, {_LEADERS_PER_SKETCH}, {_COUNTERS_PER_SKETCH}) as leaders")
+    sketches = (
         rows.select(F.xxhash64(*keys).alias("hash"))
         .groupBy(F.shiftrightunsigned("hash", 64 - _SKETCH_BITS))
-        .agg(F.expr(f"approx_top_k(hash, {_LEADERS_PER_SKETCH}, {_COUNTERS_PER_SKETCH}) as leaders"))
-        .selectExpr("inline(leaders)")
+        .agg(leaders, F.expr("count(*) as row_count"))
+        .collect()
     )
-    return dict(leaders.where(F.col("count") > hot_key_rows(rows.sparkSession)).collect())
+    spark = rows.sparkSession
+    limit, tasks = hot_key_rows(spark, sum(sketch.row_count for sketch in sketches)), shuffle_partitions(spark)
+    counts = (leader for sketch in sketches for leader in sketch.leaders)
+    return {key: min(math.ceil(_SALTS_PER_LIMIT * count / limit), tasks) for key, count in counts if count > limit}
 
 
 def count_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -99,7 +114,7 @@ def join_sizes(sides: Sequence[DataFrame], keys: Sequence[str], how: JoinType =
     return count_keys(sides, keys).withColumn("joined_rows", joined_rows)
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(sizes: DataFrame, keys: Sequence[str], all_rows: int = 0) -> DataFrame | None:
     """The keys in ``join_sizes`` that would overload a task, or None if there are none.
 
     Each has the side to deal out (``_dealt``) and a number of ``_salts``, 0 if it joins to nothing.
@@ -107,7 +122,7 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     further key holds less than an average partition does.
     """
     spark = sizes.sparkSession
-    limit, tasks = hot_key_rows(spark), shuffle_partitions(spark)
+    limit, tasks = hot_key_rows(spark, all_rows), shuffle_partitions(spark)
     load = F.expr("greatest(joined_rows, array_max(side_rows))")
     plan = (
         sizes.where(load > limit)
@@ -116,7 +131,7 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .selectExpr(
             *map(quoted, keys),
             "array_position(side_rows, array_max(side_rows)) - 1 as _dealt",
-            f"least(ceil(joined_rows / {limit}), {tasks}) as _salts",
+            f"least(ceil({_SALTS_PER_LIMIT} * joined_rows / {limit}), {tasks}) as _salts",
         )
     )
     found = plan.collect()

@@ -8,7 +8,7 @@ from martwright.functions.dates import parse_day
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
 from martwright.functions.numbers import parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import signature_sql
-from martwright.operators.joins import count_keys
+from martwright.operators.joins import count_keys, gathered
 from martwright.session import literal_rows, union_all
 from martwright.sources.staged import read_staged
 
@@ -93,7 +93,7 @@ def lineage_row_balance(spark: SparkSession, source: str) -> DataFrame:
     # By the time of this window, a content has one row per file at most. The hash speeds up its sort.
     same_content = Window.partitionBy(F.xxhash64("content"), "content", "table_name")
     sightings = (
-        union_all(map(contents, _DELIVERED_IN_PIECES))
+        gathered(union_all(map(contents, _DELIVERED_IN_PIECES)), ["content"])
         .groupBy("table_name", "content", SOURCE_FILE, INDEX_COLUMN)
         .agg(F.expr("count(*) as copies"))
         .groupBy("table_name", "content", SOURCE_FILE)
@@ -135,15 +135,14 @@ def fact_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
 
     The overstatement is worked out from counts; the multiplied rows are never made.
     """
-    prices = read_staged(spark, source, "line_item_data_prices").distinct()
-    products = read_staged(spark, source, "line_item_data_products").distinct()
-    gross = F.zeroifnull(parse_price("price") * parse_quantity("quantity"))
     halves = [
-        prices.select("order_id", "line_no", F.expr("true as priced"), gross.alias("gross")),
-        products.selectExpr("order_id", "line_no", "false as priced"),
+        read_staged(spark, source, "line_item_data_prices").withColumn("priced", F.lit(True)),
+        read_staged(spark, source, "line_item_data_products").withColumn("priced", F.lit(False)),
     ]
     orders = (
-        union_all(halves)
+        gathered(union_all(halves).where("order_id is not null"), ["order_id"])
+        .distinct()
+        .withColumn("gross", F.zeroifnull(parse_price("price") * parse_quantity("quantity")))
         .groupBy("order_id", "line_no")
         .agg(
             F.expr("count_if(priced) as prices"),

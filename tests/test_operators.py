@@ -14,7 +14,7 @@ from martwright.operators.as_of import as_of_join
 from martwright.operators.components import connected_components
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.itemsets import Baskets
-from martwright.operators.joins import lookup, spread_join
+from martwright.operators.joins import gathered, lookup, spread_join
 from martwright.session import literal_rows, union_all
 from tests.support import assert_rows, rows_of, settings
 
@@ -64,6 +64,12 @@ def test_joins_spread_a_key_that_holds_most_rows(spark, many_tasks, hot_key):
     assert largest_task_share(spread_join([rows, table], ["key"])) < 0.2
 
 
+def test_rows_are_gathered_by_key_unless_one_is_hot(spark):
+    even = spark.range(600, numPartitions=6).selectExpr("id % 300 as key")
+    assert gathered(even, ["key"]).select("key", F.spark_partition_id()).distinct().count() == 300
+    assert largest_task_share(gathered(even.selectExpr("least(key, 9) as key"), ["key"])) < 0.2
+
+
 def test_ranges_spread_a_flood_of_copies(spark, many_tasks):
     copies = spark.range(2400, numPartitions=12).selectExpr("'same' as key")
     numbered = ordering.number_rows(copies, "n")
