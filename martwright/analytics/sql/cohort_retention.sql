@@ -1,7 +1,8 @@
 WITH joined AS (
     SELECT user_id, min(order_month) AS cohort_month FROM buyer_orders GROUP BY ALL
 ), followed AS (
-    SELECT *, unnest(generate_series(cohort_month, (SELECT max(order_month) FROM buyer_orders), INTERVAL 1 MONTH))::DATE AS order_month
+    SELECT *, unnest(generate_series(cohort_month, (SELECT max(order_month) FROM buyer_orders),
+           INTERVAL 1 MONTH))::DATE AS order_month
     FROM joined
 )
 SELECT

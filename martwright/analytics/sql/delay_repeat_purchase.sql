@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT
-        CASE WHEN delay >= 8 THEN '8_plus' WHEN delay >= 4 THEN '4_7' WHEN delay >= 1 THEN '1_3' ELSE 'on_time' END AS delay_band,
+        CASE WHEN delay >= 8 THEN '8_plus' WHEN delay >= 4 THEN '4_7'
+            WHEN delay >= 1 THEN '1_3' ELSE 'on_time' END AS delay_band,
         later.order_date - placed.order_date AS gap
     FROM buyer_orders AS placed
     ASOF LEFT JOIN (SELECT DISTINCT user_id, order_date FROM buyer_orders) AS later

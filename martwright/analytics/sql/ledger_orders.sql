@@ -12,7 +12,8 @@ FROM (
 )
 LEFT JOIN (SELECT order_id, sum(amount) AS amount FROM ledger_lines GROUP BY ALL) USING (order_id)
 LEFT JOIN (
-    SELECT order_id, min(merchant_id) AS merchant_id, min(staff_id) AS staff_id FROM order_with_merchant_data GROUP BY ALL
+    SELECT order_id, min(merchant_id) AS merchant_id, min(staff_id) AS staff_id FROM order_with_merchant_data
+    GROUP BY ALL
 ) USING (order_id)
 LEFT JOIN (SELECT order_id, max(delay_in_days) AS delay FROM order_delays GROUP BY ALL) USING (order_id)
 LEFT JOIN (
@@ -20,4 +21,5 @@ LEFT JOIN (
     FROM transactional_campaign_data
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY availed IS DISTINCT FROM 1, campaign_id NULLS LAST) = 1
 ) USING (order_id)
-LEFT JOIN (SELECT CAMPAIGN_ID, coalesce(max(DISCOUNT), 0) AS rate FROM clean_campaign_data GROUP BY ALL) USING (campaign_id)
+LEFT JOIN (SELECT CAMPAIGN_ID, coalesce(max(DISCOUNT), 0) AS rate FROM clean_campaign_data GROUP BY ALL)
+    USING (campaign_id)

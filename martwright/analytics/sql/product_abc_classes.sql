@@ -10,5 +10,6 @@ WITH products AS (
 )
 SELECT
     product_id, own::DOUBLE AS gross, place AS "position", reached::DOUBLE / total::DOUBLE AS cumulative_share,
-    CASE WHEN (reached - own) * 100 < total * 80 THEN 'A' WHEN (reached - own) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN (reached - own) * 100 < total * 80 THEN 'A'
+        WHEN (reached - own) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
 FROM products

@@ -1,6 +1,7 @@
 -- SQL decodes only CSV, so this holds as long as no job file is sent again in another format.
 WITH texts AS (
-    SELECT file_path, split_part(file_path, '/', 2) AS file, modified_at, ltrim(TRY(decode(content)), chr(65279)) AS body
+    SELECT file_path, split_part(file_path, '/', 2) AS file, modified_at,
+           ltrim(TRY(decode(content)), chr(65279)) AS body
     FROM landing_files
     WHERE regexp_full_match(file_path, 'customer_management/user_job[^/]*\.csv')
 ), grids AS (
@@ -31,6 +32,7 @@ WITH texts AS (
     FROM records
 )
 SELECT
-    coalesce(id, 'UNKNOWN') AS USER_ID, coalesce(title, 'UNKNOWN') AS JOB_TITLE, coalesce(grade, 'UNKNOWN') AS JOB_LEVEL,
+    coalesce(id, 'UNKNOWN') AS USER_ID, coalesce(title, 'UNKNOWN') AS JOB_TITLE,
+        coalesce(grade, 'UNKNOWN') AS JOB_LEVEL,
     file AS SOURCE_FILE, piece_of(file) || '_cleaned' AS original_table_name
 FROM jobs

@@ -73,4 +73,4 @@ def _apply(rows: DataFrame, pieces: Sequence[Row], warehouse: Warehouse) -> None
         lambda: warehouse.write(CURRENT_ORDERS, merged),
         lambda: warehouse.write(APPLIED_PIECES, literal_rows(warehouse.spark, pieces, _PIECE_COLUMNS)),
     )
-    warehouse.publish(orders, applied.after(warehouse.find(APPLIED_PIECES)))
+    warehouse.publish(orders, warehouse.appended(applied))

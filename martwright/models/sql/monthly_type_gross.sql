@@ -6,5 +6,6 @@ WITH sold AS (
     GROUP BY ALL
 )
 SELECT product_type, order_month, year(order_month) * 12 + month(order_month) AS month_no, coalesce(total, 0) AS gross
-FROM (SELECT product_type, unnest((SELECT list(order_month) FROM order_months)) AS order_month FROM sold GROUP BY product_type)
+FROM (SELECT product_type, unnest((SELECT list(order_month) FROM order_months)) AS order_month FROM sold
+      GROUP BY product_type)
 LEFT JOIN sold USING (product_type, order_month)

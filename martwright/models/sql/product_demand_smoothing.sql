@@ -12,7 +12,8 @@ SELECT
     product_id,
     count(*) AS demand_days,
     list_reduce(list(sold ORDER BY order_date), lambda smoothed, seen: 0.9 * smoothed + 0.1 * seen) AS demand_size,
-    list_reduce(list(waited::DOUBLE ORDER BY order_date), lambda smoothed, seen: 0.9 * smoothed + 0.1 * seen) AS demand_interval,
+    list_reduce(list(waited::DOUBLE ORDER BY order_date), lambda smoothed,
+        seen: 0.9 * smoothed + 0.1 * seen) AS demand_interval,
     demand_size / demand_interval AS daily_forecast
 FROM demand
 GROUP BY product_id

@@ -5,5 +5,6 @@ WITH lines AS (
     FROM monthly_type_gross
     GROUP BY product_type
 )
-SELECT product_type, (last_month + to_months(ahead))::DATE AS forecast_month, slope, mean + slope * (last_place + ahead) AS forecast
+SELECT product_type, (last_month + to_months(ahead))::DATE AS forecast_month, slope,
+       mean + slope * (last_place + ahead) AS forecast
 FROM lines

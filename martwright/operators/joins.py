@@ -46,8 +46,12 @@ def lookup(
     ``keys_like`` is a cheaper frame, such as the table the rows come from, whose keys are about as
     frequent as theirs. It is counted in their place.
     """
-    crowded = {} if is_small(table) else crowded_keys(rows if keys_like is None else keys_like, keys)
-    if not crowded:
+    counted = rows if keys_like is None else keys_like
+    if is_small(table) or is_small(counted):
+        return rows.join(table, list(keys), how)
+    crowded = crowded_keys(counted, keys)
+    # A stand-in cannot show the null keys that earlier outer joins have added, so those are always spread.
+    if not crowded and (how == "inner" or counted is rows):
         return rows.join(table, list(keys), how)
     plan = ((hashed, 0, salts) for hashed, salts in crowded.items())
     hot = F.broadcast(literal_rows(rows.sparkSession, plan, "_hash bigint, _dealt bigint, _salts bigint"))

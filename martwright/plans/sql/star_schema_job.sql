@@ -4,7 +4,8 @@ WITH uses AS (
 )
 SELECT *
 FROM (
-    SELECT table_name, count(*) AS row_count, min(number) AS min_key, max(number) AS max_key, count(DISTINCT id) AS distinct_ids
+    SELECT table_name, count(*) AS row_count, min(number) AS min_key, max(number) AS max_key,
+           count(DISTINCT id) AS distinct_ids
     FROM (SELECT * FROM dimension_keys UNION ALL SELECT 'fact_order', ORDER_REFERENCE_NUMBER, ORDER_ID FROM fact_order)
     GROUP BY ALL
 )

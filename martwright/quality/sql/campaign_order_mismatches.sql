@@ -1,9 +1,11 @@
 WITH operations AS (
-    SELECT order_id, min(as_time(transaction_date))::DATE AS operations_date, min(as_days(estimated_arrival)) AS operations_days
+    SELECT order_id, min(as_time(transaction_date))::DATE AS operations_date,
+           min(as_days(estimated_arrival)) AS operations_days
     FROM order_data
     GROUP BY order_id
 ), marketing AS (
-    SELECT order_id, min(as_time(transaction_date))::DATE AS marketing_date, min(as_days(estimated_arrival)) AS marketing_days
+    SELECT order_id, min(as_time(transaction_date))::DATE AS marketing_date,
+           min(as_days(estimated_arrival)) AS marketing_days
     FROM transactional_campaign_data
     GROUP BY order_id
 )

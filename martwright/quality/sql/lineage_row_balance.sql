@@ -1,5 +1,6 @@
 WITH delivered (table_name, content, unnamed_0, source_file) AS (
-    SELECT 'order_data', [order_id, user_id, estimated_arrival, transaction_date], unnamed_0, source_file FROM order_data
+    SELECT 'order_data', [order_id, user_id, estimated_arrival, transaction_date], unnamed_0, source_file
+    FROM order_data
     UNION ALL
     SELECT 'line_item_data_prices', [order_id, line_no::VARCHAR, price, quantity], unnamed_0, source_file
     FROM line_item_data_prices

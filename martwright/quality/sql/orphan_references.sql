@@ -6,9 +6,11 @@ WITH pointers (table_name, column_name, parent_table, id) AS (
     UNION ALL SELECT 'transactional_campaign_data', 'order_id', 'order_data', order_id FROM transactional_campaign_data
     UNION ALL SELECT 'order_data', 'user_id', 'user_data', user_id FROM order_data
     UNION ALL SELECT 'line_item_data_products', 'product_id', 'product_list', product_id FROM line_item_data_products
-    UNION ALL SELECT 'order_with_merchant_data', 'merchant_id', 'merchant_data', merchant_id FROM order_with_merchant_data
+    UNION ALL SELECT 'order_with_merchant_data', 'merchant_id', 'merchant_data', merchant_id
+        FROM order_with_merchant_data
     UNION ALL SELECT 'order_with_merchant_data', 'staff_id', 'staff_data', staff_id FROM order_with_merchant_data
-    UNION ALL SELECT 'transactional_campaign_data', 'campaign_id', 'campaign_data', campaign_id FROM transactional_campaign_data
+    UNION ALL SELECT 'transactional_campaign_data', 'campaign_id', 'campaign_data', campaign_id
+        FROM transactional_campaign_data
 ), listed (parent_table, id, found) AS (
     SELECT 'order_data', order_id, true FROM order_data
     UNION SELECT 'user_data', user_id, true FROM user_data

@@ -1,5 +1,6 @@
 WITH cells (table_name, column_name, raw_value, source_file) AS (
-    SELECT 'order_data', unnest(['transaction_date', 'estimated_arrival']), unnest([transaction_date, estimated_arrival]), source_file
+    SELECT 'order_data', unnest(['transaction_date', 'estimated_arrival']),
+           unnest([transaction_date, estimated_arrival]), source_file
     FROM order_data
     UNION ALL
     SELECT 'line_item_data_prices', unnest(['price', 'quantity']), unnest([price, quantity]), source_file
@@ -8,10 +9,12 @@ WITH cells (table_name, column_name, raw_value, source_file) AS (
     SELECT 'user_data', unnest(['creation_date', 'birthdate']), unnest([creation_date, birthdate]), source_file
     FROM user_data
     UNION ALL
-    SELECT 'merchant_data', unnest(['creation_date', 'contact_number']), unnest([creation_date, contact_number]), source_file
+    SELECT 'merchant_data', unnest(['creation_date', 'contact_number']), unnest([creation_date, contact_number]),
+           source_file
     FROM merchant_data
     UNION ALL
-    SELECT 'staff_data', unnest(['creation_date', 'contact_number']), unnest([creation_date, contact_number]), source_file
+    SELECT 'staff_data', unnest(['creation_date', 'contact_number']), unnest([creation_date, contact_number]),
+           source_file
     FROM staff_data
     UNION ALL
     SELECT 'transactional_campaign_data', unnest(['transaction_date', 'estimated_arrival']),

@@ -15,31 +15,41 @@ LANDING_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
 
 def landing_files(spark: SparkSession, source: str) -> DataFrame:
     """The files of a source: its ``landing_files`` table if it has one, else those in its folders."""
-    if Location(spark, table_path(source, LANDING_TABLE)).exists():
+    if has_landing_table(spark, source):
         return landing_table(spark, source)
     return files_in_folder(spark, source).drop("length")
 
 
+def has_landing_table(spark: SparkSession, source: str) -> bool:
+    """Whether a source has its files packed into a table."""
+    return Location(spark, table_path(source, LANDING_TABLE)).exists()
+
+
 def landing_table(spark: SparkSession, source: str) -> DataFrame:
     """The files packed into a source's ``landing_files`` table."""
     return spark.read.schema(LANDING_SCHEMA).parquet(table_path(source, LANDING_TABLE))
 
 
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a real folder, with paths relative to it, times in UTC and their ``length``.
+    """The files under a real folder, with their ``length``.
 
     As everywhere in Spark, names that start with a dot or an underscore are not seen.
     """
     root = Location(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    found = files.selectExpr(
-        f"substring(path, {len(root.qualified()) + 2}) as file_path",
-        "timestampadd(microsecond, unix_micros(modificationTime), timestamp_ntz '1970-01-01') as modified_at",
-        "content",
-        "length",
-    )
+    found = as_landing_files(files, root)
     # Spark lists files without bytes but reads no row for them, and they must still be reported.
     prefix = f"{root.bare()}/"
     paths = ([unquote(urlsplit(uri).path).removeprefix(prefix)] for uri in files.inputFiles())
     empty = literal_rows(spark, paths, "file_path string").join(found, "file_path", "left_anti")
     return union_all([found, empty.withColumns({"content": F.lit(b""), "length": F.lit(0)})])
+
+
+def as_landing_files(binary_files: DataFrame, root: Location) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source, with paths relative to the root and times in UTC."""
+    return binary_files.selectExpr(
+        f"substring(path, {len(root.qualified()) + 2}) as file_path",
+        "timestampadd(microsecond, unix_micros(modificationTime), timestamp_ntz '1970-01-01') as modified_at",
+        "content",
+        "length",
+    )

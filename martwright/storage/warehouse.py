@@ -14,6 +14,7 @@ at a time may publish to a schema. Nothing is ever deleted here: see ``unused_fo
 import json
 import threading
 import uuid
+from bisect import bisect
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -27,6 +28,9 @@ from martwright.storage.scratch import new_folder
 
 VERSION = "table_version"
 
+_APPENDS_PER_REWRITE = 100
+_SETTLED = "rewritten_versions"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -70,7 +74,7 @@ class Warehouse:
             for schema in dict.fromkeys(map(_schema_of, [*(table.name for table in tables), *withdraw])):
                 number, current = self._latest_release(schema)
                 current |= {table.name: table for table in tables if table.schema_name == schema}
-                release = self._releases(schema) / f"{number + 1:09}.json"
+                release = self._release(schema, number + 1)
                 release.create_json([asdict(table) for name, table in current.items() if name not in withdraw])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
@@ -79,6 +83,19 @@ class Warehouse:
         self.publish(table)
         return self.read(table)
 
+    def appended(self, rows: StoredTable) -> StoredTable:
+        """The current table with newly written rows added to it, ready to be published.
+
+        Every append is a folder of its own. Whenever enough have piled up, they are rewritten as one.
+        """
+        earlier = self.find(rows.name)
+        table, settled = rows.after(earlier), earlier.notes.get(_SETTLED, 0) if earlier else 0
+        versions, recent = table.versions, table.versions[settled:]
+        if len(recent) >= _APPENDS_PER_REWRITE:
+            merged = self.write(table.name, self.read(replace(table, versions=recent)))
+            versions, settled = [*versions[:settled], *merged.versions], settled + 1
+        return replace(table, versions=versions, notes={**table.notes, _SETTLED: settled})
+
     def create_if_absent(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table only if there is none of that name, and return what is stored."""
         existing = self.find(name)
@@ -152,16 +169,17 @@ class Warehouse:
     def _folders_of(self, table: StoredTable) -> list[str]:
         return [self._version_folder(table.name, version) for version in table.versions]
 
-    def _releases(self, schema: str) -> Location:
-        return Location(self.spark, f"{self.root}/{schema}/_releases")
+    def _release(self, schema: str, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/{schema}/_releases/{number:09}.json")
 
     def _latest_release(self, schema: str) -> tuple[int, dict[str, StoredTable]]:
-        releases = self._releases(schema)
-        names = releases.names()
-        if not names:
-            return 0, {}
-        tables = (StoredTable(**entry) for entry in (releases / names[-1]).read_json())
-        return int(names[-1].removesuffix(".json")), {table.name: table for table in tables}
+        """Releases count from 1 without gaps, so the last is found by bisection rather than by listing them all."""
+        absent = 1
+        while self._release(schema, absent).exists():
+            absent *= 2
+        latest = bisect(range(absent), False, absent // 2 + 1, key=lambda n: not self._release(schema, n).exists()) - 1
+        entries = self._release(schema, latest).read_json() if latest else []
+        return latest, {entry["name"]: StoredTable(**entry) for entry in entries}
 
 
 def _schema_of(name: str) -> str:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.feeds.ingest import Delivery
 from martwright.feeds.layer import RAW_LAYER, TABLE_KEY, FeedLayer
 from martwright.session import concurrently, literal_rows
-from martwright.sources.landing import LANDING_TABLE
 from martwright.storage.scratch import spilled
 from martwright.streaming.runner import StreamJob
 
@@ -20,6 +19,8 @@ def stream_landing_ingest(spark: SparkSession, source: str, output: str | None =
     Of the files with one table name, the most recently modified holds the table, even if it came
     first. Unreadable files go to ``raw_feeds.unreadable_files``. A batch's rows, tables and errors
     are published in one step together with its number, so each file is loaded exactly once.
+
+    In a real folder, Spark notices each path once, and passes over files without any bytes.
     """
     job = StreamJob(spark, source, output, "landing_files")
     warehouse, raw = job.warehouse, FeedLayer(job.warehouse, RAW_LAYER)
@@ -37,9 +38,9 @@ def stream_landing_ingest(spark: SparkSession, source: str, output: str | None =
             lambda: raw.write_rows(delivery.feeds(tables).rows),
             lambda: warehouse.write(UNREADABLE_FILES, unreadable, batch=batch),
         )
-        raw.publish(tables, rows, errors.after(warehouse.find(UNREADABLE_FILES)))
+        raw.publish(tables, rows, warehouse.appended(errors))
 
-    job.for_each_batch(job.follow(LANDING_TABLE), load)
+    job.for_each_batch(job.follow_landing_files(), load)
     nothing = literal_rows(spark, [], _LISTING)
     return raw.tables().select(nothing.columns) if raw.exists() else nothing
 

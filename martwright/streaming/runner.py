@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.session import literal_rows, runs_in_one_process, shuffle_partitions
-from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE
+from martwright.session import estimated_bytes, literal_rows, runs_in_one_process, shuffle_partitions
+from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE, as_landing_files, has_landing_table
 from martwright.sources.staged import STAGED_SCHEMAS, table_path
 from martwright.storage.files import Location
 from martwright.storage.warehouse import Warehouse
@@ -23,12 +23,13 @@ from martwright.storage.warehouse import Warehouse
 LIVE_SCHEMA = "live"
 
 _SCHEMAS = {**STAGED_SCHEMAS, LANDING_TABLE: LANDING_SCHEMA}
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _REPLAY_FILE_BYTES = 32 << 20
 
 # A backlog is taken in at least this many batches, and in more if they would outgrow the cluster.
 # That bounds what a stop can cost, and how many copies of one row can reach a task at once.
 _BATCHES = 3
-_MOST_FILES_PER_TASK = 8
+_BATCH_BYTES_PER_TASK = 64 << 20
 
 # Used for a stream unless the session has its own choice.
 _STATE_DEFAULTS = {
@@ -57,9 +58,14 @@ class StreamJob:
         inbox = Location(self.spark, table_path(self.source, table))
         if not inbox.is_folder():
             inbox = self._replay(inbox, table)
-        share = math.ceil(len(self.spark.read.schema(_SCHEMAS[table]).parquet(inbox.path).inputFiles()) / _BATCHES)
-        files = min(max(share, 1), _MOST_FILES_PER_TASK * shuffle_partitions(self.spark))
-        return self.spark.readStream.schema(_SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(inbox.path)
+        return self._files_under(inbox.path, "parquet", _SCHEMAS[table])
+
+    def follow_landing_files(self) -> DataFrame:
+        """The landing files as a stream: of the source's table of them if it has one, else of its folders."""
+        if has_landing_table(self.spark, self.source):
+            return self.follow(LANDING_TABLE)
+        files = self._files_under(self.source, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+        return as_landing_files(files, Location(self.spark, self.source)).drop("length")
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand over every batch that is available now. After a stop, the last one may be handed over again."""
@@ -72,7 +78,7 @@ class StreamJob:
             # Even a repeated batch must be computed, for the stream's state to take it in.
             rows = self.warehouse.write(self.table, batch, batch=number)
             if not self.has_stored(self.table, number):
-                self.warehouse.publish(rows.after(self.warehouse.find(self.table)))
+                self.warehouse.publish(self.warehouse.appended(rows))
 
         self.warehouse.declare(self.table, stream.schema)
         self.for_each_batch(stream, handle)
@@ -90,6 +96,12 @@ class StreamJob:
         stored = self.warehouse.find(table)
         return stored is not None and stored.notes.get("batch", -1) >= batch
 
+    def _files_under(self, path: str, file_format: str, schema: str, **options) -> DataFrame:
+        present = self.spark.read.load(path, file_format, schema, **options)
+        batches = max(_BATCHES, estimated_bytes(present) // (_BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)))
+        per_batch = max(math.ceil(len(present.inputFiles()) / batches), 1)
+        return self.spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=per_batch, **options)
+
     def _replay(self, file: Location, table: str) -> Location:
         """Cut a table that is one file into several, because a stream takes files whole."""
         inbox, size = Location(self.spark, f"{self._folder}/{table}"), file.size()

@@ -1,6 +1,7 @@
 WITH promises AS (
     SELECT DISTINCT order_id, ordered + promised::INTEGER AS promised_date
-    FROM (SELECT order_id, as_time(transaction_date)::DATE AS ordered, as_days(estimated_arrival) AS promised FROM order_data)
+    FROM (SELECT order_id, as_time(transaction_date)::DATE AS ordered, as_days(estimated_arrival) AS promised
+          FROM order_data)
     WHERE ordered IS NOT NULL AND promised BETWEEN 0 AND 3650
 )
 SELECT *, promised_date + delay_in_days::INTEGER AS expected_date

@@ -61,6 +61,15 @@ def test_landing_stream_resumes_and_keeps_the_newest_readable_file(spark, tmp_pa
     assert rows_of(warehouse.read(UNREADABLE_FILES).select("file_path")) == [("x/a.bad.json",), ("x/c.csv",)]
 
 
+def test_landing_stream_follows_a_real_folder(spark, tmp_path, output):
+    folder = tmp_path / "landing" / "x"
+    folder.mkdir(parents=True)
+    for name, content in [("a 1.csv", "n\n1\n"), ("b.json", '[{"n": 2}, {"n": 3}]')]:
+        (folder / name).write_text(content)
+        listed = jobs.stream_landing_ingest(spark, str(folder.parent), output)
+    assert rows_of(listed.drop("modified_at")) == [("x_staging", "a_1", "a 1.csv", 1), ("x_staging", "b", "b.json", 2)]
+
+
 def test_one_file_is_streamed_in_several_batches_and_only_once(spark, awkward, warehouse):
     for _ in range(2):
         jobs.stream_clean_lines(spark, awkward, warehouse.root)

@@ -64,6 +64,14 @@ def test_joins_spread_a_key_that_holds_most_rows(spark, many_tasks, hot_key):
     assert largest_task_share(spread_join([rows, table], ["key"])) < 0.2
 
 
+def test_lookup_spreads_null_keys_that_its_stand_in_lacks(spark, many_tasks):
+    rows = spark.range(3000).selectExpr("if(id < 2400, null, id) as key", "id")
+    table = spark.range(3000).selectExpr("id as key", "-id as value")
+    found = lookup(rows, table, ["key"], keys_like=table)
+    assert largest_task_share(found) < 0.2
+    assert_rows(found, rows.join(table, "key", "left"))
+
+
 def test_rows_are_gathered_by_key_unless_one_is_hot(spark):
     even = spark.range(600, numPartitions=6).selectExpr("id % 300 as key")
     assert gathered(even, ["key"]).select("key", F.spark_partition_id()).distinct().count() == 300

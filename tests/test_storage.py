@@ -47,6 +47,14 @@ def test_partitioned_and_appended_tables_keep_their_columns(spark, warehouse):
     assert rows_of(warehouse.read("s.t")) == [(None, 2), (None, 2), ("01", 1), ("01", 1)]
 
 
+def test_appends_are_rewritten_as_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martwright.storage.warehouse._APPENDS_PER_REWRITE", 3)
+    for number in range(7):
+        warehouse.publish(warehouse.appended(warehouse.write("s.t", spark.range(number, number + 1))))
+        assert rows_of(warehouse.read("s.t")) == [(each,) for each in range(number + 1)]
+    assert len(warehouse.find("s.t").versions) == 3
+
+
 def test_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="s.absent"):
         warehouse.read("s.absent")
