@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.frames import union_all
 from martwright.operators.itemsets import Baskets
 from martwright.operators.joins import lookup
-from martwright.session import union_all
 from martwright.sources.staged import read_staged
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
+from martwright.concurrency import map_concurrently
 from martwright.functions.dates import months_from, parse_day
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import quantile_cuts
-from martwright.session import map_concurrently
 from martwright.sources.staged import read_staged
 from martwright.storage.scratch import checkpointed, spilled
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from martwright.cleaning.steps import correct_product_types
 from martwright.cleaning.tables import CAMPAIGNS
+from martwright.frames import union_all
 from martwright.functions.dates import month_of, parse_time
 from martwright.functions.numbers import EXACT_PRICE, EXACT_QUANTITY, parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import or_unknown
 from martwright.operators.joins import crowded_keys, gathered, lookup
-from martwright.session import union_all
 from martwright.sources.staged import read_staged
 from martwright.star.dimensions import NO_PRODUCT
 

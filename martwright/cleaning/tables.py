@@ -16,7 +16,8 @@ from martwright.functions.naming import (
     table_name_of,
 )
 from martwright.sources.landing import landing_table
-from martwright.sources.staged import read_staged
+from martwright.sources.staged import read_staged, table_path
+from martwright.storage.files import Location
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,10 +48,13 @@ class CleanedTable:
         return self.raw_name in FILE_FEEDS
 
     def read_raw(self, spark: SparkSession, source: str) -> DataFrame:
-        """The raw rows, from a staged table or from the source's trusted landing files."""
-        if self.arrives_as_files:
-            return FILE_FEEDS[self.raw_name].read(landing_table(spark, source), allow_pickle=True)
-        return read_staged(spark, source, self.raw_name)
+        """The raw rows. A feed of files that has not been staged is read from the source's trusted landing files."""
+        if not self.arrives_as_files:
+            return read_staged(spark, source, self.raw_name)
+        feed, staged = FILE_FEEDS[self.raw_name], Location(spark, table_path(source, self.raw_name))
+        if staged.exists():
+            return spark.read.schema(feed.schema).parquet(staged.path)
+        return feed.read(landing_table(spark, source), allow_pickle=True)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Clean all pieces in one pass. Each row carries its file, so repeats are dropped per piece."""

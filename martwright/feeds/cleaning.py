@@ -9,22 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import concurrently
 from martwright.feeds.extraction import USER_CARDS, USER_JOBS
 from martwright.feeds.ingest import Delivery
 from martwright.feeds.layer import TABLE_KEY, Feeds
+from martwright.frames import union_all
 from martwright.functions.cells import EMPTY, NUMBER, TEXT, TIME, make_cell, make_column
 from martwright.functions.dates import parse_time
-from martwright.functions.naming import (
-    CLEANED_SUFFIX,
-    INDEX_HEADER,
-    PIECE_COLUMN,
-    SOURCE_FILE,
-    cleaned_name_of,
-)
+from martwright.functions.naming import CLEANED_SUFFIX, INDEX_HEADER, PIECE_COLUMN, SOURCE_FILE, cleaned_name_of
 from martwright.functions.numbers import has_currency, parse_price, parse_quantity
 from martwright.functions.text import or_unknown, strip
 from martwright.operators.joins import lookup
-from martwright.session import concurrently, union_all
 from martwright.sources.landing import landing_files
 from martwright.sources.readers import cell_rows
 

@@ -20,6 +20,10 @@ class FileFeed:
     suffix: str
     columns: Sequence[str]
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} string" for name in [*self.columns, SOURCE_FILE])
+
     def claims(self) -> Column:
         """Whether a ``file_path`` is reserved for this feed."""
         return F.col("file_path").startswith(f"{self.folder}/{self.name}")

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import concurrently
 from martwright.feeds.layer import RAW_LAYER, TABLE_KEY, FeedLayer, Feeds
+from martwright.frames import is_small
 from martwright.functions.naming import SOURCE_FILE, file_name_of, raw_schema_of, table_name_of
 from martwright.operators.joins import lookup
-from martwright.session import concurrently, is_small
 from martwright.sources.decoding import ALL_SUFFIXES, DATA_ROW, FILE_RECORD, PICKLE_SUFFIXES, decode_files
 from martwright.sources.landing import landing_files
 from martwright.storage.scratch import spilled

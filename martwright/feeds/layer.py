@@ -15,10 +15,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.frames import union_all
 from martwright.functions.cells import NUMBER, TIME, cell_text
 from martwright.functions.naming import SOURCE_FILE
 from martwright.operators.joins import lookup
-from martwright.session import union_all
 from martwright.storage.warehouse import VERSION, StoredTable, Warehouse
 
 RAW_LAYER = "raw_feeds"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.cleaning.tables import MERCHANTS
+from martwright.frames import union_all
 from martwright.functions.text import UNKNOWN
 from martwright.operators.ordering import number_rows
-from martwright.session import union_all
 from martwright.star.dimensions import MERCHANT
 from martwright.storage.scratch import checkpointed
 from martwright.storage.warehouse import Warehouse

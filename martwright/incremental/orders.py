@@ -5,8 +5,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import concurrently
+from martwright.frames import literal_rows, union_all
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
-from martwright.session import concurrently, literal_rows, union_all
 from martwright.sources.staged import read_staged
 from martwright.storage.warehouse import Warehouse
 

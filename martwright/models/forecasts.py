@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
+from martwright.frames import union_all
 from martwright.models import DEFAULT_CUTOFF
-from martwright.session import union_all
 from martwright.storage.scratch import checkpointed
 
 _YEAR = 12

@@ -15,9 +15,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.concurrency import concurrently
+from martwright.frames import literal_rows
 from martwright.models import MODEL_SCHEMA
 from martwright.operators.joins import lookup
-from martwright.session import concurrently, literal_rows
 from martwright.storage.warehouse import StoredTable, Warehouse
 
 # An id's own outcomes weigh as much as the overall rate once it has this many.

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
+from martwright.frames import union_all
 from martwright.models import DEFAULT_CUTOFF
 from martwright.operators.joins import lookup
 from martwright.operators.ordering import number_in_groups
-from martwright.session import shuffle_partitions, union_all
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import spilled
 
 _EVERYONE = "'everyone'"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.frames import union_all
 from martwright.operators.ordering import Running, running_by_range
-from martwright.session import union_all
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str) -> DataFrame:

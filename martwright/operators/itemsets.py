@@ -17,25 +17,26 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, spread_join
-from martwright.session import concurrently, literal_rows
-from martwright.storage.scratch import spilled
+from martwright.frames import literal_rows
+from martwright.operators.joins import gathered, lookup, spread_join
+from martwright.storage.scratch import checkpointed, spilled
 
 _MASK_BITS = 63
 _SET = ["prefix", "item"]
 
 
 class Baskets:
-    """Rows of ``(basket, item)`` texts, prepared for finding the sets in at least ``support`` baskets."""
+    """Rows of ``(basket, item)`` texts, prepared for finding the sets in at least ``support`` baskets.
+
+    ``count`` is the number of baskets, and ``items`` has the frequent items with their ``baskets``.
+    """
 
     def __init__(self, rows: DataFrame, support: int):
         spark = rows.sparkSession
         self._support = support
-        contents = spilled(rows.select("basket", "item").dropna().distinct())
-        sizes = contents.groupBy("basket").count()
-        self.count, largest = concurrently(
-            spark, sizes.count, sizes.orderBy(F.desc("count")).limit(min(support - 1, _MASK_BITS)).collect
-        )
+        contents = spilled(gathered(rows.select("basket", "item").dropna(), ["basket"]).distinct())
+        sizes = checkpointed(contents.groupBy("basket").count())
+        self.count, largest = sizes.count(), sizes.orderBy(F.desc("count")).take(min(support - 1, _MASK_BITS))
         bits = [(row.basket, 1 << place) for place, row in enumerate(largest)]
         self._contents = contents
         self._marked = contents.join(

@@ -14,8 +14,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.frames import is_small, literal_rows, union_all
 from martwright.functions.text import quoted
-from martwright.session import is_small, literal_rows, shuffle_partitions, union_all
+from martwright.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
 

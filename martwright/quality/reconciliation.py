@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.frames import literal_rows, union_all
 from martwright.functions.campaigns import campaign_id_of
 from martwright.functions.dates import parse_day
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
 from martwright.functions.numbers import parse_arrival_days, parse_price, parse_quantity
 from martwright.functions.text import signature_sql
 from martwright.operators.joins import count_keys, gathered
-from martwright.session import literal_rows, union_all
 from martwright.sources.staged import read_staged
 
 # Each parent table, its id column, and the tables that refer to it by a column of the same name.

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.frames import union_all
 from martwright.functions.dates import parse_time
 from martwright.functions.naming import SOURCE_FILE
-from martwright.functions.numbers import (
-    CURRENCY_SYMBOLS,
-    parse_arrival_days,
-    parse_phone,
-    parse_price,
-    parse_quantity,
-)
+from martwright.functions.numbers import CURRENCY_SYMBOLS, parse_arrival_days, parse_phone, parse_price, parse_quantity
 from martwright.functions.text import quoted
 from martwright.quality.profile import QUALITY_SCHEMA
-from martwright.session import union_all
 from martwright.sources.staged import read_as_found, read_staged
 from martwright.storage.warehouse import Warehouse
 

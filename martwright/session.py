@@ -1,21 +1,9 @@
-"""The Spark session: making one, reading its settings and running several jobs in it at once."""
+"""The Spark session: making one, and reading its settings. The jobs work in any other session too."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import TypeVar
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-R = TypeVar("R")
-
-_MOST_THREADS = 16
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -49,53 +37,3 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a DataFrame's size. It starts from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's limit for broadcast joins."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def fill_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores if it is too small to give each of them a full split.
-
-    Worth it before work that costs far more per byte than a shuffle. Larger inputs stay put.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * split_bytes else rows
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few constant rows as part of the plan, which spares starting Python workers for them."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name and absent ones null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def map_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit the Spark jobs of independent items together, so that none idles the cluster.
-
-    All items run to their end. If any failed, the first failure is raised afterwards.
-    """
-    with ThreadPoolExecutor(_MOST_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in futures]
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run a few independent steps together and return their results in order."""
-    return map_concurrently(spark, lambda step: step(), steps)

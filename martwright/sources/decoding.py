@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.frames import fill_cores
 from martwright.functions.cells import EMPTY, MIXED, NUMBER, TEXT
-from martwright.session import fill_cores
 from martwright.sources import formats
 from martwright.sources.formats import DECODERS
 

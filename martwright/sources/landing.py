@@ -5,7 +5,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import literal_rows, union_all
+from martwright.frames import literal_rows, union_all
 from martwright.sources.staged import table_path
 from martwright.storage.files import Location
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.session import map_concurrently
+from martwright.concurrency import map_concurrently
 
 _LINEAGE = "unnamed_0 bigint, source_file string"
 _CONTACT = "street string, city string, state string, country string, contact_number string"

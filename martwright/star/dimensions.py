@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from martwright.cleaning import tables
 from martwright.cleaning.tables import CleanedTable
+from martwright.frames import literal_rows
 from martwright.functions.naming import PIECE_COLUMN, SOURCE_FILE
 from martwright.operators.joins import spread_join
 from martwright.operators.ordering import number_rows
-from martwright.session import literal_rows
 
 STAR_SCHEMA = "dw"
 

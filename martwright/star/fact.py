@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from martwright.cleaning import tables
 from martwright.cleaning.tables import CleanedTable
+from martwright.concurrency import map_concurrently
+from martwright.frames import is_small
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.joins import spread_join
-from martwright.session import is_small, map_concurrently
 from martwright.star.dimensions import (
     CAMPAIGN,
     DIMENSIONS,

@@ -4,7 +4,7 @@ Overwriting a Parquet folder destroys the old rows before the new ones are safe,
 by a job that reads them. So every write goes to a new folder::
 
     <root>/<schema>/<table>/table_version=<id>/    the rows
-    <root>/<schema>/_releases/<n>.json            which folders make up each table
+    <root>/<schema>/_releases/<n>.json               which folders make up each table
 
 The latest release of a schema says what its tables are. Publishing adds one file, so any number of
 a schema's tables change at the same moment, and a half-written table is never seen. One application
@@ -21,8 +21,8 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.frames import literal_rows
 from martwright.functions.text import quoted
-from martwright.session import literal_rows
 from martwright.storage.files import Location
 from martwright.storage.scratch import new_folder
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.concurrency import concurrently
 from martwright.feeds.ingest import Delivery
 from martwright.feeds.layer import RAW_LAYER, TABLE_KEY, FeedLayer
-from martwright.session import concurrently, literal_rows
+from martwright.frames import literal_rows
 from martwright.storage.scratch import spilled
 from martwright.streaming.runner import StreamJob
 

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.session import estimated_bytes, literal_rows, runs_in_one_process, shuffle_partitions
+from martwright.frames import estimated_bytes, literal_rows
+from martwright.session import runs_in_one_process, shuffle_partitions
 from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE, as_landing_files, has_landing_table
 from martwright.sources.staged import STAGED_SCHEMAS, table_path
 from martwright.storage.files import Location

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.frames import union_all
 from martwright.functions.dates import parse_time
 from martwright.functions.text import UNKNOWN
-from martwright.session import union_all
 from martwright.streaming.runner import StreamJob
 
 # In the order that decides between two versions of a user.

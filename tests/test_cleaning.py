@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from martwright.cleaning import recipes, steps
-from martwright.session import literal_rows
+from martwright.frames import literal_rows
 from tests.support import rows_of
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from martwright.session import literal_rows
+from martwright.frames import literal_rows
 from martwright.sources import formats
 from martwright.sources.decoding import ALL_SUFFIXES, FILE_RECORD, decode_files
 from martwright.sources.landing import LANDING_SCHEMA

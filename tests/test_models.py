@@ -8,9 +8,9 @@ import pytest
 
 from martwright import jobs
 from martwright.definitions import definition, expand_expressions
+from martwright.frames import literal_rows
 from martwright.models.propensity import DELAY_RISK
 from martwright.models.segments import SEGMENTS
-from martwright.session import literal_rows
 from martwright.storage.warehouse import Warehouse
 from tests.support import assert_rows, rows_of, run_sql, write_source
 

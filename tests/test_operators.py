@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.frames import literal_rows, union_all
 from martwright.operators import ordering
 from martwright.operators.as_of import as_of_join
 from martwright.operators.components import connected_components
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.itemsets import Baskets
 from martwright.operators.joins import gathered, lookup, spread_join
-from martwright.session import literal_rows, union_all
 from tests.support import assert_rows, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")

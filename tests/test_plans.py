@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from martwright import jobs
 from martwright.cli import main
+from martwright.frames import literal_rows
 from martwright.plans.departments import DepartmentError
-from martwright.plans.star import StarBuilder
 from martwright.quality.profile import profile_schema
 from martwright.quality.values import QUARANTINE
-from martwright.session import literal_rows
 from martwright.sources.jdbc import Database
 from martwright.star import dimensions
+from martwright.star.builder import StarBuilder
 from martwright.star.constraints import KeyConstraintError, enforce_keys, key_findings
 from martwright.storage.run_record import WRITTEN_IN_RUN, RunRecord
 from martwright.storage.warehouse import Warehouse

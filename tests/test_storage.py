@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from martwright.session import literal_rows
+from martwright.frames import literal_rows
 from martwright.storage.files import Location
 from martwright.storage.scratch import remove_spilled, scratch_root, spilled
 from martwright.storage.warehouse import Warehouse

@@ -1,13 +1,16 @@
 """How single values read. All values, the corrupted ones too, are made up for the tests."""
 
+import random
+import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.frames import literal_rows
 from martwright.functions import dates, naming, numbers, text
 from martwright.functions.campaigns import campaign_fields
-from martwright.session import literal_rows
 
 CASES = {
     dates.parse_time: {
@@ -53,6 +56,34 @@ def test_reading(spark, function):
     assert dict(rows.select("value", function("value")).collect()) == expected
 
 
+def _plain_time(value: str) -> datetime:
+    day, clock = re.fullmatch(r"(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})(?:[ T](\d\d:\d\d:\d\d))?", value).groups()
+    return datetime.strptime(f"{day} {clock or '0:0:0'}", ("%m/%d/%Y" if "/" in day else "%Y-%m-%d") + " %H:%M:%S")
+
+
+PLAIN_READERS = {
+    dates.parse_time: _plain_time,
+    numbers.parse_price: lambda value: float("".join(each for each in value if each in "0123456789.")),
+    numbers.parse_quantity: lambda value: float(re.search(r"\d+(\.\d+)?", value)[0]),
+    numbers.parse_arrival_days: lambda value: int(Decimal(value.replace("days", "").strip())),
+}
+
+
+@pytest.mark.parametrize("function", PLAIN_READERS, ids=lambda function: function.__name__)
+def test_random_texts_read_as_in_plain_python(spark, function):
+    def plainly(value):
+        try:
+            return PLAIN_READERS[function](value)
+        except (ValueError, TypeError, AttributeError, ArithmeticError):
+            return None
+
+    chance = random.Random(5)
+    parts = [*"0139.-+/ T$,\t\n", "days", "29", "2023-02-", "2024-02-", "2/29/", "2024", "1/1/1900", "23:59:", "60"]
+    texts = {"".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(30_000)}
+    found = literal_rows(spark, ([each] for each in texts), "value string").select("value", function("value"))
+    assert dict(found.collect()) == {each: plainly(each) for each in texts}
+
+
 def test_shortest_text(spark):
     expected = {3.0: "3", 2.5: "2.5", -100.0: "-100", 0.0: "0", 12500000.5: "12500000.5", 0.0005: "0.0005"}
     rows = literal_rows(spark, ([value] for value in expected), "value double")
