@@ -24,8 +24,14 @@ from martwright.functions.numbers import (
 from martwright.functions.text import UNKNOWN, bank_name, quoted
 
 # Country names that arrive with their UTF-8 bytes read as Latin-1, and one variant spelling.
-_GARBLED_COUNTRIES = ["Åland Islands", "Côte d'Ivoire", "Curaçao", "Réunion", "Saint Barthélemy"]
-COUNTRY_CORRECTIONS = {name.encode().decode("latin-1"): name for name in _GARBLED_COUNTRIES} | {"Viet Nam": "Vietnam"}
+COUNTRY_CORRECTIONS = {
+    "RÃ©union": "Réunion",
+    "Ã\x85land Islands": "Åland Islands",
+    "Saint BarthÃ©lemy": "Saint Barthélemy",
+    "CuraÃ§ao": "Curaçao",
+    "CÃ´te d'Ivoire": "Côte d'Ivoire",
+    "Viet Nam": "Vietnam",
+}
 
 # The known misspelling among the product types.
 PRODUCT_TYPE_CORRECTIONS = {"toolss": "tools"}

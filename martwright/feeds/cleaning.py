@@ -147,16 +147,19 @@ def _planned_rows(rows: DataFrame, tables: DataFrame, keys_like: DataFrame | Non
 
 
 def _first_of_identical(rows: DataFrame) -> DataFrame:
+    """Within each file, keep one of rows with equal cells, under the least of their row numbers."""
     identity = [name for name in rows.columns if name not in ("row_no", "plan")]
     return rows.groupBy(identity).agg(F.min("row_no").alias("row_no"))
 
 
 def _with_header(tables: DataFrame, plan: Column | str) -> DataFrame:
+    """The tables with the column names and kinds that their plans lead to."""
     columns = F.transform(plan, lambda step: make_column(step["name"], step["kind"]))
     return tables.select(*TABLE_KEY, columns.alias("columns"))
 
 
 def _without_index(entries: str) -> Column:
+    """An array of cells, columns or plan steps without the exporter's row index."""
     return F.expr(f"filter({entries}, entry -> entry.name != '{INDEX_HEADER}')")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import first_match
 
-# The symbols that mark a value as money, in code point order.
-CURRENCY_SYMBOLS = "$£¥€₱"
+# The symbols that mark a value as money.
+CURRENCY_SYMBOLS = "$€₱¥£"
 
 # The ways of writing "per cent" after a discount.
 PERCENT_UNIT = "(?:%|pct|percent)"

@@ -5,10 +5,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.concurrency import concurrently
-from martwright.frames import literal_rows, union_all
+from martwright.frames import literal_rows
 from martwright.functions.naming import INDEX_COLUMN, SOURCE_FILE, table_name_of
 from martwright.sources.staged import read_staged
+from martwright.storage.keyed_table import KeyedTable
 from martwright.storage.warehouse import Warehouse
 
 CURRENT_ORDERS = "current.orders"
@@ -17,13 +17,18 @@ APPLIED_PIECES = "current.applied_order_pieces"
 _VALUES = ["user_id", "estimated_arrival", "transaction_date"]
 _ORDER_COLUMNS = """
     order_id string, user_id string, estimated_arrival string, transaction_date string,
-    first_piece string, last_piece string, pieces bigint
+    first_piece string, last_piece string, pieces bigint, unnamed_0 bigint
 """
 _PIECE_COLUMNS = "piece string, files array<string>"
 _STEP_GROWTH = 4
 _LARGEST_STEP = 4096
 
 
+def current_orders(warehouse: Warehouse) -> KeyedTable:
+    """The stored table of each order's winning row."""
+    return KeyedTable(warehouse, CURRENT_ORDERS, _ORDER_COLUMNS, _fold)
+
+
 def merge_order_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the order files not applied so far, in the order of their names, and return the table.
 
@@ -31,18 +36,19 @@ def merge_order_deliveries(spark: SparkSession, source: str, output: str | None
     together, so after a stop the job goes on with the first piece that is not in the table.
     """
     warehouse, rows = Warehouse(spark, output), read_staged(spark, source, "order_data")
-    warehouse.declare(CURRENT_ORDERS, _ORDER_COLUMNS)
+    orders = current_orders(warehouse)
     warehouse.declare(APPLIED_PIECES, _PIECE_COLUMNS)
     for pieces in _steps(rows, warehouse):
-        _apply(rows, pieces, warehouse)
-    return warehouse.read(CURRENT_ORDERS)
+        applied = warehouse.write(APPLIED_PIECES, literal_rows(spark, pieces, _PIECE_COLUMNS))
+        orders.upsert(_arrivals(rows, pieces), warehouse.appended(applied))
+    return orders.read().drop(INDEX_COLUMN)
 
 
 def _steps(rows: DataFrame, warehouse: Warehouse) -> Iterator[Sequence[Row]]:
     """The unapplied pieces in ascending order: first one, then four, then sixteen and so on.
 
-    Each step rewrites the table, so taking a backlog singly would cost its square. Growing steps
-    give the same table for a cost in proportion to the backlog.
+    A day's new piece is one step. A backlog of thousands takes only a few more, each large enough
+    to occupy a cluster, and gives the same table as if its pieces were applied singly.
     """
     files = rows.select(SOURCE_FILE).distinct()
     pieces = files.groupBy(table_name_of(SOURCE_FILE).alias("piece")).agg(F.collect_list(SOURCE_FILE).alias("files"))
@@ -55,23 +61,23 @@ def _steps(rows: DataFrame, warehouse: Warehouse) -> Iterator[Sequence[Row]]:
             due, size = due[size:], size * _STEP_GROWTH
 
 
-def _apply(rows: DataFrame, pieces: Sequence[Row], warehouse: Warehouse) -> None:
+def _arrivals(rows: DataFrame, pieces: Sequence[Row]) -> DataFrame:
+    """The pieces' rows in the shape of the stored table, with ``pieces`` not yet counted."""
     delivered = rows.where(F.col(SOURCE_FILE).isin([file for piece in pieces for file in piece.files]))
-    arrivals = delivered.where("order_id is not null").withColumn("piece", table_name_of(SOURCE_FILE))
-    precedence = F.struct(F.coalesce("piece", "last_piece").alias("last_piece"), INDEX_COLUMN, *_VALUES)
-    merged = (
-        union_all([warehouse.read(CURRENT_ORDERS), arrivals])
-        .groupBy("order_id")
+    piece = table_name_of(SOURCE_FILE)
+    lineage = {"first_piece": piece, "last_piece": piece, "pieces": F.lit(None).cast("bigint")}
+    return delivered.where("order_id is not null").withColumns(lineage).drop(SOURCE_FILE)
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    """One row per order, out of stored rows, which each stand for other pieces, and new arrivals."""
+    return (
+        rows.groupBy("order_id")
         .agg(
-            F.max(precedence).alias("winner"),
-            F.expr("min(coalesce(piece, first_piece)) as first_piece"),
-            F.expr("coalesce(sum(pieces), 0) + size(collect_set(piece)) as pieces"),
+            F.max(F.struct("last_piece", INDEX_COLUMN, *_VALUES)).alias("winner"),
+            F.expr("min(first_piece) as first_piece"),
+            F.expr("coalesce(sum(pieces), 0) + size(collect_set(if(pieces is null, last_piece, null))) as pieces"),
         )
-        .select("order_id", *(f"winner.{name}" for name in _VALUES), "first_piece", "winner.last_piece", "pieces")
-    )
-    orders, applied = concurrently(
-        warehouse.spark,
-        lambda: warehouse.write(CURRENT_ORDERS, merged),
-        lambda: warehouse.write(APPLIED_PIECES, literal_rows(warehouse.spark, pieces, _PIECE_COLUMNS)),
+        .select("*", "winner.*")
+        .select("order_id", *_VALUES, "first_piece", "last_piece", "pieces", INDEX_COLUMN)
     )
-    warehouse.publish(orders, warehouse.appended(applied))

@@ -39,7 +39,8 @@ def detect_currency_columns(spark: SparkSession, source: str) -> DataFrame:
 
     One cell with a currency symbol is enough, as it is for the operations recipe.
     """
-    symbols = list(enumerate(CURRENCY_SYMBOLS))
+    # Each symbol is one bit, so that the set of those seen is a plain aggregate.
+    symbols = list(enumerate(sorted(CURRENCY_SYMBOLS)))
     found = " + ".join(f"if(contains(value, '{symbol}'), {1 << bit}, 0)" for bit, symbol in symbols)
     spelled = ", ".join(f"if(bit_get(symbols, {bit}) = 1, '{symbol}', '')" for bit, symbol in symbols)
 

@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import union_all
 from martwright.functions.dates import parse_time
 from martwright.functions.text import UNKNOWN
-from martwright.streaming.runner import StreamJob
+from martwright.storage.keyed_table import KeyedTable
+from martwright.storage.warehouse import Warehouse
+from martwright.streaming.runner import LIVE_SCHEMA, StreamJob
+
+_NAME = "current_users"
+_COLUMNS = "user_id string, creation_time timestamp_ntz, name string, country string, user_type string"
 
 # In the order that decides between two versions of a user.
 _VERSION = ["creation_time", "name", "country", "user_type"]
 
 
+def current_users(warehouse: Warehouse) -> KeyedTable:
+    """The stored table of each user's newest version."""
+    return KeyedTable(warehouse, f"{LIVE_SCHEMA}.{_NAME}", _COLUMNS, _newest)
+
+
 def stream_user_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each user's newest account version, although versions arrive out of order.
 
     A stored row competes with the batch's rows on equal terms, so neither an old version that
     comes late nor a repeated batch changes anything.
     """
-    job = StreamJob(spark, source, output, "current_users")
+    job = StreamJob(spark, source, output, _NAME)
+    users = current_users(job.warehouse)
     versions = (
         job.follow("user_data")
         .where("user_id is not null")
@@ -26,12 +36,9 @@ def stream_user_upsert(spark: SparkSession, source: str, output: str | None = No
         .select("user_id", *_VERSION)
         .fillna(UNKNOWN)
     )
+    job.for_each_batch(versions, lambda batch, _: users.upsert(batch))
+    return users.read()
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        contenders = union_all([job.warehouse.read(job.table), batch])
-        newest = contenders.groupBy("user_id").agg(F.max(F.struct(*_VERSION)).alias("newest"))
-        job.warehouse.replace(job.table, newest.select("user_id", "newest.*"))
 
-    job.warehouse.declare(job.table, versions.schema)
-    job.for_each_batch(versions, upsert)
-    return job.warehouse.read(job.table)
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("user_id").agg(F.max(F.struct(*_VERSION)).alias("newest")).select("user_id", "newest.*")

@@ -7,6 +7,7 @@ import pytest
 
 from martwright.frames import literal_rows
 from martwright.storage.files import Location
+from martwright.storage.keyed_table import KeyedTable
 from martwright.storage.scratch import remove_spilled, scratch_root, spilled
 from martwright.storage.warehouse import Warehouse
 from tests.support import rows_of
@@ -55,6 +56,26 @@ def test_appends_are_rewritten_as_they_pile_up(spark, warehouse, monkeypatch):
     assert len(warehouse.find("s.t").versions) == 3
 
 
+def test_small_upserts_wait_beside_the_table_until_they_add_up(spark, warehouse):
+    def values(keys: range, value: int):
+        return spark.range(keys.start, keys.stop).selectExpr("id", f"{value}L as value")
+
+    table = KeyedTable(warehouse, "s.t", "id bigint, value bigint", _greatest_values)
+    table.upsert(values(range(20_000), 1))
+    merged = warehouse.find("s.t")
+    for changes in (values(range(19_999, 20_001), 2), values(range(10_000), 0)):
+        table.upsert(changes)
+        assert warehouse.find("s.t") == merged
+        assert rows_of(table.read().groupBy("value").count()) == [(1, 19_999), (2, 2)]
+    table.upsert(values(range(1), 2))
+    assert rows_of(warehouse.read("s.t").groupBy("value").count()) == [(1, 19_998), (2, 3)]
+    assert warehouse.read("s.t_changes").isEmpty()
+
+
+def _greatest_values(rows):
+    return rows.groupBy("id").max("value").toDF("id", "value")
+
+
 def test_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="s.absent"):
         warehouse.read("s.absent")
