@@ -14,6 +14,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit for broadcast joins."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

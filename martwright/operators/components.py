@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import count_keys, lookup
-from martwright.storage.scratch import spilled
+from martwright.storage.scratch import release, spilled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = spilled(edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root").distinct())
     while not _only_stars(links):
-        links = spilled(_small_star(_large_star(links), keys_like=links))
+        earlier, links = links, spilled(_small_star(_large_star(links), keys_like=links))
+        release(earlier)
     return links
 
 

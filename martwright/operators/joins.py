@@ -7,11 +7,11 @@ result is always that of the plain join.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import is_small, literal_rows, union_all
@@ -41,16 +41,17 @@ def lookup(
     how: LookupType = "left",
     *,
     keys_like: DataFrame | None = None,
+    crowded: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key.
+    """Join rows to a table that has no more than a few rows per key.
 
     ``keys_like`` is a cheaper frame, such as the table the rows come from, whose keys are about as
-    frequent as theirs. It is counted in their place.
+    frequent as theirs. It is counted in their place, unless its ``crowded`` keys are known already.
     """
     counted = rows if keys_like is None else keys_like
     if is_small(table) or is_small(counted):
         return rows.join(table, list(keys), how)
-    crowded = crowded_keys(counted, keys)
+    crowded = crowded_keys(counted, keys) if crowded is None else crowded
     # A stand-in cannot show the null keys that earlier outer joins have added, so those are always spread.
     if not crowded and (how == "inner" or counted is rows):
         return rows.join(table, list(keys), how)
@@ -61,9 +62,11 @@ def lookup(
 
 
 def spread_join(sides: Sequence[DataFrame], keys: Sequence[str], how: JoinType = "left") -> DataFrame:
-    """Join the first side to each of the others, where a key may repeat on any of them."""
-    shuffled = sides if how == "full" else sides[1:]
-    hot = None if all(map(is_small, shuffled)) else hot_keys(join_sizes(sides, keys, how), keys)
+    """Join the first side to each of the others, where a key may repeat on any of them.
+
+    Keys are judged by the rows that they produce, so even small sides are counted.
+    """
+    hot = hot_keys(join_sizes(sides, keys, how), keys) if len(sides) > 1 else None
     return salted_join(sides, keys, hot, how)
 
 
@@ -87,19 +90,33 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     This is one pass over the key columns that shuffles only sketches. It finds every hot key with
     more than 0.03% of the rows, and at most 4,096. A frame small enough to broadcast is not read.
     """
-    if is_small(rows):
-        return {}
+    return crowded_keys_of_each([(rows, keys)])[0]
+
+
+def crowded_keys_of_each(searches: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[dict[int, int]]:
+    """``crowded_keys`` for several frames and keys, in one job."""
+    hashes = [
+        rows.select(F.lit(number).alias("search"), F.xxhash64(*keys).alias("hash"))
+        for number, (rows, keys) in enumerate(searches)
+        if not is_small(rows)
+    ]
+    if not hashes:
+        return [{} for _ in searches]
     leaders = F.expr(f"approx_top_k(hash, {_LEADERS_PER_SKETCH}, {_COUNTERS_PER_SKETCH}) as leaders")
-    sketches = (
-        rows.select(F.xxhash64(*keys).alias("hash"))
-        .groupBy(F.shiftrightunsigned("hash", 64 - _SKETCH_BITS))
+    found = (
+        union_all(hashes)
+        .groupBy("search", F.shiftrightunsigned("hash", 64 - _SKETCH_BITS))
         .agg(leaders, F.expr("count(*) as row_count"))
         .collect()
     )
-    spark = rows.sparkSession
-    limit, tasks = hot_key_rows(spark, sum(sketch.row_count for sketch in sketches)), shuffle_partitions(spark)
-    counts = (leader for sketch in sketches for leader in sketch.leaders)
-    return {key: min(math.ceil(_SALTS_PER_LIMIT * count / limit), tasks) for key, count in counts if count > limit}
+    spark = hashes[0].sparkSession
+
+    def salts(sketches: Sequence[Row]) -> dict[int, int]:
+        limit, tasks = hot_key_rows(spark, sum(sketch.row_count for sketch in sketches)), shuffle_partitions(spark)
+        counts = (leader for sketch in sketches for leader in sketch.leaders)
+        return {key: min(math.ceil(_SALTS_PER_LIMIT * count / limit), tasks) for key, count in counts if count > limit}
+
+    return [salts([sketch for sketch in found if sketch.search == number]) for number in range(len(searches))]
 
 
 def count_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -150,6 +167,9 @@ def salted_join(
     if hot is None:
         return reduce(lambda joined, side: joined.join(side, list(keys), how), sides)
     salted = [_salted(side, index, keys, hot) for index, side in enumerate(sides)]
+    if all(map(is_small, sides)):
+        # Spark would judge by their bytes, and join such sides in one task however much they multiply.
+        salted = [side.repartition(shuffle_partitions(hot.sparkSession), *keys, "_salt") for side in salted]
     originals = [f"_original{index}" for index in range(len(sides))]
     joined = salted_join(salted, [*keys, "_salt"], None, how)
     # An outer join keeps the copies in a salt that was dealt no row. They did match elsewhere.

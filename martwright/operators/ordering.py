@@ -4,21 +4,26 @@ A plain window sends each of its partitions to a single task. Here the ordered r
 blocks, every block is handled alone, and a summary of the earlier blocks is added afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal, localcontext
 from itertools import accumulate
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.frames import is_small
 from martwright.functions.text import quoted
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import checkpointed
 
 RANGE = "_range"
 
+Number = int | float | Decimal
+
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 _DECIMAL_DIGITS = 38
@@ -78,15 +83,30 @@ def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
 
 def running_totals(
     rows: DataFrame, order_by: Sequence[Column | str], **values: Column
-) -> tuple[DataFrame, dict[str, int | Decimal]]:
-    """Add each value's sum over all strictly earlier rows; also return its sum over the table."""
+) -> tuple[DataFrame, dict[str, Number]]:
+    """Add each value's sum over all strictly earlier rows; also return its sum over the table.
+
+    A window would shuffle the sorted ranges again, so each is summed where it lies, in Arrow batches.
+    """
     ranged = in_ranges(rows, order_by)
     earlier, totals = _earlier_ranges(ranged, values)
-    sums = {
-        name: earlier[name] + F.zeroifnull(Running(name, "sum", value).over(value, [RANGE], ["_place"]))
-        for name, value in values.items()
-    }
-    return ranged.withColumns(sums).drop(RANGE, "_place"), totals
+    types = dict(ranged.select([earlier[name].alias(name) for name in values]).dtypes)
+    terms = ranged.withColumns({name: F.zeroifnull(value).cast(types[name]) for name, value in values.items()})
+    terms, names = terms.drop("_place"), list(values)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(names, 0)
+        for batch in batches:
+            for name in names:
+                place = batch.schema.get_field_index(name)
+                with localcontext(prec=_DECIMAL_DIGITS):
+                    sums = np.cumsum(np.insert(batch[name].to_numpy(zero_copy_only=False), 0, carried[name]))
+                batch = batch.set_column(place, batch.schema.field(place), pa.array(sums[:-1], batch[name].type))
+                carried[name] = sums[-1]
+            yield batch
+
+    within = terms.mapInArrow(add_up, terms.schema)
+    return within.withColumns({name: earlier[name] + F.col(name) for name in names}).drop(RANGE), totals
 
 
 def running_by_block(
@@ -126,8 +146,10 @@ def number_in_groups(
 def rank_descending(rows: DataFrame, value: str, name: str, group: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater value, so that ties share a rank.
 
-    The rows are read twice. Group and value must not be null.
+    The rows are read twice, unless they are few enough to broadcast. Group and value must not be null.
     """
+    if is_small(rows):
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(F.desc(value))).cast("bigint"))
     ties = rows.groupBy(*group, value).count()
     if group:
         ahead = running_by_range(ties, group, [F.desc(value)], Running(name, "sum", F.col("count")))
@@ -149,9 +171,7 @@ def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list:
     return sorted(row.value for row in reached.select("value").collect())
 
 
-def _earlier_ranges(
-    ranged: DataFrame, values: dict[str, Column]
-) -> tuple[dict[str, Column], dict[str, int | Decimal]]:
+def _earlier_ranges(ranged: DataFrame, values: dict[str, Column]) -> tuple[dict[str, Column], dict[str, Number]]:
     """Each value's sum over the ranges before a row's own, and over all ranges.
 
     One row per range is collected: at most the number of shuffle partitions.

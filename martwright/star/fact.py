@@ -4,7 +4,7 @@ Ids are swapped for surrogate keys in each input first, and the inputs meet on t
 The multiplied rows therefore pass through no further join, and are written where they are made.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from martwright.cleaning import tables
 from martwright.cleaning.tables import CleanedTable
 from martwright.concurrency import map_concurrently
-from martwright.frames import is_small
+from martwright.frames import is_small, union_all
 from martwright.operators.fan_out import numbered_left_join
-from martwright.operators.joins import spread_join
+from martwright.operators.joins import crowded_keys_of_each, lookup, spread_join
 from martwright.star.dimensions import (
     CAMPAIGN,
     DIMENSIONS,
@@ -35,6 +35,9 @@ FACT_KEY = "ORDER_REFERENCE_NUMBER"
 # The labels of an offer that was taken, of one that was not, and of everything else.
 AVAILED, NOT_AVAILED, NOT_APPLICABLE = "Availed", "Not Availed", "Not Applicable"
 
+# A dimension with at most this many rows for any id multiplies too little to be counted exactly.
+_FEW_VERSIONS = 32
+
 # Sorts like the order id with nulls last, but is never null itself.
 _ORDER = "_order"
 _ORDER_VALUE = f"coalesce(concat('0', order_id), '1') as {_ORDER}"
@@ -59,20 +62,26 @@ class FactInput:
     values: Sequence[str]
     dimensions: Sequence[Dimension] = ()
 
-    def keyed(self, cleaned: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    def keyed(
+        self, cleaned: DataFrame, keys: Mapping[Dimension, DataFrame], multiplying: Collection[str]
+    ) -> DataFrame:
         """Stored cleaned rows with surrogate keys in place of ids.
 
-        The fact reads the result more than once, so it is saved if making it takes a shuffle.
+        One pass finds the hot ids of all its large dimensions. The fact reads the result more than
+        once, so it is saved if making it takes a shuffle.
         """
         if self.table is not tables.ORDERS:
             cleaned = cleaned.where("order_id is not null")
         rows = cleaned.selectExpr(_ORDER_VALUE, *self.values, *(each.natural_id for each in self.dimensions))
+        large = [each for each in self.dimensions if not is_small(keys[each])]
+        crowded = dict(zip(large, crowded_keys_of_each([(rows, [each.natural_id]) for each in large])))
         for each in self.dimensions:
-            keys = members[each].select(each.natural_id, each.key)
-            rows = spread_join([rows, keys], [each.natural_id]).drop(each.natural_id)
-            if not is_small(keys):
-                rows = spilled(rows)
-        return rows
+            if each.entity in multiplying:
+                rows = spread_join([rows, keys[each]], [each.natural_id])
+            else:
+                rows = lookup(rows, keys[each], [each.natural_id], crowded=crowded.get(each))
+        rows = rows.drop(*(each.natural_id for each in self.dimensions))
+        return spilled(rows) if large else rows
 
 
 ORDERS = FactInput(tables.ORDERS, ["order_id", "estimated_arrival", "transaction_date"], [USER])
@@ -95,7 +104,9 @@ def build_fact(
 ) -> DataFrame:
     """The fact from stored cleaned rows and dimensions. Every order row survives, and repeated rows multiply."""
     spark = inputs[ORDERS].sparkSession
-    keyed = dict(zip(inputs, map_concurrently(spark, lambda each: each.keyed(inputs[each], members), inputs)))
+    ids = {each: members[each].select(each.natural_id, each.key) for each in DIMENSIONS}
+    multiplying = _with_many_versions(ids)
+    keyed = dict(zip(inputs, map_concurrently(spark, lambda each: each.keyed(inputs[each], ids, multiplying), inputs)))
     halves = [keyed[PRICES], keyed[PRODUCTS]]
     if grain is Grain.LINE:
         lines = [spilled(spread_join(halves, [_ORDER, "line_no"], "full").drop("line_no"))]
@@ -116,3 +127,10 @@ def build_fact(
     }
     sides = [keyed[ORDERS], keyed[DELAYS], keyed[OFFERS], keyed[SELLERS], *lines]
     return numbered_left_join(sides, _ORDER, columns, FACT_KEY)
+
+
+def _with_many_versions(members: Mapping[Dimension, DataFrame]) -> set[str]:
+    """The entities of which some id has more than a few rows."""
+    ids = (rows.selectExpr(f"'{each.entity}' as entity", f"{each.natural_id} as id") for each, rows in members.items())
+    many = union_all(ids).groupBy("entity", "id").count().where(F.col("count") > _FEW_VERSIONS)
+    return {row.entity for row in many.select("entity").distinct().collect()}

@@ -11,7 +11,8 @@ from martwright.storage.files import Location
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
-_spilled_folders: list[str] = []
+# The folders that this process has spilled to and not yet removed, by their unique names.
+_spilled_folders: dict[str, str] = {}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -49,11 +50,18 @@ def spilled(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder, partitionBy=partition_by)
-    _spilled_folders.append(folder)
+    _spilled_folders[folder.rpartition("/")[2]] = folder
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the spilled tables that these frames read, once all that is made from them is stored."""
+    for rows in frames:
+        for name in {part for file in rows.inputFiles() for part in file.split("/")} & _spilled_folders.keys():
+            Location(rows.sparkSession, _spilled_folders.pop(name)).remove()
+
+
 def remove_spilled(spark: SparkSession) -> None:
     """Remove the folders that ``spilled`` has written in this process. Results that read them become unusable."""
     while _spilled_folders:
-        Location(spark, _spilled_folders.pop()).remove()
+        Location(spark, _spilled_folders.popitem()[1]).remove()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright import jobs
 from martwright.analytics.ledger import Ledger
 from martwright.operators.fan_out import numbered_left_join
+from martwright.operators.ordering import running_totals
 from tests.support import settings
 
 
@@ -46,3 +47,8 @@ def test_leading_products_are_chosen_before_the_shuffle(spark, small_sample, pla
 def test_cleaning_is_one_shuffle_without_python(spark, small_sample, plan_of, name):
     plan = plan_of(getattr(jobs, name)(spark, small_sample))
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_sorted_ranges_are_not_shuffled_again(spark, plan_of):
+    summed, _ = running_totals(spark.range(100), ["id"], before=F.col("id"))
+    assert "Exchange" not in plan_of(summed)

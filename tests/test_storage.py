@@ -8,7 +8,7 @@ import pytest
 from martwright.frames import literal_rows
 from martwright.storage.files import Location
 from martwright.storage.keyed_table import KeyedTable
-from martwright.storage.scratch import remove_spilled, scratch_root, spilled
+from martwright.storage.scratch import release, remove_spilled, scratch_root, spilled
 from martwright.storage.warehouse import Warehouse
 from tests.support import rows_of
 
@@ -103,3 +103,10 @@ def test_scratch_lies_in_the_shared_folder_and_only_spills_are_removed(spark):
     remove_spilled(spark)
     assert not file.exists()
     assert kept.count() == 2
+
+
+def test_release_removes_only_the_spills_that_a_frame_reads(spark, warehouse):
+    used, other, stored = spilled(spark.range(1)), spilled(spark.range(2)), warehouse.replace("s.t", spark.range(3))
+    release(used.union(stored))
+    assert not Path(urlsplit(used.inputFiles()[0]).path).parent.exists()
+    assert (other.count(), stored.count()) == (2, 3)
