@@ -1,35 +1,51 @@
 """Product types learned from product names."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
-from martwright.storage.scratch import checkpointed
+from martwright.operators.joins import lookup, spread_join
+from martwright.storage.scratch import spilled
 
-# Words are hashed, so the model's size does not grow with the vocabulary.
-_WORD_BUCKETS = 1 << 16
 _SMOOTHING = 0.1
+# Smoothing leaves room for this many words beyond those seen, which keeps rare types from winning by default.
+_UNSEEN_WORDS = 1 << 16
 
 
 def infer_product_types(spark: SparkSession, source: str) -> DataFrame:
     """Propose a type for each product that has none, by naive Bayes over the words of its name.
 
     Typed products whose id ends in 0 or 5 are held out of training and predicted too, which shows
-    how far the proposals can be trusted.
+    how far the proposals can be trusted. The model is a table of counts by word and type, so any
+    number of either will do. A name competes among the types that share a word with it, and one
+    with no known word gets the most common type.
     """
     role = "case when listed_type is null then 'untyped' when right(product_id, 1) in ('0', '5') then 'held_out' end"
-    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0))
     named = Ledger(spark, source).products().where("product_name is not null")
-    products = checkpointed(named.select("product_id", F.expr(role).alias("role"), "listed_type", words.alias("words")))
+    products = spilled(named.select("product_id", F.expr(role).alias("role"), "listed_type", words.alias("words")))
     training, asked = products.where("role is null"), products.where("role is not null")
-    if training.isEmpty():
-        return asked.drop("words").withColumn("predicted_type", F.lit(None).cast("string"))
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-    types = StringIndexer(inputCol="listed_type", outputCol="label").fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING), naming]).fit(types.transform(training))
-    return model.transform(asked).select("product_id", "role", "listed_type", "predicted_type")
+    training = training.selectExpr("listed_type as proposal", "words")
+    types = spilled(training.groupBy("proposal").agg(F.expr("count(*) as names"), F.expr("sum(size(words)) as uses")))
+    counts = spilled(training.selectExpr("proposal", "explode(words) as word").groupBy("proposal", "word").count())
+    vocabulary = counts.select("word").distinct().count() + _UNSEEN_WORDS
+    evidence = lookup(counts, types, ["proposal"], "inner").selectExpr(
+        "word",
+        "proposal",
+        "ln(names) as prior",
+        f"ln({_SMOOTHING}D / (uses + {_SMOOTHING * vocabulary}D)) as per_word",
+        f"ln(1 + count / {_SMOOTHING}D) as gain",
+    )
+    asked_words = asked.selectExpr("product_id", "size(words) as size", "explode(words) as word")
+    best = (
+        spread_join([asked_words, evidence], ["word"], "inner")
+        .groupBy("product_id", "proposal")
+        .agg(F.expr("round(min(prior + size * per_word) + sum(gain), 9) as score"))
+        .groupBy("product_id")
+        .agg(F.expr("min_by(proposal, (-score, proposal)) as proposal"))
+    )
+    commonest = types.selectExpr("min_by(proposal, (-names, proposal))").scalar()
+    return asked.join(best, "product_id", "left").select(
+        "product_id", "role", "listed_type", F.coalesce("proposal", commonest).alias("predicted_type")
+    )

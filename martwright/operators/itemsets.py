@@ -4,24 +4,23 @@ Two facts keep the work far below trying every combination in every basket:
 
 * All subsets of a frequent set are frequent. A basket therefore only extends sets that have
   already proved frequent, and only by one another's last items.
-* A set that n baskets hold is held by at least one basket outside the n - 1 largest. Those are
-  never expanded at all: each item carries a bit mask of the large baskets that hold it, and a set
-  found elsewhere gains one count for each bit that its items share. A basket with a third of all
-  rows thus costs no more than reading it, and still counts in full.
+* If n baskets hold a set, the smallest of them is among the n - 1 largest for none of its items. So
+  each item can sit out its own n - 1 largest baskets, and the set is still proposed. Proposed sets
+  are then looked up in the baskets that their items sat out, which thus count in full.
 
-Baskets stay rows throughout; none is gathered into an array.
+Only baskets whose pairs would overload a task are sat out. Baskets stay rows throughout; none is
+gathered into an array.
 """
 
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.frames import literal_rows
-from martwright.operators.joins import gathered, lookup, spread_join
+from martwright.operators.joins import gathered, hot_key_rows, lookup, spread_join
 from martwright.storage.scratch import checkpointed, spilled
 
-_MASK_BITS = 63
 _SET = ["prefix", "item"]
 
 
@@ -32,51 +31,72 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, support: int):
-        spark = rows.sparkSession
         self._support = support
-        contents = spilled(gathered(rows.select("basket", "item").dropna(), ["basket"]).distinct())
+        self._contents = contents = spilled(gathered(rows.select("basket", "item").dropna(), ["basket"]).distinct())
         sizes = checkpointed(contents.groupBy("basket").count())
-        self.count, largest = sizes.count(), sizes.orderBy(F.desc("count")).take(min(support - 1, _MASK_BITS))
-        bits = [(row.basket, 1 << place) for place, row in enumerate(largest)]
-        self._contents = contents
-        self._marked = contents.join(
-            F.broadcast(literal_rows(spark, bits, "basket string, bit bigint")), "basket", "left"
-        )
-        self.items = spilled(
-            self._marked.groupBy("item")
-            .agg(F.expr("count(*) as baskets"), F.expr("coalesce(bit_or(bit), 0) as mask"))
-            .where(f"baskets >= {support}")
+        self.count = sizes.count()
+        large = spilled(sizes.where(F.col("count") > math.isqrt(hot_key_rows(rows.sparkSession))))
+        self._in_large = spilled(lookup(contents, large, ["basket"], "inner"))
+        self._has_large = not large.isEmpty()
+        largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
+        sat_out = (
+            self._in_large.withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") < support)
+            .groupBy("item")
+            .agg(F.collect_list("basket").alias("sat_out"))
         )
+        frequent = contents.groupBy("item").agg(F.expr("count(*) as baskets")).where(f"baskets >= {support}")
+        self.items = spilled(frequent.join(sat_out, "item", "left"))
 
     def frequent_sets(self) -> Iterator[DataFrame]:
         """The frequent pairs, then the triples and so on, as ascending ``items`` and their ``baskets``.
 
         The last frame is the first empty one. A size is only worked out when it is asked for.
         """
-        ordinary = self._marked.where("bit is null")
-        held = lookup(ordinary, self.items, ["item"], "inner", keys_like=self._contents).selectExpr(
-            "basket", "cast(array() as array<string>) as prefix", "item", "mask"
-        )
+        proposed = self.proposed_pairs()
         while True:
-            extended = _extend(spilled(held))
-            frequent = spilled(
-                extended.groupBy(*_SET)
-                .agg(F.expr("count(*) + bit_count(min(mask)) as baskets"))
-                .where(f"baskets >= {self._support}")
-            )
+            frequent = spilled(self._counted(proposed).where(f"baskets >= {self._support}"))
             yield frequent.selectExpr("array_append(prefix, item) as items", "baskets")
             if frequent.isEmpty():
                 return
-            held = lookup(extended, frequent.select(*_SET), _SET, "inner")
+            proposed = _extend(lookup(proposed, frequent.select(*_SET), _SET, "inner"))
+
+    def proposed_pairs(self) -> DataFrame:
+        """A row for each basket and each two frequent items that take part in it."""
+        held = lookup(self._contents, self.items, ["item"], "inner").selectExpr(
+            "basket", "cast(array() as array<string>) as prefix", "item", "coalesce(sat_out, array()) as sat_out"
+        )
+        return _extend(held.where("not array_contains(sat_out, basket)"))
+
+    def _counted(self, proposed: DataFrame) -> DataFrame:
+        """Each proposed set's baskets: those that proposed it, and those sat out that hold all its items."""
+        if not self._has_large:
+            return proposed.groupBy(*_SET).agg(F.expr("count(*) as baskets"))
+        sets = spilled(proposed.groupBy(*_SET, "sat_out").agg(F.expr("count(*) as baskets")))
+        asked = sets.selectExpr(*_SET, "explode(sat_out) as basket").withColumn(
+            "member", F.expr("explode(array_append(prefix, item))")
+        )
+        confirmed = (
+            lookup(asked, self._in_large.selectExpr("basket", "item as member"), ["basket", "member"], "inner")
+            .groupBy(*_SET, "basket")
+            .count()
+            .where("count > size(prefix)")
+            .selectExpr(*_SET, "1L as baskets")
+        )
+        return sets.drop("sat_out").union(confirmed).groupBy(*_SET).agg(F.expr("sum(baskets) as baskets"))
 
 
 def _extend(held: DataFrame) -> DataFrame:
     """Within each basket, combine frequent sets that differ only in their last item."""
-    later = held.withColumnsRenamed({"item": "later_item", "mask": "later_mask"})
+    held = spilled(held)
+    later = held.withColumnsRenamed({"item": "later_item", "sat_out": "later_sat_out"})
     return (
         spread_join([held, later], ["basket", "prefix"], "inner")
         .where("item < later_item")
         .selectExpr(
-            "basket", "array_append(prefix, item) as prefix", "later_item as item", "mask & later_mask as mask"
+            "basket",
+            "array_append(prefix, item) as prefix",
+            "later_item as item",
+            "array_sort(array_union(sat_out, later_sat_out)) as sat_out",
         )
     )

@@ -156,3 +156,19 @@ def test_giant_baskets_count_in_full_without_being_paired(spark):
     with settings(spark, {"spark.martwright.hotKeyRows": "10000"}):
         pairs = next(Baskets(rows, support=3).frequent_sets())
     assert rows_of(pairs) == [(["0", "1"], 3)]
+
+
+def test_many_large_disjoint_baskets_propose_few_pairs(spark):
+    # Pairing within the 30 large baskets would make 3.7 million rows.
+    items = spark.range(30 * 500).selectExpr("id", "string(id) as item")
+    rows = items.selectExpr("explode(array('large ' || (id div 500), 'small ' || (id div 2))) as basket", "item")
+    with settings(spark, {"spark.martwright.hotKeyRows": "10000"}):
+        baskets = Baskets(rows, support=2)
+        assert baskets.proposed_pairs().count() == next(baskets.frequent_sets()).where("baskets = 2").count() == 7500
+
+
+def test_small_sides_that_multiply_are_spread(spark):
+    sides = [spark.range(300).selectExpr("0 as key", f"id as {name}").coalesce(1) for name in "ab"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "8"}):
+        tasks = spread_join(sides, ["key"]).selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    assert sum(row["count"] for row in tasks) == 90_000 and max(row["count"] for row in tasks) < 45_000
