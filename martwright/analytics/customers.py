@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
 from martwright.concurrency import map_concurrently
+from martwright.functions.amounts import amount_literal, total
 from martwright.functions.dates import months_from, parse_day
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
@@ -16,11 +17,11 @@ _SCORES = 5
 
 
 def buyer_summaries(ledger: Ledger) -> DataFrame:
-    """Per buyer: ``recency_days`` up to the latest order of anyone, ``orders`` and exact ``gross``."""
+    """Per buyer: ``recency_days`` up to the latest order of anyone, ``orders`` and the amount ``gross``."""
     buyers = checkpointed(
         ledger.with_gross(ledger.buyer_orders())
         .groupBy("user_id")
-        .agg(F.expr("max(order_date) as last_order"), F.expr("count(*) as orders"), F.expr("sum(gross) as gross"))
+        .agg(*map(F.expr, ["max(order_date) as last_order", "count(*) as orders", f"{total('gross')} as gross"]))
     )
     today = buyers.agg(F.max("last_order")).first()[0]
     recency = F.datediff(F.lit(today and today.isoformat()), "last_order").cast("bigint")
@@ -40,11 +41,12 @@ def customer_value_scores(spark: SparkSession, source: str) -> DataFrame:
     }
 
     def score(name: str) -> Column:
-        beaten = ((merits[name] > cut).cast("int") for cut in quantile_cuts(buyers, merits[name], _SCORES))
+        constant = amount_literal if name == "monetary_score" else F.lit
+        beaten = ((merits[name] > constant(cut)).cast("int") for cut in quantile_cuts(buyers, merits[name], _SCORES))
         return sum(beaten, F.lit(1)).alias(name)
 
     scores = map_concurrently(spark, score, merits)
-    return buyers.select("user_id", "recency_days", "orders", F.expr("double(gross) as gross"), *scores)
+    return buyers.select("user_id", "recency_days", "orders", F.expr("gross.value as gross"), *scores)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
+from martwright.functions.amounts import total_value
 from martwright.functions.text import UNKNOWN
 from martwright.storage.scratch import checkpointed
 
@@ -26,7 +27,7 @@ def delay_impact(spark: SparkSession, source: str) -> DataFrame:
             F.expr("count_if(delay > 0) / count(*) as delayed_share"),
             F.expr("avg(if(delay > 0, delay, null)) as mean_delay"),
             F.expr("max(if(delay > 0, delay, null)) as max_delay"),
-            F.expr("double(sum(if(delay > 0, gross, 0))) as delayed_gross"),
+            F.expr(f"{total_value('gross', where='delay > 0')} as delayed_gross"),
         )
     )
 

@@ -27,7 +27,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each month's median, 90th and 99th percentile of order value."""
     ledger = Ledger(spark, source)
     fractions = [percentile / 100 for percentile in _PERCENTILES]
-    values = F.percentile_approx(F.expr("double(gross)"), fractions, _QUANTILE_ACCURACY)
+    values = F.percentile_approx("gross.value", fractions, _QUANTILE_ACCURACY)
     return (
         ledger.with_gross(ledger.dated_orders())
         .groupBy("order_month")

@@ -1,13 +1,13 @@
-"""Which currencies gross sales come in, and what is left of them after discounts and costs."""
+"""What is left of gross sales after discounts and costs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.analytics.ledger import Ledger, line_gross
-from martwright.functions.numbers import currency_of
-from martwright.functions.text import UNKNOWN, or_unknown
+from martwright.analytics.ledger import Ledger
+from martwright.functions.amounts import total_value
+from martwright.functions.text import UNKNOWN
 from martwright.operators.joins import lookup
-from martwright.star.dimensions import NO_CAMPAIGN_ID, NO_PRODUCT_ID
+from martwright.star.dimensions import NO_CAMPAIGN_ID, NO_PRODUCT, NO_PRODUCT_ID
 
 
 def campaign_financials(spark: SparkSession, source: str) -> DataFrame:
@@ -17,15 +17,20 @@ def campaign_financials(spark: SparkSession, source: str) -> DataFrame:
     under the "No Campaign" id. A discount is only given where the offer was taken.
     """
     ledger = Ledger(spark, source)
+    return financials_by_campaign(ledger, ledger.with_gross(ledger.orders()))
+
+
+def financials_by_campaign(ledger: Ledger, orders: DataFrame, *sums: str) -> DataFrame:
+    """``campaign_financials`` of orders that have a ``gross``. ``sums`` add further columns up under their names."""
     offered = (
-        ledger.with_gross(ledger.orders())
-        .join(ledger.chosen_offers(), "order_id", "left")
+        orders.join(ledger.chosen_offers(), "order_id", "left")
         .groupBy("campaign_id")
         .agg(
             F.expr("count(*) as orders"),
             F.expr("count_if(availed) as availed_orders"),
-            F.expr("sum(gross) as gross"),
-            F.expr("sum(if(availed, gross, 0)) as availed_gross"),
+            F.expr(f"{total_value('gross')} as gross"),
+            F.expr(f"{total_value('gross', where='availed')} as availed_gross"),
+            *map(F.expr, sums),
         )
     )
     return (
@@ -34,58 +39,51 @@ def campaign_financials(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.expr("sum(orders) as orders"),
             F.expr("sum(availed_orders) as availed_orders"),
-            F.expr("double(sum(gross)) as gross"),
-            F.expr("sum(double(availed_gross) * coalesce(discount, 0)) as discount_given"),
+            F.expr("sum(gross) as gross"),
+            F.expr("sum(if(discount != 0, availed_gross * discount, 0)) as discount_given"),
+            *map(F.expr, sums),
         )
         .selectExpr("*", "gross - discount_given as net", "(gross - discount_given) / orders as average_order_value")
     )
 
 
-def sales_by_currency(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly orders, lines and gross in each currency, by the first symbol in a line's price.
+def product_profitability(spark: SparkSession, source: str, *, unit_costs: str | None = None) -> DataFrame:
+    """Net revenue after discounts, cost, profit and margin for each product and merchant.
 
-    Cleaning drops the symbols, so every other figure adds up unlike currencies. This shows the mix,
-    and is the table to apply exchange rates to. Prices without a symbol are ``UNKNOWN``.
+    A product costs the greatest finite, non-negative ``unit_cost`` that the source's ``product_costs``
+    give it, or else the Parquet table at ``unit_costs``. Without one, cost, profit and margin are null.
     """
     ledger = Ledger(spark, source)
-    return (
-        ledger.price_rows(ledger.dated_orders().select("order_id", "order_month"))
-        .groupBy("order_month", or_unknown(currency_of("price")).alias("currency"), "order_id")
-        .agg(F.expr("count(*) as lines"), F.sum(line_gross()).alias("gross"))
-        .groupBy("order_month", "currency")
-        .agg(F.expr("count(*) as orders"), F.expr("sum(lines) as lines"), F.expr("double(sum(gross)) as gross"))
-    )
-
-
-def product_profitability(spark: SparkSession, source: str, *, unit_costs: DataFrame | None = None) -> DataFrame:
-    """Profit and margin for each product and merchant.
-
-    Profit is gross less the campaign discounts given and less the cost of the goods. No department
-    delivers costs, so they are an argument: one ``unit_cost`` per ``product_id``. Where none is
-    known, ``cost_of_goods`` is null, and profit and margin are those before the cost of goods.
-    """
-    ledger = Ledger(spark, source)
-    offers, lines = ledger.staged("transactional_campaign_data"), ledger.staged("line_item_data_products")
+    offers = ledger.staged("transactional_campaign_data")
     taken = lookup(ledger.chosen_offers().where("availed"), ledger.campaigns(), ["campaign_id"], keys_like=offers)
     orders = ledger.orders().join(ledger.sellers(), "order_id", "left").join(taken, "order_id", "left")
     sales = (
         ledger.lines(orders.select("order_id", "merchant_id", "discount"))
-        .fillna({"product_id": NO_PRODUCT_ID, "merchant_id": UNKNOWN, "discount": 0})
+        .fillna({"merchant_id": UNKNOWN, "product_id": NO_PRODUCT_ID})
         .groupBy("product_id", "merchant_id")
         .agg(
-            F.expr("count(distinct order_id) as orders"),
-            F.expr("double(sum(units)) as units"),
-            F.expr("double(sum(gross)) as gross"),
-            F.expr("sum(double(gross) * discount) as discount_given"),
+            F.expr(f"{total_value('units')} as units"),
+            F.expr(f"{total_value('gross')} as gross"),
+            F.expr("sum(if(discount != 0, gross.value * discount, 0)) as discount_given"),
         )
     )
-    if unit_costs is None:
-        costed = sales.withColumn("unit_cost", F.lit(None))
-    else:
-        costed = lookup(sales, unit_costs.select("product_id", "unit_cost"), ["product_id"], keys_like=lines)
-    return (
-        costed.withColumn("cost_of_goods", F.expr("units * double(unit_cost)"))
-        .withColumn("profit", F.expr("gross - discount_given - coalesce(cost_of_goods, 0)"))
-        .withColumn("margin", F.try_divide("profit", "gross"))
-        .drop("unit_cost")
+    costs = (
+        (spark.read.parquet(unit_costs) if unit_costs else ledger.staged("product_costs"))
+        .where("unit_cost >= 0 and unit_cost < double('inf')")
+        .groupBy("product_id")
+        .agg(F.expr("double(max(unit_cost)) as unit_cost"))
+    )
+    products = ledger.products().fillna(UNKNOWN).join(costs, "product_id", "full")
+    return ledger.with_product(sales, products).selectExpr(
+        "product_id",
+        "merchant_id",
+        f"coalesce(product_name, '{NO_PRODUCT}') as product_name",
+        f"coalesce(listed_type, '{NO_PRODUCT}') as product_type",
+        "units",
+        "gross",
+        "discount_given",
+        "gross - discount_given as net",
+        "units * unit_cost as cost",
+        "net - cost as profit",
+        "try_divide(profit, net) as margin",
     )

@@ -4,39 +4,30 @@ The star keeps repeated rows and so multiplies them. Analyses need each order an
 once, and settle conflicting deliveries by fixed rules: the earliest date, the least id, the greatest
 delay. Each table is reduced to one row per key first, so repeats are gone before any join.
 
-Money is summed in exact decimals, which makes totals and ties independent of partitioning.
-Currencies are not converted.
+``units`` and ``gross`` are the amounts of ``functions.amounts``, which makes totals and ties independent
+of partitioning. Currencies are not converted.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.cleaning.steps import correct_product_types
 from martwright.cleaning.tables import CAMPAIGNS
-from martwright.frames import union_all
+from martwright.frames import is_small, union_all
+from martwright.functions.amounts import or_zero, total, with_line_amounts
 from martwright.functions.dates import month_of, parse_time
-from martwright.functions.numbers import EXACT_PRICE, EXACT_QUANTITY, parse_arrival_days, parse_price, parse_quantity
+from martwright.functions.numbers import parse_arrival_days
 from martwright.functions.text import or_unknown
-from martwright.operators.joins import crowded_keys, gathered, lookup
+from martwright.operators.joins import crowded_keys_of_each, gathered, lookup
 from martwright.sources.staged import read_staged
 from martwright.star.dimensions import NO_PRODUCT
 
 _LINE = ["order_id", "line_no"]
 
 
-def line_units() -> Column:
-    """A raw price row's exact quantity, 0 if it is unreadable."""
-    return F.zeroifnull(parse_quantity("quantity", EXACT_QUANTITY))
-
-
-def line_gross() -> Column:
-    """A raw price row's exact price times quantity, 0 if either is unreadable."""
-    return F.zeroifnull(parse_price("price", EXACT_PRICE)) * line_units()
-
-
 @dataclass(frozen=True)
 class Ledger:
     """The orders, lines, products and campaigns of one source."""
@@ -66,8 +57,9 @@ class Ledger:
 
     def with_gross(self, orders: DataFrame) -> DataFrame:
         """Orders with the ``gross`` of their lines, 0 if they have none."""
-        totals = self._distinct_prices().groupBy("order_id").agg(F.sum(line_gross()).alias("gross"))
-        return orders.join(totals, "order_id", "left").withColumn("gross", F.zeroifnull("gross"))
+        lines = with_line_amounts(self._distinct_prices())
+        totals = lines.groupBy("order_id").agg(F.expr(f"{total('gross')} as gross"))
+        return orders.join(totals, "order_id", "left").withColumn("gross", F.expr(or_zero("gross")))
 
     def price_rows(self, orders: DataFrame) -> DataFrame:
         """The distinct raw price rows of some orders, each with the columns of its order."""
@@ -82,7 +74,7 @@ class Ledger:
         lines = pair(self._prices, self._line_products)
         if orders is not None:
             lines = self._with_orders(lines, orders)
-        return lines.withColumns({"units": line_units(), "gross": line_gross()}).drop("price", "quantity")
+        return with_line_amounts(lines)
 
     def products(self) -> DataFrame:
         """Per listed product: its least ``product_name`` and least corrected ``listed_type``."""
@@ -94,8 +86,12 @@ class Ledger:
     def with_product_type(self, rows: DataFrame) -> DataFrame:
         """Rows with their product's ``product_type``: ``UNKNOWN`` if it has none, "No Product" if it is unlisted."""
         types = self.products().select("product_id", or_unknown("listed_type").alias("product_type"))
-        typed = lookup(rows, types, ["product_id"], keys_like=self.staged("line_item_data_products"))
-        return typed.fillna(NO_PRODUCT, ["product_type"])
+        return self.with_product(rows, types).fillna(NO_PRODUCT, ["product_type"])
+
+    def with_product(self, rows: DataFrame, products: DataFrame) -> DataFrame:
+        """Lines, or sums of them, with the columns of a table that has one row per product."""
+        crowded = None if is_small(self.staged("product_list")) else self._crowded["product_id"]
+        return lookup(rows, products, ["product_id"], keys_like=self._line_products, crowded=crowded)
 
     def sellers(self) -> DataFrame:
         """Per order: the least ``merchant_id`` and the least ``staff_id`` linked to it."""
@@ -145,8 +141,16 @@ class Ledger:
         return self.staged("line_item_data_products").select(*_LINE, "product_id").dropna()
 
     @cached_property
+    def _crowded(self) -> dict[str, dict[int, int]]:
+        """The hot orders of the lines and, unless the products are few enough to broadcast, their hot products."""
+        searched = {"order_id": union_all([self._prices, self._line_products])}
+        if not is_small(self.staged("product_list")):
+            searched["product_id"] = self._line_products
+        return dict(zip(searched, crowded_keys_of_each([(rows, [key]) for key, rows in searched.items()])))
+
+    @property
     def _has_hot_order(self) -> bool:
-        return bool(crowded_keys(union_all([self._prices, self._line_products]), ["order_id"]))
+        return bool(self._crowded["order_id"])
 
     def _distinct_prices(self) -> DataFrame:
         return gathered(self._prices, ["order_id"]).distinct()
@@ -159,7 +163,7 @@ class Ledger:
 
 def sum_sales(lines: DataFrame, *keys: str) -> DataFrame:
     """``units`` and ``gross`` summed by the keys."""
-    return lines.groupBy(*keys).agg(F.expr("sum(units) as units"), F.expr("sum(gross) as gross"))
+    return lines.groupBy(*keys).agg(F.expr(f"{total('units')} as units"), F.expr(f"{total('gross')} as gross"))
 
 
 def _pair_by_join(prices: DataFrame, products: DataFrame) -> DataFrame:

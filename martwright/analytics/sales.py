@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger, sum_sales
+from martwright.functions.amounts import or_zero, total, total_value
 from martwright.functions.dates import each_month
 from martwright.functions.text import UNKNOWN
 from martwright.operators.ordering import rank_descending, running_totals
-from martwright.storage.scratch import checkpointed
+from martwright.storage.scratch import checkpointed, spilled
 
-_ORDERS_AND_GROSS = ("count(*) as orders", "sum(gross) as gross")
+_ORDERS_AND_GROSS = ("count(*) as orders", f"{total('gross')} as gross")
 
 # The shares of all gross, held by better products alone, under which a product is in a class.
 _ABC_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
@@ -20,19 +21,17 @@ _ABC_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 def sales_performance(spark: SparkSession, source: str) -> DataFrame:
     """Orders, units, gross, share of all gross and rank for each product type."""
     ledger = Ledger(spark, source)
-    types = checkpointed(
-        ledger.with_product_type(ledger.lines(ledger.orders().select("order_id")))
-        .groupBy("product_type")
-        .agg(F.expr("count(distinct order_id) as orders"), F.expr("sum(units) as units"), F.expr("sum(gross) as gross"))
-    )
-    ranked = rank_descending(types, "gross", "gross_rank").withColumn("total", types.agg(F.sum("gross")).scalar())
-    return ranked.selectExpr(
-        "product_type",
-        "orders",
-        "double(units) as units",
-        "double(gross) as gross",
-        "try_divide(double(gross), double(total)) as gross_share",
-        "gross_rank",
+    return performance_by_type(ledger, ledger.lines(ledger.orders().select("order_id")))
+
+
+def performance_by_type(ledger: Ledger, lines: DataFrame, *aggregates: str) -> DataFrame:
+    """``sales_performance`` of some lines, with any further aggregates."""
+    measures = "count(distinct order_id) as orders", f"{total_value('units')} as units", f"{total('gross')} as gross"
+    types = spilled(ledger.with_product_type(lines).groupBy("product_type").agg(*map(F.expr, (*measures, *aggregates))))
+    share = F.try_divide("gross.value", types.selectExpr(total_value("gross")).scalar())
+    ranked = rank_descending(types, "gross", "gross_rank")
+    return ranked.select(*types.columns, share.alias("gross_share"), "gross_rank").withColumn(
+        "gross", F.col("gross.value")
     )
 
 
@@ -47,25 +46,29 @@ def top_products_per_type(spark: SparkSession, source: str, *, places: int = 10)
         ledger.with_product_type(_product_sales(ledger))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= places)
-        .selectExpr("product_type", "position", "product_id", "double(units) as units", "double(gross) as gross")
+        .selectExpr("product_type", "position", "product_id", "units.value as units", "gross.value as gross")
     )
 
 
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Class each product with sales as A, B or C by its place in the cumulative share of gross."""
-    selling = _product_sales(Ledger(spark, source)).where("gross > 0").drop("units")
-    products, totals = running_totals(
-        selling, [F.desc("gross"), "product_id"], products_ahead=F.lit(1), gross_ahead=F.col("gross")
-    )
-    total = Decimal(totals["gross_ahead"])
-    with localcontext(prec=50):
-        limits = {name: (total * share).quantize(total, ROUND_CEILING) for name, share in _ABC_LIMITS.items()}
-    classes = " ".join(f"when gross_ahead < {limit:f}BD then '{name}'" for name, limit in limits.items())
+    selling = _product_sales(Ledger(spark, source)).where("gross.value > 0").drop("units")
+    ahead = {"products_ahead": F.lit(1), "exact_ahead": F.col("gross.exact"), "rest_ahead": F.col("gross.rest")}
+    products, totals = running_totals(selling, [F.desc("gross"), "product_id"], **ahead)
+    exact, rest = Decimal(totals["exact_ahead"]), f"double('{totals['rest_ahead']!r}')"
+
+    def is_under(share: Decimal) -> str:
+        with localcontext(prec=50):
+            limit = (exact * share).quantize(exact, ROUND_CEILING)
+        return f"products_ahead = 0 or double(exact_ahead - {limit:f}BD) < {share}D * {rest} - rest_ahead"
+
+    classes = " ".join(f"when {is_under(share)} then '{name}'" for name, share in _ABC_LIMITS.items())
+    reached = "double(exact_ahead + gross.exact) + rest_ahead + gross.rest"
     return products.selectExpr(
         "product_id",
-        "double(gross) as gross",
+        "gross.value as gross",
         "products_ahead + 1 as position",
-        f"try_divide(double(gross_ahead + gross), double({total:f}BD)) as cumulative_share",
+        f"try_divide({reached}, double({exact:f}BD) + {rest}) as cumulative_share",
         f"case {classes} else 'C' end as abc_class",
     )
 
@@ -73,12 +76,12 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
 def merchant_sales_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank all merchants by each year's gross, beside their rank in the year before."""
     yearly = _merchant_orders(Ledger(spark, source)).groupBy(F.expr("year(order_date) as order_year"), "merchant_id")
-    sales = checkpointed(yearly.agg(*map(F.expr, _ORDERS_AND_GROSS)))
+    sales = spilled(yearly.agg(*map(F.expr, _ORDERS_AND_GROSS)))
     by_year = Window.partitionBy("merchant_id").orderBy("order_year")
     return (
         rank_descending(sales, "gross", "gross_rank", ["order_year"])
         .withColumn("previous_rank", F.max("gross_rank").over(by_year.rangeBetween(-1, -1)))
-        .selectExpr("order_year", "merchant_id", "orders", "double(gross) as gross", "gross_rank", "previous_rank")
+        .selectExpr("order_year", "merchant_id", "orders", "gross.value as gross", "gross_rank", "previous_rank")
     )
 
 
@@ -90,7 +93,7 @@ def merchant_rolling_sales(spark: SparkSession, source: str) -> DataFrame:
     daily = _merchant_orders(Ledger(spark, source)).groupBy("merchant_id", "order_date")
     trailing = "(partition by merchant_id order by order_date range between 27 preceding and current row)"
     this_year = "(partition by merchant_id, year(order_date) order by order_date)"
-    return daily.agg(F.expr("count(*) as orders"), F.expr("double(sum(gross)) as gross")).selectExpr(
+    return daily.agg(F.expr("count(*) as orders"), F.expr(f"{total_value('gross')} as gross")).selectExpr(
         "*",
         f"sum(orders) over {trailing} as orders_28d",
         f"sum(gross) over {trailing} as gross_28d",
@@ -120,7 +123,7 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
             F.expr("int(grouping_id()) + if(order_year is null, 4, 0) as grouping_level"),
             F.expr("sum(orders) as orders"),
             F.expr("count(*) as buyers"),
-            F.expr("double(sum(gross)) as gross"),
+            F.expr(f"{total_value('gross')} as gross"),
         )
         .select("grouping_level", *subtotals[0], "orders", "buyers", "gross")
     )
@@ -136,10 +139,12 @@ def sales_trend(spark: SparkSession, source: str) -> DataFrame:
     monthly = checkpointed(orders.groupBy("order_month").agg(*map(F.expr, _ORDERS_AND_GROSS)))
     span = monthly.selectExpr("min(order_month) as first", "max(order_month) as last")
     months = span.select(each_month("first", "last").alias("order_month"))
-    series = months.join(monthly, "order_month", "left").fillna(0)
+    series = months.join(monthly, "order_month", "left").fillna(0).withColumn("gross", F.expr(or_zero("gross")))
+
+    def gross(lag: int, part: str = "value") -> str:
+        return f"sum(if(lag = {lag}, gross.{part}, null))"
 
-    def gross(lags: str) -> str:
-        return f"if(lag in ({lags}), gross, null)"
+    change = f"double({gross(0, 'exact')} - {gross(1, 'exact')}) + ({gross(0, 'rest')} - {gross(1, 'rest')})"
 
     # Every month is handed to the months that look back at it.
     return (
@@ -147,10 +152,10 @@ def sales_trend(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(F.expr("add_months(order_month, lag) as order_month"))
         .agg(
             F.expr("sum(if(lag = 0, orders, null)) as orders"),
-            F.expr(f"double(sum({gross('0')})) as gross"),
-            F.expr(f"double(sum({gross('0')}) - sum({gross('1')})) as gross_change"),
-            F.expr(f"double(avg({gross('0, 1, 2')})) as moving_mean"),
-            F.expr(f"try_divide(double(sum({gross('0')})), double(sum({gross('12')}))) - 1 as yearly_growth"),
+            F.expr(f"{gross(0)} as gross"),
+            F.expr(f"{change} as gross_change"),
+            F.expr("avg(if(lag <= 2, gross.value, null)) as moving_mean"),
+            F.expr(f"try_divide({gross(0)}, {gross(12)}) - 1 as yearly_growth"),
         )
         .where("orders is not null")
     )

@@ -14,18 +14,15 @@ CURRENCY_SYMBOLS = "$€₱¥£"
 # The ways of writing "per cent" after a discount.
 PERCENT_UNIT = "(?:%|pct|percent)"
 
-# Exact types for sums and rankings. Their product, with ten decimals, is exact as well.
-EXACT_PRICE = "decimal(21,6)"
-EXACT_QUANTITY = "decimal(16,4)"
-
 _UNSIGNED = r"[0-9]+\.?[0-9]*"
 _SIGNED_WHOLE_PART = r"(?U)\A\s*+([+-]?)(?=\.?[0-9])([0-9]*+)\.?[0-9]*+\s*+\z"
 _SIGNED_DECIMAL = rf"(?U)\A\s*+([+-]?(?>{_UNSIGNED}|\.[0-9]+))\s*+\z"
 
 
-def _number(digits: Column, data_type: str) -> Column:
-    number = digits.try_cast(data_type)
-    return F.nullif(number, F.lit(float("inf"))) if data_type == "double" else number
+def as_double(digits: Column | str) -> Column:
+    """The number that digits and a dot spell."""
+    number = (F.col(digits) if isinstance(digits, str) else digits).try_cast("double")
+    return F.nullif(number, F.lit(float("inf")))
 
 
 def has_currency(text: Column | str) -> Column:
@@ -38,17 +35,27 @@ def currency_of(text: Column | str) -> Column:
     return first_match(text, f"[{CURRENCY_SYMBOLS}]")
 
 
-def parse_price(text: Column | str, data_type: str = "double") -> Column:
+def price_digits(text: Column | str) -> Column:
+    """All digits and dots of the text."""
+    return F.regexp_replace(text, "[^0-9.]+", "")
+
+
+def quantity_digits(text: Column | str) -> Column:
+    """The first run of digits in the text, with its fraction."""
+    return F.regexp_extract(text, _UNSIGNED, 0)
+
+
+def parse_price(text: Column | str) -> Column:
     """The number that the text's digits and dots spell: ``$1,234.50`` is 1234.5.
 
     Signs are lost, decimal commas are not understood and currencies are not converted.
     """
-    return _number(F.regexp_replace(text, "[^0-9.]+", ""), data_type)
+    return as_double(price_digits(text))
 
 
-def parse_quantity(text: Column | str, data_type: str = "double") -> Column:
+def parse_quantity(text: Column | str) -> Column:
     """The first unsigned number in the text: ``x2.5kg`` is 2.5 and ``1,200`` is 1."""
-    return _number(F.regexp_extract(text, _UNSIGNED, 0), data_type)
+    return as_double(quantity_digits(text))
 
 
 def parse_arrival_days(text: Column | str) -> Column:
@@ -66,14 +73,15 @@ def parse_phone(text: Column | str) -> Column:
 def parse_discount(text: Column | str) -> Column:
     """A percentage such as ``5%``, ``10PCT`` or ``20 percent`` as a rate."""
     bare = F.regexp_replace(text, f"(?i){PERCENT_UNIT}", "")
-    return _number(F.regexp_extract(bare, _SIGNED_DECIMAL, 1), "double") / 100
+    return as_double(F.regexp_extract(bare, _SIGNED_DECIMAL, 1)) / 100
 
 
 def shortest_text(number: Column) -> Column:
-    """A double as people write it: ``3`` and ``12500000.5`` rather than ``3.0`` and ``1.25E7``."""
-    plain = F.regexp_replace(number.try_cast("decimal(38,21)").cast("string"), r"\.?0+\z", "")
-    return (
-        F.when(number == 0, "0")
-        .when(F.abs(number).between(1e-4, 1e16), plain)
-        .otherwise(number.cast("string"))
-    )
+    """A double in plain digits at any size: ``3`` and ``0.00005`` rather than ``3.0`` and ``5.0E-5``."""
+    spelled = F.abs(number).cast("string")
+    digits = F.replace(F.substring_index(spelled, "E", 1), F.lit("."))
+    exponent = F.substring_index(spelled, "E", -1).try_cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
+    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    plain = F.regexp_replace(F.when(spelled.contains("E"), pointed).otherwise(spelled), r"\.?0*\z", "")
+    return F.concat(F.when(number < 0, "-").otherwise(""), plain)

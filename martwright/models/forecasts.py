@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
 from martwright.frames import union_all
+from martwright.functions.amounts import total_value
 from martwright.models import DEFAULT_CUTOFF
 from martwright.storage.scratch import checkpointed
 
@@ -92,7 +93,7 @@ def product_demand_smoothing(spark: SparkSession, source: str, *, smoothing: flo
         ledger.lines(orders)
         .where("product_id is not null")
         .groupBy("product_id", "order_date")
-        .agg(F.expr("double(sum(units)) as units"))
+        .agg(F.expr(f"{total_value('units')} as units"))
         .where("units > 0")
         .withColumn("eve", orders.selectExpr("date_sub(min(order_date), 1)").scalar())
         .selectExpr(
@@ -122,7 +123,7 @@ def _monthly_gross(ledger: Ledger) -> DataFrame:
     return checkpointed(
         union_all([ledger.with_product_type(ledger.lines(orders)), orders])
         .groupBy("product_type", F.expr(f"year(order_date) * {_YEAR} + month(order_date) - 1 as month_no"))
-        .agg(F.expr("coalesce(double(sum(gross)), 0) as gross"), F.expr("count(*) as row_count"))
+        .agg(F.expr(f"{total_value('gross')} as gross"), F.expr("count(*) as row_count"))
     )
 
 
@@ -133,16 +134,16 @@ def _first_day(month_no: str) -> Column:
 def _next_year(series: np.ndarray) -> np.ndarray:
     """Twelve more values of a monthly series, as a straight trend times a factor for each calendar month.
 
-    Trend and factors are fitted in turn. With less than two years to go by, a season cannot be
-    told from a trend, and the factors stay 1.
+    Trend and factors are fitted in turn. In one year a season cannot be told from a trend, so the
+    factors start from 1 and gain their full strength over the second year with orders.
     """
     months, season = np.arange(len(series) + _YEAR), np.ones(_YEAR)
-    past = months[:-_YEAR]
+    past, trust = months[:-_YEAR], np.clip(np.count_nonzero(series) / _YEAR - 1, 0, 1)
     for _ in range(_SEASON_FITTING_PASSES):
         factors = season[past % _YEAR]
         offsets = months - np.average(past, weights=factors)
         slope = series @ offsets[past] / (factors @ offsets[past] ** 2 or 1)
         trend = np.maximum(series.sum() / factors.sum() + slope * offsets, _LEAST_TREND * series.mean())
-        if np.count_nonzero(series) >= 2 * _YEAR:
-            season = np.bincount(past % _YEAR, series) / np.bincount(past % _YEAR, trend[past])
+        if trust:
+            season = 1 + trust * (np.bincount(past % _YEAR, series) / np.bincount(past % _YEAR, trend[past]) - 1)
     return (trend * season[months % _YEAR])[-_YEAR:]

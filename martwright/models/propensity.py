@@ -1,6 +1,6 @@
 """How likely an order is to be late, and an offer to be taken."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.ledger import Ledger
@@ -16,9 +16,6 @@ DELAY_RISK = OutcomeModel(
 )
 PROMO_UPTAKE = OutcomeModel("promo_uptake", "availed", numbers=["discount"], ids=["user_type", "user_id"])
 
-# Longer promises count as unknown, so that one absurd value cannot flatten the feature's scale.
-_LONGEST_PROMISE = 90
-
 
 def delay_risk_model(
     spark: SparkSession, source: str, output: str | None = None, *, cutoff: str = DEFAULT_CUTOFF
@@ -34,7 +31,7 @@ def delay_risk_model(
         .join(ledger.sellers(), "order_id", "left")
         .join(sizes, "order_id", "left")
         .withColumns({"delayed": F.expr("delay > 0"), "calendar_month": F.month("order_date")})
-        .withColumn("promised_days", F.expr(f"if(promised_days between 0 and {_LONGEST_PROMISE}, promised_days, null)"))
+        .withColumn("promised_days", _log_scale("promised_days"))
         .select("order_id", "order_date", DELAY_RISK.label, *DELAY_RISK.numbers, *DELAY_RISK.ids)
     )
     scored = _fit_then_score(DELAY_RISK, orders, "order_date", cutoff, Warehouse(spark, output), "risk")
@@ -57,7 +54,7 @@ def promo_uptake_model(
         .agg(F.expr("max(availed) as availed"), F.min(parse_day("transaction_date")).alias("offer_date"))
         .where("offer_date is not null")
     )
-    discounts = ledger.campaigns().selectExpr("campaign_id", "if(discount > 1, 1, discount) as discount")
+    discounts = ledger.campaigns().select("campaign_id", _log_scale("discount").alias("discount"))
     offers = lookup(offers, ledger.orders().select("order_id", "user_id"), ["order_id"], keys_like=rows)
     offers = lookup(offers, ledger.user_profiles(), ["user_id"], keys_like=ledger.staged("order_data"))
     offers = spilled(lookup(offers, discounts, ["campaign_id"], keys_like=rows).drop("country"))
@@ -65,6 +62,11 @@ def promo_uptake_model(
     return scored.select("order_id", "campaign_id", "availed", "probability")
 
 
+def _log_scale(name: str) -> Column:
+    """Keeps every value and its sign, while one absurd value cannot flatten the scale of the rest."""
+    return F.signum(name) * F.log1p(F.abs(F.col(name).cast("double")))
+
+
 def _fit_then_score(
     model: OutcomeModel, rows: DataFrame, day: str, cutoff: str, warehouse: Warehouse, name: str
 ) -> DataFrame:

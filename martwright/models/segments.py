@@ -23,7 +23,7 @@ def customer_segments(
     The measures are taken as ln(1 + x) and standardised, so that neither money's larger numbers nor
     a few very large buyers decide the distances. The scaling is stored in the table's notes.
     """
-    buyers = buyer_summaries(Ledger(spark, source))
+    buyers = buyer_summaries(Ledger(spark, source)).withColumn("gross", F.col("gross.value"))
     logs = buyers.withColumns({name: F.log1p(name) for name in _MEASURES})
     moments = (f"array(coalesce(avg({n}), 0), if(min({n}) < max({n}), 1 / stddev_pop({n}), 0))" for n in _MEASURES)
     scaling = dict(zip(_MEASURES, logs.selectExpr(*moments).first()))
@@ -38,4 +38,4 @@ def customer_segments(
     centres = (F.expr(f"avg(point[{at}]) as {name}") for at, name in enumerate(_MEASURES))
     summary = assigned.groupBy("segment").agg(F.expr("count(*) as buyers"), *centres)
     Warehouse(spark, output).replace(SEGMENTS, summary, scaling=scaling)
-    return assigned.selectExpr("user_id", "recency_days", "orders", "double(gross) as gross", "segment")
+    return assigned.select("user_id", *_MEASURES, "segment")

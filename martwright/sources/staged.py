@@ -37,6 +37,12 @@ STAGED_SCHEMAS = {
     ),
 }
 
+# A source's lookup tables. They belong to no department and do not enter the warehouse.
+LOOKUP_SCHEMAS = {
+    "product_costs": "product_id string, unit_cost double",
+    "exchange_rates": "currency string, rate_date string, dollars_per_unit double",
+}
+
 
 def table_path(source: str, name: str) -> str:
     """Where a source keeps a table."""
@@ -44,8 +50,8 @@ def table_path(source: str, name: str) -> str:
 
 
 def read_staged(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A staged table under its declared schema."""
-    return spark.read.schema(STAGED_SCHEMAS[name]).parquet(table_path(source, name))
+    """A staged table or a lookup table under its declared schema."""
+    return spark.read.schema((STAGED_SCHEMAS | LOOKUP_SCHEMAS)[name]).parquet(table_path(source, name))
 
 
 def read_as_found(

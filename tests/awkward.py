@@ -14,6 +14,7 @@ _ARRIVALS = ["3days", "7 days", "2.9days", "12", "-4days", "9999days", "1day", "
 _PRICES = ["$0.10", "$0.20", "$0.30", "₱12", "€1.234,50", "-£5", "¥ 7.5", "$1,234.50", "3.5"]
 _PRICES += ["free", "$4.9.9", "", None]
 _QUANTITIES = ["1pc", "3pcs", "x2.5kg", "1,200", "-3", "0", "none", "", None]
+_RATES = [0.0, 0.37, 1.25, 2.0, 40.0, -3.0, float("nan"), float("inf"), None]
 _PHONES = ["(555) 010-2030", "007.12", "555-0102 x9", "9223372036854775807", "9223372036854775808", "none", None]
 _COUNTRIES = ["Volmark", "volmark", "Viet Nam", "CuraÃ§ao", "", None]
 _NAMES = ["Ana Öst", " ANA ÖST ", "Bo, \"Jr\"", "李 😀", "李 ～", "two\nlines", "", None]
@@ -80,6 +81,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             "offers", 40, lambda: (order(), an_id("CAMPAIGN", 7), pick([0, 1, 1, 2, None]), a_time(), pick(_ARRIVALS))
         ),
         "landing_files": _user_files() + _side_feeds(),
+        "product_costs": [(f"P{n % 6}", pick(_RATES)) for n in range(14)],
+        "exchange_rates": [(pick("$€₱£"), a_time(), pick(_RATES)) for _ in range(60)],
     }
 
 

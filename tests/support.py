@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import jobs
 from martwright.definitions import definition
 from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE
-from martwright.sources.staged import STAGED_SCHEMAS
+from martwright.sources.staged import LOOKUP_SCHEMAS, STAGED_SCHEMAS
 
-SCHEMAS = {**STAGED_SCHEMAS, LANDING_TABLE: LANDING_SCHEMA}
+SCHEMAS = {**STAGED_SCHEMAS, **LOOKUP_SCHEMAS, LANDING_TABLE: LANDING_SCHEMA}
 
 # Settings under which a few rows take the paths meant for huge, skewed tables.
 AS_IF_HUGE = {
@@ -27,7 +27,13 @@ AS_IF_HUGE = {
     "spark.martwright.hotKeyRows": "5",
 }
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:

@@ -4,7 +4,7 @@ import pytest
 
 from martwright import jobs
 from martwright.definitions import definition, expand_expressions
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, write_source
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -59,3 +59,10 @@ def test_top_products(spark, source):
     for product, estimate, total_rows in found:
         assert total_rows == total and counts[product] >= 0.004 * total
         assert abs(estimate - counts[product]) <= 0.001 * total
+
+
+def test_top_products_when_the_sketch_overflows(spark, tmp_path):
+    products = [*(f"P{n}" for n in range(97_000)), *["big"] * 2100, *["just in"] * 500, *["just out"] * 399, "last"]
+    rows = [("O1", 1, products[n * 7919 % len(products)]) for n in range(len(products))]
+    found = jobs.approx_top_products(spark, write_source(tmp_path, line_item_data_products=rows))
+    assert dict(rows_of(found.drop("total_rows"))) == pytest.approx({"big": 2100, "just in": 500}, abs=100)

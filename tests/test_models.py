@@ -166,3 +166,14 @@ def test_product_types_ignore_case_and_held_out_types(spark, tmp_path):
     products += [("P3", "Ball"), ("P4",)]
     found = jobs.infer_product_types(spark, write_source(tmp_path, product_list=products))
     assert rows_of(found) == [("P10", "held_out", "secret", "tools"), ("P3", "untyped", None, "toys")]
+
+
+def test_promo_uptake_ignores_later_outcomes(spark, tmp_path):
+    orders, found = [(f"O{n}", f"U{n % 4}") for n in range(40)], []
+    past = [(f"O{n}", "CAMPAIGN1", int(n % 4 == 0), "2023-06-01") for n in range(30)]
+    for taken in (0, 1):
+        offers = past + [(f"O{n}", "CAMPAIGN1", taken, "2024-06-01") for n in range(30, 40)]
+        source = write_source(tmp_path / str(taken), order_data=orders, transactional_campaign_data=offers)
+        found.append(jobs.promo_uptake_model(spark, source).select("order_id", "probability"))
+    assert found[0].count() == 10
+    assert_rows(*found)

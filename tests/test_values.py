@@ -86,6 +86,7 @@ def test_random_texts_read_as_in_plain_python(spark, function):
 
 def test_shortest_text(spark):
     expected = {3.0: "3", 2.5: "2.5", -100.0: "-100", 0.0: "0", 12500000.5: "12500000.5", 0.0005: "0.0005"}
+    expected |= {-5e-5: "-0.00005", 1.25e-30: f"0.{0:029}125", 1e7: "10000000", 1.5e40: f"15{0:039}", -0.0: "0"}
     rows = literal_rows(spark, ([value] for value in expected), "value double")
     assert dict(rows.select("value", numbers.shortest_text(F.col("value"))).collect()) == expected
 
