@@ -32,6 +32,13 @@ _PARENTS = {
 }
 _DELIVERED_IN_PIECES = ("order_data", "line_item_data_prices", "line_item_data_products", "order_with_merchant_data")
 
+_READERS = {
+    "transaction_date": parse_day,
+    "estimated_arrival": parse_arrival_days,
+    "price": parse_price,
+    "quantity": parse_quantity,
+}
+
 # What a row describes, in the tables that should have one row for each.
 _ROW_KEYS = {
     "order_data": ["order_id"],
@@ -113,20 +120,27 @@ def lineage_row_balance(spark: SparkSession, source: str) -> DataFrame:
 def conflicting_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Count, per column, the orders and lines that were delivered again with another value.
 
-    Plain repeats are harmless to the analyses. These are the keys where they had to choose between
-    values, and where the fact holds both. A null conflicts with nothing.
+    These are the keys where the analyses had to choose. Days, arrivals, prices and quantities are
+    compared as they are read, and a null or unreadable value conflicts with nothing. Keys whose
+    texts differ without a conflict are counted as ``respelled_keys``.
     """
 
     def conflicts(name: str, key: list[str]) -> DataFrame:
         table = read_staged(spark, source, name).drop(INDEX_COLUMN, SOURCE_FILE).dropna(subset=key)
         columns = [column for column in table.columns if column not in key]
-        verdicts = table.groupBy(key).agg(*(F.expr(f"min({column}) < max({column}) as {column}") for column in columns))
-        return verdicts.unpivot([], columns, "column_name", "conflicts").withColumn("table_name", F.lit(name))
+        read = table.withColumns({f"read_{column}": _READERS.get(column, F.col)(column) for column in columns})
+        verdict = "case when min(read_{0}) < max(read_{0}) then 'conflict' when min({0}) < max({0}) then 'spelling' end"
+        verdicts = read.groupBy(key).agg(*(F.expr(verdict.format(column)).alias(column) for column in columns))
+        return verdicts.unpivot([], columns, "column_name", "verdict").withColumn("table_name", F.lit(name))
 
     return (
         union_all(conflicts(name, key) for name, key in _ROW_KEYS.items())
         .groupBy("table_name", "column_name")
-        .agg(F.expr("count(*) as key_count"), F.expr("count_if(conflicts) as conflicting_keys"))
+        .agg(
+            F.expr("count(*) as key_count"),
+            F.expr("count_if(verdict = 'conflict') as conflicting_keys"),
+            F.expr("count_if(verdict = 'spelling') as respelled_keys"),
+        )
     )
 
 
