@@ -4,13 +4,13 @@ A step finds its own columns by name and leaves a table that has none of them as
 ``find_money_columns`` runs a job; the others just extend the plan.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.campaigns import campaign_fields
-from martwright.functions.dates import parse_time
+from martwright.functions.dates import parse_layout, parse_time
 from martwright.functions.naming import INDEX_COLUMN, INDEX_HEADER
 from martwright.functions.numbers import (
     has_currency,
@@ -69,10 +69,18 @@ def fill_unknown(table: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     return _parse(table, also, lambda text: text).fillna(UNKNOWN)
 
 
-def parse_timestamps(table: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-    """Make timestamps of the named columns, by default of all with ``date`` anywhere in their name."""
-    names = _named_like(table, "date") if names is None else names
-    return table.withColumns({name: _as_time(table, name) for name in names})
+def date_columns(table: DataFrame) -> list[str]:
+    """The columns with ``date`` anywhere in their name."""
+    return _named_like(table, "date")
+
+
+def parse_timestamps(table: DataFrame, names: Iterable[str] | None = None, layouts: Sequence[str] = ()) -> DataFrame:
+    """Make timestamps of the named columns, by default of the ``date_columns``.
+
+    Text is read as ISO or month/day/year, or else by the first of the ``layouts`` that fits it.
+    """
+    names = date_columns(table) if names is None else names
+    return table.withColumns({name: _as_time(table, name, layouts) for name in names})
 
 
 def parse_transaction_dates(table: DataFrame) -> DataFrame:
@@ -149,10 +157,11 @@ def _named_like(table: DataFrame, word: str) -> list[str]:
     return [name for name in table.columns if word in name.lower()]
 
 
-def _as_time(table: DataFrame, name: str) -> Column:
+def _as_time(table: DataFrame, name: str, layouts: Sequence[str] = ()) -> Column:
     if dict(table.dtypes)[name] in _TIME_TYPES:
         return F.col(quoted(name)).cast("timestamp_ntz")
-    return parse_time(as_text(table, name))
+    text = as_text(table, name)
+    return F.coalesce(*(parse_layout(text, layout) for layout in layouts)) if layouts else parse_time(text)
 
 
 def _parse(table: DataFrame, names: Iterable[str], parse: Callable[[Column], Column]) -> DataFrame:

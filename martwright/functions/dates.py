@@ -1,5 +1,7 @@
 """Dates and times written as text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,15 @@ _OPTIONAL_TIME = "(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _ISO = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_OPTIONAL_TIME}\z"
 _MONTH_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})({_OPTIONAL_TIME})\z"
 
+_LAYOUT_PARTS = {
+    "YYYY": f"(?<year>{_YEAR})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "DD": "(?<day>[0-9]{2})",
+    "D": "(?<day>[0-9]{1,2})",
+}
+_FINE_TIME = r"(?<time>(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?)"
+
 
 def parse_time(text: Column | str) -> Column:
     """Read ``YYYY-MM-DD`` or ``M/D/YYYY``, with an optional ``HH:MM:SS``, as a zoneless timestamp.
@@ -20,6 +31,19 @@ def parse_time(text: Column | str) -> Column:
     return iso.when(F.rlike(text, F.lit(_MONTH_FIRST)), reordered).try_cast("timestamp_ntz")
 
 
+def parse_layout(text: Column | str, layout: str) -> Column:
+    """Read text in one layout, such as ``D.M.YYYY`` or ``YYYYMMDD``, as a zoneless timestamp, or else as null.
+
+    ``M`` and ``D`` are one or two digits. ``HH:MM:SS`` may follow, with a fraction that is cut to microseconds.
+    """
+    parts = re.split(f"({'|'.join(_LAYOUT_PARTS)})", layout)
+    if sorted(part[0] for part in parts[1::2]) != ["D", "M", "Y"]:
+        raise ValueError(f"the layout {layout} must name the year, the month and the day once each")
+    form = rf"\A{''.join(_LAYOUT_PARTS.get(part, re.escape(part)) for part in parts)}{_FINE_TIME}\z"
+    iso = F.regexp_replace(text, form, "${year}-${month}-${day}${time}")
+    return F.when(F.rlike(text, F.lit(form)), iso).try_cast("timestamp_ntz")
+
+
 def parse_day(text: Column | str) -> Column:
     """The calendar day of a text that ``parse_time`` can read, else null."""
     return parse_time(text).cast("date")
