@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.cleaning import recipes
 from martwright.feeds.extraction import FILE_FEEDS
@@ -15,8 +16,8 @@ from martwright.functions.naming import (
     cleaned_name_of,
     table_name_of,
 )
-from martwright.sources.landing import landing_table
-from martwright.sources.staged import read_staged, table_path
+from martwright.sources.landing import has_landing_table, landing_table
+from martwright.sources.staged import STAGED_SCHEMAS, read_staged, table_path
 from martwright.storage.files import Location
 
 
@@ -47,6 +48,22 @@ class CleanedTable:
     def arrives_as_files(self) -> bool:
         return self.raw_name in FILE_FEEDS
 
+    @property
+    def raw_table(self) -> str:
+        """``schema.table`` of the raw rows, where a warehouse keeps them."""
+        return f"{self.raw_schema}.{self.raw_name}"
+
+    @property
+    def raw_columns(self) -> StructType:
+        """The raw table's columns, of which ``source_file`` is the last."""
+        name = self.raw_name
+        return StructType.fromDDL(FILE_FEEDS[name].schema if self.arrives_as_files else STAGED_SCHEMAS[name])
+
+    def is_in(self, spark: SparkSession, source: str) -> bool:
+        """Whether a source has the raw table, or else the landing files that it is taken from."""
+        staged = Location(spark, table_path(source, self.raw_name))
+        return staged.exists() or (self.arrives_as_files and has_landing_table(spark, source))
+
     def read_raw(self, spark: SparkSession, source: str) -> DataFrame:
         """The raw rows. A feed of files that has not been staged is read from the source's trusted landing files."""
         if not self.arrives_as_files:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import concurrently
 from martwright.feeds.extraction import USER_CARDS, USER_JOBS
-from martwright.feeds.ingest import Delivery
+from martwright.feeds.ingest import Delivery, file_names
 from martwright.feeds.layer import TABLE_KEY, Feeds
 from martwright.frames import union_all
 from martwright.functions.cells import EMPTY, NUMBER, TEXT, TIME, make_cell, make_column
@@ -29,9 +29,14 @@ _FROM_OPERATIONS = "startswith(file_path, 'operation/')"
 _NEVER_CLEANED = rf"\A(pg_|airflow)|{CLEANED_SUFFIX}\z"
 
 
+def is_side_feed() -> Column:
+    """Whether a ``file_path`` holds a table that is to be cleaned and has no recipe of its own."""
+    return ~(USER_JOBS.claims() | USER_CARDS.claims() | file_names()["table_name"].rlike(_NEVER_CLEANED))
+
+
 def side_feed_tables(tables: DataFrame) -> DataFrame:
-    """The raw tables that are to be cleaned and have no recipe of their own."""
-    return tables.where(~(USER_JOBS.claims() | USER_CARDS.claims() | F.col("table_name").rlike(_NEVER_CLEANED)))
+    """The side feeds among raw tables."""
+    return tables.where(is_side_feed())
 
 
 def apply_operations_recipe(raw: Feeds) -> Feeds:
@@ -136,7 +141,8 @@ def clean_default_feeds(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _decoded_side_feeds(spark: SparkSession, source: str, condition: str) -> Feeds:
-    delivery = Delivery.decode(landing_files(spark, source).where(condition), allow_pickle=True)
+    files = landing_files(spark, source).where(condition)
+    delivery = Delivery.decode(files, allow_pickle=True, with_rows=is_side_feed())
     return Feeds(side_feed_tables(delivery.latest_tables()), delivery.rows)
 
 

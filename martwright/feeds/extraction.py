@@ -29,13 +29,13 @@ class FileFeed:
         return F.col("file_path").startswith(f"{self.folder}/{self.name}")
 
     def read(self, files: DataFrame, *, allow_pickle: bool = False) -> DataFrame:
-        """The feed's rows with their ``source_file``. A column that a file lacks is null.
+        """The feed's rows as they were spelled, with their ``source_file``. A column that a file lacks is null.
 
         Unreadable files are left out, and so are files that a later one of the same table name
         replaces, whatever its format. No file of any other feed is decoded.
         """
         rivals = F.col("file_path").startswith(f"{self.folder}/") & file_names()["table_name"].startswith(self.name)
-        delivery = Delivery.decode(files.where(rivals), allow_pickle=allow_pickle)
+        delivery = Delivery.decode(files.where(rivals), allow_pickle=allow_pickle, as_written=True)
         tables = delivery.latest_tables().where(self.claims() & F.col("file_path").endswith(f".{self.suffix}"))
         cells = delivery.feeds(tables).rows.select(*(cell_named(c).alias(c) for c in self.columns), SOURCE_FILE)
         return cells.withColumns({name: cell_text(F.col(name)) for name in self.columns})

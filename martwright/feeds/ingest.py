@@ -36,11 +36,11 @@ class Delivery:
 
     @classmethod
     def decode(
-        cls, files: DataFrame, suffixes: Sequence[str] = ALL_SUFFIXES, *, allow_pickle: bool = False
+        cls, files: DataFrame, suffixes: Sequence[str] = ALL_SUFFIXES, *, allow_pickle: bool = False, **options
     ) -> "Delivery":
-        """Decode each file once. Pickles are skipped unless they are allowed."""
+        """Decode each file once, with the options of ``decode_files``. Pickles are skipped unless they are allowed."""
         suffixes = [suffix for suffix in suffixes if allow_pickle or suffix not in PICKLE_SUFFIXES]
-        records = spilled(decode_files(files, suffixes, allow_pickle=allow_pickle))
+        records = spilled(decode_files(files, suffixes, allow_pickle=allow_pickle, **options))
         described = records.where(FILE_RECORD).drop("row_no", "cells").withColumns(file_names())
         return cls(described, records.where(DATA_ROW).select("file_path", "row_no", "cells"))
 

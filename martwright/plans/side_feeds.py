@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.feeds.cleaning import clean_side_feeds
+from martwright.feeds.cleaning import clean_side_feeds, is_side_feed
 from martwright.feeds.consolidation import consolidate
 from martwright.feeds.ingest import Delivery, ingest_tolerantly
 from martwright.feeds.layer import CLEANED_LAYER, RAW_LAYER, TABLE_KEY, FeedLayer, Feeds
@@ -23,7 +23,7 @@ def store_pieces(raw: Feeds, warehouse: Warehouse) -> FeedLayer:
 
 def consolidate_fragments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean a trusted landing area's side feeds, merge those with the same columns, and list each piece's fate."""
-    delivery = Delivery.decode(landing_files(spark, source), allow_pickle=True)
+    delivery = Delivery.decode(landing_files(spark, source), allow_pickle=True, with_rows=is_side_feed())
     return consolidate(store_pieces(Feeds(delivery.latest_tables(), delivery.rows), Warehouse(spark, output)))
 
 

@@ -15,7 +15,7 @@ def feed_schema_drift(spark: SparkSession, source: str) -> DataFrame:
 
     Gives one row per folder, feed and column. The source must be trusted with pickles.
     """
-    tables = Delivery.decode(landing_files(spark, source), allow_pickle=True).latest_tables()
+    tables = Delivery.decode(landing_files(spark, source), allow_pickle=True, with_rows=False).latest_tables()
     files = tables.withColumns({"folder": folder_of("file_path"), "feed": feed_of("table_name")})
     feed = ["folder", "feed"]
     columns = (

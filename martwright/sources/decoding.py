@@ -4,13 +4,11 @@ Spark's own readers want one schema for all files, or one job per file. Here eac
 files it holds and emits their rows as arrays of cells, which all later steps handle in the JVM.
 """
 
-import math
 import sys
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
-from itertools import islice
-from numbers import Integral, Real
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -20,8 +18,11 @@ from pyspark.sql.types import StructType
 
 from martwright.frames import fill_cores
 from martwright.functions.cells import EMPTY, MIXED, NUMBER, TEXT
-from martwright.sources import formats
-from martwright.sources.formats import DECODERS
+from martwright.sources import columns, formats
+from martwright.sources.columns import by_row, encodable, texts_and_numbers
+from martwright.sources.formats import DECODERS, MOST_WHOLE_BYTES, whole_content
+from martwright.sources.landing import LANDING_SCHEMA
+from martwright.storage.task_files import open_file
 
 ALL_SUFFIXES = tuple(DECODERS)
 PICKLE_SUFFIXES = ("pickle", "pkl")
@@ -34,11 +35,10 @@ _RECORDS = """
     modified_at timestamp_ntz, columns array<struct<name string, kind string>>, row_count bigint, error string
 """
 _RECORDS_PER_BATCH = 10_000
-_EXACT_IN_DOUBLE = 2**53
 
 # The decoders travel with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(formats)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for module in (columns, formats, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(module)
 
 
 def lands_as(suffixes: Sequence[str]) -> Column:
@@ -46,64 +46,50 @@ def lands_as(suffixes: Sequence[str]) -> Column:
     return F.col("file_path").rlike(rf"\A[^/]*/[^/]*\.({'|'.join(suffixes)})\z")
 
 
-def decode_files(files: DataFrame, suffixes: Sequence[str], *, allow_pickle: bool = False) -> DataFrame:
+def decode_files(
+    files: DataFrame,
+    suffixes: Sequence[str],
+    *,
+    allow_pickle: bool = False,
+    as_written: bool = False,
+    with_rows: Column | bool = True,
+) -> DataFrame:
     """Decode the landing files that have one of the suffixes into file records and data rows.
 
     A file's record has its ``columns`` and ``row_count`` if it was read, the ``error`` if it is
-    unreadable, and neither if it was passed over. Unpickling can run code, so asking for pickles
-    is an error unless the caller vouches for their origin with ``allow_pickle``.
+    unreadable, and neither if it was passed over unopened. Only files ``with_rows`` give data rows.
+    With ``as_written``, numerals in formats without types stay text. Unpickling can run code, so
+    asking for pickles is an error unless the caller vouches for their origin with ``allow_pickle``.
     """
     if not allow_pickle and set(suffixes) & set(PICKLE_SUFFIXES):
         raise PermissionError("pickles can run code when read; pass allow_pickle=True if you trust their origin")
-    offered = files.select("file_path", "modified_at", F.when(lands_as(suffixes), F.col("content")).alias("content"))
+    origin = F.when(lands_as(suffixes), F.col("content" if "content" in files.columns else "location"))
+    offered = files.select("file_path", "modified_at", origin.alias("origin"), F.lit(with_rows).alias("with_rows"))
     schema = StructType.fromDDL(_RECORDS)
-    arrow_schema = to_arrow_schema(schema)
+    records = partial(_records, schema=to_arrow_schema(schema), as_written=as_written)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for file in batch.to_pylist() for record in _records(**file))
-        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        return _joined(part for batch in batches for file in batch.to_pylist() for part in records(**file))
 
     return fill_cores(offered, "file_path").mapInArrow(decode, schema)
 
 
-def _records(file_path: str, modified_at, content: bytes | None) -> Iterator[dict]:
-    """All records of one file. A file that fails anywhere gives no data rows at all."""
-    record, rows = {"file_path": file_path, "row_no": 0, "modified_at": modified_at}, []
-    if content is not None:
-        try:
-            names, values = DECODERS[file_path.rpartition(".")[2]](content)
-            names = _distinct_names(map(_encodable, names))
-            rows = [list(map(_cell, names, row)) for row in values]
-        except Exception as error:
-            record["error"] = _encodable(f"{type(error).__name__}: {error}")
-        else:
-            record["row_count"] = len(rows)
-            record["columns"] = [(name, _kind(row[at] for row in rows)) for at, name in enumerate(names)]
-    yield record
-    for row_no, cells in enumerate(rows, 1):
-        yield {"file_path": file_path, "row_no": row_no, "cells": cells}
+def packed(files: DataFrame) -> DataFrame:
+    """Files of a real folder as rows of a landing table. One that could not be decoded anyway gets no content."""
+    wanted = F.when(lands_as(ALL_SUFFIXES) & (F.col("length") <= MOST_WHOLE_BYTES), F.col("location"))
+    schema = to_arrow_schema(StructType.fromDDL(LANDING_SCHEMA))
 
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist([{**file, "content": _content(file["location"] or b"")}], schema)
 
-def _cell(name: str, value) -> tuple:
-    if value is None:
-        return name, None, None
-    if isinstance(value, (str, bool)) or not isinstance(value, (Real, Decimal)):
-        return name, _encodable(str(value)), None
-    if isinstance(value, Integral) and abs(value) > _EXACT_IN_DOUBLE:
-        return name, str(value), float(value) if abs(value) <= sys.float_info.max else None
-    return name, None, None if math.isnan(value) else float(value)
+    return fill_cores(files.withColumn("location", wanted), "file_path").mapInArrow(load, LANDING_SCHEMA)
 
 
-def _kind(cells: Iterator[tuple]) -> str:
-    kinds = {TEXT if number is None else NUMBER for _, text, number in cells if (text, number) != (None, None)}
-    return MIXED if len(kinds) > 1 else next(iter(kinds), EMPTY)
-
-
-def _distinct_names(names: Iterator[str]) -> list[str]:
+def tidy_names(names: Iterable[str]) -> list[str]:
     """Headers with ``.1``, ``.2`` and so on added to the repeated ones."""
     repeats = {}
-    for name in names:
+    for name in map(encodable, names):
         candidate = name
         while candidate in repeats:
             repeats[name] += 1
@@ -112,6 +98,63 @@ def _distinct_names(names: Iterator[str]) -> list[str]:
     return list(repeats)
 
 
-def _encodable(text: str) -> str:
-    """Text without lone surrogates, which would fail the whole batch on its way to the JVM."""
-    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+def describe_error(error: Exception) -> str:
+    """Why a file is unreadable."""
+    return encodable(f"{type(error).__name__}: {error}")
+
+
+def _content(origin: bytes | str) -> bytes:
+    if isinstance(origin, bytes):
+        return origin
+    with open_file(origin) as file:
+        return whole_content(file)
+
+
+def _records(
+    file_path: str, modified_at, origin: bytes | str | None, with_rows: bool, schema: pa.Schema, as_written: bool
+) -> Iterator[pa.RecordBatch]:
+    """All records of one file. A file that fails anywhere gives no data rows at all."""
+    record = {"file_path": file_path, "row_no": 0, "modified_at": modified_at}
+    if origin is not None:
+        try:
+            table = DECODERS[file_path.rpartition(".")[2]](_content(origin), as_written=as_written)
+            typed = dict(zip(tidy_names(table.names), map(texts_and_numbers, table.columns)))
+        except Exception as error:
+            record["error"] = describe_error(error)
+        else:
+            record["row_count"] = table.row_count
+            record["columns"] = [(name, _kind(*values)) for name, values in typed.items()]
+            for start in range(0, table.row_count if with_rows else 0, _RECORDS_PER_BATCH):
+                yield _data_rows(file_path, typed, start, min(start + _RECORDS_PER_BATCH, table.row_count), schema)
+    yield pa.RecordBatch.from_pylist([record], schema)
+
+
+def _data_rows(file_path: str, typed: dict[str, tuple], start: int, end: int, schema: pa.Schema) -> pa.RecordBatch:
+    count, cell = end - start, schema.field("cells").type.value_type
+    by_column = [
+        pa.StructArray.from_arrays([pa.repeat(name, count), texts[start:end], numbers[start:end]], fields=list(cell))
+        for name, (texts, numbers) in typed.items()
+    ]
+    starts = np.arange(count + 1, dtype=np.int32) * len(typed)
+    cells = pa.ListArray.from_arrays(starts, by_row(by_column, count) if typed else pa.array([], cell))
+    filled = [pa.repeat(file_path, count), pa.array(np.arange(start, end) + 1), cells]
+    return pa.record_batch([*filled, *(pa.nulls(count, kind) for kind in schema.types[len(filled) :])], schema=schema)
+
+
+def _kind(texts: pa.Array, numbers: pa.Array) -> str:
+    has_number = numbers.null_count < len(numbers)
+    if texts.null_count == len(texts) or (has_number and not texts.filter(numbers.is_null()).drop_null()):
+        return NUMBER if has_number else EMPTY
+    return MIXED if has_number else TEXT
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The many tiny batches of small files as fewer, larger ones."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + len(batch)) >= _RECORDS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

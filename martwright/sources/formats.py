@@ -1,6 +1,7 @@
-"""The step that Spark has no expression for: turning one file's bytes into a header and rows.
+"""The step that Spark has no expression for: turning one file's bytes into a header and columns.
 
-Each decoder runs inside a task, returns plain values, and raises if the file is unreadable.
+Each decoder runs inside a task, returns plain values, and raises if the file is unreadable. With
+``as_written`` it keeps what the sender meant: numerals their spelling, and date cells their dates.
 """
 
 import csv
@@ -11,17 +12,23 @@ import pickle
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import chain, zip_longest
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-Table = tuple[list[str], list]
+# A file that one task must hold whole may be this large.
+MOST_WHOLE_BYTES = 1 << 30
 
 # The words that stand for a missing value in formats without types.
-NULL_WORDS = frozenset(["", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"])
+NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
 # The column in which pandas stores an unnamed row index.
 STORED_INDEX = "__index_level_0__"
@@ -38,76 +45,113 @@ _FRAME_PARTS = re.compile(
 _NUMERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _WHOLE_NUMBER = re.compile(r"[+-]?[0-9]{1,300}")
 
+# A spreadsheet's built-in formats that show a date or a time, and what is mere decoration in a custom one.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 46, 47, *range(50, 59)}
+_DECORATION = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
-def decode_csv(content: bytes) -> Table:
-    """Comma-separated UTF-8 with a header."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+
+class Table(NamedTuple):
+    """Each of the ``columns`` is an Arrow array or a sequence of Python values."""
+
+    names: list[str]
+    columns: list
+    row_count: int
+
+
+def whole_content(file: pa.NativeFile) -> bytes:
+    """All bytes of a file that is not too large for that."""
+    if file.size() > MOST_WHOLE_BYTES:
+        raise ValueError(f"{file.size()} bytes are too many to decode in one piece")
+    return file.read()
+
+
+def csv_records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The fields of each record that is not a blank line."""
+    csv.field_size_limit(MOST_WHOLE_BYTES)
     # An added blank line comes back as an empty record, unless an open quote swallows it.
-    records = list(csv.reader(chain(io.StringIO(content.decode("utf-8-sig"), newline=""), ["\n"])))
-    if records[-1]:
+    for record in csv.reader(chain(lines, ["\n"])):
+        if record:
+            yield record
+    if record:
         raise ValueError("a quoted field is never closed")
-    records = [record for record in records if record]
-    if any(len(record) > len(records[0]) for record in records):
+
+
+def csv_table(records: list[list[str]], as_written: bool = False) -> Table:
+    """The first record as the header of the others."""
+    if records and max(map(len, records)) > len(records[0]):
         raise ValueError("a row has more fields than the header")
-    return _infer_types(*_under_header(records))
+    return _infer_types(_under_header(records), as_written)
+
+
+def decode_csv(content: bytes, as_written: bool = False) -> Table:
+    """Comma-separated UTF-8 with a header."""
+    return csv_table(list(csv_records(io.StringIO(content.decode("utf-8-sig"), newline=""))), as_written)
 
 
-def decode_json(content: bytes) -> Table:
+def decode_json(content: bytes, as_written: bool = False) -> Table:
     """An array of records, or an object of columns that map row numbers to values."""
-    document = json.loads(content.decode("utf-8-sig"), parse_constant=_refuse_constant)
+    fraction = _SpelledFloat if as_written else float
+    document = json.loads(content.decode("utf-8-sig"), parse_float=fraction, parse_constant=_refuse_constant)
     parts = list(document.values()) if isinstance(document, dict) else document
     if not isinstance(parts, list) or not all(isinstance(part, dict) for part in parts):
         raise ValueError("neither an array of records nor an object of columns")
     if isinstance(document, list):
         names = list(dict.fromkeys(chain.from_iterable(parts)))
-        return names, [[_json_value(record.get(name)) for name in names] for record in parts]
+        return Table(names, [_json_values([record.get(name) for record in parts]) for name in names], len(parts))
     if not all(_WHOLE_NUMBER.fullmatch(label) for label in chain.from_iterable(parts)):
         raise ValueError("a row label is not a whole number")
     columns = [{int(label): value for label, value in part.items()} for part in parts]
     labels = sorted(set(chain.from_iterable(columns)))
-    return list(document), [[_json_value(column.get(label)) for column in columns] for label in labels]
+    return Table(list(document), [_json_values(list(map(column.get, labels))) for column in columns], len(labels))
 
 
-def decode_xlsx(content: bytes) -> Table:
+def decode_xlsx(content: bytes, as_written: bool = False) -> Table:
     """The first sheet in a workbook's own order."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
 
         def part(target: str) -> ElementTree.Element:
             return ElementTree.fromstring(book.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
 
-        links = list(part("_rels/workbook.xml.rels"))
-        first_sheet = part("workbook.xml").find("{*}sheets/{*}sheet")
-        sheet_id = next(value for key, value in first_sheet.items() if key.endswith("}id"))
+        def linked(kind: str) -> list[ElementTree.Element]:
+            return [part(link.get("Target")) for link in links if link.get("Type").endswith(kind)]
+
+        links, workbook = list(part("_rels/workbook.xml.rels")), part("workbook.xml")
+        sheet_id = next(value for key, value in workbook.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
         sheet = part({link.get("Id"): link.get("Target") for link in links}[sheet_id])
-        pools = [part(link.get("Target")) for link in links if link.get("Type").endswith("/sharedStrings")]
-    shared = [_sheet_text(entry) for entry in chain.from_iterable(pools)]
-    rows = (_sheet_row(row, shared) for row in sheet.iterfind("{*}sheetData/{*}row"))
+        shared = [_sheet_text(entry) for entry in chain.from_iterable(linked("/sharedStrings"))]
+        dates = _SheetDates(workbook, linked("/styles")) if as_written else None
+    rows = (_sheet_row(row, shared, dates) for row in sheet.iterfind("{*}sheetData/{*}row"))
     return _under_header([row for row in rows if row])
 
 
-def decode_html(content: bytes) -> Table:
+def decode_html(content: bytes, as_written: bool = False) -> Table:
     """The first table of a UTF-8 page."""
     page = _FirstTable()
     page.feed(content.decode("utf-8-sig"))
     page.close()
-    return _infer_types(*_under_header([[" ".join("".join(cell).split()) for cell in row] for row in page.rows]))
+    grid = [[" ".join("".join(cell).split()) for cell in row] for row in page.rows]
+    return _infer_types(_under_header(grid), as_written)
+
+
+def decode_parquet(content: bytes, as_written: bool = False) -> Table:
+    """A Parquet file with its stored types."""
+    return arrow_columns(pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False))
 
 
-def decode_parquet(content: bytes) -> Table:
-    """A Parquet file without the row index that pandas may have stored in it."""
-    table = pq.ParquetFile(io.BytesIO(content)).read(use_threads=False)
-    table = table.select([at for at, name in enumerate(table.column_names) if name != STORED_INDEX])
-    return table.column_names, list(zip(*(column.to_pylist() for column in table.columns)))
+def arrow_columns(rows: pa.Table | pa.RecordBatch) -> Table:
+    """Arrow rows without the row index that pandas may have stored among them."""
+    table = pa.table(rows).select([at for at, name in enumerate(rows.column_names) if name != STORED_INDEX])
+    return Table(table.column_names, [column.combine_chunks() for column in table.columns], rows.num_rows)
 
 
-def decode_pickle(content: bytes) -> Table:
+def decode_pickle(content: bytes, as_written: bool = False) -> Table:
     """A pickled data frame without its row index."""
     frame = _FrameUnpickler(io.BytesIO(content)).load()
     if not isinstance(frame, pd.DataFrame):
         raise ValueError(f"holds a {type(frame).__name__}, not a data frame")
     values = frame.astype(object).to_numpy(copy=True)
     values[frame.isna().to_numpy(bool)] = None
-    return [str(name) for name in frame.columns], values.tolist()
+    return Table([str(name) for name in frame.columns], values.T.tolist(), len(frame))
 
 
 DECODERS = {
@@ -125,19 +169,31 @@ def _under_header(grid: list[list]) -> Table:
     """Take the first row as the header, name its blank cells by position and pad short rows."""
     if not grid:
         raise ValueError("there is no header row")
-    width = max(map(len, grid))
-    header, *rows = (row + [None] * (width - len(row)) for row in grid)
-    return [f"Unnamed: {at}" if name in (None, "") else str(name) for at, name in enumerate(header)], rows
+    columns = list(zip_longest(*grid))
+    names = [f"Unnamed: {at}" if column[0] in (None, "") else str(column[0]) for at, column in enumerate(columns)]
+    return Table(names, [column[1:] for column in columns], len(grid) - 1)
 
 
-def _infer_types(names: list[str], rows: list[list]) -> Table:
-    """Turn null words into nulls, and columns that hold nothing but numerals into numbers."""
-    columns = []
-    for texts in zip(*rows):
-        texts = [None if text in NULL_WORDS else text for text in texts]
-        numeric = all(text is None or _NUMERAL.fullmatch(text) for text in texts)
-        columns.append([text and _number(text) for text in texts] if numeric else texts)
-    return names, list(zip(*columns))
+def _infer_types(table: Table, as_written: bool) -> Table:
+    """Turn null words into nulls and, unless ``as_written``, columns of nothing but numerals into numbers."""
+    null_words, columns = pa.array(NULL_WORDS), []
+    for values in table.columns:
+        texts = pa.array(values, pa.string())
+        texts = pc.if_else(pc.is_in(texts, null_words), None, texts)
+        columns.append(texts if as_written else _numbers_or_texts(texts))
+    return table._replace(columns=columns)
+
+
+def _numbers_or_texts(texts: pa.Array) -> pa.Array | list:
+    filled = texts.drop_null()
+    if not filled or not _NUMERAL.fullmatch(filled[0].as_py()):
+        return texts
+    if not pc.all(pc.match_substring_regex(filled, rf"\A{_NUMERAL.pattern}\z")).as_py():
+        return texts
+    numbers = texts.cast(pa.float64())
+    if pc.max(pc.abs(numbers)).as_py() < 2**53:
+        return numbers
+    return [text and _number(text) for text in texts.to_pylist()]
 
 
 def _number(numeral: str) -> int | float:
@@ -146,10 +202,20 @@ def _number(numeral: str) -> int | float:
     return number if math.isfinite(number) else math.nan
 
 
-def _json_value(value):
-    if isinstance(value, (bool, list, dict)):
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return value
+def _json_values(values: list) -> list:
+    """Flags and nested values as their compact JSON text."""
+    spelled = {bool, list, dict}
+    if spelled.isdisjoint(map(type, values)):
+        return values
+    compact = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
+    return [compact(value) if type(value) in spelled else value for value in values]
+
+
+class _SpelledFloat(float):
+    """Remembers how it was written, unless with an exponent, which the readers of prices would misread."""
+
+    def __init__(self, spelling: str):
+        self.spelling = None if "e" in spelling.lower() else spelling
 
 
 def _refuse_constant(word: str):
@@ -161,7 +227,35 @@ def _sheet_text(entry: ElementTree.Element) -> str:
     return re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _sheet_row(row: ElementTree.Element, shared: list[str]) -> list:
+class _SheetDates:
+    """Knows which cell styles show a number as a date, and from which day the workbook counts."""
+
+    def __init__(self, workbook: ElementTree.Element, stylesheets: list[ElementTree.Element]):
+        self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in workbook.iterfind("{*}workbookPr"))
+        self._styles = set()
+        for styles in stylesheets:
+            shows_date = dict.fromkeys(map(str, _DATE_FORMATS), True)
+            for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+                code = _DECORATION.sub("", custom.get("formatCode", ""))
+                shows_date[custom.get("numFmtId")] = re.search("(?i)[ymdhs]", code)
+            used = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+            self._styles |= {str(number) for number, style in used if shows_date.get(style.get("numFmtId"))}
+
+    def read(self, cell: ElementTree.Element, value):
+        """The time in a date cell, to the millisecond, and any other value as it is."""
+        try:
+            if cell.get("t") == "d":
+                return datetime.fromisoformat(value)
+            if cell.get("s", "0") not in self._styles or isinstance(value, str) or value < 0:
+                return value
+            # The 1900 system counts a February 29 that never was.
+            epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if value < 60 else 30)
+            return epoch + timedelta(milliseconds=round(value * 86_400_000))
+        except (ValueError, OverflowError):
+            return value
+
+
+def _sheet_row(row: ElementTree.Element, shared: list[str], dates: _SheetDates | None) -> list:
     """A row's values by column position, up to the last one that is filled."""
     values, place = {}, 0
     for cell in row.iterfind("{*}c"):
@@ -172,7 +266,7 @@ def _sheet_row(row: ElementTree.Element, shared: list[str]) -> list:
         if value and kind in ("n", "s"):
             value = _number(value) if kind == "n" else shared[int(value)]
         if value != "":
-            values[place] = value
+            values[place] = dates.read(cell, value) if dates else value
     return [values.get(at + 1) for at in range(max(values, default=0))]
 
 

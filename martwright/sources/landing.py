@@ -1,23 +1,32 @@
-"""Landing files as rows of ``file_path`` (``folder/name``), ``modified_at`` and ``content``."""
+"""Landing files as rows of ``file_path`` (``folder/name``) and ``modified_at``.
 
-from urllib.parse import unquote, urlsplit
+Files packed into a table have their ``content``. Those in real folders have their ``length`` and
+``location`` instead, and are opened only by a task that decodes them.
+"""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import literal_rows, union_all
+from martwright.frames import literal_rows
 from martwright.sources.staged import table_path
 from martwright.storage.files import Location
+from martwright.storage.scratch import spilled
+from martwright.storage.task_files import reach
 
 LANDING_TABLE = "landing_files"
 LANDING_SCHEMA = "file_path string, modified_at timestamp_ntz, content binary"
 
+_ENTRIES = "file_path string, millis bigint, length bigint"
+_CHECKSUM_FILE = r"(\\A|/)[.][^/]+[.]crc\\z"
+
 
 def landing_files(spark: SparkSession, source: str) -> DataFrame:
     """The files of a source: its ``landing_files`` table if it has one, else those in its folders."""
-    if has_landing_table(spark, source):
-        return landing_table(spark, source)
-    return files_in_folder(spark, source).drop("length")
+    return landing_table(spark, source) if has_landing_table(spark, source) else files_in_folder(spark, source)
 
 
 def has_landing_table(spark: SparkSession, source: str) -> bool:
@@ -31,25 +40,48 @@ def landing_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a real folder, with their ``length``.
+    """All files under a real folder but Hadoop's checksums, listed by one task per subfolder.
 
-    As everywhere in Spark, names that start with a dot or an underscore are not seen.
+    Spark's own listing would pass over empty files and names that start with a dot or an underscore.
     """
-    root = Location(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    found = as_landing_files(files, root)
-    # Spark lists files without bytes but reads no row for them, and they must still be reported.
-    prefix = f"{root.bare()}/"
-    paths = ([unquote(urlsplit(uri).path).removeprefix(prefix)] for uri in files.inputFiles())
-    empty = literal_rows(spark, paths, "file_path string").join(found, "file_path", "left_anti")
-    return union_all([found, empty.withColumns({"content": F.lit(b""), "length": F.lit(0)})])
+    if not (place := Location(spark, folder)).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    root = place.qualified()
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        """The entries with each folder, which has no length, replaced by what is in it."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = reach(root)
+            for batch in batches:
+                yield batch.filter(batch["length"].is_valid())
+                for path in batch["file_path"].filter(batch["length"].is_null()).to_pylist():
+                    found = system.get_file_info(fs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive))
+                    paths = [entry.path[len(base) + 1 :] for entry in found]
+                    times = [(entry.mtime_ns or 0) // 1_000_000 for entry in found]
+                    lengths = [entry.size if entry.is_file else None for entry in found]
+                    yield pa.record_batch([paths, times, lengths], schema=batch.schema)
+
+        return entries.mapInArrow(run, _ENTRIES)
+
+    top = opened(literal_rows(spark, [("", None, None)], _ENTRIES), recursive=False)
+    entries = opened(top.repartition(spark.sparkContext.defaultParallelism), recursive=True)
+    return spilled(
+        entries.where(f"length is not null and file_path not rlike '{_CHECKSUM_FILE}'")
+        .selectExpr("file_path", f"{_in_utc('millis * 1000')} as modified_at", "length")
+        .withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
+    )
 
 
 def as_landing_files(binary_files: DataFrame, root: Location) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, with paths relative to the root and times in UTC."""
+    """Rows of Spark's ``binaryFile`` source in the shape of ``files_in_folder``. Their content is not read."""
     return binary_files.selectExpr(
         f"substring(path, {len(root.qualified()) + 2}) as file_path",
-        "timestampadd(microsecond, unix_micros(modificationTime), timestamp_ntz '1970-01-01') as modified_at",
-        "content",
+        f"{_in_utc('unix_micros(modificationTime)')} as modified_at",
         "length",
+        "path as location",
     )
+
+
+def _in_utc(microseconds: str) -> str:
+    return f"timestampadd(microsecond, {microseconds}, timestamp_ntz '1970-01-01')"

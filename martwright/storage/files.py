@@ -59,8 +59,12 @@ class Location:
             stream.write(json.dumps(value, indent=1).encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(f"{self.path} was written by another job")
+        draft.rename_to(self)
+
+    def rename_to(self, target: "Location") -> None:
+        """Give a finished draft its final name, which must be free."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target.path} was written by another job")
 
     def remove(self) -> None:
         """Remove a folder that the caller itself has made."""

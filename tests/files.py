@@ -6,6 +6,7 @@ import json
 import pickle
 import zipfile
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from html import escape
 
 import pandas as pd
@@ -24,10 +25,16 @@ def workbook(first_sheet: str, shared: str = "") -> bytes:
         "_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{_LINK_NAMESPACE}/worksheet" Target="worksheets/sheet1.xml"/>'
             f'<Relationship Id="b" Type="{_LINK_NAMESPACE}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
+            f'<Relationship Id="d" Type="{_LINK_NAMESPACE}/styles" Target="styles.xml"/>'
             f'<Relationship Id="c" Type="{_LINK_NAMESPACE}/sharedStrings" Target="strings.xml"/></Relationships>'
         ),
         "worksheets/sheet1.xml": _sheet('<row><c t="str"><v>decoy</v></c></row>'),
         "worksheets/sheet2.xml": _sheet(first_sheet),
+        "styles.xml": (
+            f'<styleSheet xmlns="{_SHEET_NAMESPACE}"><numFmts><numFmt numFmtId="164" formatCode="d\\.m\\.yyyy"/>'
+            '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>'
+            '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
+        ),
         "strings.xml": f'<sst xmlns="{_SHEET_NAMESPACE}">{shared}</sst>',
     }
     content = io.BytesIO()
@@ -67,6 +74,8 @@ def _page_cell(value) -> str:
 
 
 def _sheet_cell(letter: str, value) -> str:
+    if isinstance(value, datetime):
+        return f'<c r="{letter}1" s="1"><v>{(value - datetime(1899, 12, 30)) / timedelta(days=1)}</v></c>'
     if isinstance(value, str):
         return f'<c r="{letter}1" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
     return "" if value is None else f'<c r="{letter}1"><v>{value}</v></c>'

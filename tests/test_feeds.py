@@ -9,6 +9,7 @@ import pytest
 from martwright import jobs
 from martwright.feeds.ingest import FILE_LOG, UnreadableFileError, ingest_strictly, ingest_tolerantly
 from martwright.feeds.layer import CLEANED_LAYER, RAW_LAYER, FeedLayer
+from martwright.sources import formats
 from martwright.sources.landing import landing_files
 from martwright.sources.readers import read_cells
 from tests import feed_model as model
@@ -208,3 +209,23 @@ def test_long_card_number_keeps_every_digit(spark, tmp_path):
     files = [landed("customer_management/user_credit_card.json", '[{"credit_card_number": 1000000000000000001}]')]
     found = jobs.clean_user_credit_card(spark, write_source(tmp_path, landing_files=files))
     assert found.first().CREDIT_CARD_NUMBER == "1000000000000000001"
+
+
+def test_hidden_and_large_files_each_get_their_fate(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(formats, "MOST_WHOLE_BYTES", 100)
+    folder = tmp_path / "landing"
+    (folder / "x").mkdir(parents=True)
+    for name, rows in {"_b.csv": 1, ".c.csv": 2, "big.csv": 100, "big.csv.bak": 100}.items():
+        (folder / "x" / name).write_text("n\n" + "1\n" * rows)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        fates = jobs.ingest_folders_tolerant(spark, str(folder), warehouse.root).select("file_path", "status")
+        streamed = [jobs.stream_landing_ingest(spark, str(folder), str(tmp_path / "stream")) for _ in range(2)]
+    assert [status for _, status in rows_of(fates)] == ["loaded", "loaded", "unreadable", "skipped"]
+    assert "too many" in warehouse.read(FILE_LOG).where("status = 'unreadable'").first().error
+    assert rows_of(streamed[1].select("source_file", "row_count")) == [(".c.csv", 2), ("_b.csv", 1)]
+
+
+def test_job_files_keep_the_spelling_of_numerals(spark, tmp_path):
+    file = landed("customer_management/user_job.csv", "user_id,job_title,job_level\n007,cook,1.10\n7,cook,1.1\n")
+    found = jobs.clean_user_job(spark, write_source(tmp_path, landing_files=[file]))
+    assert rows_of(found.select("USER_ID", "JOB_LEVEL")) == [("007", "1.10"), ("7", "1.1")]

@@ -5,10 +5,11 @@ import pickle
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from martwright.frames import literal_rows
-from martwright.sources import formats
+from martwright.sources import columns, formats
 from martwright.sources.decoding import ALL_SUFFIXES, FILE_RECORD, decode_files
 from martwright.sources.landing import LANDING_SCHEMA
 from martwright.sources.readers import read_cells
@@ -16,9 +17,10 @@ from tests.files import encode, workbook
 from tests.support import landed, rows_of
 
 
-def table(decoder, content) -> list[list]:
-    names, rows = decoder(content.encode() if isinstance(content, str) else content)
-    return [names, *map(list, rows)]
+def table(decoder, content, **options) -> list[list]:
+    names, found, _ = decoder(content.encode() if isinstance(content, str) else content, **options)
+    values = (column.to_pylist() if isinstance(column, pa.Array) else column for column in found)
+    return [names, *map(list, zip(*values))]
 
 
 def test_csv_quoting_and_null_words():
@@ -96,3 +98,24 @@ def test_odd_headers_and_values_reach_spark(spark):
     cells = read_cells(literal_rows(spark, files, LANDING_SCHEMA), "csv", "json").drop("file_path", "row_no")
     expected = [("a", None, 1.0), ("a.1", None, 2.0), ("a.1.1", None, 3.0), ("a.2", None, None), ("t", "?", None)]
     assert rows_of(cells) == expected
+
+
+def test_date_cells_are_dates_only_as_written():
+    cells = "".join(f'<c s="{style}"><v>45123.5</v></c>' for style in range(4)) + '<c s="1"><v>1e9</v></c>'
+    content = workbook(f"<row><c><v>1</v></c></row><row>{cells}</row>")
+    noon = datetime(2023, 7, 16, 12)
+    assert table(formats.decode_xlsx, content, as_written=True)[1] == [45123.5, noon, noon, 45123.5, 1e9]
+    assert table(formats.decode_xlsx, content)[1] == [*[45123.5] * 4, 1e9]
+
+
+@pytest.mark.parametrize("suffix", ["csv", "json", "parquet", "pkl"])
+def test_columns_of_one_type_are_converted_whole(monkeypatch, suffix):
+    monkeypatch.delattr(columns, "_text_and_number")
+    decoded = formats.DECODERS[suffix](encode(suffix, ["a", "b", "c"], [["x", 1, 2.5], [None, 2, None]]))
+    found = [[part.to_pylist() for part in columns.texts_and_numbers(values)] for values in decoded.columns]
+    assert found == [[["x", None], [None, None]], [[None, None], [1, 2]], [[None, None], [2.5, None]]]
+
+
+def test_unwanted_rows_are_counted_but_not_emitted(spark):
+    files = literal_rows(spark, [landed("x/a.csv", "n\n1\n2\n")], LANDING_SCHEMA)
+    assert rows_of(decode_files(files, ["csv"], with_rows=False).select("row_no", "row_count")) == [(0, 2)]
