@@ -6,12 +6,16 @@ from martwright.concurrency import concurrently
 from martwright.feeds.ingest import Delivery
 from martwright.feeds.layer import RAW_LAYER, TABLE_KEY, FeedLayer
 from martwright.frames import literal_rows
-from martwright.storage.scratch import spilled
+from martwright.sources.landing import files_in_folder, has_landing_table
+from martwright.storage.scratch import release, spilled
+from martwright.storage.warehouse import StoredTable
 from martwright.streaming.runner import StreamJob
 
 UNREADABLE_FILES = f"{RAW_LAYER}.unreadable_files"
+SWEPT_FILES = f"{RAW_LAYER}.swept_files"
 
 _LISTING = "schema_name string, table_name string, source_file string, modified_at timestamp_ntz, row_count bigint"
+_UNSEEN_BY_SPARK = "length = 0 or file_path rlike '(^|/)[._]'"
 
 
 def stream_landing_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -21,27 +25,37 @@ def stream_landing_ingest(spark: SparkSession, source: str, output: str | None =
     first. Unreadable files go to ``raw_feeds.unreadable_files``. A batch's rows, tables and errors
     are published in one step together with its number, so each file is loaded exactly once.
 
-    In a real folder, Spark notices each path once, and passes over files without any bytes.
+    In a real folder, Spark notices each path once. It passes over empty files and names that start
+    with a dot or an underscore, so those are swept up when the stream has caught up.
     """
     job = StreamJob(spark, source, output, "landing_files")
     warehouse, raw = job.warehouse, FeedLayer(job.warehouse, RAW_LAYER)
 
-    def load(files: DataFrame, batch: int) -> None:
-        if job.has_stored(UNREADABLE_FILES, batch):
-            return
+    def load(files: DataFrame, batch: int, *alongside: StoredTable) -> None:
         delivery = Delivery.decode(files, allow_pickle=True)
         tables = delivery.latest_tables()
         if raw.exists():
             tables = spilled(_newer_than(tables, raw.tables()))
+        loaded = delivery.feeds(tables).rows
         unreadable = delivery.files.where("error is not null").select("file_path", "modified_at", "error")
         rows, errors = concurrently(
-            spark,
-            lambda: raw.write_rows(delivery.feeds(tables).rows),
-            lambda: warehouse.write(UNREADABLE_FILES, unreadable, batch=batch),
+            spark, lambda: raw.write_rows(loaded), lambda: warehouse.write(UNREADABLE_FILES, unreadable, batch=batch)
         )
-        raw.publish(tables, rows, warehouse.appended(errors))
+        raw.publish(tables, rows, warehouse.appended(errors), *alongside)
+        release(loaded, tables)
 
-    job.for_each_batch(job.follow_landing_files(), load)
+    def load_once(files: DataFrame, batch: int) -> None:
+        if not job.has_stored(UNREADABLE_FILES, batch):
+            load(files, batch)
+
+    job.for_each_batch(job.follow_landing_files(), load_once)
+    if not has_landing_table(spark, source):
+        warehouse.declare(SWEPT_FILES, "file_path string")
+        unseen = files_in_folder(spark, source).where(_UNSEEN_BY_SPARK)
+        unseen = unseen.join(warehouse.read(SWEPT_FILES), "file_path", "left_anti")
+        if not unseen.isEmpty():
+            swept = warehouse.appended(warehouse.write(SWEPT_FILES, unseen.select("file_path")))
+            load(unseen, job.last_batch(UNREADABLE_FILES), swept)
     nothing = literal_rows(spark, [], _LISTING)
     return raw.tables().select(nothing.columns) if raw.exists() else nothing
 

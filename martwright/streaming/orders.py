@@ -41,11 +41,15 @@ def stream_daily_orders(spark: SparkSession, source: str, output: str | None = N
         .dropDuplicates()
     )
     counts = F.expr("count_if(is_order) as orders"), F.expr("count_if(not is_order) as buyers")
-    return job.keep_totals(sightings.groupBy("order_date").agg(*counts))
+    return job.keep_counts(sightings.groupBy("order_date").agg(*counts))
 
 
-def stream_delayed_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Announce each new expected arrival date once, whether the order or its delay comes first."""
+def stream_delayed_orders(spark: SparkSession, source: str, output: str | None = None, *, salts: int = 8) -> DataFrame:
+    """Announce each new expected arrival date once, whether the order or its delay comes first.
+
+    An order's promises are dealt over ``salts`` tasks and its delays copied to each, so that no task
+    makes all its pairs. The number is part of the stream's state and must not change on a restart.
+    """
     job = StreamJob(spark, source, output, "delayed_orders")
     promises = (
         job.follow("order_data")
@@ -61,13 +65,15 @@ def stream_delayed_orders(spark: SparkSession, source: str, output: str | None =
         .dropDuplicates()
     )
     expected = F.expr("date_add(promised_date, int(delay_in_days))")
-    return job.append(promises.join(delays, "order_id").withColumn("expected_date", expected))
+    dealt = promises.withColumn("salt", F.pmod(F.hash("promised_date"), salts))
+    copied = delays.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    return job.append(dealt.join(copied, ["order_id", "salt"]).drop("salt").withColumn("expected_date", expected))
 
 
 def stream_campaign_uptake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Track how many of each campaign's offers are taken. Unlisted campaigns count as "No Campaign".
 
-    The campaign list is joined to the counts, not to the offers, so a hot campaign is one row by then.
+    The campaign list is joined to the stored counts, not to the offers, so a hot campaign is one row by then.
     """
     job = StreamJob(spark, source, output, "campaign_uptake")
     outcomes = {
@@ -83,17 +89,13 @@ def stream_campaign_uptake(spark: SparkSession, source: str, output: str | None
         .groupBy("campaign_id")
         .agg(*(F.expr(f"count_if({condition}) as {name}") for name, condition in outcomes.items()))
     )
-    campaigns = Ledger(spark, source).campaigns()
-
-    def by_listed_campaign(batch: DataFrame) -> DataFrame:
-        return (
-            batch.join(campaigns, "campaign_id", "left")
-            .groupBy(F.expr(f"if(campaign_name is null, '{NO_CAMPAIGN_ID}', campaign_id) as campaign_id"))
-            .agg(
-                F.expr(f"coalesce(min(campaign_name), '{NO_CAMPAIGN}') as campaign_name"),
-                *(F.expr(f"sum({name}) as {name}") for name in outcomes),
-            )
-            .withColumn("uptake", F.expr("try_divide(availed, availed + not_availed)"))
+    return (
+        job.keep_counts(counts)
+        .join(Ledger(spark, source).campaigns(), "campaign_id", "left")
+        .groupBy(F.expr(f"if(campaign_name is null, '{NO_CAMPAIGN_ID}', campaign_id) as campaign_id"))
+        .agg(
+            F.expr(f"coalesce(min(campaign_name), '{NO_CAMPAIGN}') as campaign_name"),
+            *(F.expr(f"sum({name}) as {name}") for name in outcomes),
         )
-
-    return job.keep_totals(counts, by_listed_campaign)
+        .withColumn("uptake", F.expr("try_divide(availed, availed + not_availed)"))
+    )

@@ -12,19 +12,21 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.frames import estimated_bytes, literal_rows
+from martwright.frames import estimated_bytes, file_count
 from martwright.session import runs_in_one_process, shuffle_partitions
 from martwright.sources.landing import LANDING_SCHEMA, LANDING_TABLE, as_landing_files, has_landing_table
 from martwright.sources.staged import STAGED_SCHEMAS, table_path
 from martwright.storage.files import Location
+from martwright.storage.keyed_table import KeyedTable
 from martwright.storage.warehouse import Warehouse
 
 LIVE_SCHEMA = "live"
 
 _SCHEMAS = {**STAGED_SCHEMAS, LANDING_TABLE: LANDING_SCHEMA}
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint"
 _REPLAY_FILE_BYTES = 32 << 20
 
 # A backlog is taken in at least this many batches, and in more if they would outgrow the cluster.
@@ -66,7 +68,7 @@ class StreamJob:
         if has_landing_table(self.spark, self.source):
             return self.follow(LANDING_TABLE)
         files = self._files_under(self.source, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-        return as_landing_files(files, Location(self.spark, self.source)).drop("length")
+        return as_landing_files(files, Location(self.spark, self.source))
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand over every batch that is available now. After a stop, the last one may be handed over again."""
@@ -85,12 +87,17 @@ class StreamJob:
         self.for_each_batch(stream, handle)
         return self.warehouse.read(self.table)
 
-    def keep_totals(self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Replace the job's table with a running aggregate after every batch, and return the table."""
-        self.for_each_batch(totals, lambda batch, _: self.warehouse.replace(self.table, finish(batch)), "complete")
-        if self.warehouse.find(self.table) is None:
-            self.warehouse.declare(self.table, finish(literal_rows(self.spark, [], totals.schema)).schema)
-        return self.warehouse.read(self.table)
+    def keep_counts(self, counts: DataFrame) -> DataFrame:
+        """After every batch, upsert the running counts that it changed, keyed by their first column."""
+        key, *others = counts.columns
+
+        # Counts only grow, so the greatest is the latest, and a repeated batch changes nothing.
+        def fold(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in others))
+
+        table = KeyedTable(self.warehouse, self.table, counts.schema, fold)
+        self.for_each_batch(counts, lambda batch, _: table.upsert(batch), "update")
+        return table.read()
 
     def has_stored(self, table: str, batch: int) -> bool:
         """Whether a table already holds a batch, going by the number published with its rows."""
@@ -100,7 +107,7 @@ class StreamJob:
     def _files_under(self, path: str, file_format: str, schema: str, **options) -> DataFrame:
         present = self.spark.read.load(path, file_format, schema, **options)
         batches = max(_BATCHES, estimated_bytes(present) // (_BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)))
-        per_batch = max(math.ceil(len(present.inputFiles()) / batches), 1)
+        per_batch = max(math.ceil(file_count(present) / batches), 1)
         return self.spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=per_batch, **options)
 
     def _replay(self, file: Location, table: str) -> Location:
