@@ -16,8 +16,8 @@ APPLIED_PIECES = "current.applied_order_pieces"
 
 _VALUES = ["user_id", "estimated_arrival", "transaction_date"]
 _ORDER_COLUMNS = """
-    order_id string, user_id string, estimated_arrival string, transaction_date string,
-    first_piece string, last_piece string, pieces bigint, unnamed_0 bigint
+    order_id string, user_id string, estimated_arrival string, transaction_date string, unnamed_0 bigint,
+    pieces array<string>
 """
 _PIECE_COLUMNS = "piece string, files array<string>"
 _STEP_GROWTH = 4
@@ -32,8 +32,9 @@ def current_orders(warehouse: Warehouse) -> KeyedTable:
 def merge_order_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the order files not applied so far, in the order of their names, and return the table.
 
-    The row from the greatest piece wins. Orders and the list of applied pieces are published
-    together, so after a stop the job goes on with the first piece that is not in the table.
+    The row from the greatest piece wins. Orders and the list of applied files are published
+    together, so after a stop the job goes on with the first file that is not in the table. A file
+    that comes late for a piece already applied is merged in as if it had been there from the start.
     """
     warehouse, rows = Warehouse(spark, output), read_staged(spark, source, "order_data")
     orders = current_orders(warehouse)
@@ -41,20 +42,22 @@ def merge_order_deliveries(spark: SparkSession, source: str, output: str | None
     for pieces in _steps(rows, warehouse):
         applied = warehouse.write(APPLIED_PIECES, literal_rows(spark, pieces, _PIECE_COLUMNS))
         orders.upsert(_arrivals(rows, pieces), warehouse.appended(applied))
-    return orders.read().drop(INDEX_COLUMN)
+    lineage = "array_min(pieces) as first_piece", "array_max(pieces) as last_piece", "bigint(size(pieces)) as pieces"
+    return orders.read().selectExpr("order_id", *_VALUES, *lineage)
 
 
 def _steps(rows: DataFrame, warehouse: Warehouse) -> Iterator[Sequence[Row]]:
-    """The unapplied pieces in ascending order: first one, then four, then sixteen and so on.
+    """The unapplied files by ascending piece: first one piece, then four, then sixteen and so on.
 
     A day's new piece is one step. A backlog of thousands takes only a few more, each large enough
     to occupy a cluster, and gives the same table as if its pieces were applied singly.
     """
     files = rows.select(SOURCE_FILE).distinct()
-    pieces = files.groupBy(table_name_of(SOURCE_FILE).alias("piece")).agg(F.collect_list(SOURCE_FILE).alias("files"))
     size, more = 1, True
     while more:
-        due = pieces.join(warehouse.read(APPLIED_PIECES), "piece", "left_anti").orderBy("piece").take(_LARGEST_STEP)
+        applied = warehouse.read(APPLIED_PIECES).select(F.explode("files").alias(SOURCE_FILE))
+        pieces = files.join(applied, SOURCE_FILE, "left_anti").groupBy(table_name_of(SOURCE_FILE).alias("piece"))
+        due = pieces.agg(F.collect_list(SOURCE_FILE).alias("files")).orderBy("piece").take(_LARGEST_STEP)
         more = len(due) == _LARGEST_STEP
         while due:
             yield due[:size]
@@ -62,22 +65,19 @@ def _steps(rows: DataFrame, warehouse: Warehouse) -> Iterator[Sequence[Row]]:
 
 
 def _arrivals(rows: DataFrame, pieces: Sequence[Row]) -> DataFrame:
-    """The pieces' rows in the shape of the stored table, with ``pieces`` not yet counted."""
+    """The rows of the pieces' files in the shape of the stored table."""
     delivered = rows.where(F.col(SOURCE_FILE).isin([file for piece in pieces for file in piece.files]))
-    piece = table_name_of(SOURCE_FILE)
-    lineage = {"first_piece": piece, "last_piece": piece, "pieces": F.lit(None).cast("bigint")}
-    return delivered.where("order_id is not null").withColumns(lineage).drop(SOURCE_FILE)
+    named = F.array(table_name_of(SOURCE_FILE))
+    return delivered.where("order_id is not null").withColumn("pieces", named).drop(SOURCE_FILE)
 
 
 def _fold(rows: DataFrame) -> DataFrame:
-    """One row per order, out of stored rows, which each stand for other pieces, and new arrivals."""
+    """One row per order: its winning values, and the names of all pieces that hold it."""
     return (
         rows.groupBy("order_id")
         .agg(
-            F.max(F.struct("last_piece", INDEX_COLUMN, *_VALUES)).alias("winner"),
-            F.expr("min(first_piece) as first_piece"),
-            F.expr("coalesce(sum(pieces), 0) + size(collect_set(if(pieces is null, last_piece, null))) as pieces"),
+            F.max(F.struct(F.array_max("pieces"), INDEX_COLUMN, *_VALUES)).alias("winner"),
+            F.expr("array_distinct(flatten(collect_set(pieces))) as pieces"),
         )
-        .select("*", "winner.*")
-        .select("order_id", *_VALUES, "first_piece", "last_piece", "pieces", INDEX_COLUMN)
+        .select("order_id", *(f"winner.{name}" for name in (*_VALUES, INDEX_COLUMN)), "pieces")
     )

@@ -50,15 +50,19 @@ class Dimension:
         return f"{self.entity}_ID"
 
     def build(self, *inputs: DataFrame) -> DataFrame:
-        """The dimension from its cleaned inputs, of which the later ones are left-joined to the first."""
-        described = spread_join([rows.drop(SOURCE_FILE.upper(), PIECE_COLUMN) for rows in inputs], [self.natural_id])
-        prefix = f"{self.entity}_"
-        prefixed = (f"{name} as {prefix}{name.removeprefix(prefix)}" for name in self.attributes)
-        members = number_rows(described.selectExpr(self.natural_id, *prefixed), self.key)
+        """The whole dimension from its cleaned inputs."""
+        members = self.numbered(inputs)
         if not self.no_match:
             return members
         return members.union(literal_rows(members.sparkSession, [(NO_MATCH_KEY, *self.no_match)], members.schema))
 
+    def numbered(self, inputs: Sequence[DataFrame], first: int = 1) -> DataFrame:
+        """The members that cleaned inputs describe, the later ones left-joined to the first."""
+        described = spread_join([rows.drop(SOURCE_FILE.upper(), PIECE_COLUMN) for rows in inputs], [self.natural_id])
+        prefix = f"{self.entity}_"
+        prefixed = (f"{name} as {prefix}{name.removeprefix(prefix)}" for name in self.attributes)
+        return number_rows(described.selectExpr(self.natural_id, *prefixed), self.key, first)
+
 
 _CONTACT = ["STREET", "CITY", "STATE", "COUNTRY", "CONTACT_NUMBER", "CREATION_DATE"]
 

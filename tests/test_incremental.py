@@ -97,3 +97,47 @@ def test_repeating_a_merchant_load_adds_no_rows_and_moves_no_keys(spark, awkward
     before = jobs.upsert_dim_merchant(spark, awkward, warehouse.root)
     after = upsert_merchants(MERCHANTS.build(spark, awkward), warehouse)
     assert_rows(after.drop("last_action"), before.drop("last_action"))
+
+
+def test_late_file_of_an_applied_piece_gives_the_table_of_one_load(spark, tmp_path, output, monkeypatch):
+    first = [("O1", "U1", None, None, 0, "orders1.csv"), ("O1", "U2", None, None, 0, "orders2.csv")]
+    late = [(order, "U3", None, None, 5, name) for order in ("O1", "O2") for name in ("orders1.v2.csv", "orders3.csv")]
+    jobs.merge_order_deliveries(spark, deliver(tmp_path / "source", 1, order_data=first), output)
+    source = deliver(tmp_path / "source", 2, order_data=late)
+    stop_after_first_publish(monkeypatch, jobs.merge_order_deliveries, spark, source, output)
+    everything = write_source(tmp_path / "all", order_data=first + late)
+    assert_as_defined(jobs.merge_order_deliveries(spark, source, output), "merge_order_deliveries", everything)
+
+
+def test_delivery_extends_the_star_once_even_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    first = write_source(
+        tmp_path / "first",
+        order_data=[("O5", "U5")],
+        user_data=[("U5",)],
+        line_item_data_prices=[("O1", 1, "$2", "1"), ("O5", 1, "$7", "1")],
+        landing_files=[landed("customer_management/user_job.csv", "user_id,job_title\nU1,cook\n")],
+    )
+    jobs.star_schema_job(spark, first, warehouse.root)
+    stored = warehouse.find("dw.fact_order").versions
+    second = deliver(
+        tmp_path / "second",
+        1,
+        order_data=[("O1", "U1"), ("O5", "U5"), (None, None)],
+        user_data=[("U1",), ("U5", "2024-01-01")],
+        line_item_data_prices=[("O1", 2, "$3", "1")],
+    )
+    stop_after_first_publish(monkeypatch, jobs.incremental_fact_load, spark, second, warehouse.root)
+    assert warehouse.read("dw.dim_user").count() == 1
+    for _ in range(2):
+        fact = jobs.incremental_fact_load(spark, second, warehouse.root)
+        assert rows_of(fact.select(*fact.columns[:2], "ORDER_ID", "ORDER_PRICE", "load_no")) == [
+            (1, 1, "O5", 7.0, 1),
+            (2, 2, "O1", 2.0, 2),
+            (3, 2, "O1", 3.0, 2),
+            (4, 1, "O5", 7.0, 2),
+            (5, 3, "O5", 7.0, 2),
+            (6, None, None, 0.0, 2),
+        ]
+    users = warehouse.read("dw.dim_user").select("USER_REFERENCE_NUMBER", "USER_ID", "USER_JOB_TITLE")
+    assert rows_of(users) == [(1, "U5", None), (2, "U1", "cook"), (3, "U5", None)]
+    assert warehouse.find("dw.fact_order").versions[:-1] == stored
