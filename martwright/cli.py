@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from martwright import jobs
 from martwright.session import build_session
+from martwright.sources.jdbc import Database
 from martwright.storage.scratch import remove_spilled
 
 _ROWS_SHOWN = 100
@@ -26,6 +27,10 @@ def build_parser() -> argparse.ArgumentParser:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if parameter.name == "output":
                 command.add_argument(flag, metavar="FOLDER", required=True, help="where the job keeps its tables")
+            elif parameter.annotation == Database | None:
+                command.add_argument(flag, metavar="JDBC_URL", type=Database)
+            elif parameter.annotation == str | None:
+                command.add_argument(flag)
             elif default is False:
                 command.add_argument(flag, action="store_true")
             elif isinstance(default, tuple):

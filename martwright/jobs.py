@@ -5,10 +5,11 @@ takes an ``output`` location; without it, they go to a new folder in scratch spa
 """
 
 from martwright.analytics.baskets import frequent_product_sets, product_pair_affinity
+from martwright.analytics.currency import sales_by_currency, sales_in_one_currency
 from martwright.analytics.customers import cohort_retention, customer_value_scores, duplicate_account_clusters
 from martwright.analytics.delivery import delay_impact, delay_repeat_purchase
 from martwright.analytics.estimates import approx_active_buyers, approx_order_value_quantiles, approx_top_products
-from martwright.analytics.finance import campaign_financials, product_profitability, sales_by_currency
+from martwright.analytics.finance import campaign_financials, product_profitability
 from martwright.analytics.sales import (
     merchant_rolling_sales,
     merchant_sales_ranking,
@@ -18,6 +19,7 @@ from martwright.analytics.sales import (
     sales_trend,
     top_products_per_type,
 )
+from martwright.cleaning.date_layouts import normalize_date_layouts
 from martwright.cleaning.tables import (
     clean_campaign_data,
     clean_campaign_transactions,
@@ -36,6 +38,7 @@ from martwright.feeds.ingest import ingest_folders_strict, ingest_folders_tolera
 from martwright.incremental.history import order_staff_as_of, user_history
 from martwright.incremental.merchants import upsert_dim_merchant
 from martwright.incremental.orders import merge_order_deliveries
+from martwright.incremental.star import incremental_fact_load
 from martwright.models.forecasts import product_demand_smoothing, sales_forecast_linear, seasonal_sales_forecast
 from martwright.models.product_types import infer_product_types
 from martwright.models.propensity import delay_risk_model, promo_uptake_model
@@ -48,7 +51,8 @@ from martwright.plans.departments import (
     marketing_department_job,
     operations_department_job,
 )
-from martwright.plans.refresh import full_refresh, refresh_resume
+from martwright.plans.presentation import presentation_layer_job
+from martwright.plans.refresh import folders_to_warehouse, full_refresh, refresh_resume
 from martwright.plans.side_feeds import consolidate_fragments, side_feed_job
 from martwright.plans.staging import stage_deliveries
 from martwright.plans.star import (
@@ -64,7 +68,7 @@ from martwright.plans.star import (
     fact_reload_modes,
     star_schema_job,
 )
-from martwright.plans.transfer import database_transfer
+from martwright.plans.transfer import database_transfer, publish_star_database
 from martwright.quality.drift import feed_schema_drift
 from martwright.quality.profile import approx_distinct_profile, validate_raw_layer
 from martwright.quality.reconciliation import (
@@ -92,96 +96,4 @@ from martwright.streaming.orders import (
 )
 from martwright.streaming.users import stream_user_upsert
 
-__all__ = [
-    "approx_active_buyers",
-    "approx_distinct_profile",
-    "approx_order_value_quantiles",
-    "approx_top_products",
-    "business_department_job",
-    "campaign_financials",
-    "campaign_order_mismatches",
-    "check_key_constraints",
-    "clean_campaign_data",
-    "clean_campaign_transactions",
-    "clean_default_feeds",
-    "clean_line_prices",
-    "clean_merchant_data",
-    "clean_operations_feeds",
-    "clean_order_data",
-    "clean_order_merchant",
-    "clean_product_list",
-    "clean_staff_data",
-    "clean_user_credit_card",
-    "clean_user_data",
-    "clean_user_job",
-    "cohort_retention",
-    "conflicting_deliveries",
-    "consolidate_fragments",
-    "customer_department_job",
-    "customer_segments",
-    "customer_value_scores",
-    "dashboard_extract",
-    "database_transfer",
-    "delay_impact",
-    "delay_repeat_purchase",
-    "delay_risk_model",
-    "detect_currency_columns",
-    "dim_campaign",
-    "dim_merchant",
-    "dim_product",
-    "dim_staff",
-    "dim_user",
-    "duplicate_account_clusters",
-    "enterprise_department_job",
-    "fact_fanout_audit",
-    "fact_order",
-    "fact_order_lines",
-    "fact_reload_modes",
-    "feed_schema_drift",
-    "frequent_product_sets",
-    "full_refresh",
-    "infer_product_types",
-    "ingest_folders_strict",
-    "ingest_folders_tolerant",
-    "lineage_row_balance",
-    "marketing_department_job",
-    "merchant_rolling_sales",
-    "merchant_sales_ranking",
-    "merge_order_deliveries",
-    "operations_department_job",
-    "order_staff_as_of",
-    "orphan_references",
-    "product_abc_classes",
-    "product_demand_smoothing",
-    "product_pair_affinity",
-    "product_profitability",
-    "product_recommendations",
-    "promo_uptake_model",
-    "quarantine_unreadable_values",
-    "read_csv_files",
-    "read_excel_files",
-    "read_html_tables",
-    "read_json_files",
-    "read_parquet_files",
-    "read_pickle_files",
-    "refresh_resume",
-    "sales_by_currency",
-    "sales_cube",
-    "sales_forecast_linear",
-    "sales_performance",
-    "sales_trend",
-    "seasonal_sales_forecast",
-    "side_feed_job",
-    "stage_deliveries",
-    "star_schema_job",
-    "stream_campaign_uptake",
-    "stream_clean_lines",
-    "stream_daily_orders",
-    "stream_delayed_orders",
-    "stream_landing_ingest",
-    "stream_user_upsert",
-    "top_products_per_type",
-    "upsert_dim_merchant",
-    "user_history",
-    "validate_raw_layer",
-]
+__all__ = sorted(name for name, value in vars().items() if callable(value))

@@ -9,17 +9,18 @@ from pyspark.sql.types import StructType
 
 from martwright import jobs
 from martwright.cli import main
+from martwright.definitions import definition
 from martwright.frames import literal_rows
 from martwright.plans.departments import DepartmentError
 from martwright.quality.profile import profile_schema
 from martwright.quality.values import QUARANTINE
-from martwright.sources.jdbc import Database
+from martwright.sources.jdbc import Database, Export, TransferError
 from martwright.star import dimensions
 from martwright.star.builder import StarBuilder
 from martwright.star.constraints import KeyConstraintError, enforce_keys, key_findings
 from martwright.storage.run_record import WRITTEN_IN_RUN, RunRecord
 from martwright.storage.warehouse import Warehouse
-from tests.support import assert_as_defined, rows_of, write_source
+from tests.support import assert_as_defined, assert_rows, rows_of, run_sql, write_source
 
 
 def test_rerun_replaces_the_fact(spark, tmp_path, warehouse):
@@ -137,3 +138,30 @@ def test_database_enforces_the_key_and_keeps_the_old_table(spark):
 def test_command_line_runs_a_job_with_its_options(spark, small_sample, tmp_path):
     main(["top_products_per_type", small_sample, "--places", "2", "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).agg(F.max("position")).first()[0] == 2
+
+
+def test_star_arrives_whole_in_a_database_named_on_the_command_line(spark, awkward, tmp_path, warehouse):
+    jobs.fact_order(spark, awkward, warehouse.root)
+    expected = []
+    for name in [*(each.table_name for each in dimensions.DIMENSIONS), "fact_order"]:
+        table = run_sql(awkward, definition(name))
+        for place, column in enumerate(table.column_names):
+            values = table[column].drop_null().to_pylist()
+            kind, declared = type(next(iter(values), None)), name != "fact_order"
+            sums = sum(map(len, values)) if kind is str else None, float(sum(values)) if kind in (int, float) else None
+            counts = len(table), len(table) - len(values), len(set(values))
+            expected.append((name, column, *counts, *sums, declared and place == 0, declared and place < 2))
+    for saved in (str(tmp_path / "first"), str(tmp_path / "second")):
+        url = "jdbc:derby:memory:published;create=true"
+        main(["publish_star_database", warehouse.root, "--database", url, "--save", saved])
+        assert_rows(spark.read.parquet(saved), expected)
+
+
+def test_no_table_is_swapped_in_if_one_arrives_changed(spark):
+    database, rows = Database.in_process(spark, "swaps"), spark.range(1)
+    database.replace_all([Export("s.a", rows)])
+    unsteady = rows.selectExpr("id", "java_method('java.util.UUID', 'randomUUID') as text")
+    with pytest.raises(TransferError, match="s.b"):
+        database.replace_all([Export("s.a", spark.range(5)), Export("s.b", unsteady, verify_by="id")])
+    assert database.read(spark, "s.a", rows.schema, "id").count() == 1
+    assert not database.declarations(spark, "s.b")
