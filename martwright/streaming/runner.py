@@ -26,7 +26,7 @@ from martwright.storage.warehouse import Warehouse
 LIVE_SCHEMA = "live"
 
 _SCHEMAS = {**STAGED_SCHEMAS, LANDING_TABLE: LANDING_SCHEMA}
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _REPLAY_FILE_BYTES = 32 << 20
 
 # A backlog is taken in at least this many batches, and in more if they would outgrow the cluster.
@@ -100,9 +100,13 @@ class StreamJob:
         return table.read()
 
     def has_stored(self, table: str, batch: int) -> bool:
-        """Whether a table already holds a batch, going by the number published with its rows."""
+        """Whether a table already holds a batch."""
+        return self.last_batch(table) >= batch
+
+    def last_batch(self, table: str) -> int:
+        """The batch number published with a table's rows, -1 if there is none."""
         stored = self.warehouse.find(table)
-        return stored is not None and stored.notes.get("batch", -1) >= batch
+        return stored.notes.get("batch", -1) if stored else -1
 
     def _files_under(self, path: str, file_format: str, schema: str, **options) -> DataFrame:
         present = self.spark.read.load(path, file_format, schema, **options)
