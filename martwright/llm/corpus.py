@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import estimated_bytes
+from martwright.frames import estimated_bytes, file_count
 from martwright.sources.staged import table_path
 from martwright.storage.scratch import spilled
 
@@ -26,7 +26,7 @@ def over_cores(docs: DataFrame) -> DataFrame:
     """Deal out documents that lie in too few small files to occupy the cores. Others stay put."""
     cores, size = docs.sparkSession.sparkContext.defaultParallelism, estimated_bytes(docs)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if size > cores * _MOST_DEALT_TASK_BYTES or tasks <= max(len(docs.inputFiles()), 1):
+    if size > cores * _MOST_DEALT_TASK_BYTES or tasks <= max(file_count(docs), 1):
         return docs
     return docs.repartition(tasks)
 

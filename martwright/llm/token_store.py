@@ -22,7 +22,6 @@ from itertools import accumulate, chain, pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +43,7 @@ from martwright.llm.tokenizing import SLICE_BYTES, TextEncoder, pack_ids
 from martwright.session import shuffle_partitions
 from martwright.storage.files import Location
 from martwright.storage.scratch import spilled
+from martwright.storage.task_files import reach
 
 _MAGIC = b"MWTOKEN1"
 _MOST_SAMPLE_IDS = 2048
@@ -58,7 +58,7 @@ class TokenStore:
         place = Location(spark, folder)
         self.spark, self.folder = spark, place.qualified()
         self.manifest = (place / "manifest.json").read_json()
-        system, path = _reach(f"{self.folder}/dictionary")
+        system, path = reach(f"{self.folder}/dictionary")
         with system.open_input_stream(path) as file:
             self.dictionary = file.read()
         if hashlib.sha256(self.dictionary).hexdigest() != self.manifest["dictionary_sha256"]:
@@ -103,7 +103,7 @@ def write_token_store(
         raise FileExistsError(f"{folder} is not empty")
     folder, shared = place.qualified(), broadcast(spark, encoder)
     dictionary = _trained_dictionary(sample_texts(docs, sample_documents), shared, dictionary_bytes, level)
-    system, path = _reach(folder)
+    system, path = reach(folder)
     system.create_dir(f"{path}/shards")
     with system.open_output_stream(f"{path}/dictionary") as file:
         file.write(dictionary)
@@ -167,7 +167,7 @@ def _write_shard(batches: Batches, folder: str, header: bytes) -> Iterator[list]
     if (first := next(batches, None)) is None:
         return
     name = f"{first['part'][0].as_py():06d}-{uuid.uuid4().hex}.bin"
-    system, path = _reach(f"{folder}/shards/{name}")
+    system, path = reach(f"{folder}/shards/{name}")
     with system.open_output_stream(path) as file:
         tokens, position = 0, file.write(header)
         for batch in chain([first], batches):
@@ -199,7 +199,7 @@ def _read_frames(batches: Batches, store: Broadcast, id_bytes: int) -> Iterator[
         shards, offsets, lengths = (batch[name].to_numpy() for name in ("shard", "offset", "length"))
         starts = run_starts(shards, offsets - offsets_of(lengths)[:-1], offsets // _READ_BYTES)
         for first, last in pairwise([*starts, len(batch)]):
-            system, path = _reach(files[shards[first]])
+            system, path = reach(files[shards[first]])
             ends = offsets_of(lengths[first:last])
             with system.open_input_file(path) as file:
                 if file.read(len(header)) != header:
@@ -213,11 +213,3 @@ def _read_frames(batches: Batches, store: Broadcast, id_bytes: int) -> Iterator[
 
 def _header(dictionary: bytes) -> bytes:
     return _MAGIC + hashlib.sha256(dictionary).digest()
-
-
-def _reach(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
