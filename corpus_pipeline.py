@@ -12,7 +12,7 @@ from martwright.llm.exact_dedup import drop_exact_copies
 from martwright.llm.quality import drop_low_quality
 from martwright.llm.queries import standard_mix, standard_packing, standard_quality_model
 from martwright.llm.simhash import drop_near_copies
-from martwright.storage.scratch import spilled
+from martwright.storage.scratch import release, spilled
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the source's documents. Each result is written to shared scratch space and read again."""
+    """Apply the stages to the source's documents.
+
+    Each result is written as Parquet to shared scratch space, and removed once the next one is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spilled(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        earlier, docs = docs, spilled(stage(spark, docs, sf_dir))
+        if number:
+            release(earlier)
     return docs
