@@ -89,13 +89,7 @@ class StreamJob:
 
     def keep_counts(self, counts: DataFrame) -> DataFrame:
         """After every batch, upsert the running counts that it changed, keyed by their first column."""
-        key, *others = counts.columns
-
-        # Counts only grow, so the greatest is the latest, and a repeated batch changes nothing.
-        def fold(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in others))
-
-        table = KeyedTable(self.warehouse, self.table, counts.schema, fold)
+        table = KeyedTable(self.warehouse, self.table, counts.schema, _latest_counts)
         self.for_each_batch(counts, lambda batch, _: table.upsert(batch), "update")
         return table.read()
 
@@ -145,3 +139,14 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def live_counts(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current rows of a table that ``keep_counts`` maintains, such as ``live.daily_orders``."""
+    return KeyedTable(warehouse, name, warehouse.read(name).schema, _latest_counts).read()
+
+
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """Counts only grow, so the greatest is the latest, and a repeated batch changes nothing."""
+    key, *counts = rows.columns
+    return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in counts))
