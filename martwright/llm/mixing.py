@@ -65,7 +65,8 @@ class Mix:
         their copies, and rows without an id, which cannot be found again, are left out.
         """
         wanted = self.usage().groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-        rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(spilled(wanted.where("copies > 0")), "doc_id")
+        wanted = spilled(wanted.where("copies > 0"))
+        rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(wanted, "doc_id")
         return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
     def blocks(self) -> DataFrame:
