@@ -43,9 +43,14 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def sample_by_id(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """At most so many rows, chosen by a hash of ``doc_id`` and so alike under any partitioning."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), *rows.columns).limit(most)
+def sample_by_id(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
+    """At most so many rows, those with the least hashes of their ids, and so alike under any partitioning.
+
+    A cut-off on the hash first leaves a few times that number, however many tasks read the rows.
+    """
+    share = 4 * (most + 10) / max(rows.count(), 1)
+    likely = rows.where(F.xxhash64(key) <= (share - 0.5) * 2.0**64)
+    return likely.orderBy(F.xxhash64(key), *rows.columns).limit(most)
 
 
 def sample_texts(docs: DataFrame, most: int) -> DataFrame:

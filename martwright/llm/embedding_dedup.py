@@ -6,6 +6,10 @@ et al., "Succinct nearest neighbor search" (2013), for the index.
 
 Pivots are seeded Gaussian points, and nearness to them is by inner product. The chance of finding a
 pair then depends on its angle alone: not on the dimension, the number of vectors or their clusters.
+
+A large crowd of near copies would fill its lists with pairs. But vectors within half the allowed
+angle of one centre all link, by the triangle inequality. Such a clique is counted as a whole, and
+the index compares its members only with outsiders.
 """
 
 import math
@@ -16,15 +20,18 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import Batches, map_batches, offsets_of
-from martwright.llm.linking import Forest, component_ids, in_tiles, whole_tiles
+from martwright.llm.batches import Batches, broadcast, map_batches, offsets_of
+from martwright.llm.corpus import sample_by_id
+from martwright.llm.linking import Forest, Tiling, component_ids, whole_tiles
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import spilled
 
 _BLOCK_ROWS = 128
+_ROUNDING_MARGIN = 1e-9
 _HAS_DIRECTION = """
     forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)
 """
@@ -77,6 +84,7 @@ def near_duplicate_vectors(
     *,
     tile_rows: int = 1024,
     pivots_per_list: int | None = None,
+    sample_vectors: int = 2048,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, reaches the minimum.
 
@@ -87,8 +95,9 @@ def near_duplicate_vectors(
     and vectors of different lengths never link. Equal vectors, repeated rows among them, are
     searched as one and all link with each other. A null id names no component.
 
-    A list of more than ``tile_rows`` is searched by several tasks. Neither that nor
-    ``pivots_per_list``, by default chosen from the number of vectors, changes the result.
+    A list of more than ``tile_rows`` is searched by several tasks, and crowds of that size are looked
+    for in a sample of at most ``sample_vectors``. Neither these nor ``pivots_per_list``, by default
+    chosen from the number of vectors, can lose a link.
     """
     kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.selectExpr("cast(vec_id as bigint) as vec_id", f"cast(embedding as {kind}) as embedding")
@@ -99,12 +108,16 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    described = f"embedding {kind}, least_id bigint, copies bigint, node bigint, pivots array<int>"
-    nodes = spilled(map_batches(distinct, partial(_describe, index=index), described))
+    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    centres = _crowd_centres(rows, min_cosine, tile_rows, sample_vectors)
+    describe = partial(_describe, index=index, centres=broadcast(vectors.sparkSession, centres), min_cosine=half_angle)
+    described = f"embedding {kind}, least_id bigint, copies bigint, node bigint, pivots array<int>, clique bigint"
+    nodes = spilled(map_batches(distinct, describe, described))
 
     postings = _postings(nodes, index, pivots_per_list or index.pivots_per_list(nodes.count(), tile_rows))
     search = partial(_search, index=index, min_cosine=min_cosine)
-    forests = spilled(map_batches(in_tiles(postings, tile_rows), search, "node bigint, root bigint, links bigint"))
+    found = map_batches(Tiling(postings, tile_rows).rows(), search, "node bigint, root bigint, links bigint")
+    forests = spilled(found.union(_clique_stars(nodes)) if centres else found)
     linked = forests.groupBy("node").agg(F.sum("links").alias("links")).join(component_ids(nodes, forests), "node")
     shared = spilled(
         nodes.join(linked, "node", "left")
@@ -129,15 +142,52 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _describe(batches: Batches, index: PivotIndex) -> Iterator[list]:
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = _rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _crowd_centres(rows: DataFrame, min_cosine: float, crowd_rows: int, most: int) -> dict[int, np.ndarray]:
+    """By dimension, the unit centres of the crowds that, going by a sample, have more than ``crowd_rows``."""
+    sample = sample_by_id(rows, most, "vec_id").toArrow()["embedding"].combine_chunks().drop_null()
+    enough = max(crowd_rows * min(most / max(rows.count(), 1), 1), 2)
+    dimensions, centres = sample.value_lengths().to_numpy(), {}
+    for dimension in np.unique(dimensions).tolist():
+        vectors, found = _unit(_matrix(sample.filter(dimensions == dimension))), []
+        linked = vectors @ vectors.T >= min_cosine
+        waiting = linked.sum(axis=1) > enough
+        for row in np.argsort(-linked.sum(axis=1), kind="stable"):
+            if waiting[row]:
+                found.append(vectors[linked[row]].mean(axis=0))
+                waiting &= ~linked[row]
+        if found:
+            centres[dimension] = _unit(np.array(found))
+    return centres
+
+
+def _describe(batches: Batches, index: PivotIndex, centres: Broadcast, min_cosine: float) -> Iterator[list]:
+    """Add each vector's ``pivots``, and a positive ``clique`` number if it is that close to a centre."""
     for batch in batches:
         dimensions = batch["embedding"].value_lengths().to_numpy()
-        pivots = np.empty((len(batch), index.nearest), np.int32)
-        for dimension in np.unique(dimensions):
-            points, rows = index.points(dimension), np.flatnonzero(dimensions == dimension)
-            for block in _blocks(rows):
-                pivots[block] = index.permutations(_matrix(batch["embedding"].take(block)), points)
-        yield [*batch.columns, pa.FixedSizeListArray.from_arrays(pivots.ravel(), index.nearest)]
+        pivots, cliques = np.empty((len(batch), index.nearest), np.int32), np.zeros(len(batch), np.int64)
+        for dimension in np.unique(dimensions).tolist():
+            points = index.points(dimension)
+            for block in _blocks(np.flatnonzero(dimensions == dimension)):
+                vectors = _matrix(batch["embedding"].take(block))
+                pivots[block] = index.permutations(vectors, points)
+                if dimension in centres.value:
+                    cosines = _unit(vectors) @ centres.value[dimension].T
+                    cliques[block] = (dimension << 32 | cosines.argmax(axis=1)) * (cosines.max(axis=1) >= min_cosine)
+        listed = pa.FixedSizeListArray.from_arrays(pivots.ravel(), index.nearest)
+        yield [*batch.columns, listed, pa.array(cliques, mask=cliques == 0)]
+
+
+def _clique_stars(nodes: DataFrame) -> DataFrame:
+    """The links inside cliques, as the search reports its own. There are fewer cliques than sampled vectors."""
+    members = nodes.where("clique is not null")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    stars = members.join(F.broadcast(cliques), "clique").selectExpr("node", "root", "size - copies as links")
+    return stars.where("links > 0")
 
 
 def _postings(nodes: DataFrame, index: PivotIndex, pivots_per_list: int) -> DataFrame:
@@ -152,6 +202,7 @@ def _postings(nodes: DataFrame, index: PivotIndex, pivots_per_list: int) -> Data
         "copies",
         "embedding",
         "pivots",
+        "clique",
         "aggregate(choice, 0L, (bits, rank) -> bits | shiftleft(1L, rank)) as ranks",
         "xxhash64(size(embedding), sort_array(transform(choice, rank -> pivots[rank]))) as bucket",
     )
@@ -160,7 +211,7 @@ def _postings(nodes: DataFrame, index: PivotIndex, pivots_per_list: int) -> Data
 def _search(batches: Batches, index: PivotIndex, min_cosine: float) -> Iterator[tuple]:
     for rows, offsets in whole_tiles(batches):
         nodes, copies, ranks, sides = (rows[name].to_numpy() for name in ("node", "copies", "ranks", "side"))
-        pivots, forest = _matrix(rows["pivots"]), Forest(nodes)
+        pivots, cliques, forest = _matrix(rows["pivots"]), rows["clique"].fill_null(0).to_numpy(), Forest(nodes)
         links = np.zeros(len(forest.nodes), np.int64)
         for start, end in pairwise(offsets):
             if end - start < 2:
@@ -168,6 +219,7 @@ def _search(batches: Batches, index: PivotIndex, min_cosine: float) -> Iterator[
             tile = slice(start, end)
             for one, other in _candidates(nodes[tile], pivots[tile], ranks[tile], sides[tile], index.shared):
                 close = _cosines(_matrix(rows["embedding"][tile]), one, other) >= min_cosine
+                close &= (cliques[tile][one] != cliques[tile][other]) | (cliques[tile][one] == 0)
                 one, other = one[close] + start, other[close] + start
                 forest.link(one, other)
                 np.add.at(links, forest.node_of_row[one], copies[other])

@@ -18,33 +18,59 @@ from martwright.operators.joins import lookup
 from martwright.storage.scratch import spilled
 
 
-def in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal postings of ``bucket`` and ``node`` to tasks, so that any two of a bucket meet in one ``tile``.
+class Tiling:
+    """Deals postings of ``bucket`` and ``node`` to tasks, so that any two of a bucket meet in one ``tile``.
 
     A bucket of more than ``tile_rows`` is hashed into parts of about that size, and every two parts
-    form a tile of their own, as does each part alone. Two rows of a tile are to be compared if
-    their ``side`` values add up to 0. The rows come sorted by bucket and tile.
+    form a tile of their own, as does each part alone. That takes ``extra_rows`` copies of postings,
+    which is None if no bucket is so large.
+
+    Postings may name a ``clique`` of nodes that are known to link with one another. The largest
+    clique of a bucket gets parts of its own, which meet only the others, so it costs no more than
+    in proportion to its size.
     """
-    sizes = postings.groupBy("bucket").count().where(F.col("count") > tile_rows)
-    crowded = spilled(sizes.selectExpr("bucket", f"ceil(count / {tile_rows}) as parts"))
-    if crowded.isEmpty():
-        tiled = postings.selectExpr("*", "0L as tile", "0Y as side")
-    else:
-        tiled = (
-            lookup(postings, crowded, ["bucket"])
-            .fillna({"parts": 1})
-            .selectExpr("*", "pmod(xxhash64(node), parts) as part", "explode(sequence(0, parts - 1)) as other")
-            .selectExpr(
-                *postings.columns,
-                "least(part, other) * parts + greatest(part, other) as tile",
-                "cast(sign(part - other) as tinyint) as side",
-            )
+
+    def __init__(self, postings: DataFrame, tile_rows: int):
+        self._postings = postings
+        if "clique" in postings.columns:
+            largest = "max(if(clique is null, null, (count, clique)))"
+            sizes = postings.groupBy("bucket", "clique").count().groupBy("bucket")
+            measures = "sum(count) as size", f"{largest}.clique as crowd", f"zeroifnull({largest}.count) as crowd_size"
+            self._in_crowd = "clique = crowd"
+        else:
+            sizes, measures = postings.groupBy("bucket"), ("count(*) as size", "0L as crowd_size")
+            self._in_crowd = "false"
+        self._crowded = spilled(
+            sizes.agg(*map(F.expr, measures))
+            .where(F.col("size") > tile_rows)
+            .withColumn("parts", F.expr(f"greatest(ceil((size - crowd_size) / {tile_rows}), 1)"))
+            .withColumn("crowd_parts", F.ceil(F.col("crowd_size") / tile_rows))
         )
-    return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
+        copies = "size * (parts - 1D) + double(size - crowd_size) * crowd_parts"
+        self.extra_rows = self._crowded.selectExpr(f"sum({copies})").first()[0]
+
+    def rows(self) -> DataFrame:
+        """The postings sorted by bucket and tile. Two of a tile are compared if their ``side`` values add up to 0."""
+        if self.extra_rows is None:
+            tiled = self._postings.selectExpr("*", "0L as tile", "0Y as side")
+        else:
+            crowd, draw = self._in_crowd, "xxhash64(node)"
+            tiled = (
+                lookup(self._postings, self._crowded, ["bucket"])
+                .fillna({"parts": 1, "crowd_parts": 0})
+                .withColumn("part", F.expr(f"if({crowd}, parts + pmod({draw}, crowd_parts), pmod({draw}, parts))"))
+                .withColumn("other", F.expr(f"explode(sequence(0, parts + if({crowd}, 0, crowd_parts) - 1))"))
+                .selectExpr(
+                    *self._postings.columns,
+                    "least(part, other) * (parts + crowd_parts) + greatest(part, other) as tile",
+                    "cast(sign(part - other) as tinyint) as side",
+                )
+            )
+        return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
 
 
 def whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows of ``in_tiles`` in batches that split no tile, each with the offsets of its tiles."""
+    """The rows of a ``Tiling`` in batches that split no tile, each with the offsets of its tiles."""
     waiting = None
     for batch in filter(len, batches):
         rows = batch if waiting is None else pa.concat_batches([waiting, batch])

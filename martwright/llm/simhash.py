@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from martwright.llm.batches import Batches, map_batches, map_texts
 from martwright.llm.corpus import without_ids
-from martwright.llm.linking import Forest, component_ids, in_tiles, whole_tiles
+from martwright.llm.linking import Forest, Tiling, component_ids, whole_tiles
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import spilled
 
@@ -32,6 +32,7 @@ _SHINGLES_AT_ONCE = 65_535
 _SLICE_BYTES = 4 << 20
 _PIVOT_SEED = 1
 _CELL_ROWS = 64
+_WIDEST_ZONE = 3
 _COORDINATES_AT_ONCE = 12
 
 
@@ -99,10 +100,9 @@ def link_fingerprints(
         .groupBy("node")
         .agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     )
-    families = pivot_families(max_distance, nodes.count() / cell_rows)
-    postings = nodes.selectExpr("node", f"explode(array({', '.join(map(_cell, families))})) as bucket")
+    families, tiling = _layout(nodes, max_distance, cell_rows, tile_rows)
     search = partial(_search, pivots=_interleaved(families), max_distance=max_distance)
-    forests = map_batches(in_tiles(postings, tile_rows), search, "node bigint, root bigint")
+    forests = map_batches(tiling.rows(), search, "node bigint, root bigint")
     shared = spilled(
         nodes.join(component_ids(nodes, forests), "node", "left")
         .where("copies > 1 or component_id is not null")
@@ -113,13 +113,12 @@ def link_fingerprints(
     )
 
 
-def pivot_families(max_distance: int, cells: float) -> list[np.ndarray]:
-    """Families of pivots, each of which tells about that many cells apart, as far as 64 bits allow.
+def pivot_families(max_distance: int, width: int) -> list[np.ndarray]:
+    """A family of pivots for each zone of ``width`` segments.
 
-    The bits are cut into ``max_distance`` more segments than a zone has, and every choice of
-    segments is a zone. The differing bits of a close pair cannot touch them all.
+    The bits are cut into ``max_distance`` more segments than that, and every choice of segments is
+    a zone. The differing bits of a close pair cannot touch them all.
     """
-    width = next((width for width in (1, 2) if 2 ** (_BITS * width / (max_distance + width)) >= cells), 3)
     segments = np.array_split(np.uint64(1) << np.arange(_BITS, dtype=np.uint64), max_distance + width)
     random = np.random.default_rng(_PIVOT_SEED)
     families = []
@@ -134,6 +133,24 @@ def distance_table(prints: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.bitwise_count(prints[:, None] ^ pivots).view(np.int8)
 
 
+def _layout(nodes: DataFrame, max_distance: int, cell_rows: float, tile_rows: int) -> tuple[list[np.ndarray], Tiling]:
+    """The narrowest zones whose cells are small enough. Wider ones give smaller cells, but more families.
+
+    Cells grow with the number of fingerprints, and around a crowd of near copies. Such a crowd
+    varies in few bits, so wider zones break it up, where tiles would grow with its square.
+    """
+    count = nodes.count()
+    for width in range(1, _WIDEST_ZONE + 1):
+        if width < _WIDEST_ZONE and count > cell_rows * 2 ** (_BITS * width / (max_distance + width)):
+            continue
+        families = pivot_families(max_distance, width)
+        cells = f"explode(array({', '.join(map(_cell, families))})) as bucket"
+        tiling = Tiling(nodes.selectExpr("node", cells), tile_rows)
+        if (tiling.extra_rows or 0) <= 2 * len(families) * count:
+            break
+    return families, tiling
+
+
 def _cell(family: np.ndarray) -> str:
     """SQL for a hash of the distances to a family, each taken relative to the first."""
     first, *others = (f"bit_count(node ^ {pivot}L)" for pivot in family.view(np.int64))

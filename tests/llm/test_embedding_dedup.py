@@ -5,6 +5,7 @@ import pytest
 
 from martwright.frames import literal_rows
 from martwright.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
+from martwright.llm.linking import Tiling
 from martwright.llm.queries import embedding_near_dedup
 from tests.llm.support import cluttered, least_reachable
 from tests.support import assert_rows
@@ -65,6 +66,22 @@ def test_every_candidate_counts_once_in_any_layout(spark, as_if_huge, tile_rows,
     assert_rows(found, brute_force(vectors, eligible))
 
 
+def test_tight_crowds_are_counted_exactly_with_their_fringes(spark, as_if_huge):
+    chance = np.random.default_rng(3)
+    base = unit(chance.standard_normal((200, 32)))
+    crowds = [turned(base[[row] * size], cosine, chance) for row, size, cosine in [(0, 300, 0.99), (1, 60, 0.999)]]
+    vectors = np.vstack([*crowds, base, crowds[0][:9], turned(base[[0] * 30], 0.92, chance)])
+    index = PivotIndex(pivots=256, shared=1)
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), 0.9, index, tile_rows=25)
+    assert_rows(found, brute_force(vectors))
+
+
+def test_a_clique_is_tiled_in_proportion_to_its_size(spark):
+    postings = spark.range(10_050).selectExpr("id as node", "0L as bucket", "if(id < 50, null, 7L) as clique")
+    sizes = [row["count"] for row in Tiling(postings, tile_rows=100).rows().groupBy("tile").count().collect()]
+    assert max(sizes) < 300 and sum(sizes) == 10_000 + 50 * 101
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     rows = [

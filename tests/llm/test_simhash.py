@@ -6,12 +6,14 @@ import pytest
 import xxhash
 
 from martwright.frames import literal_rows
-from martwright.llm.linking import in_tiles
+from martwright.llm.linking import Tiling
 from martwright.llm.queries import simhash_near_dedup
 from martwright.llm.simhash import distance_table, drop_near_copies, link_fingerprints, near_copies, pivot_families
 from tests.llm.support import ODD_ROWS, cluttered, documents, least_reachable, prose
 from tests.support import assert_rows
 
+LAYOUTS = [(3, 64, 16), (3, 64, 150), (3, 1e-9, 1024), (5, 0.01, 40)]
+
 
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
@@ -47,7 +49,7 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids if doc_id not in (2, 3, 31)])
 
 
-@pytest.mark.parametrize(("max_distance", "cell_rows", "tile_rows"), [(3, 64, 16), (3, 1e-9, 1024), (5, 0.01, 40)])
+@pytest.mark.parametrize(("max_distance", "cell_rows", "tile_rows"), LAYOUTS)
 def test_no_link_is_lost_in_any_layout(spark, as_if_huge, max_distance, cell_rows, tile_rows):
     chance = random.Random(max_distance)
 
@@ -67,13 +69,14 @@ def test_no_link_is_lost_in_any_layout(spark, as_if_huge, max_distance, cell_row
 
 def test_pivots_discard_nearly_all_unrelated_pairs():
     prints = np.random.default_rng(0).integers(2**64, size=2000, dtype=np.uint64) << np.uint64(16)
-    table = distance_table(prints, np.concatenate(pivot_families(3, cells=1)))
+    table = distance_table(prints, np.concatenate(pivot_families(3, width=1)))
     assert (np.abs(table[:1000] - table[1000:]).max(axis=1) > 3).mean() > 0.99
 
 
 def test_a_crowded_bucket_is_split_into_small_tiles(spark):
-    tiles = in_tiles(spark.range(1000).selectExpr("id as node", "0L as bucket"), tile_rows=100)
-    assert max(row["count"] for row in tiles.groupBy("tile").count().collect()) < 300
+    tiling = Tiling(spark.range(1000).selectExpr("id as node", "0L as bucket"), tile_rows=100)
+    sizes = [row["count"] for row in tiling.rows().groupBy("tile").count().collect()]
+    assert max(sizes) < 300 and sum(sizes) == 1000 + tiling.extra_rows
 
 
 def test_no_documents(spark):
