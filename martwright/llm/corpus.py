@@ -70,9 +70,7 @@ def sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     The ids are hashed into a bitmap of fixed size. A few unlisted documents are among the others,
     and more of them once the ids run into tens of millions, which costs time but no correctness.
     """
-    hashed = "xxhash64(cast(doc_id as bigint))"
-    cell = F.expr(f"pmod(shiftright({hashed}, 6), {_SIEVE_CELLS})")
-    bit = F.expr(f"shiftleft(1L, cast({hashed} & 63 as int))")
+    cell, bit = _sieve_place(_SIEVE_CELLS)
     sieve = F.broadcast(listed.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
     caught = (sieve["cell"] == cell) & (sieve["bits"].bitwiseAND(bit) != 0)
     return docs.join(sieve, caught, "left_anti"), docs.join(sieve, caught, "left_semi")
@@ -83,3 +81,28 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     unwanted = spilled(unwanted.select("doc_id"))
     clear, doubtful = sift(docs, unwanted)
     return clear.union(doubtful.join(unwanted, doubtful["doc_id"] == unwanted["doc_id"], "left_anti"))
+
+
+def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each document, with all its columns, as many times as the ``copies`` that ``counts`` has for every id.
+
+    As in ``sift``, the ids are hashed into bitmaps of a fixed total size, one for each number of copies.
+    Only the documents that show up in several must be shuffled to look their number up.
+    """
+    counts = spilled(counts.where("doc_id is not null"))
+    numbers = range((counts.agg(F.max("copies")).first()[0] or 0) + 1)
+    cell, bit = _sieve_place(max(_SIEVE_CELLS // len(numbers), 1))
+    bitmaps = F.array([F.bit_or(F.when(F.col("copies") == number, bit).otherwise(0)) for number in numbers])
+    sieve = F.broadcast(counts.groupBy(cell.alias("cell")).agg(bitmaps.alias("bitmaps")))
+    possible = F.filter(F.lit(list(numbers)), lambda number: F.col("bitmaps")[number].bitwiseAND(bit) != 0)
+    rows = docs.where("doc_id is not null").select("doc_id", F.struct("*").alias("row"), cell.alias("cell"))
+    rows = rows.join(sieve, "cell").select("doc_id", "row", possible.alias("possible"))
+    clear = rows.where("size(possible) = 1").selectExpr("row", "possible[0] as copies")
+    doubtful = rows.where("size(possible) > 1").join(counts, "doc_id").select("row", "copies")
+    return clear.union(doubtful).select("row", F.expr("explode(array_repeat(0, copies))")).select("row.*")
+
+
+def _sieve_place(cells: int) -> tuple[Column, Column]:
+    """A document's cell and its bit there. Runs of 64 ids share a cell, so dense ids need few and hardly collide."""
+    run = "xxhash64(shiftright(bigint(doc_id), 6))"
+    return F.expr(f"pmod(shiftright({run}, 6), {cells})"), F.expr(f"shiftleft(1L, int(({run} ^ nvl(doc_id, 0)) & 63))")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import WORD, over_cores, whole_text
+from martwright.llm.corpus import WORD, over_cores, repeated, whole_text
 from martwright.operators.ordering import Running, running_by_block, running_by_range
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import spilled
@@ -61,13 +61,11 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix in whole documents: every input row, with all its columns, as often as its ``copies``.
 
-        This is for consumers that do their own packing. Rows that share an id each get the mean of
-        their copies, and rows without an id, which cannot be found again, are left out.
+        This is for consumers that do their own packing and shuffling. Rows that share an id each get
+        the mean of their copies, and rows without an id, which cannot be found again, are left out.
         """
         wanted = self.usage().groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-        wanted = spilled(wanted.where("copies > 0"))
-        rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(wanted, "doc_id")
-        return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        return repeated(self.docs, wanted)
 
     def blocks(self) -> DataFrame:
         """The mix in blocks: each ``shard`` and ``slot`` with its ``words``."""
