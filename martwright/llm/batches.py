@@ -1,6 +1,8 @@
 """Handing texts and models to Python tasks in portions of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -16,6 +18,8 @@ from martwright.llm.corpus import over_cores, whole_text
 
 MOST_SLICE_ROWS = 2048
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -35,13 +39,22 @@ def broadcast(spark: SparkSession, value) -> Broadcast:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
-    """``mapInArrow`` for work that yields plain lists of columns, which are given the schema's types."""
+    """``mapInArrow`` for work that yields plain lists of columns, which are given the schema's types.
+
+    A batch is held several times over outside the JVM's heap, so unless the session has chosen a
+    size for them, it is given one far below Spark's 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     parsed = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(parsed)
 
     def run(batches: Batches) -> Batches:
+        # With one allocator, Arrow and NumPy reuse each other's freed memory.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, parsed)
 
@@ -93,3 +106,9 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     starts = np.ones(len(columns[0]), bool)
     starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(starts)
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would otherwise sit on its peak memory through all later stages."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
