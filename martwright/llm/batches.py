@@ -50,8 +50,6 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     arrow_schema = to_arrow_schema(parsed)
 
     def run(batches: Batches) -> Batches:
-        # With one allocator, Arrow and NumPy reuse each other's freed memory.
-        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
         _return_free_memory()
@@ -110,5 +108,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def _return_free_memory() -> None:
     """A worker outlives its task, and would otherwise sit on its peak memory through all later stages."""
+    pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
