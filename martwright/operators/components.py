@@ -7,7 +7,8 @@ number of edges never grows, and a chain of n nodes collapses in about log n pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import count_keys, lookup
+from martwright.operators.joins import lookup
+from martwright.session import shuffle_partitions
 from martwright.storage.scratch import release, spilled
 
 
@@ -16,33 +17,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves, and nodes linked only to themselves, get no row.
     """
-    links = spilled(edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root").distinct())
-    while not _only_stars(links):
-        earlier, links = links, spilled(_small_star(_large_star(links), keys_like=links))
-        release(earlier)
-    return links
+    links = spilled(edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root"))
+    while True:
+        unsettled = spilled(_unsettled(links))
+        if not (most_links := unsettled.agg(F.max("links")).first()[0]):
+            return links
+        earlier, links = links, spilled(_small_star(_large_star(links, unsettled), links, most_links))
+        release(earlier, unsettled)
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have several roots, or both a root and followers, with their ``links`` and ``least`` root.
+
+    Most nodes soon have neither, so this table is usually small enough to broadcast.
+    """
+    return (
+        links.selectExpr("stack(2, node, root, root, null) as (node, root)")
+        .groupBy("node")
+        .agg(F.expr("count(root) as links"), F.expr("count(*) as ends"), F.expr("min(root) as least"))
+        .where("links > 0 and ends > 1")
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Move the lesser end of every link on to that end's own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("node", "root")
+    onward = unsettled.selectExpr("node as root", "least")
     return lookup(links, onward, ["root"]).selectExpr("node", "coalesce(least, root) as root")
 
 
-def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
-    """Attach every node and all its lesser neighbours to the least of them."""
-    return (
-        lookup(links, _least_neighbours(links), ["node"], "inner", keys_like=keys_like)
-        .selectExpr("if(root = least, node, root) as node", "least as root")
-        .distinct()
-    )
+def _small_star(links: DataFrame, keys_like: DataFrame, most_links: int) -> DataFrame:
+    """Attach every node and all its lesser neighbours to the least of them.
 
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node has one root at most, and no root has a root of its own."""
-    ends = count_keys([links, links.selectExpr("root as node")], ["node"])
-    return ends.where("side_rows[0] > 1 or (side_rows[0] = 1 and side_rows[1] > 0)").isEmpty()
+    One shuffle does it, unless a node has more links than an average task would get.
+    """
+    if most_links <= keys_like.count() / shuffle_partitions(links.sparkSession):
+        placed = links.repartition("node").distinct().withColumn("least", F.expr("min(root) over (partition by node)"))
+    else:
+        least = links.groupBy("node").agg(F.min("root").alias("least"))
+        placed = lookup(links.distinct(), least, ["node"], "inner", keys_like=keys_like)
+    return placed.selectExpr("if(root = least, node, root) as node", "least as root")
