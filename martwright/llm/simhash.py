@@ -10,7 +10,8 @@ pair's distances to the family then differ by one constant, so the two fall into
 the table. Searching each cell by itself therefore loses no link.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -28,7 +29,9 @@ from martwright.storage.scratch import spilled
 
 _BITS = 64
 _SHINGLE_SEED = 42
-_SHINGLES_AT_ONCE = 65_535
+_WHITE_SPACE = re.compile(rb"\s")
+# A stretch has few enough shingles for their votes to be counted in 16 bits.
+_STRETCH_BYTES = 1 << 16
 _SLICE_BYTES = 4 << 20
 _PIVOT_SEED = 1
 _CELL_ROWS = 64
@@ -42,15 +45,12 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are parted by ASCII white space, and A-Z are lower-cased. Repeated shingles count each time.
     A text of fewer words is one shingle, and a text of none has the fingerprint 0.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SHINGLE_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -133,6 +133,20 @@ def distance_table(prints: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.bitwise_count(prints[:, None] ^ pivots).view(np.int8)
 
 
+def _shingles_by_stretch(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """Every shingle once. Words take many times their length in memory, so only one stretch is split at a time."""
+    words, start, too_few = [], 0, True
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + _STRETCH_BYTES)
+        end = gap.start() if gap else len(text)
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(islice(words, first, None) for first in range(width))))
+            words, too_few = words[len(words) - width + 1 :], False
+    if words and too_few:
+        yield [b" ".join(words)]
+
+
 def _layout(nodes: DataFrame, max_distance: int, cell_rows: float, tile_rows: int) -> tuple[list[np.ndarray], Tiling]:
     """The narrowest zones whose cells are small enough. Wider ones give smaller cells, but more families.
 

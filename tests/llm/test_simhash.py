@@ -1,11 +1,16 @@
 import random
 import re
+import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from martwright.frames import literal_rows
+from martwright.llm import simhash
 from martwright.llm.linking import Tiling
 from martwright.llm.queries import simhash_near_dedup
 from martwright.llm.simhash import distance_table, drop_near_copies, link_fingerprints, near_copies, pivot_families
@@ -49,6 +54,21 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids if doc_id not in (2, 3, 31)])
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.text("aBé \n\x0b\x1c\u00a0", max_size=40), st.integers(1, 12))
+def test_shingles_reach_across_stretches(text, stretch_bytes):
+    with patch.object(simhash, "_STRETCH_BYTES", stretch_bytes):
+        assert simhash.fingerprint(text.encode()) == signed(plain_fingerprint(text))
+
+
+def test_a_long_text_needs_less_memory_than_its_own_size():
+    text = b"a " * 2_000_000
+    tracemalloc.start()
+    found, (_, peak) = simhash.fingerprint(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == signed(plain_fingerprint("a a a")) and peak < len(text)
+
+
 @pytest.mark.parametrize(("max_distance", "cell_rows", "tile_rows"), LAYOUTS)
 def test_no_link_is_lost_in_any_layout(spark, as_if_huge, max_distance, cell_rows, tile_rows):
     chance = random.Random(max_distance)
