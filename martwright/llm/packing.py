@@ -23,6 +23,7 @@ from martwright.llm.batches import (
     text_slices,
 )
 from martwright.llm.tokenizing import SLICE_BYTES, TextEncoder, pack_ids
+from martwright.storage.scratch import spilled
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 _SEQUENCE_BITS = 33
@@ -94,10 +95,15 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its packed ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: ``sequence_id``, its packed ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    The pieces are stored before they are shuffled. A packing task that is run again may get its rows in
+    another order, and sequences gathered from both attempts would lose some pieces and repeat others.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
-        pieces.groupBy("sequence_id")
+        spilled(pieces.select("sequence_id", "offset", "doc_id", "ids"))
+        .groupBy("sequence_id")
         .agg(in_order)
         .selectExpr(
             "sequence_id",

@@ -69,5 +69,11 @@ def test_odd_rows_in_several_tasks(spark, encoder):
     assert_rows(assemble_sequences(found).select("sequence_id", "ids"), joined)
 
 
+def test_a_lost_shuffle_is_not_made_up_by_packing_again(spark, encoder):
+    pieces = pack_documents(documents(spark, ODD_ROWS[:5]).repartition(2), encoder, 64)
+    assert "MapInArrow" in plan_of(pieces) and "MapInArrow" not in plan_of(assemble_sequences(pieces))
+
+
 def test_no_documents(spark, encoder):
-    assert pack_documents(documents(spark, []), encoder).isEmpty()
+    pieces = pack_documents(documents(spark, []), encoder)
+    assert pieces.isEmpty() and assemble_sequences(pieces).isEmpty()
