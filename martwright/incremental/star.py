@@ -1,4 +1,4 @@
-"""Adding deliveries to a stored star, without rebuilding it or moving any key."""
+"""Adding deliveries to a stored star, without rebuilding it or moving any dimension's keys."""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from martwright.cleaning.tables import CLEANED_TABLES, CleanedTable
 from martwright.concurrency import map_concurrently
+from martwright.frames import union_all
+from martwright.operators.joins import lookup
 from martwright.star import fact
 from martwright.star.builder import StarBuilder
 from martwright.star.constraints import enforce_keys
 from martwright.star.dimensions import DIMENSIONS, Dimension
 from martwright.star.fact import FACT_INPUTS, FACT_KEY, Grain, build_fact
 from martwright.storage.files import Location
-from martwright.storage.warehouse import StoredTable, Warehouse
+from martwright.storage.scratch import spilled
+from martwright.storage.warehouse import VERSION, StoredTable, Warehouse
 
 _FACT = Grain.ORDER.value
 
@@ -33,32 +36,53 @@ def incremental_fact_load(
     The first delivery must have all tables; a later one may have any of them. A load is known by its
     name, by default the source's path, and is never applied twice.
     """
-    delivered = {table: table.read_raw(spark, source) for table in CLEANED_TABLES if table.is_in(spark, source)}
-    return apply_delivery(Warehouse(spark, output), load_name or Location(spark, source).qualified(), delivered)
+    return apply_delivery(Warehouse(spark, output), *_delivery(spark, source, load_name))
+
+
+def late_line_load(
+    spark: SparkSession, source: str, output: str | None = None, *, load_name: str | None = None
+) -> DataFrame:
+    """Add a delivery to the star, and restate the stored orders for which it brings late rows.
+
+    This is ``incremental_fact_load`` for prices, products, delays, offers and sellers that may come
+    after their order. Such an order's fact rows are replaced by those that it would get if it were
+    new, so they have new keys and this load's ``load_no``. All other rows stay as they are.
+    """
+    return apply_delivery(Warehouse(spark, output), *_delivery(spark, source, load_name), restate=True)
 
 
-def apply_delivery(warehouse: Warehouse, name: str, delivered: Delivered) -> DataFrame:
+def apply_delivery(warehouse: Warehouse, name: str, delivered: Delivered, *, restate: bool = False) -> DataFrame:
     """Extend the cleaned layers, then the dimensions and the fact, by raw rows; or build them if there are none.
 
     New records get the next keys of their dimension, even under a known id. New orders are joined to
-    all stored lines, delays, offers and links. Stored fact rows never change, so lines that come
-    after their order wait for the next full refresh. The star and the record of the load are
-    published in one step, and a load that stopped before that is simply run again.
+    all stored lines, delays, offers and links. Without ``restate``, stored fact rows never change, so
+    lines that come after their order wait for the next full refresh. The star and the record of the
+    load are published in one step, and a load that stopped before that is simply run again.
     """
     facts = warehouse.find(_FACT)
     if facts is None:
         _build(warehouse, name, delivered)
     elif name not in _loads(facts):
-        _extend(warehouse, name, delivered, facts)
+        _extend(warehouse, name, delivered, facts, restate)
     first_keys = F.lit(list(_loads(warehouse.find(_FACT)).values()))
     return warehouse.read(_FACT).withColumn("load_no", F.size(F.filter(first_keys, lambda key: key <= F.col(FACT_KEY))))
 
 
+def _delivery(spark: SparkSession, source: str, name: str | None) -> tuple[str, Delivered]:
+    delivered = {table: table.read_raw(spark, source) for table in CLEANED_TABLES if table.is_in(spark, source)}
+    return name or Location(spark, source).qualified(), delivered
+
+
 def _loads(facts: StoredTable) -> dict[str, int]:
     """A fact that another job has built counts as one load without a name."""
     return facts.notes.get(_LOADS, {"": 1})
 
 
+def _pending(cleaned: StoredTable, facts: StoredTable) -> dict[str, list[str]]:
+    """By load, the versions of a cleaned table that have not reached the fact."""
+    return {load: rows for load, rows in cleaned.notes.get(_PENDING, {}).items() if load not in _loads(facts)}
+
+
 def _build(warehouse: Warehouse, name: str, delivered: Delivered) -> None:
     if missing := [table.raw_name for table in CLEANED_TABLES if table not in delivered]:
         raise ValueError(f"the first delivery lacks {', '.join(missing)}")
@@ -72,12 +96,12 @@ def _build(warehouse: Warehouse, name: str, delivered: Delivered) -> None:
     builder.publish(members.values(), warehouse.write(_FACT, builder.fact(members, inputs), **{_LOADS: {name: 1}}))
 
 
-def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: StoredTable) -> None:
+def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: StoredTable, restate: bool) -> None:
     def new_rows(table: CleanedTable) -> DataFrame:
         stored = warehouse.find(table.name)
         if table not in delivered or stored is None:
             return warehouse.read(table.name).limit(0)
-        pending = {load: rows for load, rows in stored.notes.get(_PENDING, {}).items() if load not in _loads(facts)}
+        pending = _pending(stored, facts)
         if name not in pending:
             written = warehouse.write(table.name, table.clean(delivered[table]))
             pending[name] = written.versions
@@ -96,12 +120,37 @@ def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: Stored
 
     new = dict(zip(CLEANED_TABLES, map_concurrently(warehouse.spark, new_rows, CLEANED_TABLES)))
     members = map_concurrently(warehouse.spark, grown, DIMENSIONS)
-    inputs = {each: warehouse.read(each.table.name) for each in FACT_INPUTS} | {fact.ORDERS: new[fact.ORDERS.table]}
-    first = _next_key(warehouse.read(facts), FACT_KEY)
+    orders, first = new[fact.ORDERS.table], _next_key(warehouse.read(facts), FACT_KEY)
+    if restate:
+        named = union_all(new[each.table].select("ORDER_ID") for each in FACT_INPUTS if each is not fact.ORDERS)
+        ids = spilled(named.dropna().distinct())
+        orders = orders.unionByName(_loaded_orders(warehouse, facts, ids))
+        facts = _without_orders(warehouse, facts, ids)
+    inputs = {each: warehouse.read(each.table.name) for each in FACT_INPUTS} | {fact.ORDERS: orders}
     rows = build_fact(inputs, dict(zip(DIMENSIONS, map(warehouse.read, members))))
     rows = rows.withColumn(FACT_KEY, F.col(FACT_KEY) + (first - 1))
     added = warehouse.write(_FACT, rows, **{_LOADS: _loads(facts) | {name: first}})
-    warehouse.publish(*members, warehouse.appended(added))
+    warehouse.publish(*members, warehouse.appended(added, facts))
+
+
+def _loaded_orders(warehouse: Warehouse, facts: StoredTable, ids: DataFrame) -> DataFrame:
+    """The cleaned rows of some orders, without those of unfinished loads."""
+    stored = warehouse.find(fact.ORDERS.table.name)
+    unfinished = replace(stored, versions=[version for load in _pending(stored, facts).values() for version in load])
+    rows, too_new = (lookup(warehouse.read(table), ids, ["ORDER_ID"], "inner") for table in (stored, unfinished))
+    return spilled(rows.exceptAll(too_new))
+
+
+def _without_orders(warehouse: Warehouse, facts: StoredTable, ids: DataFrame) -> StoredTable:
+    """The fact less some orders, not yet published. Only the folders that hold any of them are written again."""
+    placed = warehouse.read(facts, with_version=True).select("ORDER_ID", VERSION)
+    stale = [row[VERSION] for row in lookup(placed, ids, ["ORDER_ID"], "inner").select(VERSION).distinct().collect()]
+    if not stale:
+        return facts
+    rows = warehouse.read(replace(facts, versions=stale))
+    marked = lookup(rows, ids.withColumn("restated", F.lit(True)), ["ORDER_ID"])
+    rest = warehouse.write(_FACT, marked.where("restated is null").select(rows.columns))
+    return replace(facts, versions=[*(version for version in facts.versions if version not in stale), *rest.versions])
 
 
 def _next_key(rows: DataFrame, key: str) -> int:

@@ -38,7 +38,7 @@ from martwright.feeds.ingest import ingest_folders_strict, ingest_folders_tolera
 from martwright.incremental.history import order_staff_as_of, user_history
 from martwright.incremental.merchants import upsert_dim_merchant
 from martwright.incremental.orders import merge_order_deliveries
-from martwright.incremental.star import incremental_fact_load
+from martwright.incremental.star import incremental_fact_load, late_line_load
 from martwright.models.forecasts import product_demand_smoothing, sales_forecast_linear, seasonal_sales_forecast
 from martwright.models.product_types import infer_product_types
 from martwright.models.propensity import delay_risk_model, promo_uptake_model

@@ -83,12 +83,12 @@ class Warehouse:
         self.publish(table)
         return self.read(table)
 
-    def appended(self, rows: StoredTable) -> StoredTable:
-        """The current table with newly written rows added to it, ready to be published.
+    def appended(self, rows: StoredTable, earlier: StoredTable | None = None) -> StoredTable:
+        """A state of a table, by default the current one, with newly written rows added, ready to be published.
 
         Every append is a folder of its own. Whenever enough have piled up, they are rewritten as one.
         """
-        earlier = self.find(rows.name)
+        earlier = earlier or self.find(rows.name)
         table, settled = rows.after(earlier), earlier.notes.get(_SETTLED, 0) if earlier else 0
         versions, recent = table.versions, table.versions[settled:]
         if len(recent) >= _APPENDS_PER_REWRITE:

@@ -141,3 +141,32 @@ def test_delivery_extends_the_star_once_even_after_a_stop(spark, tmp_path, wareh
     users = warehouse.read("dw.dim_user").select("USER_REFERENCE_NUMBER", "USER_ID", "USER_JOB_TITLE")
     assert rows_of(users) == [(1, "U5", None), (2, "U1", "cook"), (3, "U5", None)]
     assert warehouse.find("dw.fact_order").versions[:-1] == stored
+
+
+def test_late_rows_restate_only_their_own_orders(spark, tmp_path, warehouse, monkeypatch, as_if_huge):
+    first = write_source(tmp_path / "first", order_data=[("O1",)], line_item_data_prices=[("O1", 1, "$1", "1")])
+    jobs.late_line_load(spark, first, warehouse.root)
+    untouched = warehouse.find("dw.fact_order").versions
+    hot_lines = [("O2", line, "$2", "1") for line in range(6)]
+    second = deliver(tmp_path / "second", 1, order_data=[("O2",), ("O3",), (None,)], line_item_data_prices=hot_lines)
+    jobs.late_line_load(spark, second, warehouse.root)
+    third = deliver(
+        tmp_path / "third",
+        1,
+        order_data=[("O4",)],
+        line_item_data_prices=[("O2", 6, "$3", "1"), ("O4", 1, "$4", "1"), ("O9", 1, "$9", "1"), (None, 1, "$8", "1")],
+        order_delays=[("O2", 5)],
+    )
+    stop_after_first_publish(monkeypatch, jobs.late_line_load, spark, third, warehouse.root)
+    assert warehouse.read("dw.fact_order").count() == 9
+    for _ in range(2):
+        fact = jobs.late_line_load(spark, third, warehouse.root)
+        assert rows_of(fact.select(fact.columns[0], "ORDER_ID", "ORDER_PRICE", "DELAY_IN_DAYS", "load_no")) == [
+            (1, "O1", 1.0, 0, 1),
+            (8, "O3", 0.0, 0, 2),
+            (9, None, 0.0, 0, 2),
+            *((key, "O2", 2.0, 5, 3) for key in range(10, 16)),
+            (16, "O2", 3.0, 5, 3),
+            (17, "O4", 4.0, 0, 3),
+        ]
+    assert warehouse.find("dw.fact_order").versions[:1] == untouched
