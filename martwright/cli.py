@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from types import ModuleType
 
 from martwright import jobs
 from martwright.session import build_session
@@ -12,12 +13,12 @@ from martwright.storage.scratch import remove_spilled
 _ROWS_SHOWN = 100
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job. Its help and its options come from the job's docstring and parameters."""
-    parser = argparse.ArgumentParser(prog="martwright", description="Run a warehouse job on Spark.")
+def build_parser(offered: ModuleType = jobs) -> argparse.ArgumentParser:
+    """One command per job of a module. Its help and its options come from the job's docstring and parameters."""
+    parser = argparse.ArgumentParser(prog=offered.__package__, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name in offered.__all__:
+        job = getattr(offered, name)
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("source", help="the folder to read")
@@ -40,13 +41,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: ModuleType = jobs) -> None:
     """Run one job, and save its result or show the start of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     name, cores, save = (options.pop(key) for key in ("job", "cores", "save"))
     spark = build_session(f"martwright {name}", cores)
     try:
-        result = getattr(jobs, name)(spark, **options)
+        result = getattr(offered, name)(spark, **options)
         if save:
             result.write.parquet(save)
         else:
