@@ -17,6 +17,19 @@ from martwright.llm.tokenizing import TextEncoder, tokenizer_file
 from martwright.llm.url_filter import Rule, judge_urls
 from martwright.storage.scratch import new_folder
 
+__all__ = [
+    "best_fit_packing",
+    "embedding_near_dedup",
+    "exact_dedup",
+    "language_predictions",
+    "quality_scores",
+    "secret_findings",
+    "simhash_near_dedup",
+    "source_mixing",
+    "token_output",
+    "url_verdicts",
+]
+
 URL_RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
