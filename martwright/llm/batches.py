@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,13 +39,8 @@ def broadcast(spark: SparkSession, value) -> Broadcast:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
-    """``mapInArrow`` for work that yields plain lists of columns, which are given the schema's types.
-
-    A batch is held several times over outside the JVM's heap, so unless the session has chosen a
-    size for them, it is given one far below Spark's 64 MB.
-    """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """``mapInArrow`` for work that yields plain lists of columns, which are given the schema's types."""
+    _keep_batches_small(rows.sparkSession)
     parsed = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(parsed)
 
@@ -57,19 +52,37 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     return rows.mapInArrow(run, parsed)
 
 
-def keyed_texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """An integer key and the text, never null and with any invalid UTF-8 replaced."""
-    return over_cores(docs).select(F.col(key).cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+def keyed_texts(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """``doc_id``, or another key under that name, and the text, never null and with any invalid UTF-8 replaced."""
+    key = F.col("doc_id").cast("bigint") if key is None else key
+    return over_cores(docs).select(key.alias("doc_id"), _valid_text().alias("text"))
 
 
-def map_texts(docs: DataFrame, work: Callable[[pa.Array], Sequence], schema: str, slice_bytes: int) -> DataFrame:
-    """One row per document: ``doc_id`` and the columns that ``work`` makes of a slice of texts."""
+def map_texts(
+    docs: DataFrame, work: Callable[[pa.Array], Sequence], schema: str, slice_bytes: int, key: Column | None = None
+) -> DataFrame:
+    """One row per row of ``keyed_texts``: ``doc_id`` and the columns that ``work`` makes of a slice of texts."""
 
     def run(batches: Batches) -> Iterator[Sequence]:
         for ids, texts in text_slices(batches, slice_bytes):
             yield ids, *work(texts)
 
-    return map_batches(keyed_texts(docs), run, f"doc_id bigint, {schema}")
+    keyed = keyed_texts(docs, key)
+    return map_batches(keyed, run, f"doc_id {dict(keyed.dtypes)['doc_id']}, {schema}")
+
+
+def filter_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray], slice_bytes: int) -> DataFrame:
+    """The documents, with all their columns, whose text ``passes``. Only texts go to Python, and only flags return."""
+    _keep_batches_small(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passing(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for (texts,) in text_slices((pa.record_batch({"text": column}) for column in columns), slice_bytes):
+            yield pa.array(passes(texts))
+        _return_free_memory()
+
+    # The mark keeps Spark from moving the work back to before the documents are dealt out.
+    return over_cores(docs).where(passing.asNondeterministic()(_valid_text()))
 
 
 def text_slices(batches: Batches, slice_bytes: int) -> Iterator[list[pa.Array]]:
@@ -106,6 +119,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text())
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """A batch is held several times over outside the JVM's heap, so Spark's default of 64 MB is far too much."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _return_free_memory() -> None:
     """A worker outlives its task, and would otherwise sit on its peak memory through all later stages."""
     pa.default_memory_pool().release_unused()

@@ -36,6 +36,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def identity() -> Column:
+    """Tells apart the rows that differ in id or text, even if their ids are null or alike. Sorts by id, nulls last."""
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash).alias("identity")
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and all other letters as they are."""
     # Translating is much slower than lower-casing, which gives the same for pure ASCII.
@@ -76,29 +82,29 @@ def sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.join(sieve, caught, "left_anti"), docs.join(sieve, caught, "left_semi")
 
 
-def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is null or not among the unwanted."""
-    unwanted = spilled(unwanted.select("doc_id"))
-    clear, doubtful = sift(docs, unwanted)
-    return clear.union(doubtful.join(unwanted, doubtful["doc_id"] == unwanted["doc_id"], "left_anti"))
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``identity`` is not among the unwanted."""
+    unwanted = spilled(unwanted.select("identity"))
+    clear, doubtful = sift(docs, unwanted.select("identity.doc_id"))
+    return clear.union(doubtful.join(unwanted, identity() == unwanted["identity"], "left_anti"))
 
 
 def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as many times as the ``copies`` that ``counts`` has for every id.
+    """Each document, with all its columns, as often as the ``copies`` that ``counts`` has for every ``identity``.
 
     As in ``sift``, the ids are hashed into bitmaps of a fixed total size, one for each number of copies.
     Only the documents that show up in several must be shuffled to look their number up.
     """
-    counts = spilled(counts.where("doc_id is not null"))
+    counts = spilled(counts).select("identity", "identity.doc_id", "copies")
     numbers = range((counts.agg(F.max("copies")).first()[0] or 0) + 1)
     cell, bit = _sieve_place(max(_SIEVE_CELLS // len(numbers), 1))
     bitmaps = F.array([F.bit_or(F.when(F.col("copies") == number, bit).otherwise(0)) for number in numbers])
     sieve = F.broadcast(counts.groupBy(cell.alias("cell")).agg(bitmaps.alias("bitmaps")))
     possible = F.filter(F.lit(list(numbers)), lambda number: F.col("bitmaps")[number].bitwiseAND(bit) != 0)
-    rows = docs.where("doc_id is not null").select("doc_id", F.struct("*").alias("row"), cell.alias("cell"))
-    rows = rows.join(sieve, "cell").select("doc_id", "row", possible.alias("possible"))
+    rows = docs.select("doc_id", identity(), F.struct("*").alias("row"), cell.alias("cell"))
+    rows = rows.join(sieve, "cell").select("identity", "row", possible.alias("possible"))
     clear = rows.where("size(possible) = 1").selectExpr("row", "possible[0] as copies")
-    doubtful = rows.where("size(possible) > 1").join(counts, "doc_id").select("row", "copies")
+    doubtful = rows.where("size(possible) > 1").join(counts, "identity").select("row", "copies")
     return clear.union(doubtful).select("row", F.expr("explode(array_repeat(0, copies))")).select("row.*")
 
 

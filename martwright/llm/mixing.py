@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import WORD, over_cores, repeated, whole_text
+from martwright.llm.corpus import WORD, identity, over_cores, repeated, whole_text
 from martwright.operators.ordering import Running, running_by_block, running_by_range
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import spilled
@@ -47,30 +47,22 @@ class Mix:
 
         ``taken`` counts its words in the output, and ``copies`` how often its middle word is among them.
         """
-        used = self.spans.groupBy("source_no", "position").agg(
-            F.sum("length").alias("taken"),
-            F.expr("count_if(size div 2 between start and start + length - 1)").alias("copies"),
-        )
-        return (
-            self.placed.join(used, ["source_no", "position"], "left")
-            .join(self.sources, "source_no")
-            .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
-            .fillna(0, ["taken", "copies"])
-        )
+        described = self._used().join(self.sources, "source_no")
+        return described.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
     def documents(self) -> DataFrame:
         """The mix in whole documents: every input row, with all its columns, as often as its ``copies``.
 
-        This is for consumers that do their own packing and shuffling. Rows that share an id each get
-        the mean of their copies, and rows without an id, which cannot be found again, are left out.
+        This is for consumers that do their own packing and shuffling. A null or repeated id makes no
+        difference, except that rows alike in both id and text each get the rounded mean of their copies.
         """
-        wanted = self.usage().groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+        wanted = self._used().groupBy("identity").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
         return repeated(self.docs, wanted)
 
     def blocks(self) -> DataFrame:
         """The mix in blocks: each ``shard`` and ``slot`` with its ``words``."""
         words = F.regexp_extract_all("text", F.lit(WORD), 0)
-        texts = self.docs.select(_identity(), whole_text().alias("text")).dropDuplicates(["identity"])
+        texts = self.docs.select(identity(), whole_text().alias("text")).dropDuplicates(["identity"])
         stretches = F.collect_list(F.struct("shard", "slot", "offset", "start", "length")).alias("stretches")
         cut = "inline(transform(stretches, s -> (s.shard, s.slot, s.offset, slice(words, s.start + 1, s.length))))"
         return (
@@ -83,6 +75,13 @@ class Mix:
             .agg(F.expr("flatten(sort_array(collect_list((offset, words))).words)").alias("words"))
         )
 
+    def _used(self) -> DataFrame:
+        used = self.spans.groupBy("source_no", "position").agg(
+            F.sum("length").alias("taken"),
+            F.expr("count_if(size div 2 between start and start + length - 1)").alias("copies"),
+        )
+        return self.placed.join(used, ["source_no", "position"], "left").fillna(0, ["taken", "copies"])
+
 
 def mix_sources(
     docs: DataFrame,
@@ -107,7 +106,7 @@ def mix_sources(
     if block_words < 1 or shard_blocks < 1 or budget < 0 or max_passes < 0:
         raise ValueError("block_words and shard_blocks must be positive, and budget and max_passes not negative")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    sizes = spilled(over_cores(docs).select("doc_id", F.col("source").cast("string"), size, _identity()))
+    sizes = spilled(over_cores(docs).select("doc_id", F.col("source").cast("string"), size, identity()))
     sources = spilled(_with_slots(_targets(sizes, weights, budget, max_passes), max_passes, block_words))
     placed = spilled(_laid_end_to_end(sizes, sources, seed))
     slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, seed)
@@ -135,11 +134,6 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("bigint"), swap)
 
 
-def _identity() -> Column:
-    """Tells apart the rows that differ in id or text, even if their ids are null or alike."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
-
-
 def _weight(weights: Weights) -> Column:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in values):

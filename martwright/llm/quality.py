@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import broadcast, map_texts, offsets_of, run_starts, utf8_bytes
-from martwright.llm.corpus import sample_by_id, texts_of, without_ids
+from martwright.llm.batches import broadcast, filter_texts, map_texts, offsets_of, run_starts, utf8_bytes
+from martwright.llm.corpus import sample_by_id, texts_of
 from martwright.storage.scratch import spilled
 
 _SLICE_BYTES = 1 << 20
@@ -109,11 +109,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, that reach the score.
+    """The documents, with all their columns, that reach the score. They are read once, and nothing is joined.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Each row stays or goes by its own text as ``score_quality`` scores it, whether or not its id is null or repeated.
     """
-    return without_ids(docs, score_quality(docs, model).where(F.col("score") < min_score))
+    shared = broadcast(docs.sparkSession, model)
+    return filter_texts(docs, lambda texts: shared.value.score(texts) >= min_score, _SLICE_BYTES)
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:

@@ -17,12 +17,12 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from martwright.llm.batches import Batches, map_batches, map_texts
-from martwright.llm.corpus import without_ids
+from martwright.llm.corpus import identity, without
 from martwright.llm.linking import Forest, Tiling, component_ids, whole_tiles
 from martwright.operators.joins import lookup
 from martwright.storage.scratch import spilled
@@ -53,13 +53,13 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of each whole ``text``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, key: Column | None = None) -> DataFrame:
+    """``doc_id``, or another key under that name, and the ``fingerprint`` of each whole ``text``."""
 
     def work(texts: pa.Array) -> list:
         return [[fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]
 
-    return map_texts(docs, work, "fingerprint bigint", _SLICE_BYTES)
+    return map_texts(docs, work, "fingerprint bigint", _SLICE_BYTES, key)
 
 
 def near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -74,10 +74,11 @@ def near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int =
 def drop_near_copies(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The document with the least id of each component of ``near_copies``, with all its columns.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Different texts under one id are different documents, and a hash of the text breaks their tie. One
+    without an id stays only where its component has no id. Rows alike in id and text stay or go together.
     """
-    found = near_copies(docs, shingle_words=shingle_words, max_distance=max_distance)
-    return without_ids(docs, found.where("doc_id != component_id"))
+    found = link_fingerprints(fingerprints(docs, shingle_words, identity()), max_distance)
+    return without(docs, found.where("doc_id != component_id").selectExpr("doc_id as identity"))
 
 
 def link_fingerprints(

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm import corpus
-from martwright.llm.corpus import repeated, sample_by_id, without_ids
+from martwright.llm.corpus import identity, repeated, sample_by_id, without
 from tests.llm.support import cluttered, documents
 from tests.support import assert_rows
 
@@ -11,11 +12,13 @@ IDS = [*range(-70, 200), *range(1 << 40, (1 << 40) + 6400, 64)]
 @pytest.mark.parametrize("cells", [3, 1 << 20])
 def test_a_crowded_sieve_changes_no_result(spark, monkeypatch, cells):
     monkeypatch.setattr(corpus, "_SIEVE_CELLS", cells)
-    docs = cluttered(documents(spark, [(doc_id, "") for doc_id in (*IDS, None)]))
-    kept = without_ids(docs, docs.where("doc_id % 3 = 0"))
-    assert_rows(kept.select("doc_id"), [(None,), *((doc_id,) for doc_id in IDS if doc_id % 3)])
-    copied = repeated(docs, docs.selectExpr("doc_id", "int(pmod(doc_id, 3)) as copies"))
-    assert_rows(copied.select("doc_id"), [(doc_id,) for doc_id in IDS for _ in range(doc_id % 3)])
+    rows = [(doc_id, "x" * (doc_id % 3)) for doc_id in IDS]
+    rows += [(doc_id, "x" * length) for doc_id in (None, 999) for length in range(3)]
+    docs = cluttered(documents(spark, rows))
+    kept = without(docs, docs.where("text = ''").select(identity()))
+    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1]])
+    copied = repeated(docs, docs.select(identity(), F.length("text").alias("copies")))
+    assert_rows(copied.select("doc_id", "text"), [row for row in rows for _ in row[1]])
 
 
 def test_a_sample_is_the_rows_with_the_least_hashes(spark):

@@ -96,6 +96,12 @@ def test_whole_documents_keep_their_columns(mix):
     assert words[0] == pytest.approx(1.5 * words[1], rel=0.05)
 
 
+def test_rows_with_null_or_shared_ids_get_their_own_copies(spark):
+    wanted = [(None, "no id", "a"), (None, "no id either", "a"), (1, "shares its id", "a")]
+    docs = documents(spark, [*wanted, (None, "unwanted", "b"), (1, "unwanted too", "b")], "source string")
+    assert_rows(mix_sources(docs, {"a": 1}, budget=5).documents(), 2 * wanted)
+
+
 def test_partitioning_changes_nothing(spark, mix):
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         docs = documents(spark, ROWS[::-1], "source string").repartition(4)

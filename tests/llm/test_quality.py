@@ -5,7 +5,7 @@ import pytest
 from martwright.frames import literal_rows
 from martwright.llm.quality import drop_low_quality, score_quality, term_frequencies, train_quality_model
 from martwright.llm.queries import quality_scores
-from tests.llm.support import ODD_ROWS, cluttered, documents, prose
+from tests.llm.support import ODD_ROWS, cluttered, documents, plan_of, prose
 from tests.support import assert_rows
 
 
@@ -56,7 +56,19 @@ def test_odd_rows(spark, model):
     assert dict(scores)[1] == dict(scores)[2] and dict(scores)[20] < 0.5 <= min(dict(scores)[6], dict(scores)[21])
     kept = drop_low_quality(docs, model)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id, score in scores if doc_id is None or score >= 0.5])
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id, score in scores if score >= 0.5])
+
+
+def test_each_row_is_judged_by_its_own_text_in_one_pass(spark, model):
+    good = [(7, prose(97, 200)), (7, prose(97, 200)), (None, prose(95, 200))]
+    kept = drop_low_quality(documents(spark, [(7, junk(97)), *good, (None, junk(95))]), model)
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
+    assert_rows(kept, good)
+
+
+def test_flags_stay_with_their_rows_across_slices(spark, model):
+    rows = [(n, prose(n, 1500) if n % 3 else junk(n)) for n in range(600)]
+    assert_rows(drop_low_quality(documents(spark, rows), model).select("doc_id"), [(n,) for n in range(600) if n % 3])
 
 
 def test_tied_examples_all_vote(spark):
@@ -70,3 +82,5 @@ def test_no_labels_and_no_documents(spark):
     unlearned = train_quality_model(docs, labels(spark, []))
     assert_rows(score_quality(docs, unlearned), [(1, 0.5)])
     assert score_quality(documents(spark, []), unlearned).isEmpty()
+    assert_rows(drop_low_quality(docs, unlearned), [(1, "text")])
+    assert drop_low_quality(documents(spark, []), unlearned).isEmpty()

@@ -54,6 +54,14 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids if doc_id not in (2, 3, 31)])
 
 
+def test_one_document_of_each_component_stays_whatever_the_ids(spark):
+    first, second, third, fourth = (prose(seed, 300) for seed in range(4))
+    rows = [(1, first), (2, first.upper()), (None, first), (2, second)]
+    rows += [(None, third), (None, third.upper()), (5, fourth), (5, fourth.upper())]
+    kept = drop_near_copies(cluttered(documents(spark, rows))).selectExpr("doc_id", "lower(text)")
+    assert_rows(kept, [(1, first), (2, second), (None, third), (5, fourth)])
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.text("aBé \n\x0b\x1c\u00a0", max_size=40), st.integers(1, 12))
 def test_shingles_reach_across_stretches(text, stretch_bytes):
