@@ -7,6 +7,10 @@ et al., "Succinct nearest neighbor search" (2013), for the index.
 Pivots are seeded Gaussian points, and nearness to them is by inner product. The chance of finding a
 pair then depends on its angle alone: not on the dimension, the number of vectors or their clusters.
 
+A vector is in dozens of lists, so the lists hold only its pivots and a 32-byte sketch of its direction.
+They are searched twice: first for the candidates whose sketches allow a link, and then, with just those
+vectors fetched into just those lists, for the cosines.
+
 A large crowd of near copies would fill its lists with pairs. But vectors within half the allowed
 angle of one centre all link, by the triangle inequality. Such a clique is counted as a whole, and
 the index compares its members only with outsiders.
@@ -16,7 +20,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +28,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import Batches, broadcast, map_batches, offsets_of
+from martwright.llm.batches import Batches, broadcast, map_batches, offsets_of, utf8_bytes
 from martwright.llm.corpus import sample_by_id
-from martwright.llm.linking import Forest, Tiling, component_ids, whole_tiles
+from martwright.llm.linking import Forest, Tiling, by_tile, component_ids, whole_tiles
 from martwright.operators.joins import lookup
-from martwright.storage.scratch import spilled
+from martwright.storage.scratch import release, spilled
 
 _BLOCK_ROWS = 128
 _ROUNDING_MARGIN = 1e-9
+_SKETCH_BITS = 256
+# The chance that the sketches rule out a pair right at the threshold. For closer pairs it is far less.
+_SKETCH_MISSES = 1e-6
+_SHORTLIST = "node bigint, ranks bigint, bucket bigint, tile bigint, side tinyint"
+_FORESTS = "node bigint, root bigint, links bigint"
 _HAS_DIRECTION = """
     forall(embedding, x -> x is not null and abs(x) < double('inf')) and exists(embedding, x -> x != 0)
 """
@@ -63,6 +72,13 @@ class PivotIndex:
         nearest = np.argpartition(nearness, -self.nearest, axis=1)[:, -self.nearest :]
         return np.take_along_axis(nearest, np.argsort(-np.take_along_axis(nearness, nearest, 1), axis=1), 1)
 
+    def planes(self, dimension: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, dimension, 1]).standard_normal((dimension, _SKETCH_BITS), np.float32)
+
+    def sketches(self, vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+        """For each vector, bytes whose bits say on which side of each plane it lies."""
+        return np.packbits(_rescaled(vectors).astype(np.float32) @ planes > 0, axis=1)
+
     def pivots_per_list(self, vectors: int, tile_rows: int) -> int:
         """Whether lists of single pivots, of pairs or of more make for the smallest shuffle.
 
@@ -77,6 +93,16 @@ class PivotIndex:
         return min(range(1, self.shared + 1), key=shuffled_copies)
 
 
+def sketch_reach(min_cosine: float) -> int:
+    """In how many bits the sketches of a linked pair may differ. A plane parts a pair with the chance angle / pi."""
+    parted = math.acos(min(min_cosine, 1 - _ROUNDING_MARGIN)) / math.pi
+    chances = (
+        math.comb(_SKETCH_BITS, bits) * parted**bits * (1 - parted) ** (_SKETCH_BITS - bits)
+        for bits in range(_SKETCH_BITS)
+    )
+    return sum(covered < 1 - _SKETCH_MISSES for covered in accumulate(chances))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.9,
@@ -111,13 +137,16 @@ def near_duplicate_vectors(
     half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     centres = _crowd_centres(rows, min_cosine, tile_rows, sample_vectors)
     describe = partial(_describe, index=index, centres=broadcast(vectors.sparkSession, centres), min_cosine=half_angle)
-    described = f"embedding {kind}, least_id bigint, copies bigint, node bigint, pivots array<int>, clique bigint"
-    nodes = spilled(map_batches(distinct, describe, described))
+    known = f"embedding {kind}, least_id bigint, copies bigint, node bigint"
+    nodes = spilled(map_batches(distinct, describe, f"{known}, pivots array<int>, sketch binary, clique bigint"))
 
     postings = _postings(nodes, index, pivots_per_list or index.pivots_per_list(nodes.count(), tile_rows))
-    search = partial(_search, index=index, min_cosine=min_cosine)
-    found = map_batches(Tiling(postings, tile_rows).rows(), search, "node bigint, root bigint, links bigint")
+    limits = {"shared": index.shared, "reach": sketch_reach(min_cosine)}
+    shortlist = spilled(map_batches(Tiling(postings, tile_rows).rows(), partial(_shortlist, **limits), _SHORTLIST))
+    verify = partial(_verify, **limits, min_cosine=min_cosine)
+    found = map_batches(by_tile(shortlist.join(nodes.drop("least_id"), "node")), verify, _FORESTS)
     forests = spilled(found.union(_clique_stars(nodes)) if centres else found)
+    release(shortlist)
     linked = forests.groupBy("node").agg(F.sum("links").alias("links")).join(component_ids(nodes, forests), "node")
     shared = spilled(
         nodes.join(linked, "node", "left")
@@ -166,20 +195,21 @@ def _crowd_centres(rows: DataFrame, min_cosine: float, crowd_rows: int, most: in
 
 
 def _describe(batches: Batches, index: PivotIndex, centres: Broadcast, min_cosine: float) -> Iterator[list]:
-    """Add each vector's ``pivots``, and a positive ``clique`` number if it is that close to a centre."""
+    """Add each vector's ``pivots`` and ``sketch``, and a positive ``clique`` number if it is that close to a centre."""
     for batch in batches:
         dimensions = batch["embedding"].value_lengths().to_numpy()
         pivots, cliques = np.empty((len(batch), index.nearest), np.int32), np.zeros(len(batch), np.int64)
+        sketches = np.empty((len(batch), _SKETCH_BITS // 8), np.uint8)
         for dimension in np.unique(dimensions).tolist():
-            points = index.points(dimension)
+            points, planes = index.points(dimension), index.planes(dimension)
             for block in _blocks(np.flatnonzero(dimensions == dimension)):
                 vectors = _matrix(batch["embedding"].take(block))
-                pivots[block] = index.permutations(vectors, points)
+                pivots[block], sketches[block] = index.permutations(vectors, points), index.sketches(vectors, planes)
                 if dimension in centres.value:
                     cosines = _unit(vectors) @ centres.value[dimension].T
                     cliques[block] = (dimension << 32 | cosines.argmax(axis=1)) * (cosines.max(axis=1) >= min_cosine)
         listed = pa.FixedSizeListArray.from_arrays(pivots.ravel(), index.nearest)
-        yield [*batch.columns, listed, pa.array(cliques, mask=cliques == 0)]
+        yield [*batch.columns, listed, list(map(bytes, sketches)), pa.array(cliques, mask=cliques == 0)]
 
 
 def _clique_stars(nodes: DataFrame) -> DataFrame:
@@ -199,34 +229,55 @@ def _postings(nodes: DataFrame, index: PivotIndex, pivots_per_list: int) -> Data
     )
     return nodes.selectExpr("*", f"explode(array({choices})) as choice").selectExpr(
         "node",
-        "copies",
-        "embedding",
         "pivots",
+        "sketch",
         "clique",
         "aggregate(choice, 0L, (bits, rank) -> bits | shiftleft(1L, rank)) as ranks",
         "xxhash64(size(embedding), sort_array(transform(choice, rank -> pivots[rank]))) as bucket",
     )
 
 
-def _search(batches: Batches, index: PivotIndex, min_cosine: float) -> Iterator[tuple]:
+def _shortlist(batches: Batches, shared: int, reach: int) -> Iterator[list]:
+    """The postings that have a promising partner in their tile."""
     for rows, offsets in whole_tiles(batches):
-        nodes, copies, ranks, sides = (rows[name].to_numpy() for name in ("node", "copies", "ranks", "side"))
-        pivots, cliques, forest = _matrix(rows["pivots"]), rows["clique"].fill_null(0).to_numpy(), Forest(nodes)
+        wanted = np.zeros(len(rows), bool)
+        for tile, one, other in _promising(rows, offsets, shared, reach):
+            wanted[tile][one] = wanted[tile][other] = True
+        yield rows.select(["node", "ranks", "bucket", "tile", "side"]).filter(wanted).columns
+
+
+def _verify(batches: Batches, shared: int, reach: int, min_cosine: float) -> Iterator[tuple]:
+    """A spanning forest of the promising pairs that reach the cosine, with the number of each node's links."""
+    for rows, offsets in whole_tiles(batches):
+        copies, forest = rows["copies"].to_numpy(), Forest(rows["node"].to_numpy())
         links = np.zeros(len(forest.nodes), np.int64)
-        for start, end in pairwise(offsets):
-            if end - start < 2:
-                continue
-            tile = slice(start, end)
-            for one, other in _candidates(nodes[tile], pivots[tile], ranks[tile], sides[tile], index.shared):
-                close = _cosines(_matrix(rows["embedding"][tile]), one, other) >= min_cosine
-                close &= (cliques[tile][one] != cliques[tile][other]) | (cliques[tile][one] == 0)
-                one, other = one[close] + start, other[close] + start
-                forest.link(one, other)
-                np.add.at(links, forest.node_of_row[one], copies[other])
-                np.add.at(links, forest.node_of_row[other], copies[one])
+        for tile, one, other in _promising(rows, offsets, shared, reach):
+            close = _cosines(_matrix(rows["embedding"][tile]), one, other) >= min_cosine
+            one, other = one[close] + tile.start, other[close] + tile.start
+            forest.link(one, other)
+            np.add.at(links, forest.node_of_row[one], copies[other])
+            np.add.at(links, forest.node_of_row[other], copies[one])
         yield forest.nodes[links > 0], forest.roots()[links > 0], links[links > 0]
 
 
+def _promising(
+    rows: pa.RecordBatch, offsets: np.ndarray, shared: int, reach: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """By tile, the candidates whose sketches are within reach and that are not of one clique."""
+    nodes, ranks, sides = (rows[name].to_numpy() for name in ("node", "ranks", "side"))
+    pivots, cliques = _matrix(rows["pivots"]), rows["clique"].fill_null(0).to_numpy()
+    sketch_words = np.frombuffer(utf8_bytes(rows["sketch"])[0], np.uint64).reshape(len(rows), -1).T.copy()
+    for start, end in pairwise(offsets):
+        if end - start < 2:
+            continue
+        tile = slice(start, end)
+        for one, other in _candidates(nodes[tile], pivots[tile], ranks[tile], sides[tile], shared):
+            apart = sum(np.bitwise_count(word[one] ^ word[other]).astype(np.int16) for word in sketch_words[:, tile])
+            wanted = (apart <= reach) & ((cliques[tile][one] != cliques[tile][other]) | (cliques[tile][one] == 0))
+            if wanted.any():
+                yield tile, one[wanted], other[wanted]
+
+
 def _candidates(
     nodes: np.ndarray, pivots: np.ndarray, ranks: np.ndarray, sides: np.ndarray, shared: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

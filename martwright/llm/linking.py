@@ -66,7 +66,12 @@ class Tiling:
                     "cast(sign(part - other) as tinyint) as side",
                 )
             )
-        return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
+        return by_tile(tiled)
+
+
+def by_tile(rows: DataFrame) -> DataFrame:
+    """The rows of each ``bucket`` and ``tile`` side by side in one task."""
+    return rows.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
 
 
 def whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from martwright.frames import literal_rows
-from martwright.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
-from martwright.llm.linking import Tiling
+from martwright.llm import embedding_dedup
+from martwright.llm.embedding_dedup import PivotIndex, near_duplicate_vectors, sketch_reach
+from martwright.llm.linking import Tiling, by_tile
 from martwright.llm.queries import embedding_near_dedup
 from tests.llm.support import cluttered, least_reachable
 from tests.support import assert_rows
@@ -53,6 +54,23 @@ def test_recall_does_not_depend_on_the_dimension(dimension):
     assert np.mean([len({*a} & {*b}) >= index.shared for a, b in zip(one, other)]) >= 0.95
 
 
+@pytest.mark.parametrize(("dimension", "cosine"), [(2, 0.9), (8, 0.5), (64, 0.9), (64, 0.999), (768, 0.9), (16, 1.0)])
+def test_sketches_keep_the_pairs_at_the_threshold(dimension, cosine):
+    chance, index = np.random.default_rng(4), PivotIndex()
+    base = unit(chance.standard_normal((3000, dimension)))
+    one, other = (index.sketches(side, index.planes(dimension)) for side in (base, turned(base, cosine, chance)))
+    assert np.bitwise_count(one ^ other).sum(axis=1).max() <= sketch_reach(cosine) < 128
+
+
+def test_only_vectors_with_a_likely_link_are_sent_to_a_list(spark, monkeypatch):
+    chance, sent = np.random.default_rng(5), []
+    base = unit(chance.standard_normal((2000, 128)))
+    vectors = np.vstack([base, turned(base[:20], 0.99, chance)])
+    monkeypatch.setattr(embedding_dedup, "by_tile", lambda rows: sent.append(rows.count()) or by_tile(rows))
+    assert near_duplicate_vectors(table(spark, enumerate(vectors.tolist()))).where("n_links = 1").count() == 40
+    assert sent == [40]
+
+
 @pytest.mark.parametrize(("tile_rows", "pivots_per_list"), [(20, 1), (1024, 2), (60, 3)])
 def test_every_candidate_counts_once_in_any_layout(spark, as_if_huge, tile_rows, pivots_per_list):
     chance, index = np.random.default_rng(2), PivotIndex(pivots=64, nearest=6)
