@@ -53,7 +53,8 @@ def recommend(purchases: DataFrame, suggestions: int) -> DataFrame:
         .groupBy("user_id")
         .agg(F.expr(f"concat('buyers of ', max_by(product_id, {telling})) as taste"), F.expr("count(*) as bought"))
     )
-    rankings = _rankings(purchases, buyers, shares)
+    # Spark takes the wanted places to be as few as the buyers, and would broadcast them through the driver.
+    rankings = _rankings(purchases, buyers, shares).hint("merge")
     candidates = lookup(_places_wanted(buyers, suggestions), rankings, ["taste", "place"], "inner")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (

@@ -10,7 +10,7 @@ from martwright import jobs
 from martwright.analytics.ledger import Ledger
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.ordering import running_totals
-from tests.support import settings
+from tests.support import settings, write_source
 
 
 @pytest.fixture
@@ -52,3 +52,12 @@ def test_cleaning_is_one_shuffle_without_python(spark, small_sample, plan_of, na
 def test_sorted_ranges_are_not_shuffled_again(spark, plan_of):
     summed, _ = running_totals(spark.range(100), ["id"], before=F.col("id"))
     assert "Exchange" not in plan_of(summed)
+
+
+def test_places_that_buyers_want_are_never_broadcast(spark, tmp_path, capsys):
+    orders = [(f"O{at}", f"U{at}", None, "2023-01-01") for at in range(3)]
+    source = write_source(tmp_path, order_data=orders, line_item_data_products=[("O0", 1, "P0"), ("O1", 1, "P1")])
+    suggestions = jobs.product_recommendations(spark, source)
+    assert sorted(row[:3] for row in suggestions.collect()) == [("U0", 1, "P1"), ("U1", 1, "P0")]
+    suggestions.explain()
+    assert set(re.findall(r"(\w+Join) \[taste#\d+, place#", capsys.readouterr().out)) == {"SortMergeJoin"}
