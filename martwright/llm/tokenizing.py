@@ -86,11 +86,14 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        # White space ahead of a special token is encoded as if it ended the text, so it must stay in one piece.
+        openers = {token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._kinds = bytes(kind & ~_VISIBLE if byte in openers else kind for byte, kind in enumerate(_KINDS))
 
     def _survives_cutting(self) -> bool:
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = ["".join(parts) for parts in product(_PROBE_PARTS, repeat=3)]
-        probes += [f"a{gap}{special}{gap}b" for special in specials for gap in ("", "  ", "\n")]
+        probes += [f"a{gap}{special}{gap}b" for special in specials for gap in ("", "  ", "\n", "\n\n")]
         return all(map(np.array_equal, self._by_words(pa.array(probes)), self._by_library(probes, 1)))
 
     def _by_library(self, texts: list[str], at_once: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +108,7 @@ class TextEncoder:
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = utf8_bytes(texts)
-        cuts = _cuts(content, offsets)
+        cuts = _cuts(np.frombuffer(content.translate(self._kinds), np.uint8), offsets)
         words = _binary(content, cuts).dictionary_encode()
         packed, ends = utf8_bytes(self._ids_of(words.dictionary.cast(pa.binary())).take(words.indices))
         return np.frombuffer(packed, f"<u{self.id_bytes}"), ends[np.searchsorted(cuts, offsets)] // self.id_bytes
@@ -126,13 +129,12 @@ class TextEncoder:
         return self._ids.take(places)
 
 
-def _cuts(content: bytes, offsets: np.ndarray) -> np.ndarray:
+def _cuts(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and the places inside them that no token reaches across.
 
     Those are before the last space or line end ahead of a visible character, after such a line
     end, and between a letter and punctuation.
     """
-    kinds = np.frombuffer(content.translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     visible = after & _VISIBLE > 0
     cut = np.zeros(len(kinds) + 1, bool)
