@@ -172,3 +172,10 @@ def test_small_sides_that_multiply_are_spread(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.shuffle.partitions": "8"}):
         tasks = spread_join(sides, ["key"]).selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
     assert sum(row["count"] for row in tasks) == 90_000 and max(row["count"] for row in tasks) < 45_000
+
+
+def test_gathered_rows_get_more_tasks_as_they_grow(spark):
+    with settings(spark, {"spark.martwright.taskRows": "200"}):
+        for count in (400, 4000):
+            rows = gathered(spark.range(count), ["id"])
+            assert largest_task_share(rows) * count < 300
