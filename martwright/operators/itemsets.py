@@ -18,7 +18,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import gathered, hot_key_rows, lookup, spread_join
+from martwright.frames import is_small
+from martwright.operators.joins import gathered, hot_key_rows, lookup, spread_join, tasks_for
 from martwright.storage.scratch import checkpointed, spilled
 
 _SET = ["prefix", "item"]
@@ -87,11 +88,15 @@ class Baskets:
 
 
 def _extend(held: DataFrame) -> DataFrame:
-    """Within each basket, combine frequent sets that differ only in their last item."""
+    """Within each basket, combine frequent sets that differ only in their last item.
+
+    The task that combines a basket's sets also counts them, so the number of tasks grows with the sets.
+    """
     held = spilled(held)
+    tasks = None if is_small(held) else tasks_for(held.sparkSession, held.count())
     later = held.withColumnsRenamed({"item": "later_item", "sat_out": "later_sat_out"})
     return (
-        spread_join([held, later], ["basket", "prefix"], "inner")
+        spread_join([held, later], ["basket", "prefix"], "inner", tasks)
         .where("item < later_item")
         .selectExpr(
             "basket",

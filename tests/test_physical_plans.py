@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from martwright import jobs
 from martwright.analytics.ledger import Ledger
 from martwright.operators.fan_out import numbered_left_join
+from martwright.operators.itemsets import Baskets
 from martwright.operators.ordering import running_totals
-from tests.support import settings, write_source
+from tests.support import assert_as_defined, settings, write_source
 
 
 @pytest.fixture
@@ -61,3 +62,9 @@ def test_places_that_buyers_want_are_never_broadcast(spark, tmp_path, capsys):
     assert sorted(row[:3] for row in suggestions.collect()) == [("U0", 1, "P1"), ("U1", 1, "P0")]
     suggestions.explain()
     assert set(re.findall(r"(\w+Join) \[taste#\d+, place#", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
+def test_baskets_are_paired_in_more_tasks_as_they_grow(spark, plan_of):
+    rows = spark.range(400).selectExpr("string(id div 2) as basket", "string(id % 5) as item")
+    with settings(spark, {"spark.martwright.taskRows": "50"}):
+        assert re.search(r"hashpartitioning\(basket#\d+, prefix#\d+, 8\)", plan_of(Baskets(rows, 2).proposed_pairs()))
