@@ -229,3 +229,12 @@ def test_job_files_keep_the_spelling_of_numerals(spark, tmp_path):
     file = landed("customer_management/user_job.csv", "user_id,job_title,job_level\n007,cook,1.10\n7,cook,1.1\n")
     found = jobs.clean_user_job(spark, write_source(tmp_path, landing_files=[file]))
     assert rows_of(found.select("USER_ID", "JOB_LEVEL")) == [("007", "1.10"), ("7", "1.1")]
+
+
+def test_pieces_are_cleaned_and_merged_in_tasks_of_bounded_size(spark, tmp_path, warehouse):
+    files = [landed(f"business/stock_{at}.csv", "item\na\nb\n") for at in range(60)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.martwright.taskRows": "100"}):
+        jobs.consolidate_fragments(spark, write_source(tmp_path / "source", landing_files=files), warehouse.root)
+    written = spark.read.parquet(f"{warehouse.root}/{CLEANED_LAYER}/rows").groupBy("_metadata.file_path").count()
+    sizes = [row["count"] for row in written.collect()]
+    assert sum(sizes) == 240 and max(sizes) <= 30
