@@ -16,6 +16,7 @@ from martwright.functions.naming import (
     cleaned_name_of,
     table_name_of,
 )
+from martwright.operators.joins import gathered
 from martwright.sources.landing import has_landing_table, landing_table
 from martwright.sources.staged import STAGED_SCHEMAS, read_staged, table_path
 from martwright.storage.files import Location
@@ -80,6 +81,10 @@ class CleanedTable:
             return cleaned.withColumn(PIECE_COLUMN, cleaned_name_of(table_name_of(SOURCE_FILE)))
         return cleaned
 
+    def clean_by_order(self, raw: DataFrame) -> DataFrame:
+        """The rows of ``clean`` with those of an order side by side, so that they store and shuffle in fewer bytes."""
+        return self.clean(gathered(raw, ["order_id"]) if "order_id" in raw.columns else raw)
+
     def build(self, spark: SparkSession, source: str) -> DataFrame:
         return self.clean(self.read_raw(spark, source))
 

@@ -1,29 +1,134 @@
 """A many-to-many join whose result is numbered densely without being shuffled."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import hot_keys, join_sizes, salted_join
-from martwright.operators.ordering import ascending, number_in_groups, running_totals
+from martwright.frames import literal_rows, union_all
+from martwright.operators.joins import (
+    HOT_KEY_ROWS_SETTING,
+    hot_keys,
+    join_sizes,
+    key_load,
+    salted_join,
+    spread_join,
+    tasks_for,
+)
+from martwright.operators.ordering import RANGE, ascending, number_in_groups, place_in_partition, running_totals
 from martwright.session import shuffle_partitions
+from martwright.storage.scratch import checkpointed, spilled
 
 _ROWS_PER_TASK = 5_000_000
+_MOST_BUNDLED_ROWS = 200_000
+
+# A range of keys may give this many times the rows of an average one.
+_RANGE_SKEW = 4
 
 
 def numbered_left_join(
-    sides: Sequence[DataFrame], key: str, columns: Mapping[str, Column], name: str
+    sides: Sequence[DataFrame], key: str, columns: Mapping[str, Column], name: str, paired_by: str | None = None
 ) -> DataFrame:
     """Left-join the first side to the others, and number the rows by key and then by ``columns``.
 
-    The result may be many times larger than its inputs, so sorting it would cost more than making
-    it. But the rows of each key can be counted from the inputs alone, and a running total of those
-    counts tells each key where its numbers start. The task that joins a key can then number it.
-    Only the rows of hot keys, which several tasks produce, are sorted across tasks.
+    With ``paired_by``, the last two sides count as one: their full join on the key and that column.
+
+    The result may be many times larger than its inputs, so shuffling it would cost more than making
+    it. Instead the inputs are shuffled once, into ranges of keys, and each key's rows are bundled in
+    one array per side. The arrays' sizes tell each range where its numbers start, and the task that
+    multiplies a range out numbers it. Only if a key is too large for that are the sides joined by
+    salted keys.
 
     The sides are read more than once, and their key must not be null.
     """
+    numbered = _from_bundles(sides, key, columns, name, paired_by)
+    if numbered is not None:
+        return numbered
+    if paired_by:
+        sides = [*sides[:-2], spilled(spread_join(sides[-2:], [key, paired_by], "full").drop(paired_by))]
+    return _from_salted_joins(sides, key, columns, name)
+
+
+def _from_bundles(
+    sides: Sequence[DataFrame], key: str, columns: Mapping[str, Column], name: str, paired_by: str | None
+) -> DataFrame | None:
+    """The numbered join, or None if a key or a range of keys would overload its task."""
+    spark, arrays = sides[0].sparkSession, [f"_side{index}" for index in range(len(sides))]
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, None) or _ROWS_PER_TASK)
+    rows = union_all(side.select(key, F.struct(*side.drop(key).columns).alias(to)) for side, to in zip(sides, arrays))
+    all_rows, largest = key_load(rows, [key])
+    if largest > min(limit, _MOST_BUNDLED_ROWS):
+        return None
+
+    tasks = tasks_for(spark, all_rows)
+    # The hash adds nothing to the key, but a number in front makes the aggregation's sort much cheaper.
+    bundles = (
+        rows.repartitionByRange(tasks, key)
+        .groupBy(F.xxhash64(key), key)
+        .agg(*(F.collect_list(array).alias(array) for array in arrays))
+        .withColumn("_is_hot", _combinations(arrays) > limit)
+    )
+    if paired_by:
+        pairs = _paired(dict(zip(arrays[-2:], (side.drop(key, paired_by) for side in sides[-2:]))), paired_by)
+        bundles, arrays = bundles.withColumn("_pairs", F.when(~F.col("_is_hot"), pairs)), [*arrays[:-2], "_pairs"]
+    bundles = checkpointed(
+        bundles.where(F.size(arrays[0]) > 0)
+        .select(key, "_is_hot", *arrays)
+        .sortWithinPartitions(key)
+        .withColumns({RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+
+    size = F.sum(F.when(~F.col("_is_hot"), _combinations(arrays)).cast("bigint"))
+    ranges = sorted(bundles.groupBy(RANGE).agg(size.alias("size"), F.bool_or("_is_hot").alias("is_hot")).collect())
+    sizes = [each.size for each in ranges]
+    if any(each.is_hot for each in ranges) or max(sizes, default=0) > max(limit, _RANGE_SKEW * sum(sizes) / tasks):
+        return None
+
+    firsts = zip((each[RANGE] for each in ranges), accumulate(sizes, initial=1))
+    joined = bundles.join(F.broadcast(literal_rows(spark, firsts, f"{RANGE} int, _first bigint")), RANGE)
+    for array in arrays:
+        joined = joined.select("*", F.inline_outer(array))
+    return (
+        joined.select("_place", "_first", *(value.alias(column) for column, value in columns.items()))
+        .sortWithinPartitions("_place", *ascending(list(columns)))
+        .select((F.col("_first") + place_in_partition()).alias(name), *columns)
+    )
+
+
+def _combinations(arrays: Sequence[str]) -> Column:
+    """The rows that a key's arrays multiply to. A double cannot overflow."""
+    return F.expr(" * ".join(f"greatest(size({array}), 1D)" for array in arrays))
+
+
+def _paired(halves: Mapping[str, DataFrame], by: str) -> Column:
+    """The full join of two arrays, each given by its name and a frame with the columns to keep of it."""
+    left, right = halves
+
+    def pair(*entries: Column | None) -> Column:
+        fields = ((entry, field) for entry, half in zip(entries, halves.values()) for field in half.schema)
+        values = {f.name: F.lit(None).cast(f.dataType) if entry is None else entry[f.name] for entry, f in fields}
+        return F.struct(*(value.alias(column) for column, value in values.items()))
+
+    def matched(one: Column) -> Column:
+        return F.transform(F.filter(right, lambda other: other[by] == one[by]), lambda other: pair(one, other))
+
+    def unmatched(array: str, others: str) -> Column:
+        return F.filter(array, lambda one: ~F.exists(others, lambda other: (other[by] == one[by]).eqNullSafe(True)))
+
+    return F.concat(
+        F.flatten(F.transform(left, matched)),
+        F.transform(unmatched(left, right), lambda one: pair(one, None)),
+        F.transform(unmatched(right, left), lambda one: pair(None, one)),
+    )
+
+
+def _from_salted_joins(sides: Sequence[DataFrame], key: str, columns: Mapping[str, Column], name: str) -> DataFrame:
+    """The numbered join for keys of any size.
+
+    A running total of the keys' row counts tells each where its numbers start. Only the rows of hot
+    keys, which several tasks produce, are sorted across tasks.
+    """
     spark = sides[0].sparkSession
     sizes, totals = running_totals(join_sizes(sides, [key]), [key], _start=F.col("joined_rows"))
     hot = hot_keys(sizes, [key], totals["_start"])

@@ -57,6 +57,11 @@ def ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(quoted(name)) for name in names]
 
 
+def place_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+
+
 def in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """The rows sorted into ranges of similar size, numbered from 0 in the column ``RANGE``.
 

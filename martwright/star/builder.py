@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.cleaning.tables import CLEANED_TABLES, CleanedTable
 from martwright.concurrency import concurrently, map_concurrently
+from martwright.functions.naming import SOURCE_FILE
 from martwright.star.constraints import enforce_keys
 from martwright.star.dimensions import DIMENSIONS, Dimension
-from martwright.star.fact import FACT_INPUTS, FactInput, Grain, build_fact
+from martwright.star.fact import FACT_INPUTS, ORDERS, FactInput, Grain, build_fact
 from martwright.storage.run_record import StepRunner, always_run
 from martwright.storage.scratch import spilled
 from martwright.storage.warehouse import StoredTable, Warehouse
@@ -42,9 +43,11 @@ class StarBuilder:
         if has_cleaned_layers(layers):
             return cls.from_layers(layers, warehouse)
 
+        needed = {each.table: each.columns for each in FACT_INPUTS} | {ORDERS.table: [*ORDERS.columns, SOURCE_FILE]}
+
         def clean(table: CleanedTable) -> DataFrame:
-            rows = table.build(spark, source)
-            return spilled(rows) if any(table is each.table for each in FACT_INPUTS) else rows
+            rows = table.clean_by_order(table.read_raw(spark, source))
+            return spilled(rows.select(needed[table])) if table in needed else rows
 
         return cls(warehouse, clean)
 

@@ -62,6 +62,11 @@ class FactInput:
     values: Sequence[str]
     dimensions: Sequence[Dimension] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the cleaned table that the fact needs."""
+        return list(dict.fromkeys(["order_id", *self.values, *(each.natural_id for each in self.dimensions)]))
+
     def keyed(
         self, cleaned: DataFrame, keys: Mapping[Dimension, DataFrame], multiplying: Collection[str]
     ) -> DataFrame:
@@ -81,7 +86,7 @@ class FactInput:
             else:
                 rows = lookup(rows, keys[each], [each.natural_id], crowded=crowded.get(each))
         rows = rows.drop(*(each.natural_id for each in self.dimensions))
-        return spilled(rows) if large else rows
+        return spilled(rows) if large or any(each.entity in multiplying for each in self.dimensions) else rows
 
 
 ORDERS = FactInput(tables.ORDERS, ["order_id", "estimated_arrival", "transaction_date"], [USER])
@@ -105,13 +110,10 @@ def build_fact(
     """The fact from stored cleaned rows and dimensions. Every order row survives, and repeated rows multiply."""
     spark = inputs[ORDERS].sparkSession
     ids = {each: members[each].select(each.natural_id, each.key) for each in DIMENSIONS}
-    multiplying = _with_many_versions(ids)
+    multiplying = _with_many_versions(ids, inputs)
     keyed = dict(zip(inputs, map_concurrently(spark, lambda each: each.keyed(inputs[each], ids, multiplying), inputs)))
-    halves = [keyed[PRICES], keyed[PRODUCTS]]
-    if grain is Grain.LINE:
-        lines = [spilled(spread_join(halves, [_ORDER, "line_no"], "full").drop("line_no"))]
-    else:
-        lines = [half.drop("line_no") for half in halves]
+    paired_by = "line_no" if grain is Grain.LINE else None
+    lines = [keyed[half] if paired_by else keyed[half].drop("line_no") for half in (PRODUCTS, PRICES)]
     keys = {
         each.key: F.coalesce(each.key, F.lit(NO_MATCH_KEY)) if each.no_match else F.col(each.key) for each in DIMENSIONS
     }
@@ -126,11 +128,18 @@ def build_fact(
         "ORDER_W_PROMO": promo_label(F.col("availed")),
     }
     sides = [keyed[ORDERS], keyed[DELAYS], keyed[OFFERS], keyed[SELLERS], *lines]
-    return numbered_left_join(sides, _ORDER, columns, FACT_KEY)
+    return numbered_left_join(sides, _ORDER, columns, FACT_KEY, paired_by)
 
 
-def _with_many_versions(members: Mapping[Dimension, DataFrame]) -> set[str]:
-    """The entities of which some id has more than a few rows."""
+def _with_many_versions(members: Mapping[Dimension, DataFrame], inputs: Mapping[FactInput, DataFrame]) -> set[str]:
+    """The entities of which the inputs name an id that has more than a few rows."""
     ids = (rows.selectExpr(f"'{each.entity}' as entity", f"{each.natural_id} as id") for each, rows in members.items())
     many = union_all(ids).groupBy("entity", "id").count().where(F.col("count") > _FEW_VERSIONS)
-    return {row.entity for row in many.select("entity").distinct().collect()}
+    suspects = {row.entity for row in many.select("entity").distinct().collect()}
+
+    def is_named(dimension: Dimension, rows: DataFrame) -> bool:
+        named = rows.selectExpr(f"{dimension.natural_id} as id").distinct()
+        return not named.join(many.where(F.col("entity") == dimension.entity), "id", "left_semi").isEmpty()
+
+    used = ((dimension, rows) for each, rows in inputs.items() for dimension in each.dimensions)
+    return {dimension.entity for dimension, rows in used if dimension.entity in suspects and is_named(dimension, rows)}
