@@ -1,15 +1,15 @@
 """Adding deliveries to a stored star, without rebuilding it or moving any dimension's keys."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.cleaning.tables import CLEANED_TABLES, CleanedTable
 from martwright.concurrency import map_concurrently
-from martwright.frames import union_all
-from martwright.operators.joins import lookup
+from martwright.frames import is_small, union_all
+from martwright.operators.joins import gathered, lookup
 from martwright.star import fact
 from martwright.star.builder import StarBuilder
 from martwright.star.constraints import enforce_keys
@@ -64,8 +64,17 @@ def apply_delivery(warehouse: Warehouse, name: str, delivered: Delivered, *, res
         _build(warehouse, name, delivered)
     elif name not in _loads(facts):
         _extend(warehouse, name, delivered, facts, restate)
-    first_keys = F.lit(list(_loads(warehouse.find(_FACT)).values()))
-    return warehouse.read(_FACT).withColumn("load_no", F.size(F.filter(first_keys, lambda key: key <= F.col(FACT_KEY))))
+    first_keys = sorted(_loads(warehouse.find(_FACT)).values())
+    return warehouse.read(_FACT).withColumn("load_no", _load_number(first_keys))
+
+
+def _load_number(first_keys: Sequence[int], earlier: int = 0) -> Column:
+    """How many of the ascending first keys a fact row's key has reached, found by bisection."""
+    if not first_keys:
+        return F.lit(earlier)
+    middle = len(first_keys) // 2
+    below = F.when(F.col(FACT_KEY) < first_keys[middle], _load_number(first_keys[:middle], earlier))
+    return below.otherwise(_load_number(first_keys[middle + 1 :], earlier + middle + 1))
 
 
 def _delivery(spark: SparkSession, source: str, name: str | None) -> tuple[str, Delivered]:
@@ -88,7 +97,7 @@ def _build(warehouse: Warehouse, name: str, delivered: Delivered) -> None:
         raise ValueError(f"the first delivery lacks {', '.join(missing)}")
 
     def write(table: CleanedTable) -> StoredTable:
-        return warehouse.write(table.name, table.clean(delivered[table]))
+        return warehouse.write(table.name, table.clean_by_order(delivered[table]))
 
     warehouse.publish(*map_concurrently(warehouse.spark, write, CLEANED_TABLES))
     builder = StarBuilder.from_layers(warehouse, warehouse)
@@ -103,7 +112,7 @@ def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: Stored
             return warehouse.read(table.name).limit(0)
         pending = _pending(stored, facts)
         if name not in pending:
-            written = warehouse.write(table.name, table.clean(delivered[table]))
+            written = warehouse.write(table.name, table.clean_by_order(delivered[table]))
             pending[name] = written.versions
             warehouse.publish(warehouse.appended(replace(written, notes={_PENDING: pending})))
         return warehouse.read(replace(stored, versions=pending[name]))
@@ -138,20 +147,30 @@ def _loaded_orders(warehouse: Warehouse, facts: StoredTable, ids: DataFrame) ->
     stored = warehouse.find(fact.ORDERS.table.name)
     unfinished = replace(stored, versions=[version for load in _pending(stored, facts).values() for version in load])
     rows, too_new = (lookup(warehouse.read(table), ids, ["ORDER_ID"], "inner") for table in (stored, unfinished))
-    return spilled(rows.exceptAll(too_new))
+    return spilled(rows.exceptAll(too_new) if unfinished.versions else rows)
 
 
 def _without_orders(warehouse: Warehouse, facts: StoredTable, ids: DataFrame) -> StoredTable:
     """The fact less some orders, not yet published. Only the folders that hold any of them are written again."""
     placed = warehouse.read(facts, with_version=True).select("ORDER_ID", VERSION)
-    stale = [row[VERSION] for row in lookup(placed, ids, ["ORDER_ID"], "inner").select(VERSION).distinct().collect()]
+    found = spilled(placed.distinct().join(ids, "ORDER_ID", "left_semi"))
+    stale = [row[VERSION] for row in found.select(VERSION).distinct().collect()]
     if not stale:
         return facts
     rows = warehouse.read(replace(facts, versions=stale))
-    marked = lookup(rows, ids.withColumn("restated", F.lit(True)), ["ORDER_ID"])
-    rest = warehouse.write(_FACT, marked.where("restated is null").select(rows.columns))
+    rest = warehouse.write(_FACT, _other_orders(rows, found.select("ORDER_ID")).select(rows.columns))
     return replace(facts, versions=[*(version for version in facts.versions if version not in stale), *rest.versions])
 
 
+def _other_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Fact rows without some of their own orders. The ids are hashed, which spares sorting the far larger rows."""
+    if is_small(ids):
+        return rows.join(ids, "ORDER_ID", "left_anti")
+    by_order = gathered(rows, ["ORDER_ID"])
+    if by_order is rows:
+        return lookup(rows, ids.distinct().withColumn("restated", F.lit(True)), ["ORDER_ID"]).where("restated is null")
+    return by_order.join(ids.hint("shuffle_hash"), "ORDER_ID", "left_anti")
+
+
 def _next_key(rows: DataFrame, key: str) -> int:
     return rows.selectExpr(f"greatest(max({key}), 0) + 1").first()[0]

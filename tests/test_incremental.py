@@ -14,7 +14,7 @@ from martwright.incremental.orders import APPLIED_PIECES
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.landing import UNREADABLE_FILES
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_as_defined, assert_rows, landed, rows_of, write_source
+from tests.support import arrow_table, assert_as_defined, assert_rows, landed, rows_of, settings, write_source
 
 
 def deliver(folder: Path, part: int, **tables) -> str:
@@ -170,3 +170,20 @@ def test_late_rows_restate_only_their_own_orders(spark, tmp_path, warehouse, mon
             (17, "O4", 4.0, 0, 3),
         ]
     assert warehouse.find("dw.fact_order").versions[:1] == untouched
+
+
+def test_restated_orders_leave_the_fact_without_sorting_it(spark, tmp_path, output, monkeypatch, capsys):
+    jobs.late_line_load(spark, write_source(tmp_path / "first", order_data=[("O1",), ("O2",), (None,)]), output)
+    write = Warehouse.write
+
+    def explained(self, name, rows, *arguments, **notes):
+        if name == "dw.fact_order":
+            rows.explain()
+        return write(self, name, rows, *arguments, **notes)
+
+    monkeypatch.setattr(Warehouse, "write", explained)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = jobs.late_line_load(spark, deliver(tmp_path / "second", 1, order_delays=[("O1", 5)]), output)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    found = fact.select(fact.columns[0], "ORDER_ID", "DELAY_IN_DAYS", "load_no")
+    assert rows_of(found) == [(2, "O2", 0, 1), (3, None, 0, 1), (4, "O1", 5, 2)]
