@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import union_all
-from martwright.star.dimensions import DIMENSIONS
+from martwright.star.dimensions import DIMENSIONS, Dimension
 from martwright.star.fact import FACT_KEY, Grain
 from martwright.storage.warehouse import Warehouse
 
@@ -22,15 +22,15 @@ def measure_star(warehouse: Warehouse) -> DataFrame:
             f"count(distinct {natural_id}) as distinct_ids",
         )
 
-    keys = ", ".join(each.key for each in DIMENSIONS)
-    names = ", ".join(f"'{each.table_name}'" for each in DIMENSIONS)
-    links = (
-        facts.selectExpr(f"posexplode(array({keys})) as (place, key)")
-        .groupBy("place", "key")
-        .agg(F.expr("count(*) as uses"))
-        .groupBy(F.expr(f"array({names})[place] as table_name"))
-        .agg(F.expr("sum(if(key > 0, uses, 0)) as linked_fact_rows"), F.expr("count(key) as used_keys"))
-    )
+    def usage(dimension: Dimension) -> DataFrame:
+        uses = facts.groupBy(dimension.key).agg(F.expr("count(*) as uses"))
+        return uses.selectExpr(
+            f"'{dimension.table_name}' as table_name",
+            f"sum(if({dimension.key} > 0, uses, 0)) as linked_fact_rows",
+            f"count({dimension.key}) as used_keys",
+        )
+
+    links = union_all(map(usage, DIMENSIONS))
     members = union_all(measures(warehouse.read(d.name), d.table_name, d.key, d.natural_id) for d in DIMENSIONS)
     linked = members.join(links, "table_name", "left").fillna(0, ["linked_fact_rows", "used_keys"])
     return union_all([linked, measures(facts, "fact_order", FACT_KEY, "ORDER_ID")])

@@ -11,6 +11,9 @@ from martwright.analytics.ledger import Ledger
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.itemsets import Baskets
 from martwright.operators.ordering import running_totals
+from martwright.star.dimensions import DIMENSIONS
+from martwright.star.fact import FACT_KEY
+from martwright.star.measures import measure_star
 from tests.support import assert_as_defined, settings, write_source
 
 
@@ -68,3 +71,11 @@ def test_baskets_are_paired_in_more_tasks_as_they_grow(spark, plan_of):
     rows = spark.range(400).selectExpr("string(id div 2) as basket", "string(id % 5) as item")
     with settings(spark, {"spark.martwright.taskRows": "50"}):
         assert re.search(r"hashpartitioning\(basket#\d+, prefix#\d+, 8\)", plan_of(Baskets(rows, 2).proposed_pairs()))
+
+
+def test_star_is_measured_without_multiplying_the_fact(spark, warehouse, plan_of):
+    for each in DIMENSIONS:
+        warehouse.declare(each.name, f"{each.key} bigint, {each.natural_id} string")
+    keys = (f"id as {each.key}" for each in DIMENSIONS)
+    warehouse.replace("dw.fact_order", spark.range(3).selectExpr(*keys, f"id as {FACT_KEY}", "'O1' as ORDER_ID"))
+    assert "Generate" not in plan_of(measure_star(warehouse))
