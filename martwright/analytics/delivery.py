@@ -12,9 +12,9 @@ _DELAY_BAND = """
     case when delay <= 0 then 'on_time' when delay <= 3 then '1_3' when delay <= 7 then '4_7' else '8_plus' end"""
 
 
-def delay_impact(spark: SparkSession, source: str) -> DataFrame:
+def delay_impact(spark: SparkSession, source: str | Ledger) -> DataFrame:
     """For every merchant and staff member: the share of orders delayed, by how long, and the gross affected."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.of(spark, source)
     return (
         ledger.with_delay(ledger.with_gross(ledger.orders()))
         .join(ledger.sellers(), "order_id", "left")

@@ -10,13 +10,13 @@ from martwright.operators.joins import lookup
 from martwright.star.dimensions import NO_CAMPAIGN_ID, NO_PRODUCT, NO_PRODUCT_ID
 
 
-def campaign_financials(spark: SparkSession, source: str) -> DataFrame:
+def campaign_financials(spark: SparkSession, source: str | Ledger) -> DataFrame:
     """Gross, discount given, net revenue and average order value for each campaign.
 
     Each order counts once, under its chosen offer. Orders without a listed campaign are gathered
     under the "No Campaign" id. A discount is only given where the offer was taken.
     """
-    ledger = Ledger(spark, source)
+    ledger = Ledger.of(spark, source)
     return financials_by_campaign(ledger, ledger.with_gross(ledger.orders()))
 
 

@@ -8,7 +8,7 @@ delay. Each table is reduced to one row per key first, so repeats are gone befor
 of partitioning. Currencies are not converted.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
@@ -24,6 +24,7 @@ from martwright.functions.text import or_unknown
 from martwright.operators.joins import crowded_keys_of_each, gathered, lookup
 from martwright.sources.staged import read_staged
 from martwright.star.dimensions import NO_PRODUCT
+from martwright.storage.scratch import spilled
 
 _LINE = ["order_id", "line_no"]
 
@@ -34,6 +35,16 @@ class Ledger:
 
     spark: SparkSession
     source: str
+    stored_gross: DataFrame | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Ledger") -> "Ledger":
+        """The ledger of a source, or the given one if several analyses share it."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
+    def shared(self) -> "Ledger":
+        """This ledger with each order's gross worked out once, for several analyses to use."""
+        return replace(self, stored_gross=spilled(self._order_gross()))
 
     def staged(self, name: str) -> DataFrame:
         return read_staged(self.spark, self.source, name)
@@ -57,8 +68,7 @@ class Ledger:
 
     def with_gross(self, orders: DataFrame) -> DataFrame:
         """Orders with the ``gross`` of their lines, 0 if they have none."""
-        lines = with_line_amounts(self._distinct_prices())
-        totals = lines.groupBy("order_id").agg(F.expr(f"{total('gross')} as gross"))
+        totals = self._order_gross() if self.stored_gross is None else self.stored_gross
         return orders.join(totals, "order_id", "left").withColumn("gross", F.expr(or_zero("gross")))
 
     def price_rows(self, orders: DataFrame) -> DataFrame:
@@ -155,6 +165,9 @@ class Ledger:
     def _distinct_prices(self) -> DataFrame:
         return gathered(self._prices, ["order_id"]).distinct()
 
+    def _order_gross(self) -> DataFrame:
+        return with_line_amounts(self._distinct_prices()).groupBy("order_id").agg(F.expr(f"{total('gross')} as gross"))
+
     def _with_orders(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         if self._has_hot_order:
             return lookup(lines, orders, ["order_id"], "inner", keys_like=self._prices)

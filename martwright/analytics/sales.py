@@ -129,12 +129,12 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_trend(spark: SparkSession, source: str) -> DataFrame:
+def sales_trend(spark: SparkSession, source: str | Ledger) -> DataFrame:
     """Monthly gross with its change on the month before, a three-month mean and growth on the year before.
 
     Months without orders, between the first and the last, count as 0.
     """
-    ledger = Ledger(spark, source)
+    ledger = Ledger.of(spark, source)
     orders = ledger.with_gross(ledger.dated_orders())
     monthly = checkpointed(orders.groupBy("order_month").agg(*map(F.expr, _ORDERS_AND_GROSS)))
     span = monthly.selectExpr("min(order_month) as first", "max(order_month) as last")

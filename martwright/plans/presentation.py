@@ -41,21 +41,25 @@ class UnbalancedViewsError(Exception):
 
 @dataclass(frozen=True)
 class View:
-    """An analysis, the SQL for the ``gross`` in one of its rows, and that for the orders which it ``omits``."""
+    """An analysis, the SQL for the ``gross`` in one of its rows, and that for the orders which it ``omits``.
+
+    One that goes ``by_order`` needs only each order's gross, and takes a shared ledger as its source.
+    """
 
     name: str
-    build: Callable[[SparkSession, str], DataFrame]
+    build: Callable[..., DataFrame]
     gross: str | None = "gross"
     omits: str = "false"
+    by_order: bool = False
 
 
 VIEWS = (
     View("sales_performance", sales_performance),
-    View("campaign_financials", campaign_financials),
+    View("campaign_financials", campaign_financials, by_order=True),
     View("product_profitability", product_profitability),
-    View("sales_trend", sales_trend, omits="order_date is null"),
+    View("sales_trend", sales_trend, omits="order_date is null", by_order=True),
     View("sales_forecast_linear", sales_forecast_linear, gross=None),
-    View("delay_impact", delay_impact, gross="if(role = 'merchant', delayed_gross, 0)", omits="delay <= 0"),
+    View("delay_impact", delay_impact, "if(role = 'merchant', delayed_gross, 0)", omits="delay <= 0", by_order=True),
 )
 
 
@@ -67,9 +71,11 @@ def presentation_layer_job(spark: SparkSession, source: str, output: str | None
     """
     ledger, warehouse = Ledger(spark, source), Warehouse(spark, output)
     state = _input_state(ledger)
+    shared = ledger.shared()
 
     def write(view: View) -> StoredTable:
-        return warehouse.write(f"{PRESENTATION_SCHEMA}.{view.name}", view.build(spark, source))
+        rows = view.build(spark, shared if view.by_order else source)
+        return warehouse.write(f"{PRESENTATION_SCHEMA}.{view.name}", rows)
 
     drafts, controls = concurrently(spark, lambda: map_concurrently(spark, write, VIEWS), lambda: _controls(ledger))
     report = warehouse.replace(VIEW_REPORT, _balances(list(map(warehouse.read, drafts)), controls))

@@ -79,3 +79,9 @@ def test_star_is_measured_without_multiplying_the_fact(spark, warehouse, plan_of
     keys = (f"id as {each.key}" for each in DIMENSIONS)
     warehouse.replace("dw.fact_order", spark.range(3).selectExpr(*keys, f"id as {FACT_KEY}", "'O1' as ORDER_ID"))
     assert "Generate" not in plan_of(measure_star(warehouse))
+
+
+def test_analyses_that_share_a_ledger_do_not_read_the_prices_again(spark, small_sample):
+    shared = jobs.delay_impact(spark, Ledger(spark, small_sample).shared())
+    assert not any("line_item_data_prices" in file for file in shared.inputFiles())
+    assert_as_defined(shared, "delay_impact", small_sample)
