@@ -26,7 +26,7 @@ def numbered(sides, **options):
 
 
 def sorted_globally(rows):
-    return rows.select(F.row_number().over(Window.orderBy(ascending(["key", *COLUMNS]))), *COLUMNS)
+    return rows.select(F.row_number().over(Window.orderBy(ascending(["key", *COLUMNS]))).alias("n"), *COLUMNS)
 
 
 def test_ranges_of_keys_are_numbered_where_they_lie(spark, sides, capsys):
@@ -38,3 +38,11 @@ def test_ranges_of_keys_are_numbered_where_they_lie(spark, sides, capsys):
     expected = sorted_globally(a.join(b, "key", "left").join(c, "key", "left"))
     assert_rows(found, expected)
     assert_rows(found.where("b = 2").select("n").coalesce(1), expected.where("b = 2").select("n"))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["5", "20", "1000"])
+def test_paired_sides_count_as_their_full_join(spark, sides, hot_key_rows):
+    a, b, c = sides[0].drop("line"), *sides[1:]
+    with settings(spark, {"spark.martwright.hotKeyRows": hot_key_rows}):
+        found = numbered([a, b, c], paired_by="line")
+    assert_rows(found, sorted_globally(a.join(b.join(c, ["key", "line"], "full"), "key", "left")))
