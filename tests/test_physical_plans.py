@@ -12,6 +12,7 @@ from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.itemsets import Baskets
 from martwright.operators.ordering import running_totals
 from martwright.star.dimensions import DIMENSIONS
+from martwright.star.extract import flatten
 from martwright.star.fact import FACT_KEY
 from martwright.star.measures import measure_star
 from tests.support import assert_as_defined, settings, write_source
@@ -73,6 +74,13 @@ def test_baskets_are_paired_in_more_tasks_as_they_grow(spark, plan_of):
         assert re.search(r"hashpartitioning\(basket#\d+, prefix#\d+, 8\)", plan_of(Baskets(rows, 2).proposed_pairs()))
 
 
+def test_extract_shuffles_neither_hashes_nor_raw_dates(spark, awkward, warehouse, plan_of):
+    facts = jobs.fact_order_lines(spark, awkward, warehouse.root)
+    plan = plan_of(flatten(facts, {each: warehouse.read(each.name) for each in DIMENSIONS}))
+    assert not re.search(r"hashpartitioning\([^)]*_hash", plan)
+    assert plan.index("ORDER_TRANSACTION_DATE") > plan.index("Exchange")
+
+
 def test_star_is_measured_without_multiplying_the_fact(spark, warehouse, plan_of):
     for each in DIMENSIONS:
         warehouse.declare(each.name, f"{each.key} bigint, {each.natural_id} string")
