@@ -11,6 +11,7 @@ from martwright.analytics.ledger import Ledger
 from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.itemsets import Baskets
 from martwright.operators.ordering import running_totals
+from martwright.quality.profile import profile_tables
 from martwright.star.dimensions import DIMENSIONS
 from martwright.star.extract import flatten
 from martwright.star.fact import FACT_KEY
@@ -74,6 +75,14 @@ def test_baskets_are_paired_in_more_tasks_as_they_grow(spark, plan_of):
         assert re.search(r"hashpartitioning\(basket#\d+, prefix#\d+, 8\)", plan_of(Baskets(rows, 2).proposed_pairs()))
 
 
+def test_repeats_and_ids_are_profiled_from_one_shuffle(spark, plan_of):
+    rows = spark.range(12).selectExpr("nullif(id % 3, 0) as key", "id % 2 as value")
+    profile = profile_tables({"pairs": rows, "keys": rows.select("key")})
+    assert re.search(r"hashpartitioning\(table_no#\d+, value#\d+, \d+\)", plan_of(profile))
+    found = profile.select("table_name", "column_name", "duplicate_rows", "null_count", "distinct_count").collect()
+    assert sorted(found) == [("keys", "key", 9, 4, 2), ("pairs", "key", 6, 4, 2), ("pairs", "value", 6, 0, 2)]
+
+
 def test_extract_shuffles_neither_hashes_nor_raw_dates(spark, awkward, warehouse, plan_of):
     facts = jobs.fact_order_lines(spark, awkward, warehouse.root)
     plan = plan_of(flatten(facts, {each: warehouse.read(each.name) for each in DIMENSIONS}))
