@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from martwright.cleaning.tables import CLEANED_TABLES, CleanedTable
 from martwright.concurrency import map_concurrently
 from martwright.frames import is_small, union_all
-from martwright.operators.joins import gathered, lookup
+from martwright.operators.joins import gathered, likely_matches, lookup
 from martwright.star import fact
-from martwright.star.builder import StarBuilder
+from martwright.star.builder import FactRows, StarBuilder
 from martwright.star.constraints import enforce_keys
 from martwright.star.dimensions import DIMENSIONS, Dimension
 from martwright.star.fact import FACT_INPUTS, FACT_KEY, Grain, build_fact
@@ -96,13 +97,16 @@ def _build(warehouse: Warehouse, name: str, delivered: Delivered) -> None:
     if missing := [table.raw_name for table in CLEANED_TABLES if table not in delivered]:
         raise ValueError(f"the first delivery lacks {', '.join(missing)}")
 
-    def write(table: CleanedTable) -> StoredTable:
-        return warehouse.write(table.name, table.clean_by_order(delivered[table]))
-
-    warehouse.publish(*map_concurrently(warehouse.spark, write, CLEANED_TABLES))
+    warehouse.publish(*map_concurrently(warehouse.spark, partial(_write_cleaned, warehouse, delivered), CLEANED_TABLES))
     builder = StarBuilder.from_layers(warehouse, warehouse)
     members, inputs = builder.prepare_fact()
-    builder.publish(members.values(), warehouse.write(_FACT, builder.fact(members, inputs), **{_LOADS: {name: 1}}))
+    facts = warehouse.write(_FACT, builder.fact(members, inputs), compact=True, **{_LOADS: {name: 1}})
+    builder.publish(members.values(), facts)
+
+
+def _write_cleaned(warehouse: Warehouse, delivered: Delivered, table: CleanedTable) -> StoredTable:
+    raw = delivered[table]
+    return warehouse.write(table.name, table.clean_by_order(raw), compact="order_id" in raw.columns)
 
 
 def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: StoredTable, restate: bool) -> None:
@@ -112,7 +116,7 @@ def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: Stored
             return warehouse.read(table.name).limit(0)
         pending = _pending(stored, facts)
         if name not in pending:
-            written = warehouse.write(table.name, table.clean_by_order(delivered[table]))
+            written = _write_cleaned(warehouse, delivered, table)
             pending[name] = written.versions
             warehouse.publish(warehouse.appended(replace(written, notes={_PENDING: pending})))
         return warehouse.read(replace(stored, versions=pending[name]))
@@ -135,13 +139,21 @@ def _extend(warehouse: Warehouse, name: str, delivered: Delivered, facts: Stored
         ids = spilled(named.dropna().distinct())
         orders = orders.unionByName(_loaded_orders(warehouse, facts, ids))
         facts = _without_orders(warehouse, facts, ids)
-    inputs = {each: warehouse.read(each.table.name) for each in FACT_INPUTS} | {fact.ORDERS: orders}
-    rows = build_fact(inputs, dict(zip(DIMENSIONS, map(warehouse.read, members))))
+    rows = build_fact(_inputs_for(warehouse, orders), dict(zip(DIMENSIONS, map(warehouse.read, members))))
     rows = rows.withColumn(FACT_KEY, F.col(FACT_KEY) + (first - 1))
-    added = warehouse.write(_FACT, rows, **{_LOADS: _loads(facts) | {name: first}})
+    added = warehouse.write(_FACT, rows, compact=True, **{_LOADS: _loads(facts) | {name: first}})
     warehouse.publish(*members, warehouse.appended(added, facts))
 
 
+def _inputs_for(warehouse: Warehouse, orders: DataFrame) -> FactRows:
+    """The fact's inputs for some orders. Large tables lose most rows of other orders before any shuffle."""
+    stored = {each: warehouse.read(each.table.name) for each in FACT_INPUTS if each is not fact.ORDERS}
+    if large := {each: rows.select(each.columns) for each, rows in stored.items() if not is_small(rows)}:
+        narrowed = likely_matches(list(large.values()), orders, "order_id")
+        stored |= zip(large, map_concurrently(warehouse.spark, spilled, narrowed))
+    return {fact.ORDERS: orders, **stored}
+
+
 def _loaded_orders(warehouse: Warehouse, facts: StoredTable, ids: DataFrame) -> DataFrame:
     """The cleaned rows of some orders, without those of unfinished loads."""
     stored = warehouse.find(fact.ORDERS.table.name)

@@ -1,10 +1,15 @@
 """A many-to-many join whose result is numbered densely without being shuffled."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from martwright.frames import literal_rows, union_all
 from martwright.operators.joins import (
@@ -22,6 +27,7 @@ from martwright.storage.scratch import checkpointed, spilled
 
 _ROWS_PER_TASK = 5_000_000
 _MOST_BUNDLED_ROWS = 200_000
+_BUNDLES_PER_BATCH = 5_000
 
 # A range of keys may give this many times the rows of an average one.
 _RANGE_SKEW = 4
@@ -56,26 +62,18 @@ def _from_bundles(
     """The numbered join, or None if a key or a range of keys would overload its task."""
     spark, arrays = sides[0].sparkSession, [f"_side{index}" for index in range(len(sides))]
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, None) or _ROWS_PER_TASK)
-    rows = union_all(side.select(key, F.struct(*side.drop(key).columns).alias(to)) for side, to in zip(sides, arrays))
-    all_rows, largest = key_load(rows, [key])
+    all_rows, largest = key_load(union_all(side.select(key) for side in sides), [key])
     if largest > min(limit, _MOST_BUNDLED_ROWS):
         return None
 
     tasks = tasks_for(spark, all_rows)
-    # The hash adds nothing to the key, but a number in front makes the aggregation's sort much cheaper.
-    bundles = (
-        rows.repartitionByRange(tasks, key)
-        .groupBy(F.xxhash64(key), key)
-        .agg(*(F.collect_list(array).alias(array) for array in arrays))
-        .withColumn("_is_hot", _combinations(arrays) > limit)
-    )
+    bundles = _bundled(dict(zip(arrays, sides)), key, tasks).withColumn("_is_hot", _combinations(arrays) > limit)
     if paired_by:
         pairs = _paired(dict(zip(arrays[-2:], (side.drop(key, paired_by) for side in sides[-2:]))), paired_by)
         bundles, arrays = bundles.withColumn("_pairs", F.when(~F.col("_is_hot"), pairs)), [*arrays[:-2], "_pairs"]
     bundles = checkpointed(
         bundles.where(F.size(arrays[0]) > 0)
         .select(key, "_is_hot", *arrays)
-        .sortWithinPartitions(key)
         .withColumns({RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
 
@@ -96,6 +94,52 @@ def _from_bundles(
     )
 
 
+def _bundled(sides: Mapping[str, DataFrame], key: str, tasks: int) -> DataFrame:
+    """Ranges of ascending keys, each key with one array of rows per named side.
+
+    ``collect_list`` would sort and serialise each range twice. Here a task holds its range whole, so
+    no key may be hot. The arrays are sorted, which leaves the multiplied rows nearly in order.
+    """
+    stacked, slots = _stacked(list(sides.values()), key)
+    arrays = [StructField(array, ArrayType(side.drop(key).schema)) for array, side in sides.items()]
+    schema = StructType([stacked.schema[key], *arrays]).toNullable()
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        rows = pa.Table.from_batches(held)
+        keys = pc.unique(rows[key]).sort()
+        rows, bundles = rows.append_column("_place", pc.index_in(rows[key], keys)), [keys]
+        for index, slot_of in enumerate(slots):
+            side = rows.select(["_place", *slot_of.values()]).filter(pc.equal(rows["_side"], index))
+            side = side.sort_by([(each.name, "ascending") for each in side.schema if not pa.types.is_nested(each.type)])
+            places, *fields = (column.combine_chunks() for column in side.columns)
+            kind = pa.struct(zip(slot_of, (field.type for field in fields)))
+            entries = pa.Array.from_buffers(kind, len(side), [None], children=fields)
+            starts = np.searchsorted(places.to_numpy(), np.arange(len(keys) + 1))
+            bundles.append(pa.ListArray.from_arrays(starts.astype("int32"), entries))
+        yield from pa.table(bundles, schema.names).to_batches(_BUNDLES_PER_BATCH)
+
+    return stacked.repartitionByRange(tasks, key).mapInArrow(bundle, schema)
+
+
+def _stacked(sides: Sequence[DataFrame], key: str) -> tuple[DataFrame, list[dict[str, str]]]:
+    """All rows with the number of their ``_side``, and for each side the slots that its columns went to.
+
+    The sides share the slots of each type. Structs would be wider, and far slower to hand to Arrow.
+    """
+    names, slots, parts = {}, [], []
+    for index, side in enumerate(sides):
+        used, slot_of = Counter(), {}
+        for column, data_type in side.drop(key).dtypes:
+            used[data_type] += 1
+            slot_of[column] = names.setdefault((data_type, used[data_type]), f"_slot{len(names)}")
+        values = (side[column].alias(slot) for column, slot in slot_of.items())
+        parts.append(side.select(key, F.lit(index).alias("_side"), *values))
+        slots.append(slot_of)
+    return union_all(parts), slots
+
+
 def _combinations(arrays: Sequence[str]) -> Column:
     """The rows that a key's arrays multiply to. A double cannot overflow."""
     return F.expr(" * ".join(f"greatest(size({array}), 1D)" for array in arrays))

@@ -112,8 +112,6 @@ def build_fact(
     ids = {each: members[each].select(each.natural_id, each.key) for each in DIMENSIONS}
     multiplying = _with_many_versions(ids, inputs)
     keyed = dict(zip(inputs, map_concurrently(spark, lambda each: each.keyed(inputs[each], ids, multiplying), inputs)))
-    paired_by = "line_no" if grain is Grain.LINE else None
-    lines = [keyed[half] if paired_by else keyed[half].drop("line_no") for half in (PRODUCTS, PRICES)]
     keys = {
         each.key: F.coalesce(each.key, F.lit(NO_MATCH_KEY)) if each.no_match else F.col(each.key) for each in DIMENSIONS
     }
@@ -127,8 +125,12 @@ def build_fact(
         "DELAY_IN_DAYS": F.zeroifnull("delay_in_days"),
         "ORDER_W_PROMO": promo_label(F.col("availed")),
     }
-    sides = [keyed[ORDERS], keyed[DELAYS], keyed[OFFERS], keyed[SELLERS], *lines]
-    return numbered_left_join(sides, _ORDER, columns, FACT_KEY, paired_by)
+    if grain is Grain.LINE:
+        sides = [keyed[each] for each in (ORDERS, DELAYS, OFFERS, SELLERS, PRODUCTS, PRICES)]
+        return numbered_left_join(sides, _ORDER, columns, FACT_KEY, "line_no")
+    # Multiplied in the order of the columns, the rows need little sorting.
+    sides = [keyed[each].drop("line_no") for each in (ORDERS, PRODUCTS, OFFERS, SELLERS, PRICES, DELAYS)]
+    return numbered_left_join(sides, _ORDER, columns, FACT_KEY)
 
 
 def _with_many_versions(members: Mapping[Dimension, DataFrame], inputs: Mapping[FactInput, DataFrame]) -> set[str]:

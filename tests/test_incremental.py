@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright import jobs
+from martwright.incremental import star
+from martwright.star.fact import PRICES, build_fact
 from martwright.cleaning.tables import MERCHANTS
 from martwright.definitions import defined_names
 from martwright.feeds.layer import RAW_LAYER, FeedLayer
@@ -187,3 +189,21 @@ def test_restated_orders_leave_the_fact_without_sorting_it(spark, tmp_path, outp
     assert "SortMergeJoin" not in capsys.readouterr().out
     found = fact.select(fact.columns[0], "ORDER_ID", "DELAY_IN_DAYS", "load_no")
     assert rows_of(found) == [(2, "O2", 0, 1), (3, None, 0, 1), (4, "O1", 5, 2)]
+
+
+def test_delivery_is_not_joined_to_the_lines_of_other_orders(spark, tmp_path, output, monkeypatch):
+    prices = [(f"O{at}", 1, f"${at}", "1") for at in range(1000)]
+    first = write_source(tmp_path / "first", order_data=[("O0",)], line_item_data_prices=prices)
+    jobs.incremental_fact_load(spark, first, output)
+    joined = []
+
+    def counting(inputs, members):
+        joined.append(inputs[PRICES].count())
+        return build_fact(inputs, members)
+
+    monkeypatch.setattr(star, "build_fact", counting)
+    second = deliver(tmp_path / "second", 1, order_data=[(f"O{at}",) for at in range(1, 51)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = jobs.incremental_fact_load(spark, second, output)
+    assert_rows(fact.select("ORDER_ID", "ORDER_PRICE"), [(f"O{at}", float(at)) for at in range(51)])
+    assert 50 <= joined[0] < 100

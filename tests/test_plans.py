@@ -165,3 +165,8 @@ def test_no_table_is_swapped_in_if_one_arrives_changed(spark):
         database.replace_all([Export("s.a", spark.range(5)), Export("s.b", unsteady, verify_by="id")])
     assert database.read(spark, "s.a", rows.schema, "id").count() == 1
     assert not database.declarations(spark, "s.b")
+
+
+def test_consecutive_keys_take_almost_no_room(spark, warehouse):
+    warehouse.write("dw.keys", spark.range(200_000), compact=True)
+    assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 20_000
