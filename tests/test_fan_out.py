@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.operators.fan_out import numbered_left_join
+from martwright.operators.fan_out import numbered_left_join, numbered_left_joins
 from martwright.operators.ordering import ascending
 from tests.support import assert_rows, settings
 
@@ -46,3 +46,16 @@ def test_paired_sides_count_as_their_full_join(spark, sides, hot_key_rows):
     with settings(spark, {"spark.martwright.hotKeyRows": hot_key_rows}):
         found = numbered([a, b, c], paired_by="line")
     assert_rows(found, sorted_globally(a.join(b.join(c, ["key", "line"], "full"), "key", "left")))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["5", "1000"])
+def test_subsets_of_the_first_side_are_numbered_on_their_own(spark, sides, hot_key_rows):
+    a, b, c = (side.drop("line") for side in sides)
+    marked = a.withColumns({"some": F.col("a") > 1, "none": F.lit(False)})
+    columns = {name: F.col(name) for name in COLUMNS}
+    with settings(spark, {"spark.martwright.hotKeyRows": hot_key_rows}):
+        whole, some, none = numbered_left_joins([marked, b, c], "key", columns, "n", subsets=["some", "none"])
+    joined = a.join(b, "key", "left").join(c, "key", "left")
+    assert_rows(whole, sorted_globally(joined))
+    assert_rows(some, sorted_globally(joined.where("a > 1")))
+    assert none.isEmpty()
