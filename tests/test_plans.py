@@ -12,7 +12,7 @@ from martwright.cli import main
 from martwright.definitions import definition
 from martwright.frames import literal_rows
 from martwright.plans.departments import DepartmentError
-from martwright.quality.profile import profile_schema
+from martwright.quality.profile import profile_schema, profile_tables
 from martwright.quality.values import QUARANTINE
 from martwright.sources.jdbc import Database, Export, TransferError
 from martwright.star import dimensions
@@ -20,7 +20,7 @@ from martwright.star.builder import StarBuilder
 from martwright.star.constraints import KeyConstraintError, enforce_keys, key_findings
 from martwright.storage.run_record import WRITTEN_IN_RUN, RunRecord
 from martwright.storage.warehouse import Warehouse
-from tests.support import assert_as_defined, assert_rows, rows_of, run_sql, write_source
+from tests.support import assert_as_defined, assert_rows, rows_of, run_sql, settings, write_source
 
 
 def test_rerun_replaces_the_fact(spark, tmp_path, warehouse):
@@ -170,3 +170,27 @@ def test_no_table_is_swapped_in_if_one_arrives_changed(spark):
 def test_consecutive_keys_take_almost_no_room(spark, warehouse):
     warehouse.write("dw.keys", spark.range(200_000), compact=True)
     assert sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")) < 20_000
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "2k"])
+def test_clustered_files_are_profiled_alike_whole_or_split(spark, tmp_path, split_bytes):
+    rows = spark.range(900).selectExpr("string(nullif(id % 70, 0)) as key", "nullif(id % 4, 0) as value")
+    small_groups = {"parquet.block.size": "1", "parquet.enable.dictionary": "false"}
+    rows.repartition(3, "key").write.options(**small_groups).parquet(str(tmp_path / "rows"))
+    tables = dict.fromkeys(["one", "twin"], spark.read.parquet(str(tmp_path / "rows")))
+    changed = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, changed):
+        assert_rows(profile_tables(tables, clustered=list(tables)), profile_tables(tables))
+
+
+@pytest.mark.parametrize("rows_per_file", ["0", "2"])
+def test_report_counts_filled_and_delivered_unknown_ids_as_one(spark, tmp_path, rows_per_file):
+    offers = [(order, f"C{at}") for order in (None, "UNKNOWN", "O1", "O2", "O3") for at in range(3)]
+    source = write_source(tmp_path, transactional_campaign_data=offers, campaign_data=[("C1\tsale\tall\t5%",)])
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.martwright.taskRows": "2",
+        "spark.sql.files.maxRecordsPerFile": rows_per_file,
+    }
+    with settings(spark, changed):
+        assert_as_defined(jobs.marketing_department_job(spark, source), "marketing_department_job", source)
