@@ -88,7 +88,9 @@ class CleanedTable:
     def clean_and_gather(self, raw: DataFrame) -> tuple[DataFrame, bool]:
         """``clean_by_order``, and whether each known order id, in the first column, lies in one partition only."""
         by_order = gathered(raw, ["order_id"]) if "order_id" in raw.columns else raw
-        return self.clean(by_order), by_order is not raw and raw.columns[0] == "order_id"
+        if by_order is raw:
+            return self.clean(raw), False
+        return self.clean(by_order).sortWithinPartitions("order_id"), raw.columns[0] == "order_id"
 
     def build(self, spark: SparkSession, source: str) -> DataFrame:
         return self.clean(self.read_raw(spark, source))

@@ -44,10 +44,14 @@ class StarBuilder:
             return cls.from_layers(layers, warehouse)
 
         needed = {each.table: each.columns for each in FACT_INPUTS} | {ORDERS.table: [*ORDERS.columns, SOURCE_FILE]}
+        # A join counts its keys first, so its tables would be read and cleaned twice unless saved.
+        joined = {table for each in DIMENSIONS if len(each.inputs) > 1 for table in each.inputs}
 
         def clean(table: CleanedTable) -> DataFrame:
             rows = table.clean_by_order(table.read_raw(spark, source))
-            return spilled(rows.select(needed[table])) if table in needed else rows
+            if table in needed:
+                return spilled(rows.select(needed[table]), compact=True)
+            return spilled(rows) if table in joined else rows
 
         return cls(warehouse, clean)
 

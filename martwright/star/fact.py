@@ -41,6 +41,7 @@ _FEW_VERSIONS = 32
 # Sorts like the order id with nulls last, but is never null itself.
 _ORDER = "_order"
 _ORDER_VALUE = f"coalesce(concat('0', order_id), '1') as {_ORDER}"
+_ORDER_ID = f"if({_ORDER} = '1', null, substring({_ORDER}, 2))"
 
 
 class Grain(Enum):
@@ -91,7 +92,7 @@ class FactInput:
         return rows
 
 
-ORDERS = FactInput(tables.ORDERS, ["order_id", "estimated_arrival", "transaction_date"], [USER])
+ORDERS = FactInput(tables.ORDERS, ["estimated_arrival", "transaction_date"], [USER])
 PRICES = FactInput(tables.LINE_PRICES, ["line_no", "price", "quantity"])
 PRODUCTS = FactInput(tables.LINE_PRODUCTS, ["line_no"], [PRODUCT])
 DELAYS = FactInput(tables.DELAYS, ["delay_in_days"])
@@ -137,7 +138,7 @@ def build_facts(
     }
     columns = {
         **keys,
-        "ORDER_ID": F.col("order_id"),
+        "ORDER_ID": F.expr(_ORDER_ID),
         "ORDER_ESTIMATED_ARRIVAL": F.col("estimated_arrival"),
         "ORDER_TRANSACTION_DATE": F.col("transaction_date"),
         "ORDER_PRICE": F.zeroifnull("price"),

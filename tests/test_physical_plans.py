@@ -12,9 +12,10 @@ from martwright.operators.fan_out import numbered_left_join
 from martwright.operators.itemsets import Baskets
 from martwright.operators.ordering import running_totals
 from martwright.quality.profile import profile_tables
-from martwright.star.dimensions import DIMENSIONS
+from martwright.star.builder import StarBuilder
+from martwright.star.dimensions import DIMENSIONS, USER
 from martwright.star.extract import flatten
-from martwright.star.fact import FACT_KEY
+from martwright.star.fact import FACT_KEY, PRICES
 from martwright.star.measures import measure_star
 from tests.support import assert_as_defined, settings, write_source
 
@@ -102,3 +103,15 @@ def test_analyses_that_share_a_ledger_do_not_read_the_prices_again(spark, small_
     shared = jobs.delay_impact(spark, Ledger(spark, small_sample).shared())
     assert not any("line_item_data_prices" in file for file in shared.inputFiles())
     assert_as_defined(shared, "delay_impact", small_sample)
+
+
+def test_joined_tables_of_a_dimension_are_cleaned_once(spark, awkward, output, plan_of):
+    builder = StarBuilder.for_source(spark, awkward, output)
+    assert not any("Exchange" in plan_of(builder.cleaned(table)) for table in USER.inputs)
+
+
+def test_cleaned_lines_are_saved_in_the_order_of_their_ids(spark, tmp_path, output):
+    source = write_source(tmp_path / "source", line_item_data_prices=[(f"O{at * 37 % 100}", 1) for at in range(100)])
+    files = StarBuilder.for_source(spark, source, output).cleaned(PRICES.table).inputFiles()
+    saved = [[row.order_id for row in spark.read.parquet(file).collect()] for file in files]
+    assert sum(map(len, saved)) == 100 and all(ids == sorted(ids) for ids in saved)
